@@ -28,14 +28,14 @@ def _is_next_to_zero(text: Column) -> Column:
     return F.abs(text.cast("double")) < 1e-9
 
 
-def whole_number(text: Column, integer_type: str = "bigint") -> Column:
-    """Decimal text cut toward zero: `17`, `+17.9`, `0017` and `1.7E+1` are all 17."""
+def whole_number(text: Column) -> Column:
+    """Decimal text cut toward zero to a bigint: `17`, `+17.9`, `0017` and `1.7E+1` are all 17."""
     # A bigint has at most 19 digits, so a 20th is part of the fraction. Zeroing it keeps
     # the cast to decimal from rounding 7.999... up to 8.
     without_carry = F.regexp_replace(text, _TWENTIETH_SIGNIFICANT_DIGIT, r"$1\0")
-    truncated = without_carry.try_cast("decimal(38,19)").try_cast(integer_type)
+    truncated = without_carry.try_cast("decimal(38,19)").try_cast("bigint")
     unusual = F.when(_is_next_to_zero(text), 0).otherwise(truncated)
-    return F.when(text.rlike(_DIGITS), text.try_cast(integer_type)).when(text.rlike(_ANY_NUMBER), unusual)
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(text.rlike(_ANY_NUMBER), unusual)
 
 
 def unit_amount(text: Column) -> Column:

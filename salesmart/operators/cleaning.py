@@ -24,7 +24,7 @@ def typed_field(name: str) -> Column:
         case "order_date":
             return iso_date(text)
         case "quantity":
-            return whole_number(text, "int")
+            return whole_number(text).try_cast("int")
         case "unit_price":
             return unit_amount(text)
         case "channel":

@@ -49,14 +49,18 @@ def load_fact(fact: Table, lines: DataFrame, load_time: Column | None = None) ->
     return fact.upsert(net_changes(lines, load_time), keep=["loaded_at"])
 
 
-def load_summary(table: Table, summaries: DataFrame, runs: Sequence[Run]) -> object:
-    """Replace each run's date by its batch's summary of that date, even if that is empty.
+def own_date_rows(summaries: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The summary rows that each batch has for its own date, stamped with the id of its run.
 
     What a batch says about other dates is left out, since a few late lines are not that day's total.
-    `maintenance.load_and_refresh` is the load that accounts for them. Returns what the table reports.
+    `maintenance.load_and_refresh` is the load that accounts for them.
     """
-    own_date = with_run_id(summaries.where("summary_date = dt"), run_ids(runs))
-    return table.replace_dates(own_date, dates_of(runs))
+    return with_run_id(summaries.where("summary_date = dt"), run_ids(runs)).drop("dt")
+
+
+def load_summary(table: Table, summaries: DataFrame, runs: Sequence[Run]) -> None:
+    """Replace each run's date by its batch's summary of that date, even if that is empty."""
+    table.replace_dates(own_date_rows(summaries, runs), dates_of(runs))
 
 
 def load_from_staging(

@@ -6,6 +6,8 @@ behind, so a load can be rehearsed without touching production.
 Beside each module is a `_sql` module that states the same results in DuckDB's SQL, for the tests.
 """
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 from functools import wraps
 
@@ -15,6 +17,8 @@ from salesmart.operators.conform import amounts_as_doubles
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_by_name: dict[str, Query] = {}
+
 
 def query(function: Query) -> Query:
     """Mark a ready-made query. Its amounts are worked out in decimals and handed over as doubles."""
@@ -23,4 +27,12 @@ def query(function: Query) -> Query:
     def with_doubles(spark: SparkSession, data_dir: str) -> DataFrame:
         return amounts_as_doubles(function(spark, data_dir))
 
+    _by_name[function.__name__] = with_doubles
     return with_doubles
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all modules of this package, by name."""
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        importlib.import_module(module.name)
+    return dict(_by_name)

@@ -40,7 +40,7 @@ def _new_name(stem: str) -> str:
 @query
 def db_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attributes that the transform needs, as extracted from a database."""
-    shop = Shop(_trial_database(spark), customers=_new_name("customers"))
+    shop = Shop.in_database(_trial_database(spark), customers=_new_name("customers"))
     shop.customers.append(Snapshot(spark, data_dir).customers)
     return shop.customer_attributes()
 
@@ -48,7 +48,7 @@ def db_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def db_extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories, costs and list prices, as extracted from a database."""
-    shop = Shop(_trial_database(spark), products=_new_name("products"))
+    shop = Shop.in_database(_trial_database(spark), products=_new_name("products"))
     shop.products.overwrite(Snapshot(spark, data_dir).products)
     return shop.product_attributes()
 

@@ -9,17 +9,21 @@ from salesmart.plans.transform import quarantine, show_quality
 from salesmart.queries import query
 from salesmart.reports import feed as reports
 from salesmart.session import materialize, scratch_folder
-from salesmart.sources.feed import ORIGIN_COLUMN, ArchivedFeed, CsvFeed, read_standard_feed, write_feed
+from salesmart.sources.feed import DELIVERED_PATH, ORIGIN_COLUMN, ArchivedFeed, CsvFeed, read_standard_feed, write_feed
 from salesmart.sources.snapshot import Snapshot
 
 
+def replayed_feed(snapshot: Snapshot) -> DataFrame:
+    """The snapshot's feed, unpacked into CSV files in scratch space and read back as raw rows."""
+    inbox = scratch_folder(snapshot.spark, "inbox")
+    ArchivedFeed(snapshot.feed).unpack(inbox)
+    return CsvFeed(snapshot.spark, inbox, extra_columns=[ORIGIN_COLUMN]).rows()
+
+
 @query
 def read_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, unpacked into CSV files and read back as typed rows with the batch date of their file."""
-    inbox = scratch_folder(spark, "inbox")
-    ArchivedFeed(Snapshot(spark, data_dir).feed).unpack(inbox)
-    raw = CsvFeed(spark, inbox, extra_columns=[ORIGIN_COLUMN]).rows()
-    return type_feed(raw, keep=[F.expr(f"coalesce({ORIGIN_COLUMN}, '') AS source_path")])
+    """The feed read from CSV files and typed, with each file's batch date and the path it was delivered as."""
+    return type_feed(replayed_feed(Snapshot(spark, data_dir)), keep=[F.expr(DELIVERED_PATH)])
 
 
 @query

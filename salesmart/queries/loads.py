@@ -39,7 +39,7 @@ def daily_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         run_day(
             f"{inbox}/dt={REHEARSED_DAY}",
-            snapshot.dimensions,
+            lambda: snapshot.dimensions,
             _new_staging_area(spark),
             warehouse,
             run_id=f"run-{REHEARSED_DAY}",
@@ -75,7 +75,8 @@ def backfill_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a new warehouse after the whole daily job has run for every batch."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    backfill.backfill(ArchivedFeed(snapshot.feed), snapshot.dimensions, _new_staging_area(spark), warehouse)
+    feed, staging = ArchivedFeed(snapshot.feed), _new_staging_area(spark)
+    backfill.backfill(feed, lambda: snapshot.dimensions, staging, warehouse)
     return warehouse.run_log.read()
 
 

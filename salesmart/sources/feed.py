@@ -36,6 +36,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 # The extra column in which unpacked files note where each row was first delivered.
 ORIGIN_COLUMN = "delivered_as"
+DELIVERED_PATH = f"coalesce({ORIGIN_COLUMN}, '') AS source_path"
 
 
 class FeedLayoutError(ValueError):
