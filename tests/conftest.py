@@ -4,8 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from salesmart.operators.enrichment import Dimensions
+from salesmart.schemas import CUSTOMER, PRODUCT
+from salesmart.sources.database import Database
+from salesmart.sources.staging import StagingArea
+from salesmart.sources.warehouse import Warehouse
 from tests.awkward_shop import awkward_tables
-from tests.helpers import write_snapshot
+from tests.helpers import frame, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +55,27 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["typical", "awkward", "empty"])
 def any_snapshot(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def dimensions(spark) -> Dimensions:
+    """The one customer and the one product of `raw_row` and `fact_row`."""
+    return Dimensions.of(
+        frame(spark, CUSTOMER, [{"customer_id": 1, "customer_tier": "gold", "country": "NO"}]),
+        frame(spark, PRODUCT, [{"product_id": 1, "category": "books", "unit_cost": 12}]),
+    )
+
+
+@pytest.fixture
+def staging(spark, tmp_path) -> StagingArea:
+    return StagingArea(spark, tmp_path / "staging")
+
+
+@pytest.fixture
+def parquet_warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse.in_folder(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(params=["parquet", "database"])
+def warehouse(request, spark, parquet_warehouse) -> Warehouse:
+    return parquet_warehouse if request.param == "parquet" else Warehouse.in_database(Database.embedded(spark))

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from salesmart.session import literal_table
 from salesmart.sources.snapshot import TABLES
 
-DAY = date(2026, 6, 1)
+LAST_MONTH, DAY, NEXT_DAY = date(2026, 5, 15), date(2026, 6, 1), date(2026, 6, 2)
 HEADER = "order_item_id,order_id,order_date,customer_id,product_id,quantity,unit_price,channel"
 
 # Settings under which a few rows take the routes of a huge table: no broadcasts and many partitions.
@@ -72,6 +73,16 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> D
     return literal_table(spark, ([row.get(name) for name in schema.names] for row in rows), schema)
 
 
+def deliver(inbox: Path, dt: date | str, *changes: Mapping[str, str]) -> str:
+    """Write a batch's CSV file with one on-time `raw_row` for each set of changes, and return its folder."""
+    folder = inbox / f"dt={dt}"
+    folder.mkdir(parents=True, exist_ok=True)
+    rows = [raw_row(order_date=str(dt)) | change for change in changes]
+    lines = [HEADER, *(",".join(row[name] for name in HEADER.split(",")) for row in rows)]
+    (folder / "orders.csv").write_text("\n".join(lines) + "\n")
+    return str(folder)
+
+
 def write_table(path: Path, schema: StructType, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
@@ -142,5 +153,13 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(BaseException):
+    """Stands for a killed process: no error handler gets to run."""
+
+
+def stop_before(owner: type, method: str, error: BaseException | None = None) -> AbstractContextManager:
+    return mock.patch.object(owner, method, side_effect=error or Stopped())
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
