@@ -12,6 +12,7 @@ from salesmart.generators.dimensions import invent_customers, invent_products
 from salesmart.operators.enrichment import Dimensions
 from salesmart.plans import backfill, load, maintenance
 from salesmart.plans.daily import run_day
+from salesmart.plans.resume import resume_loads
 from salesmart.plans.runs import MANUAL, Run
 from salesmart.plans.transform import stage_batches
 from salesmart.plans.trial_feed import write_trial_feed
@@ -90,7 +91,7 @@ class Commands:
 
     def resume(self) -> None:
         """Load the staged runs that are not logged as successful."""
-        report = load.resume_loads(self._staging().fact.read(), self._warehouse(), self.given.dag_id)
+        report = resume_loads(self._staging().fact.read(), self._warehouse(), self.given.dag_id)
         report.where("resumed").orderBy("dt").show(truncate=False)
         if not report.where("status = 'FAILED'").isEmpty():
             raise SystemExit(1)

@@ -14,11 +14,17 @@ class Folder:
         self._here = self._to_path(self.path)
         self._fs = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder is missing."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with `prefix`; none if the folder is missing."""
         if not self._fs.exists(self._here):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._here))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._here))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def first_name(self, prefix: str) -> str | None:
+        """The first of `names`, without fetching all the others."""
+        entries = self._fs.globStatus(self._to_path(self._here, f"{prefix}*"))
+        return entries[0].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._here, name))
@@ -29,7 +35,8 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a small new file appear whole or not at all. An existing file is never replaced."""
-        draft, final = self._to_path(self._here, f".{uuid.uuid4().hex}"), self._to_path(self._here, name)
+        draft = self._to_path(self._here, f".{uuid.uuid4().hex}")
+        final = self._to_path(self._here, name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -38,10 +45,15 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Create a subfolder with a new unique name, which goes away when this application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        child = self._to_path(self._here, name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under `parent`. It goes away when the application exits, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._here)
+        self._fs.deleteOnExit(self._here)
+
+    def remove(self) -> None:
+        self._fs.delete(self._here, True)
+        self._fs.cancelDeleteOnExit(self._here)

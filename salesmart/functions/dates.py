@@ -1,7 +1,7 @@
 """Calendar expressions."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,15 @@ def month_of(column: str) -> Column:
 
 
 def date_literal(day: date) -> Column:
+    """Unlike `lit`, this does not pass through Java's old calendar, which lacks ten days of 1582."""
     return F.expr(f"DATE'{day.isoformat()}'")
 
 
+def time_literal(moment: datetime) -> Column:
+    """A time without a zone. `lit` would shift it by the difference between the machine's and the session's."""
+    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
+
+
 def among_dates(expression: str, days: Iterable[date]) -> Column:
     """Whether a date column or SQL expression is one of `days`, in a form that reaches the file scan."""
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in days)

@@ -1,32 +1,38 @@
 """Exact decimal arithmetic for revenue and margin. All rounding is half away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesmart.schemas import WIDE_AMOUNT
 
+_THOUSANDTH = Decimal("0.001")
+
 
 def to_cents(amount: Column) -> Column:
     return amount.cast(WIDE_AMOUNT)
 
 
 def rounded_ratio(dividend: Column, divisor: Column) -> Column:
-    """The quotient to two places, or null if the divisor is 0.
+    """The quotient of two numbers of at most two places, itself to two places; null if the divisor is 0.
 
-    Spark rounds a decimal quotient to as few as six places, and rounding that again can be a cent off.
-    Taking the remainder out first leaves a quotient of exactly three places, which is rounded only once.
+    Spark rounds a decimal quotient to as few as six places, and rounding that again can be a cent off. So
+    the quotient is cut off after three places, and only then rounded. That is done in 64-bit integers,
+    which divide far faster than decimals, unless the numbers are too large for them.
     """
-    remainder = dividend % (divisor * F.expr("0.001"))
-    return F.when(divisor != 0, to_cents((dividend - remainder) / divisor))
+    thousandths = F.call_function("div", (dividend * 100_000).try_cast("bigint"), (divisor * 100).try_cast("bigint"))
+    in_decimals = (dividend - dividend % (divisor * _THOUSANDTH)) / divisor
+    return F.when(divisor != 0, F.coalesce(to_cents(thousandths * _THOUSANDTH), to_cents(in_decimals)))
 
 
 def line_revenue() -> Column:
-    return to_cents(F.expr("quantity * unit_price"))
+    return to_cents(F.col("quantity") * F.col("unit_price"))
 
 
 def line_margin(cost: str = "unit_cost") -> Column:
     """What a line earns over the unit cost in the named column: negative at a loss, null without a cost."""
-    return to_cents(F.expr(f"quantity * (unit_price - {cost})"))
+    return to_cents(F.col("quantity") * (F.col("unit_price") - F.col(cost)))
 
 
 def margin_percent(margin: Column, revenue: Column) -> Column:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import UNIT_AMOUNT
 
-_DIGITS = r"^[0-9]++\z"
-_DIGITS_WITH_FRACTION = r"^[0-9]++\.[0-9]*+\z"
+# Nearly all delivered numbers are plain, like 17 or 17.0, and take a cheaper route than the rest.
+_PLAIN_NUMBER = r"^[0-9]++\.?+[0-9]*+\z"
 _ANY_NUMBER = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 _TWENTIETH_SIGNIFICANT_DIGIT = r"^([ +-]*+[0.]*+(?:[0-9]\.?){19})[0-9]"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_BATCH_IN_PATH = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+# The calendar has no year 0000. In a path it still has the shape of a date, and so ends the search.
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_BATCH_IN_PATH = r"dt=(?:0000-[0-9]{2}-[0-9]{2}|([0-9]{4}-[0-9]{2}-[0-9]{2}))"
 
 
 def _is_next_to_zero(text: Column) -> Column:
@@ -30,24 +31,25 @@ def _is_next_to_zero(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Decimal text cut toward zero to a bigint: `17`, `+17.9`, `0017` and `1.7E+1` are all 17."""
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
     # A bigint has at most 19 digits, so a 20th is part of the fraction. Zeroing it keeps
     # the cast to decimal from rounding 7.999... up to 8.
     without_carry = F.regexp_replace(text, _TWENTIETH_SIGNIFICANT_DIGIT, r"$1\0")
     truncated = without_carry.try_cast("decimal(38,19)").try_cast("bigint")
     unusual = F.when(_is_next_to_zero(text), 0).otherwise(truncated)
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(text.rlike(_ANY_NUMBER), unusual)
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_ANY_NUMBER), unusual)
 
 
 def unit_amount(text: Column) -> Column:
     """Decimal text rounded half away from zero to the four places that prices are kept in."""
     unusual = F.when(_is_next_to_zero(text), "0").otherwise(text)
-    number = F.when(text.rlike(_DIGITS_WITH_FRACTION), text).when(text.rlike(_ANY_NUMBER), unusual)
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_ANY_NUMBER), unusual)
     return number.try_cast(UNIT_AMOUNT)
 
 
 def iso_date(text: Column) -> Column:
-    """A day of the calendar written exactly as yyyy-MM-dd. There is no year 0000."""
-    return F.when(text.rlike(f"^(?!0000){_ISO_DATE}"), text).try_cast("date")
+    """A day of the calendar written exactly as yyyy-MM-dd."""
+    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
 def batch_folder_name(path: Column) -> Column:
@@ -57,13 +59,13 @@ def batch_folder_name(path: Column) -> Column:
 
 def batch_date(path: Column) -> Column:
     """The batch that a file belongs to. Only the first `dt=yyyy-MM-dd` in its path counts."""
-    return iso_date(batch_folder_name(path))
+    return batch_folder_name(path).try_cast("date")
 
 
 def require_batch_date(path: str) -> date:
     """`batch_date` for a path given to a job, which must not start without one."""
-    found = re.search(_BATCH_IN_PATH, path)
+    names = re.findall(_BATCH_IN_PATH, path)
     try:
-        return date.fromisoformat(found.group(1) if found else "")
-    except ValueError:
+        return date.fromisoformat(names[0])
+    except (IndexError, ValueError):
         raise ValueError(f"{path} names no batch: it needs a real date written as dt=YYYY-MM-DD") from None

@@ -1,4 +1,4 @@
-"""Comparing and composing text."""
+"""Comparing text, and naming the conditions that a row meets."""
 
 import string
 from collections.abc import Mapping
@@ -16,11 +16,20 @@ def comparison_key(column: str) -> Column:
     return F.nullif(folded, F.lit(""))
 
 
+def _name_or_null(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.when(holds, name) for name, holds in conditions.items()]
+
+
+def first_name_where(conditions: Mapping[str, Column]) -> Column:
+    """The first name whose condition holds; null if none does."""
+    return F.coalesce(*_name_or_null(conditions))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.concat_ws(",", *_name_or_null(conditions))
 
 
 def each_name_where(conditions: Mapping[str, Column]) -> Column:
     """A generator that makes one row for every name whose condition holds."""
-    return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))
+    return F.explode(F.array_compact(F.array(*_name_or_null(conditions))))

@@ -1,12 +1,17 @@
-"""How central each product is to the shop's baskets: PageRank over products that are bought together."""
+"""How central each product is to the shop's baskets: PageRank over products that are bought together.
 
-from collections.abc import Callable
+Two products are linked with the weight of the number of baskets that they share. A product's `strength` is
+the total weight of its links, and its `share` is its score per unit of that weight.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.joins import lookup, repeated_lookup
+from salesmart.operators.joins import lookup, repeated_lookup, sized
 from salesmart.session import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -15,49 +20,39 @@ _ITERATIONS_PER_PLAN = 5
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its `score`. The scores add up to 1.
 
-    Two products are linked with the weight of the number of baskets that they share. A product without
-    links shares its score among all products.
-
-    The links of a large basket are never listed. Its products pay into one pool, and each then draws the
-    whole pool less what it paid in itself. That is the same sum at linear cost.
+    A product without links shares its score among all products.
     """
-    pairs = materialize(baskets.small_pair_counts())
-    links = pairs.selectExpr(
+    links = materialize(baskets.small_pair_counts()).selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (product_id, mate)", "pair_orders AS weight"
     )
     products = materialize(_product_degrees(baskets, links))
     count, unlinked = products.selectExpr("greatest(count(*), 1)", "count_if(strength = 0)").first()
 
-    # A product's `share` is its score per unit of link weight.
-    shares = products.where("strength > 0").selectExpr("product_id", f"1 / {count} / strength AS share")
-    pass_on = _passing_on(baskets, links, products)
+    # What everyone gets regardless of links. For the unlinked products that is their whole score.
     baseline = 1 / count
-    for iteration in range(1, iterations + 1):
-        # What everyone gets regardless of links. For the unlinked products that is their whole score.
-        baseline = (1 - damping + damping * unlinked * baseline) / count
-        shares = (
-            pass_on(shares)
-            .groupBy("mate")
-            .agg(F.expr(f"({baseline!r}D + {damping!r}D * sum(amount)) / max(strength) AS share"))
-            .withColumnRenamed("mate", "product_id")
-        )
-        # Pools use the shares a second time, which would double the plan in every iteration.
-        if baskets.large_count or iteration % _ITERATIONS_PER_PLAN == 0:
-            shares = materialize(shares)
-    return products.join(shares, "product_id", "left").selectExpr(
-        "product_id", "neighbours", f"coalesce(share * strength, {baseline!r}D) AS score"
-    )
+    shares = products.where("strength > 0").select("product_id", (baseline / F.col("strength")).alias("share"))
+    # Pools use the shares a second time, which would double the plan in every iteration.
+    iterations_per_plan = 1 if baskets.large_count else _ITERATIONS_PER_PLAN
+    with _passing_on(baskets, links, products) as pass_on:
+        for remaining in reversed(range(iterations)):
+            baseline = (1 - damping + damping * unlinked * baseline) / count
+            share = (baseline + damping * F.sum("amount")) / F.max("strength")
+            shares = pass_on(shares).groupBy(F.col("mate").alias("product_id")).agg(share.alias("share"))
+            if remaining % iterations_per_plan == 0:
+                shares = materialize(shares)
+    score = F.coalesce(F.col("share") * F.col("strength"), F.lit(baseline))
+    return products.join(shares, "product_id", "left").select("product_id", "neighbours", score.alias("score"))
 
 
 def _product_degrees(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """Every product with its number of `neighbours` and its `strength`, the total weight of its links."""
+    """Every product with its number of `neighbours` and its `strength`."""
     parts = (
         baskets.items()
         .unionByName(links.select("product_id", "weight"), allowMissingColumns=True)
         .unionByName(baskets.neighbour_counts(links), allowMissingColumns=True)
     )
     if baskets.large_count:
-        others = materialize(baskets.large.groupBy("order_id").agg(F.expr("count(*) - 1 AS weight")))
+        others = sized(baskets.large.groupBy("order_id").agg(F.expr("count(*) - 1 AS weight")))
         pooled = lookup(baskets.large, others, "order_id").select("product_id", "weight")
         parts = parts.unionByName(pooled, allowMissingColumns=True)
     return parts.groupBy("product_id").agg(
@@ -65,25 +60,35 @@ def _product_degrees(baskets: Baskets, links: DataFrame) -> DataFrame:
     )
 
 
-def _passing_on(baskets: Baskets, links: DataFrame, products: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function from shares to the `amount`s that each `mate` receives, beside that mate's `strength`."""
+@contextmanager
+def _passing_on(baskets: Baskets, links: DataFrame, products: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from shares to the `amount`s that each `mate` receives, beside that mate's `strength`.
+
+    The links of a large basket are never listed. Its products pay into one pool, and each then draws the
+    whole pool less what it paid in itself. That is the same sum at linear cost.
+    """
     strengths = products.selectExpr("product_id AS mate", "strength")
-    own_payments = baskets.large.groupBy("product_id").agg(F.expr("product_id AS mate"), F.expr("-count(*) AS weight"))
-    links = materialize(lookup(links.unionByName(own_payments), strengths, "mate"))
-    with_share = repeated_lookup(links, strengths, "product_id", "inner")
+    # What a product draws back of its own payments is taken off through a link to itself.
+    refunds = baskets.large.groupBy("product_id").agg(F.expr("product_id AS mate"), F.expr("-count(*) AS weight"))
+    links = materialize(lookup(links.unionByName(refunds), strengths, "mate"))
+
+    with repeated_lookup(links, strengths, "product_id") as links_with:
 
-    def along_links(shares: DataFrame) -> DataFrame:
-        return with_share(shares).selectExpr("mate", "strength", "weight * share AS amount")
+        def along_links(shares: DataFrame) -> DataFrame:
+            return links_with(shares).selectExpr("mate", "strength", "weight * share AS amount")
 
-    if not baskets.large_count:
-        return along_links
+        if not baskets.large_count:
+            yield along_links
+            return
 
-    members = materialize(lookup(baskets.large.selectExpr("*", "product_id AS mate"), strengths, "mate"))
-    with_payment = repeated_lookup(members, strengths, "product_id", "inner")
-    with_pool = repeated_lookup(members, baskets.large_orders, "order_id", "inner")
+        members = materialize(lookup(baskets.large.selectExpr("*", "product_id AS mate"), strengths, "mate"))
+        with (
+            repeated_lookup(members.select("product_id", "order_id"), strengths, "product_id") as payers_with,
+            repeated_lookup(members.drop("product_id"), baskets.large_orders, "order_id") as drawers_with,
+        ):
 
-    def along_links_and_pools(shares: DataFrame) -> DataFrame:
-        pools = with_payment(shares).groupBy("order_id").agg(F.sum("share").alias("amount"))
-        return along_links(shares).unionByName(with_pool(pools).select("mate", "strength", "amount"))
+            def through_pools(shares: DataFrame) -> DataFrame:
+                pools = payers_with(shares).groupBy("order_id").agg(F.sum("share").alias("amount"))
+                return drawers_with(pools).select("mate", "strength", "amount")
 
-    return along_links_and_pools
+            yield lambda shares: along_links(shares).unionByName(through_pools(shares))

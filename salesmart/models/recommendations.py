@@ -1,10 +1,10 @@
 """Product recommendations from what is bought together, with best sellers to fall back on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, sized
 from salesmart.operators.ranking import running_totals
 from salesmart.reports.sales import product_pairs
 from salesmart.session import materialize
@@ -27,31 +27,32 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     that no rule leads to can only make the list by being among the `count` most popular that they lack.
     """
     bought = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
-    customers = materialize(
-        bought.groupBy("customer_id").agg(F.expr("count(*) AS products"), F.expr("sum(lines) AS all_lines"))
-    )
+    customers = sized(bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("lines")))
     popularity = materialize(_popularity(bought))
+    candidates = materialize(_candidates(bought, _rules(history), _enough_best_sellers(customers, popularity, count)))
 
-    by_rule = lookup(bought, materialize(_rules(history)), "product_id", "inner").selectExpr(
-        "customer_id", "lines", "inline(rules)"
-    )
-    evidence = by_rule.selectExpr("customer_id", "leads_to AS product_id", "lines * confidence AS evidence")
+    described = lookup(lookup(candidates, customers, "customer_id"), popularity, "product_id", keys_from=candidates)
+    scored = described.withColumn("score", F.col("share") + RULE_WEIGHT * F.col("evidence") / F.col("lines"))
+    # Spark applies the limit within each task first, so no task ranks all candidates of a shared account.
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scored.select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+    return ranked.where(F.col("position") <= count)
+
+
+def _candidates(bought: DataFrame, rules: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """The unbought products worth scoring for each customer, with the `evidence` that rules give for them."""
+    applied = lookup(bought, materialize(rules), "product_id", "inner").select("*", F.inline("rules"))
+    by_rule = applied.selectExpr("customer_id", "leads_to AS product_id", "lines * confidence AS evidence")
+    # Stacking the owned products under the others strikes them out within the same shuffle.
     owned = bought.selectExpr("customer_id", "product_id", "true AS owned")
-    candidates = materialize(
-        evidence.unionByName(_enough_best_sellers(customers, popularity, count), allowMissingColumns=True)
+    return (
+        by_rule.unionByName(best_sellers, allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("coalesce(sum(evidence), 0) AS evidence"), F.expr("count(owned) AS owned"))
+        .agg(F.expr("coalesce(sum(evidence), 0) AS evidence"), F.count("owned").alias("owned"))
         .where("owned = 0")
         .drop("owned")
     )
-    described = lookup(lookup(candidates, customers, "customer_id"), popularity, "product_id", keys_from=candidates)
-    ranking = "PARTITION BY customer_id ORDER BY score DESC, product_id"
-    return (
-        described.selectExpr("*", f"share + {RULE_WEIGHT}D * evidence / all_lines AS score")
-        .selectExpr("customer_id", f"row_number() OVER ({ranking}) AS position", "product_id", "score")
-        .where(f"position <= {count}")
-    )
 
 
 def _popularity(bought: DataFrame) -> DataFrame:

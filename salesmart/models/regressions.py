@@ -1,16 +1,20 @@
 """Least-squares fits, one per category. Both have closed forms, so they are plain aggregations."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import date_literal
 from salesmart.operators.calendar import sales_period
+from salesmart.operators.enrichment import price_list
 from salesmart.operators.joins import lookup
-from salesmart.reports.sales import price_list
 
 # A slope can only be told from the weekday pattern once each weekday has been seen twice.
 MIN_HISTORY_DAYS = 14
 # Prices outside these multiples of the list price are taken to be errors.
-PLAUSIBLE_PRICE = ("0.5", "1.5")
+PLAUSIBLE_PRICE = (Decimal("0.5"), Decimal("1.5"))
 
 
 def revenue_forecast(fact: DataFrame, days_ahead: int = 14) -> DataFrame:
@@ -20,37 +24,39 @@ def revenue_forecast(fact: DataFrame, days_ahead: int = 14) -> DataFrame:
     The windows see one row per day.
     """
     first, last = sales_period(fact)
-    history = (last - first).days + 1
-    sales = fact.groupBy("product_category", F.expr(f"datediff(order_date, DATE'{first}') AS day")).agg(
-        F.expr("double(sum(gross_revenue)) AS revenue")
+    past_days = (last - first).days + 1
+    same_category = Window.partitionBy("product_category")
+    same_weekday = Window.partitionBy("product_category", F.col("day") % 7)
+    # With a level per weekday, the slope is that of the values centred on their weekday's means.
+    fitted = (
+        _revenue_by_day(fact, first, past_days, days_ahead)
+        .withColumn("level", F.avg("revenue").over(same_weekday))
+        .withColumn("centred_day", F.col("day") - F.regr_avgx("revenue", "day").over(same_weekday))
+        .withColumn("slope", F.regr_slope(F.expr("revenue - level"), "centred_day").over(same_category))
+        .withColumn("forecast_revenue", F.expr("level + slope * centred_day"))
+        .withColumn("fit_rmse", F.sqrt(F.avg(F.expr("pow(revenue - forecast_revenue, 2)")).over(same_category)))
     )
-    # Each day with sales also stands in for the days up to the next one, and the first for those before it.
-    by_day = "OVER (PARTITION BY product_category ORDER BY day)"
-    every_day = (
-        sales.selectExpr(
-            "*",
-            f"if(lag(day) {by_day} IS NULL, 0, day) AS since",
-            f"lead(day, 1, {history + days_ahead}) {by_day} - 1 AS until",
-        )
-        .selectExpr("*", "explode(sequence(since, until)) AS x")
-        .selectExpr("product_category", "x", f"CASE WHEN x = day THEN revenue WHEN x < {history} THEN 0 END AS y")
+    forecast = fitted.where(F.col("day") >= past_days).select(
+        "product_category",
+        F.date_add(date_literal(first), "day").alias("forecast_date"),
+        "forecast_revenue",
+        "fit_rmse",
     )
-    # With a level per weekday, the slope is that of the values centred on their weekday's means.
-    same_weekday = "OVER (PARTITION BY product_category, x % 7)"
-    same_category = "OVER (PARTITION BY product_category)"
-    return (
-        every_day.selectExpr("*", f"x - regr_avgx(y, x) {same_weekday} AS dx", f"avg(y) {same_weekday} AS level")
-        .selectExpr("*", f"regr_slope(y - level, dx) {same_category} AS slope")
-        .selectExpr("*", "level + slope * dx AS expected")
-        .selectExpr("*", f"sqrt(avg(pow(y - expected, 2)) {same_category}) AS fit_rmse")
-        .where(f"y IS NULL AND {history} >= {MIN_HISTORY_DAYS}")
-        .selectExpr(
-            "product_category",
-            f"date_add(DATE'{first}', x) AS forecast_date",
-            "expected AS forecast_revenue",
-            "fit_rmse",
-        )
+    return forecast if past_days >= MIN_HISTORY_DAYS else forecast.limit(0)
+
+
+def _revenue_by_day(fact: DataFrame, first: date, past_days: int, days_ahead: int) -> DataFrame:
+    """Each category's `revenue` on every `day`, counted from `first`: 0 without sales, and null in the future."""
+    sales = fact.groupBy("product_category", F.datediff("order_date", date_literal(first)).alias("sale_day")).agg(
+        F.sum("gross_revenue").cast("double").alias("sold")
     )
+    # Each day with sales fills in the days up to the next one, and the first also those before it.
+    in_order = Window.partitionBy("product_category").orderBy("sale_day")
+    since = F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("sale_day"))
+    until = F.lead("sale_day", 1, past_days + days_ahead).over(in_order) - 1
+    days = sales.withColumn("days", F.sequence(since, until)).withColumn("day", F.explode("days"))
+    revenue = F.when(F.expr("day = sale_day"), F.col("sold")).when(F.col("day") < past_days, 0)
+    return days.select("product_category", "day", revenue.alias("revenue"))
 
 
 def price_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,13 +64,12 @@ def price_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     An elasticity of -2 means that 1% off sells about 2% more. What the data cannot determine is null.
     """
-    lowest, highest = PLAUSIBLE_PRICE
+    lowest, highest = (F.col("list_price") * multiple for multiple in PLAUSIBLE_PRICE)
     lines = fact.where("quantity > 0").select("product_id", "product_category", "quantity", "unit_price")
-    points = (
-        lookup(lines, price_list(products), "product_id", "inner")
-        .where(f"unit_price BETWEEN {lowest} * list_price AND {highest} * list_price")
-        # Dividing as decimals gives equal ratios the very same x, so a constant price is recognised.
-        .selectExpr("product_category", "ln(cast(unit_price / list_price AS decimal(16,15))) AS x", "ln(quantity) AS y")
+    priced = lookup(lines, price_list(products), "product_id", "inner")
+    # Dividing as decimals gives equal ratios the very same x, so a constant price is recognised.
+    points = priced.where(F.col("unit_price").between(lowest, highest)).selectExpr(
+        "product_category", "ln(cast(unit_price / list_price AS decimal(16,15))) AS x", "ln(quantity) AS y"
     )
     return points.groupBy("product_category").agg(
         F.expr("count(*) AS line_count"),

@@ -4,13 +4,15 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import date_literal
 from salesmart.operators.calendar import sales_period
 from salesmart.session import materialize
 
-_FEATURES = tuple(f"log1p({name})" for name in ("recency_days", "tenure_days", "visits", "visits_90d", "visits_30d"))
+# The model sees the logarithm of each. A visit is a day with a purchase.
+_FEATURES = ("recency_days", "tenure_days", "visits", "visits_90d", "visits_30d")
 # Sums over partitions differ in their last bits from run to run. Rounding the weights hides that.
 _WEIGHT_PLACES = 8
 
@@ -27,17 +29,16 @@ def repeat_purchase_scores(fact: DataFrame, horizon_days: int = 30, cutoff: date
     cutoff = cutoff or last - timedelta(days=horizon_days)
     # A young shop has to learn from a shorter period, and its rate of return is compounded to the horizon.
     learning_days = max(1, min(horizon_days, (cutoff - first).days // 2))
-    examples = _customers_on(visits.where(f"order_date <= DATE'{cutoff}'"), cutoff - timedelta(days=learning_days))
-    stays_away = f"pow(1 - {_learn_probability(examples)}, {horizon_days / learning_days}D)"
-    return _customers_on(visits, cutoff).selectExpr(
-        "customer_id", "recency_days", "bought_again", f"1 - {stays_away} AS score"
-    )
+    known = visits.where(F.col("order_date") <= date_literal(cutoff))
+    returns = _learn_probability(_customers_on(known, cutoff - timedelta(days=learning_days)))
+    score = 1 - (1 - returns) ** (horizon_days / learning_days)
+    return _customers_on(visits, cutoff).select("customer_id", "recency_days", "bought_again", score.alias("score"))
 
 
 def _customers_on(visits: DataFrame, day: date) -> DataFrame:
     """The customers known on `day`, with their figures up to then and whether they came back later."""
     return (
-        visits.withColumn("age", F.expr(f"datediff(DATE'{day}', order_date)"))
+        visits.withColumn("age", F.datediff(date_literal(day), "order_date"))
         .groupBy("customer_id")
         .agg(
             F.expr("min(if(age >= 0, age, NULL)) AS recency_days"),
@@ -51,17 +52,20 @@ def _customers_on(visits: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _learn_probability(examples: DataFrame) -> str:
-    """SQL for the chance of `bought_again`. Without examples of both outcomes it is a smoothed base rate."""
+def _learn_probability(examples: DataFrame) -> Column:
+    """The chance of `bought_again`. Without examples of both outcomes it is a smoothed base rate.
+
+    The fitted model is returned as plain arithmetic, so that scoring needs no vectors.
+    """
     examples = materialize(examples)
     count, returned = examples.selectExpr("count(*)", "count_if(bought_again)").first()
     if returned in (0, count):
-        return f"{(returned + 1) / (count + 2)!r}D"
+        return F.lit((returned + 1) / (count + 2))
+    features = [F.log1p(name) for name in _FEATURES]
     labelled = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
-        F.expr("double(bought_again) AS label"),
+        array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01).fit(labelled)
-    terms = zip([model.intercept, *model.coefficients], ["1", *_FEATURES])
-    log_odds = " + ".join(f"{weight:.{_WEIGHT_PLACES}f}D * {feature}" for weight, feature in terms)
-    return f"1 / (1 + exp(-({log_odds})))"
+    intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-log_odds))

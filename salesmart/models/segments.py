@@ -1,18 +1,17 @@
 """Customer segments by k-means over recency, frequency and spend."""
 
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.reports.customers import customer_totals
 from salesmart.session import materialize
 
 _TOTALS = ("recency_days", "order_count", "gross_revenue")
-# On a log scale, so that a few very large accounts do not claim the segments for themselves.
-_FEATURES = tuple(f"log1p(greatest(double({name}), 0))" for name in _TOTALS)
 
 
 def customer_segments(fact: DataFrame, segments: int = 4, restarts: int = 3, seed: int = 42) -> DataFrame:
@@ -23,25 +22,38 @@ def customer_segments(fact: DataFrame, segments: int = 4, restarts: int = 3, see
     totals = materialize(customer_totals(fact).select("customer_id", *_TOTALS))
     if totals.isEmpty():
         return totals.withColumn("segment", F.lit(0))
-    point = _standardized(totals)
-    centres = _best_centres(totals, point, segments, range(seed, seed + restarts))
-    distances = [" + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(point, centre)) for centre in centres]
-    return totals.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *totals.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment"
-    )
-
-
-def _standardized(totals: DataFrame) -> list[str]:
-    """SQL for each feature scaled to mean 0 and variance 1, or 0 if it is the same for everyone."""
-    moments = totals.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in _FEATURES))
-    return [
-        f"({x} - {mean!r}D) / {deviation!r}D" if varies else "0D"
-        for x, (mean, deviation, varies) in zip(_FEATURES, moments.first())
-    ]
-
-
-def _best_centres(totals: DataFrame, point: Sequence[str], count: int, seeds: range) -> list[list[float]]:
-    vectors = totals.select(array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"))
-    models = [KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(vectors) for seed in seeds]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+    points = totals.withColumn("point", _standardized_point(totals))
+    model = _best_model(points, segments, seeds=range(seed, seed + restarts))
+    # Spend is the last coordinate.
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
+    measured = points.withColumn("distances", F.array(*map(_squared_distance_to, centres)))
+    return measured.selectExpr(*totals.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment")
+
+
+def _standardized_point(totals: DataFrame) -> Column:
+    """A customer's coordinates, each scaled to mean 0 and variance 1, or 0 if it is the same for everyone.
+
+    They are on a log scale, so that a few very large accounts do not claim the segments for themselves.
+    """
+    features = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0))) for name in _TOTALS]
+    moments = totals.select(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)).first()
+    coordinates = []
+    for feature, (mean, deviation, varies) in zip(features, moments, strict=True):
+        coordinates.append((feature - mean) / deviation if varies else F.lit(0.0))
+    return F.array(*coordinates)
+
+
+def _best_model(points: DataFrame, segments: int, seeds: range) -> KMeansModel:
+    """The fits run side by side, because each is a long chain of short Spark jobs."""
+    vectors = points.select(array_to_vector("point").alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in seeds]
+    return min((fitted.result() for fitted in fits), key=lambda model: model.summary.trainingCost)
+
+
+def _squared_distance_to(centre: list[float]) -> Column:
+    return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))

@@ -54,7 +54,8 @@ class Baskets:
     def small_pair_counts(self) -> DataFrame:
         """How many small baskets, as `pair_orders`, hold both `product_a` and the higher `product_b`."""
         firsts = self.small.selectExpr("products", "posexplode(products) AS (index, product_a)")
-        return _count_pairs(firsts.selectExpr("product_a", "explode(slice(products, index + 2, size(products))) AS product_b"))
+        later_products = F.expr("slice(products, index + 2, size(products))")
+        return _count_pairs(firsts.select("product_a", F.explode(later_products).alias("product_b")))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs that share at least `min_baskets` baskets, with that number as `pair_orders`.

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import among_dates
+from salesmart.functions.text import first_name_where
 from salesmart.operators.calendar import distinct_dates
 from salesmart.operators.conform import is_unstorable
 from salesmart.schemas import DATE, schema
@@ -21,26 +22,34 @@ MARGIN_LIMIT = 100
 
 class Check(NamedTuple):
     name: str
+    # The column of a batch's profile that counts the violations.
     violations: str
     complaint: str
 
+    def fails(self) -> Column:
+        return F.expr(f"{self.violations} > 0")
 
-# In the order in which they are applied. `violations` is SQL over the counts of `profile_batches`,
-# and the complaints hold the phrases that alerts on the run log look for.
+    def error(self) -> Column:
+        """The message for a batch that fails this check, and null for one that passes."""
+        template = f"Check {self.name} failed for %s: {self.complaint}"
+        return F.when(self.fails(), F.format_string(template, F.expr("string(dt)"), self.violations))
+
+
+# In the order in which they are applied. The complaints hold the phrases that alerts on the run log look for.
 CHECKS = (
-    Check("not_empty", "if(rows_checked = 0, 1L, 0L)", "COUNT(*) = 0 among the lines of that date"),
+    Check("not_empty", "is_empty", "COUNT(*) = 0 among the lines of that date"),
     Check("revenue_non_negative", "negative_revenues", "negative gross_revenue on %d line(s)"),
     Check("margin_range", "extreme_margins", f"margin_pct outside +/-{MARGIN_LIMIT} on %d line(s)"),
 )
+# Unlike those, this one covers late lines too, and a batch that fails it cannot be loaded at all.
+STORABLE = Check("storable", "unstorable_lines", "%d line(s) have values that the warehouse cannot store")
 
 
 class BatchRejected(ValueError):
     """A batch failed one of the load checks."""
 
 
-def profile_batches(
-    lines: DataFrame, per: Sequence[str] = ("dt",), dates: Sequence[date] | None = None
-) -> DataFrame:
+def profile_batches(lines: DataFrame, per: Sequence[str] = ("dt",), dates: Sequence[date] | None = None) -> DataFrame:
     """One row per batch, with its counts and its verdict.
 
     `failed_check` and `check_error` describe the first failed check, and are null if all pass.
@@ -59,40 +68,27 @@ def profile_batches(
     if dates is not None:
         wanted = literal_table(lines.sparkSession, zip(dates), schema(dt=DATE))
         counts = wanted.join(counts, "dt", "left").fillna(0)
-    return _with_verdict(counts)
-
-
-def _with_verdict(counts: DataFrame) -> DataFrame:
-    names = " ".join(f"WHEN {check.violations} > 0 THEN '{check.name}'" for check in CHECKS)
-    messages = " ".join(
-        f"""WHEN {check.violations} > 0 THEN format_string(
-            'Check {check.name} failed for %s: {check.complaint}', string(dt), {check.violations})"""
-        for check in CHECKS
-    )
-    type_error = """format_string('Batch %s has %d line(s) with values that the warehouse cannot store',
-                                  string(dt), unstorable_lines)"""
-    return counts.selectExpr(
-        "*",
-        f"CASE {names} END AS failed_check",
-        f"CASE {messages} END AS check_error",
-        "unstorable_lines = 0 AS storable",
-    ).withColumn("error", F.expr(f"if(storable, check_error, {type_error})"))
+    check_error = F.coalesce(*(check.error() for check in CHECKS))
+    verdict = {
+        "failed_check": first_name_where({check.name: check.fails() for check in CHECKS}),
+        "check_error": check_error,
+        "storable": ~STORABLE.fails(),
+        "error": F.coalesce(STORABLE.error(), check_error),
+    }
+    return counts.selectExpr("*", "bigint(rows_checked = 0) AS is_empty").withColumns(verdict)
 
 
 def check_report(lines: DataFrame) -> DataFrame:
     """One row per batch and check, with `first_failure` on the check that would fail the batch's run."""
-    results = ", ".join(f"'{check.name}', {check.violations}" for check in CHECKS)
-    return (
-        profile_batches(lines)
-        .selectExpr("*", f"stack({len(CHECKS)}, {results}) AS (check_name, violations)")
-        .selectExpr(
-            "dt",
-            "check_name",
-            "rows_checked",
-            "violations",
-            "violations = 0 AS passed",
-            "check_name <=> failed_check AS first_failure",
-        )
+    counts = [F.col(check.violations).alias(check.name) for check in CHECKS]
+    results = profile_batches(lines).unpivot(["dt", "rows_checked", "failed_check"], counts, "check_name", "violations")
+    return results.selectExpr(
+        "dt",
+        "check_name",
+        "rows_checked",
+        "violations",
+        "violations = 0 AS passed",
+        "check_name <=> failed_check AS first_failure",
     )
 
 

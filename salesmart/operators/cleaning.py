@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import batch_date, iso_date, unit_amount, whole_number
-from salesmart.schemas import FEED_COLUMNS, LINE_VALUES, RAW_FEED
+from salesmart.operators.ranking import greatest_row
+from salesmart.schemas import DELIVERY, LINE_VALUES, RAW_FEED
 
 # A line is of no use without these fields, or unless these amounts are above zero.
 REQUIRED_FIELDS = ("order_item_id", "order_id", "order_date", "customer_id", "product_id")
 POSITIVE_FIELDS = ("quantity", "unit_price")
 
-TYPED_COLUMNS = (*FEED_COLUMNS, "dt")
+
+def _source_of(name: str) -> str:
+    """The raw column that a typed column is read from."""
+    return "source_path" if name == "dt" else name
 
 
 def typed_field(name: str) -> Column:
-    """How one of `TYPED_COLUMNS` is read from a raw feed row."""
-    text = F.col("source_path" if name == "dt" else name)
+    """How a column of `DELIVERY` is read from a raw feed row."""
+    text = F.col(_source_of(name))
     match name:
         case "dt":
             return batch_date(text)
@@ -33,9 +37,14 @@ def typed_field(name: str) -> Column:
             return whole_number(text)
 
 
+def type_fields(raw: DataFrame, *names: str) -> DataFrame:
+    """Just the named fields of every raw row, typed."""
+    return raw.select(*(typed_field(name).alias(name) for name in names))
+
+
 def type_feed(raw: DataFrame, keep: Sequence[str | Column] = ("source_path",)) -> DataFrame:
     """One row per raw row: the typed fields and the batch date `dt`, followed by `keep`."""
-    fields = F.struct(*(typed_field(name).alias(name) for name in TYPED_COLUMNS))
+    fields = F.struct(*(typed_field(name).alias(name) for name in DELIVERY.names))
     # A filter would be pushed through a plain projection and parse every field a second time.
     # It cannot pass a generator, even one that yields a single row.
     return raw.select(F.inline(F.array(fields)), *keep)
@@ -59,25 +68,13 @@ def valid_deliveries(raw: DataFrame) -> DataFrame:
     return type_feed(raw, keep=()).where(is_valid())
 
 
-def greatest_row(rows: DataFrame, per: Sequence[str], by: Sequence[str], *extras: Column) -> DataFrame:
-    """For each group, the whole row that sorts last on `by` (null lowest), plus any `extras` aggregates.
-
-    This is an aggregate rather than a window, so every task reduces its own rows first and a line that
-    was sent a billion times costs the shuffle one row per task.
-    """
-    others = [name for name in rows.columns if name not in (*per, *by)]
-    groups = rows.groupBy(*per).agg(F.max(F.struct(*by, *others)).alias("_row"), *extras)
-    own = (name if name in per else f"_row.{name}" for name in rows.columns)
-    return groups.selectExpr(*own, *groups.columns[len(per) + 1 :])
-
-
 def clean_lines(raw: DataFrame) -> DataFrame:
     """One row per batch and line: the valid delivery with the highest order id.
 
     Invalid rows go first, so a broken re-delivery cannot displace a good line. Equal order ids are
     settled by the remaining values, which makes the result independent of the order of the input.
     """
-    return greatest_row(valid_deliveries(raw), per=("dt", "order_item_id"), by=LINE_VALUES)
+    return greatest_row(valid_deliveries(raw), per=("order_item_id", "dt"), by=LINE_VALUES)
 
 
 def current_lines(raw: DataFrame) -> DataFrame:
@@ -85,22 +82,27 @@ def current_lines(raw: DataFrame) -> DataFrame:
     return greatest_row(valid_deliveries(raw), per=("order_item_id",), by=("dt", *LINE_VALUES))
 
 
+def judge_rows(raw: DataFrame) -> DataFrame:
+    """Every row typed, with a struct `rejection` that is null if the row is valid.
+
+    It holds the row as it was delivered, its first `failed_field` and that field's `problem`.
+    """
+    typed = type_feed(raw, keep=[F.struct(*RAW_FEED.names).alias("delivered")])
+    fault = F.coalesce(*map(_fault_in, ("dt", *REQUIRED_FIELDS, *POSITIVE_FIELDS)))
+    rejection = F.when(F.isnotnull("fault"), F.struct("delivered.*", "fault.*"))
+    return typed.withColumn("fault", fault).select(*DELIVERY.names, rejection.alias("rejection"))
+
+
+def _fault_in(name: str) -> Column:
+    """What is wrong with one typed column, or null if nothing is."""
+    source = _source_of(name)
+    is_faulty = f"{name} IS NULL OR {name} <= 0" if name in POSITIVE_FIELDS else f"{name} IS NULL"
+    problem = f"""CASE WHEN {name} IS NOT NULL THEN 'not_positive'
+                       WHEN delivered.{source} <> '' THEN 'unreadable'
+                       ELSE 'missing' END"""
+    return F.expr(f"if({is_faulty}, struct('{source}' AS failed_field, {problem} AS problem), NULL)")
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The invalid rows as they were delivered, with the first `failed_field` and its `problem`."""
-
-    def fault(delivered: str, typed: str) -> str:
-        not_positive = f"{typed} <= 0" if typed in POSITIVE_FIELDS else "false"
-        return f"""
-            WHEN {typed} IS NULL OR {not_positive} THEN named_struct(
-                'failed_field', '{delivered}',
-                'problem', CASE WHEN {typed} IS NOT NULL THEN 'not_positive'
-                                WHEN delivered.{delivered} <> '' THEN 'unreadable'
-                                ELSE 'missing' END)"""
-
-    faults = [fault("source_path", "dt"), *(fault(name, name) for name in REQUIRED_FIELDS + POSITIVE_FIELDS)]
-    return (
-        type_feed(raw, keep=[F.struct(*RAW_FEED.names).alias("delivered")])
-        .where(~is_valid())
-        .withColumn("fault", F.expr(f"CASE {''.join(faults)} END"))
-        .select("delivered.*", "fault.*")
-    )
+    return judge_rows(raw).where(~is_valid()).select("rejection.*")

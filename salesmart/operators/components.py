@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import fits_broadcast, lookup
 from salesmart.session import materialize
 
 # Pointers that one pass follows. Each pass shortens every path to the root by a factor of this plus one.
@@ -20,7 +20,9 @@ def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
     holders = rows.selectExpr(f"{node} AS high", f"{shared} AS shared").dropna()
     lowest = holders.groupBy("shared").agg(F.min("high").alias("low"), F.max("high").alias("highest"))
     anchors = materialize(lowest.where("low < highest").drop("highest"))
-    return lookup(holders, anchors, "shared", "inner").where("low < high").select("high", "low")
+    # No salt tells exact copies apart, so they are merged if the join has to shuffle.
+    joined = holders if fits_broadcast(anchors) else holders.distinct()
+    return lookup(joined, anchors, "shared", "inner", keys_from=holders).where("low < high").select("high", "low")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -1,12 +1,20 @@
 """Many-to-one joins that hold up when the one side is large and a few keys dominate the many side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.ids import among_ids
+from salesmart.session import materialize
+
 # A key on more than this share of the rows is spread over all tasks. At most 1,000 keys can be that common.
 HOT_SHARE = 0.001
+# Salts reach tasks by hash, so with just one per task some tasks would get several and others none.
+_SALTS_PER_TASK = 4
+_SALT = "_salt"
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -19,6 +27,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A filtered or aggregated table, in a form for which `fits_broadcast` gives the true answer.
+
+    Spark takes such a table to be as large as its input. If that is too large, it is written down and measured.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,28 +50,53 @@ def lookup(
     Finding the hot keys takes a pass over `rows`, or over `keys_from` if the caller has a cheaper
     DataFrame with about the same keys.
     """
-    return repeated_lookup(rows, table, on, how, keys_from)(table)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    salting = _Salting.of(rows if keys_from is None else keys_from, keys)
+    return salting.spread(rows).join(salting.copy(table), [*keys, _SALT], how).drop(_SALT)
 
 
-def repeated_lookup(
-    rows: DataFrame,
-    sized_like: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    keys_from: DataFrame | None = None,
-) -> Callable[[DataFrame], DataFrame]:
-    """`lookup` for a loop: choose the join once, for any tables about as large as `sized_like`."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(sized_like):
-        return lambda table: rows.join(F.broadcast(table), keys, how)
-
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    fingerprints = (rows if keys_from is None else keys_from).selectExpr(f"{fingerprint} AS key")
-    hot = fingerprints.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
-    # Several salts per task, since salts reach tasks by hash and would otherwise leave some idle.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt comes from the row's content, so a retried task sends every row to the same place.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return lambda table: salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+@contextmanager
+def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` of the same rows in one table after another, none of them larger than `at_most`.
+
+    The rows are laid out for the join once and cached, so that each call only moves its table. They should
+    come from files, from which Spark can restore whatever a lost executor had cached.
+    """
+    salting = None if fits_broadcast(at_most) else _Salting.of(rows, [on])
+    laid_out = (salting.spread(rows).repartition(on, _SALT) if salting else rows).cache()
+
+    def look_up(table: DataFrame) -> DataFrame:
+        if salting:
+            return laid_out.join(salting.copy(table).hint("shuffle_hash"), [on, _SALT]).drop(_SALT)
+        return laid_out.join(F.broadcast(table), on)
+
+    try:
+        yield look_up
+    finally:
+        laid_out.unpersist()
+
+
+@dataclass(frozen=True)
+class _Salting:
+    """Adds a salt to both sides of a join. It is 0 for all keys but the hot ones."""
+
+    is_hot: Column
+    salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "_Salting":
+        """Find the hot keys with a sketch. Hashing them first covers nulls and keys of several columns."""
+        fingerprint = f"xxhash64({', '.join(keys)})"
+        hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(among_ids(fingerprint, hot), _SALTS_PER_TASK * tasks)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The salt comes from the row's content, so a retried task sends every row to the same place."""
+        return rows.withColumn(_SALT, F.when(self.is_hot, F.expr(f"pmod(hash(*), {self.salts})")).otherwise(0))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -10,26 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import among_dates, scheduled_load_time
-from salesmart.operators.cleaning import greatest_row
 from salesmart.operators.conform import to_warehouse_types
+from salesmart.operators.ranking import greatest_row
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """Insert new keys and overwrite known ones, nulls included, except for the columns in `keep`."""
-    untouched = target.join(changes.select(key), key, "anti")
-    if keep:
-        stored = target.select(key, F.struct(*keep).alias("_stored"))
-        kept = {name: F.expr(f"if(_stored IS NULL, {name}, _stored.{name})") for name in keep}
-        changes = changes.join(stored, key, "left").withColumns(kept)
-    return changes.selectExpr(*target.columns).unionByName(untouched)
+    untouched = absent_rows(changes, target, key)
+    return keep_stored(target, changes, key, keep).selectExpr(*target.columns).unionByName(untouched)
+
+
+def keep_stored(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The changes, with the target's values in `columns` wherever the target has their key."""
+    return update_by_key(changes, target.select(key, *columns), key) if columns else changes
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Set the columns that `changes` has, nulls included, on the rows that it names. Nothing is inserted."""
-    columns = [name for name in changes.columns if name != key]
-    joined = target.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
-    updated = joined.withColumns({name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in columns})
-    return updated.selectExpr(*target.columns)
+    changed = [name for name in changes.columns if name != key]
+    # In a struct, a row of nulls can be told from no row.
+    joined = target.join(changes.selectExpr(key, f"struct({', '.join(changed)}) AS _new"), key, "left")
+    return joined.selectExpr(
+        *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in changed else name for name in target.columns)
+    )
 
 
 def absent_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:

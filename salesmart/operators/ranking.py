@@ -1,4 +1,4 @@
-"""Running totals, positions and exact medians that never sort a whole table or group in one task."""
+"""Winners, running totals, positions and exact medians that never sort a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from salesmart.session import materialize
 
 
+def greatest_row(rows: DataFrame, per: Sequence[str], by: Sequence[str], *extras: Column) -> DataFrame:
+    """For each group, the whole row that sorts last on `by` (null lowest), plus any `extras` aggregates.
+
+    This is an aggregate rather than a window, so every task reduces its own rows first and a line that
+    was sent a billion times costs the shuffle one row per task.
+    """
+    compared = [*by, *(name for name in rows.columns if name not in (*per, *by))]
+    groups = rows.groupBy(*per).agg(F.expr(f"max(struct({', '.join(compared)})) AS _row"), *extras)
+    unpacked = [name if name in per else f"_row.{name}" for name in rows.columns]
+    added = [name for name in groups.columns if name not in (*per, "_row")]
+    return groups.selectExpr(*unpacked, *added)
+
+
 def running_totals(
     rows: DataFrame, order_by: Sequence[str | Column], sums: Mapping[str, Column], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -19,26 +32,23 @@ def running_totals(
     total is the sum within its slice plus the subtotals of its group's earlier slices. The slices are
     written down first: their bounds come from a sample, and both uses must see the same ones.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*per, *order_by).withColumns(
-            {"_group": F.struct(*per) if per else F.lit(0), "_slice": F.spark_partition_id()}
-        )
-    )
-    subtotals = sliced.groupBy("_group", "_slice").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    # These windows see one row per slice, not the rows themselves.
-    offsets = subtotals.selectExpr(
-        "_group",
-        "_slice",
-        *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _slice) - {name} AS _before_{name}" for name in sums),
-        *(f"sum({name}) OVER (PARTITION BY _group) AS total_{name}" for name in sums),
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(offsets, ["_group", "_slice"])
-        .withColumns({name: F.col(f"_before_{name}") + F.sum(value).over(so_far) for name, value in sums.items()})
-        .drop("_group", "_slice", *(f"_before_{name}" for name in sums))
+    labels = {"_group": F.struct(*per) if per else F.lit(0), "_slice": F.spark_partition_id()}
+    sliced = materialize(rows.repartitionByRange(*per, *order_by).withColumns(labels))
+
+    # These two windows see one row per slice, not the rows themselves.
+    whole_group = Window.partitionBy("_group")
+    up_to_slice = whole_group.orderBy("_slice")
+    subtotals = sliced.groupBy(*labels).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    offsets = subtotals.select(
+        *labels,
+        F.struct(*((F.sum(name).over(up_to_slice) - F.col(name)).alias(name) for name in sums)).alias("_before"),
+        *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in sums),
     )
 
+    within_slice = Window.partitionBy(*labels).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col("_before")[name] + F.sum(value).over(within_slice) for name, value in sums.items()}
+    return sliced.join(offsets, list(labels)).withColumns(totals).drop(*labels, "_before")
+
 
 def with_position(rows: DataFrame, *order_by: str | Column) -> DataFrame:
     """Number the rows from 1, without gaps, in a column `position`."""

@@ -9,16 +9,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
 
 from salesmart.functions.dates import among_dates
-from salesmart.operators.calendar import distinct_dates
-from salesmart.operators.checks import ON_TIME, BatchRejected, profile_batches
-from salesmart.operators.conform import select_as
+from salesmart.operators.checks import STORABLE, BatchRejected, profile_batches
 from salesmart.operators.enrichment import with_run_id
-from salesmart.operators.joins import lookup
 from salesmart.operators.merge import net_changes
-from salesmart.operators.run_events import running_rows
 from salesmart.plans.runs import (
     MANUAL,
     Clock,
@@ -32,8 +27,6 @@ from salesmart.plans.runs import (
     utc_now,
 )
 from salesmart.plans.transform import batch_summaries
-from salesmart.schemas import FAILED, RUN_END, SUCCESS
-from salesmart.session import materialize
 from salesmart.sources.dated_folders import replacing_writer
 from salesmart.sources.staging import StagingArea
 from salesmart.sources.warehouse import Table, Warehouse
@@ -91,10 +84,14 @@ def load_staged(
     By default every staged batch is loaded under the run id on its lines. With `restamp` the lines take
     the ids of the given `runs` instead. A failed batch does not hold up the others.
     """
-    runs = runs_of(staging.fact.read()) if runs is None else runs
-    return run_logged(
-        warehouse.run_log, runs, lambda some: load_from_staging(staging, warehouse, some, restamp), clock
-    )
+    runs = staged_runs(staging) if runs is None else runs
+    return run_logged(warehouse.run_log, runs, lambda some: load_from_staging(staging, warehouse, some, restamp), clock)
+
+
+def staged_runs(staging: StagingArea, dag_id: str = MANUAL) -> list[Run]:
+    """A run for every staged batch. One without lines is included, since it must still clear its date."""
+    with_lines = {run.dt: run for run in runs_of(staging.fact.read(), dag_id)}
+    return [with_lines.get(dt) or Run.scheduled(dt, dag_id=dag_id) for dt in staging.fact.dates()]
 
 
 def load_validated(
@@ -106,7 +103,7 @@ def load_validated(
     """
     runs = runs_of(lines, dag_id)
     verdicts = _assess(lines, runs)
-    failed = {dt: verdict.failed_check or "storable" for dt, verdict in verdicts.items() if verdict.error}
+    failed = {dt: verdict.failed_check or STORABLE.name for dt, verdict in verdicts.items() if verdict.error}
     rejected = lines.where(among_dates("dt", failed)).withColumn("failed_check", per_batch(failed))
     replacing_writer(rejected).parquet(rejected_folder)
 
@@ -141,65 +138,3 @@ def _apply_verdicts(runs: Sequence[Run], verdicts: dict[date, Row]) -> None:
     for run in runs:
         problem = verdicts[run.dt].error
         run.error = BatchRejected(problem) if problem else None
-
-
-_STAGED_RUN = ("dt", "etl_run_id")
-_STATUS = f"if(error_message IS NULL, '{SUCCESS}', '{FAILED}') AS status"
-
-
-def resume_loads(lines: DataFrame, warehouse: Warehouse, dag_id: str = MANUAL, clock: Clock = utc_now) -> DataFrame:
-    """After a stop, load just the staged runs that the log does not show as successful, under their own ids.
-
-    Returns a row for every staged run (a batch date and run id): how it was logged before, whether it was
-    `resumed`, how that went, and how many `fact_rows` carry its id in the end.
-    """
-    logged = warehouse.run_log.read().selectExpr("run_id AS etl_run_id", "status AS previous_status")
-    runs = materialize(
-        profile_batches(lines, per=_STAGED_RUN)
-        .join(logged, "etl_run_id", "left")
-        .withColumn("resumed", F.expr(f"previous_status IS DISTINCT FROM '{SUCCESS}'"))
-        .withColumn("rows_loaded", F.expr("if(resumed AND storable, line_count, 0)"))
-        .withColumn("error_message", F.expr("if(resumed, error, NULL)"))
-    )
-    log_rows = (
-        runs.where("resumed")
-        .groupBy(F.col("etl_run_id").alias("run_id"))
-        .agg(
-            F.expr("min(dt) AS execution_date"),
-            F.expr("sum(line_count) AS rows_extracted"),
-            F.expr("sum(rows_loaded) AS rows_loaded"),
-            F.expr("min(error_message) AS error_message"),
-        )
-    )
-
-    def close(outcomes: DataFrame) -> None:
-        ends = outcomes.selectExpr("*", _STATUS).withColumn("finished_at", F.lit(clock().isoformat()))
-        warehouse.run_log.update(select_as(ends, RUN_END))
-
-    starts = log_rows.withColumns({"dag_id": F.lit(dag_id), "started_at": F.lit(clock().isoformat())})
-    warehouse.run_log.insert_absent(running_rows(starts))
-    try:
-        _load_resumed(lines, runs, warehouse)
-    except Exception as error:
-        close(log_rows.withColumns({"rows_loaded": F.lit(0), "error_message": F.lit(str(error))}))
-        raise
-    close(log_rows)
-
-    fact_rows = warehouse.fact.read().groupBy("etl_run_id").count()
-    return runs.join(fact_rows, "etl_run_id", "left").selectExpr(
-        *_STAGED_RUN, "previous_status", "resumed", _STATUS, "rows_loaded", "coalesce(count, 0) AS fact_rows"
-    )
-
-
-def _load_resumed(lines: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
-    def lines_of(some: DataFrame) -> DataFrame:
-        return lookup(lines, some.select(*_STAGED_RUN), _STAGED_RUN, "semi")
-
-    loadable = runs.where("resumed AND storable")
-    dates = distinct_dates(loadable, "dt")
-    if not dates:
-        return
-    load_fact(warehouse.fact, lines_of(loadable))
-    # A date is replaced whole, so its summary also covers runs of that date which had already succeeded.
-    of_those_dates = lines_of(runs.where("storable")).where(among_dates("dt", dates))
-    load_summary(warehouse.summary, batch_summaries(of_those_dates.where(ON_TIME)), runs_of(of_those_dates))

@@ -9,6 +9,7 @@ from salesmart.operators.checks import BatchRejected, check_report
 from salesmart.operators.enrichment import fact_lines
 from salesmart.plans import backfill, load, maintenance
 from salesmart.plans.daily import run_day
+from salesmart.plans.resume import resume_loads
 from salesmart.plans.runs import dates_of, runs_of
 from salesmart.plans.transform import batch_summaries, stage_lines
 from salesmart.queries import query
@@ -112,7 +113,7 @@ def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_unfinished_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a restart does with each staged run."""
     snapshot = Snapshot(spark, data_dir)
-    return load.resume_loads(snapshot.staged, snapshot.warehouse(FACT_TABLE, RUN_LOG_TABLE))
+    return resume_loads(snapshot.staged, snapshot.warehouse(FACT_TABLE, RUN_LOG_TABLE))
 
 
 @query

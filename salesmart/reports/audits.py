@@ -11,7 +11,7 @@ from salesmart.functions.text import comparison_key, each_name_where, names_wher
 from salesmart.operators.checks import storable_batches
 from salesmart.operators.cleaning import current_lines
 from salesmart.operators.enrichment import with_measures
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, sized
 from salesmart.operators.merge import net_changes
 from salesmart.operators.ranking import exact_medians
 from salesmart.schemas import CATEGORIES, FACT_COLUMNS, LINE_VALUES, MEASURES, SUMMARY_GRAIN, TIERS
@@ -126,7 +126,7 @@ def dimension_issues(customers: DataFrame, products: DataFrame) -> DataFrame:
     def issues(dimension: str, rows: DataFrame, unique: str, rules: dict[str, Column]) -> DataFrame:
         keyed = rows.withColumn("key", comparison_key(unique))
         shared = keyed.groupBy("key").agg(F.expr("count(key) > 1 AS is_shared")).where("is_shared")
-        return lookup(keyed, materialize(shared), "key").select(
+        return lookup(keyed, sized(shared), "key").select(
             F.lit(dimension).alias("dimension"),
             F.col(f"{dimension}_id").alias("id"),
             each_name_where(rules).alias("issue"),

@@ -6,7 +6,7 @@ aggregated first, and a window over a customer sees at most one row per day.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_literal, month_of
@@ -14,8 +14,6 @@ from salesmart.operators.calendar import sales_period
 from salesmart.operators.ranking import running_totals
 from salesmart.session import materialize
 
-# What each score ranks customers by. More is better.
-_MERITS = {"recency_score": "-recency_days", "frequency_score": "order_count", "spend_score": "gross_revenue"}
 _TOP_SCORE = 5
 
 
@@ -37,20 +35,25 @@ def value_scores(fact: DataFrame) -> DataFrame:
     fifteen numbers at most, so scoring itself needs no join.
     """
     totals = materialize(customer_totals(fact))
-    merits = ", ".join(f"'{score}', cast({merit} AS decimal(38,2))" for score, merit in _MERITS.items())
-    frequencies = totals.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)").groupBy("score", "merit")
-    thresholds = (
-        running_totals(frequencies.count(), ["merit"], {"seen": F.col("count")}, per=["score"])
-        .groupBy("score", F.expr(f"1 + {_TOP_SCORE} * (seen - count) div total_seen AS points"))
-        .agg(F.min("merit").alias("from_merit"))
-        .collect()
-    )
-
-    def points(score: str) -> str:
-        earned = [f"if({_MERITS[score]} >= {t.from_merit}, {t.points}, 1)" for t in thresholds if t.score == score]
-        return f"array_max(array({', '.join(['1', *earned])})) AS {score}"
-
-    return totals.selectExpr("*", *map(points, _MERITS))
+    # What each score ranks customers by. More is better.
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "spend_score": F.col("gross_revenue"),
+    }
+    stacked = totals.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    scores = dict.fromkeys(merits, F.lit(1))
+    for score, points, lowest_merit in sorted(_score_thresholds(stacked).collect()):
+        scores[score] = F.when(merits[score] >= lowest_merit, points).otherwise(scores[score])
+    return totals.withColumns(scores)
+
+
+def _score_thresholds(merits: DataFrame) -> DataFrame:
+    """For each `score` and number of `points`, the lowest `merit` that earns them."""
+    frequencies = merits.groupBy("score", "merit").count()
+    ranked = running_totals(frequencies, ["merit"], {"seen": F.col("count")}, per=["score"])
+    points = F.expr(f"1 + {_TOP_SCORE} * (seen - count) div total_seen AS points")
+    return ranked.groupBy("score", points).agg(F.min("merit").alias("merit"))
 
 
 def cohort_retention(fact: DataFrame) -> DataFrame:
@@ -58,11 +61,11 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     cohorts = (
         fact.groupBy("customer_id", month_of("order_date"))
         .agg(F.sum("gross_revenue").alias("revenue"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
-        .agg(F.expr("count(*) AS active_customers"), F.expr("sum(revenue) AS gross_revenue"))
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("gross_revenue"))
         # Everyone is active in their first month, and no later month has more.
-        .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     )
     return cohorts.selectExpr(
         "cohort_month",
@@ -79,29 +82,28 @@ def tier_history(fact: DataFrame) -> DataFrame:
 
     A spell lasts up to, but without, `valid_to`, which is null for the present one.
     """
-    by_date = "OVER (PARTITION BY customer_id ORDER BY order_date)"
     days = (
         fact.where("customer_tier IS NOT NULL")
         .groupBy("customer_id", "order_date", "customer_tier")
-        .agg(F.expr("max(order_item_id) AS last_line"))
+        .agg(F.max("order_item_id").alias("last_line"))
         # With at most a row per day and tier left, one shuffle by customer serves all that follows.
         .repartition("customer_id")
         .groupBy("customer_id", "order_date")
-        .agg(F.expr("max_by(customer_tier, last_line) AS customer_tier"))
+        .agg(F.max_by("customer_tier", "last_line").alias("customer_tier"))
+    )
+    all_days = Window.partitionBy("customer_id")
+    by_date = all_days.orderBy("order_date")
+    numbered = days.select(
+        "*",
+        F.col("customer_tier").eqNullSafe(F.lag("customer_tier").over(by_date)).alias("continues"),
+        F.row_number().over(by_date).alias("day_number"),
+        F.count("*").over(all_days).alias("day_count"),
     )
-    return (
-        days.selectExpr(
-            "*",
-            f"customer_tier <=> lag(customer_tier) {by_date} AS continues",
-            f"row_number() {by_date} AS day_number",
-            "count(*) OVER (PARTITION BY customer_id) AS day_count",
-        )
-        .where("NOT continues")
-        .selectExpr(
-            "customer_id",
-            "order_date AS valid_from",
-            f"lead(order_date) {by_date} AS valid_to",
-            "customer_tier",
-            f"coalesce(lead(day_number) {by_date}, day_count + 1) - day_number AS order_days",
-        )
+    next_start = F.coalesce(F.lead("day_number").over(by_date), F.col("day_count") + 1)
+    return numbered.where("NOT continues").select(
+        "customer_id",
+        F.col("order_date").alias("valid_from"),
+        F.lead("order_date").over(by_date).alias("valid_to"),
+        "customer_tier",
+        (next_start - F.col("day_number")).alias("order_days"),
     )

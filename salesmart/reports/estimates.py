@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_of
-from salesmart.operators.cleaning import typed_field
+from salesmart.functions.ids import among_ids
+from salesmart.operators.cleaning import type_fields
 
 # A HyperLogLog sketch with 2^14 registers is at most 16 KiB and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -54,15 +55,16 @@ def hot_keys(
     A Misra-Gries sketch names a few hundred candidates, among them every id that is common enough.
     A second scan counts just those, so the counts are exact and other ids are never shuffled.
     """
-    ids = raw.select(*(typed_field(name).alias(name) for name in columns))
-    candidates = ids.freqItems(list(columns), percent / 200).first()
-    suspects = ", ".join({"NULL", *(f"{id_}L" for found in candidates for id_ in found if id_ is not None)})
+    ids = type_fields(raw, *columns)
+    candidates_by_column = ids.freqItems(list(columns), support=percent / 200).first()
+    candidates = sorted({id_ for found in candidates_by_column for id_ in found if id_ is not None})
+    # All other ids are counted together, as null, for the total.
+    candidate = F.when(among_ids("any_id", candidates), F.col("any_id"))
     counts = (
         ids.unpivot([], list(columns), "key_column", "any_id")
         .where("any_id IS NOT NULL")
-        .groupBy("key_column", F.expr(f"if(any_id IN ({suspects}), any_id, NULL) AS id"))
+        .groupBy("key_column", candidate.alias("id"))
         .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column")))
     )
-    return counts.selectExpr("*", "sum(estimated_rows) OVER (PARTITION BY key_column) AS total_rows").where(
-        f"id IS NOT NULL AND estimated_rows * 100 >= total_rows * {percent}"
-    )
+    return counts.where(F.isnotnull("id") & (F.col("estimated_rows") * 100 >= F.col("total_rows") * percent))

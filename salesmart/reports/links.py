@@ -23,7 +23,8 @@ def linked_customers(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """
     accounts = customers.select("customer_id")
     emails = customers.select("customer_id", comparison_key("email").alias("email"))
-    orders = lookup(fact.select("customer_id", "order_id"), accounts, "customer_id", "semi")
+    buyers = fact.select("customer_id", "order_id").distinct()
+    orders = materialize(lookup(buyers, accounts, "customer_id", "semi", keys_from=fact))
     edges = links_through(emails, "customer_id", "email").unionByName(links_through(orders, "customer_id", "order_id"))
     groups = connected_groups(edges).withColumnRenamed("node", "customer_id")
     return accounts.join(groups, "customer_id", "left").selectExpr(

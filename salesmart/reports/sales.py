@@ -1,11 +1,12 @@
 """Sales reports over the fact table. Stored text is grouped as it is, and null is a group of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_of
 from salesmart.functions.text import comparison_key
 from salesmart.operators.baskets import Baskets
+from salesmart.operators.enrichment import price_list
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals
 from salesmart.operators.summary import sales_totals
@@ -73,17 +74,14 @@ def revenue_by_tier_and_channel(fact: DataFrame) -> DataFrame:
         F.sum("gross_revenue").alias("revenue")
     )
     channel = comparison_key("channel")
-    monthly = (
-        as_spelled.withColumn("channel", F.when(channel.isin(*CHANNELS), channel).otherwise("other"))
-        .groupBy("month", "customer_tier")
-        .agg(
-            *(F.expr(f"sum(if(channel = '{name}', revenue, 0)) AS {name}_revenue") for name in (*CHANNELS, "other")),
-            F.expr("sum(revenue) AS total_revenue"),
-        )
+    tidied = as_spelled.withColumn("channel", F.when(channel.isin(*CHANNELS), channel).otherwise("other"))
+    monthly = tidied.groupBy("month", "customer_tier").agg(
+        *(F.expr(f"sum(if(channel = '{name}', revenue, 0)) AS {name}_revenue") for name in (*CHANNELS, "other")),
+        F.expr("sum(revenue) AS total_revenue"),
     )
-    by_month = "OVER (PARTITION BY customer_tier ORDER BY month)"
-    previous = f"if(lag(month) {by_month} = add_months(month, -1), lag(total_revenue) {by_month}, NULL)"
-    return monthly.selectExpr("*", f"{previous} AS previous").selectExpr(
+    month_number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("customer_tier").orderBy(month_number).rangeBetween(-1, -1)
+    return monthly.withColumn("previous", F.max("total_revenue").over(month_before)).selectExpr(
         *monthly.columns, "try_divide(double(total_revenue - previous), double(previous)) AS growth"
     )
 
@@ -98,22 +96,24 @@ def rolling_sales(fact: DataFrame) -> DataFrame:
     visits = fact.groupBy("product_category", "customer_id", F.unix_date("order_date").alias("day")).agg(
         F.sum("gross_revenue").alias("revenue")
     )
-    next_visit = "lead(day) OVER (PARTITION BY product_category, customer_id ORDER BY day)"
-    daily = (
-        visits.selectExpr("*", f"least(day + 28, {next_visit}) AS lapses")
-        .selectExpr("product_category", "stack(2, day, 1, revenue, lapses, -1, NULL) AS (day, buyers, revenue)")
-        .groupBy("product_category", "day")
-        .agg(F.expr("sum(buyers) AS buyers"), F.expr("sum(revenue) AS revenue"))
+    next_visit = F.lead("day").over(Window.partitionBy("customer_id", "product_category").orderBy("day"))
+    events = visits.withColumn("lapses", F.least(F.col("day") + 28, next_visit)).selectExpr(
+        "product_category", "stack(2, day, 1, revenue, lapses, -1, NULL) AS (day, buyers, revenue)"
     )
-    days_back = "OVER (PARTITION BY product_category ORDER BY day RANGE {} PRECEDING)".format
-    return daily.selectExpr(
+    daily = events.groupBy("product_category", "day").agg(
+        F.sum("buyers").alias("buyers"), F.sum("revenue").alias("gross_revenue")
+    )
+    by_day = Window.partitionBy("product_category").orderBy("day")
+    trailing = daily.select(
         "product_category",
-        "date_from_unix_date(day) AS order_date",
-        "revenue AS gross_revenue",
-        f"sum(revenue) {days_back(6)} AS revenue_7d",
-        f"sum(revenue) {days_back(27)} AS revenue_28d",
-        f"sum(buyers) {days_back('UNBOUNDED')} AS customers_28d",
-    ).where("gross_revenue IS NOT NULL")
+        F.date_from_unix_date("day").alias("order_date"),
+        "gross_revenue",
+        F.sum("gross_revenue").over(by_day.rangeBetween(-6, 0)).alias("revenue_7d"),
+        F.sum("gross_revenue").over(by_day.rangeBetween(-27, 0)).alias("revenue_28d"),
+        F.sum("buyers").over(by_day).alias("customers_28d"),
+    )
+    # The other days are only there because buyers lapse on them.
+    return trailing.where("gross_revenue IS NOT NULL")
 
 
 def best_sellers(fact: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -121,14 +121,14 @@ def best_sellers(fact: DataFrame, products: DataFrame, count: int = 10) -> DataF
 
     Spark applies the limit on the row number within each task first, so no task ranks a whole category.
     """
-    ranking = "PARTITION BY month, product_category ORDER BY gross_revenue DESC, product_id"
+    ranking = Window.partitionBy("month", "product_category").orderBy(F.desc("gross_revenue"), "product_id")
     best = (
         fact.groupBy(month_of("order_date"), "product_category", "product_id")
         .agg(*sales_totals())
-        .selectExpr("*", f"row_number() OVER ({ranking}) AS position")
-        .where(f"position <= {count}")
+        .withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= count)
     )
-    return best.join(products.select("product_id", "product_name"), "product_id", "left").selectExpr(
+    return best.join(products.select("product_id", "product_name"), "product_id", "left").select(
         "month", "product_category", "position", "product_id", "product_name", "units_sold", "gross_revenue"
     )
 
@@ -170,11 +170,6 @@ def discount_bands(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def price_list(products: DataFrame) -> DataFrame:
-    """The products that have a usable list price, with that price."""
-    return products.where("list_price > 0").select("product_id", "list_price")
-
-
 def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Products that are bought together, with the confidence in each direction and the lift over chance."""
     pairs = materialize(baskets.frequent_pairs(min_baskets))

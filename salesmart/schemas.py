@@ -49,6 +49,9 @@ FEED_COLUMNS = tuple(ORDER_LINE.names)
 # What a delivery says about its line. Between deliveries, the greatest in this order wins.
 LINE_VALUES = FEED_COLUMNS[1:]
 RAW_FEED = schema(**dict.fromkeys(FEED_COLUMNS, TEXT), source_path=TEXT)
+REJECTED_ROW = schema(RAW_FEED, failed_field=TEXT, problem=TEXT)
+# A feed row once it is typed. `dt` is the date of the batch that it came in.
+DELIVERY = schema(ORDER_LINE, dt=DATE)
 
 CUSTOMER = schema(
     customer_id=BIGINT,
@@ -109,6 +112,7 @@ SUMMARY_FIGURES = schema(
 )
 SUMMARY_GRAIN = ("summary_date", "product_category", "customer_country")
 SUMMARY = schema(SUMMARY_FIGURES, etl_run_id=TEXT)
+BATCH_SUMMARY = schema(SUMMARY_FIGURES, dt=DATE)
 
 RUN_START = schema(run_id=TEXT, dag_id=TEXT, execution_date=DATE, started_at=TIMESTAMP)
 _RUN_RESULT = {

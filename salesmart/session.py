@@ -5,32 +5,61 @@ The caller owns the session, and no SQL setting of it is ever changed here.
 
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesmart.files import Folder
+from salesmart.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach, kept until the application exits."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a session in local mode may go without one."""
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary_child(f"salesmart-{purpose}")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach, kept until its `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"salesmart-{purpose}")
+    scoped = _scoped_folders.get()
+    if scoped is not None:
+        scoped.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders that a block takes, so that a long-running job does not pile them up.
+
+    DataFrames that read those folders cannot be used after the block.
+    """
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -7,8 +7,6 @@ import csv
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,42 +119,41 @@ class CsvFeed(Feed):
 
         The conditions on the file path are applied to the listing: no scan opens another's files.
         """
-        first_lines = self._first_lines(dates).cache()
-        try:
-            by_header = first_lines.groupBy("header").agg(F.count("*"), F.min("source_path"))
-            layouts = sorted(by_header.collect(), key=lambda layout: -layout[1])
-            scans = [self._scan(header, example_file) for header, _, example_file in layouts]
-            # Only the files that differ from the most common layout have to be named.
-            exceptions = [self._files_with(first_lines, header) for header, _, _ in layouts[1:]]
-        finally:
-            first_lines.unpersist()
+        headers = self._headers(dates)
+        layouts = headers.groupBy("header").agg(F.count("*").alias("files"), F.min("source_path").alias("example"))
+        commonest_first = sorted(layouts.collect(), key=lambda layout: -layout.files)
+        scans = {layout.header: self._scan(layout.header, layout.example) for layout in commonest_first}
         if not scans:
             return literal_table(self.spark, [], schema(RAW_FEED, **dict.fromkeys(self._columns, TEXT)))
-        path = F.col("source_path")
-        conditions = [~path.isin(list(chain(*exceptions))), *map(path.isin, exceptions)]
-        parts = (scan.where(condition) for scan, condition in zip(scans, conditions, strict=True))
-        return _of_batches(reduce(DataFrame.unionByName, parts), dates)
 
-    def _first_lines(self, dates: Sequence[date] | None) -> DataFrame:
+        # Only the files that differ from the commonest layout have to be named.
+        usual, *unusual = scans
+        rows = scans[usual]
+        if unusual:
+            header_of = dict(headers.where(F.col("header") != usual).collect())
+            rows = rows.where(~F.col("source_path").isin(*header_of))
+            for header in unusual:
+                paths = [path for path in header_of if header_of[path] == header]
+                rows = rows.unionByName(scans[header].where(F.col("source_path").isin(paths)))
+        return _of_batches(rows, dates)
+
+    def _headers(self, dates: Sequence[date] | None) -> DataFrame:
         """Each file's `header`, picked out by the executors; null if its first line plainly is none."""
         lines = (
             self.spark.read.text(self.root, recursiveFileLookup=True)
             .where("_metadata.file_block_start = 0 AND value <> ''")
             .selectExpr("value", f"{_FILE_PATH} AS source_path")
         )
+        # Looking for the underscore first spares nearly all data lines the pattern match.
         numbered = _of_batches(lines, dates).selectExpr(
             "source_path",
-            f"if(contains(lower(value), '{FEED_COLUMNS[0]}'), value, NULL) AS header",
+            "if(contains(value, '_') AND value RLIKE '(?i)order_item_id', value, NULL) AS header",
             "monotonically_increasing_id() AS position",
         )
         # All data lines of a file fall into one group here, so next to nothing is shuffled.
         candidates = numbered.groupBy("source_path", "header").agg(F.min("position").alias("position"))
         return candidates.groupBy("source_path").agg(F.min_by("header", "position").alias("header"))
 
-    @staticmethod
-    def _files_with(first_lines: DataFrame, header: str) -> list[str]:
-        return [row.source_path for row in first_lines.where(F.col("header") == header).collect()]
-
     def _scan(self, header: str | None, example_file: str) -> DataFrame:
         fields = next(csv.reader([(header or "").lstrip(_BYTE_ORDER_MARK)]))
         names = [field.strip().lower() for field in fields]

@@ -1,14 +1,14 @@
 """A Parquet table that can be changed safely.
 
 Spark cannot overwrite a folder that it is reading, and an overwrite that stops halfway loses data. So a
-change writes the periods that it affects to a new folder, and then publishes a small numbered file that
+change writes the periods that it affects to new folders, and then publishes a small numbered file that
 lists the folders which now make up the table. Readers follow the highest number, so they see all of
 a change or none of it. Unaffected periods are not rewritten, and nothing is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Literal
@@ -17,18 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart import schemas
 from salesmart.files import Folder
 from salesmart.functions.dates import among_dates
 from salesmart.operators import merge
 from salesmart.operators.calendar import EPOCH, distinct_dates
 from salesmart.operators.conform import select_as
-from salesmart.session import literal_table, materialize
+from salesmart.operators.joins import fits_broadcast, sized
+from salesmart.session import literal_table
 
 Period = Literal["month", "day"]
 
+# A column in the files of an upsert, which readers never see: where the row's previous version was stored.
+_PREVIOUS_PERIOD = "previous_period"
+
+
+def _period_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
 
 @dataclass(frozen=True)
 class _Version:
+    period: Period
     number: int = 0
     # Relative to the table, each ending in `period=YYYY-MM-DD`.
     folders: list[str] = field(default_factory=list)
@@ -38,9 +48,11 @@ class _Version:
     # The last micro-batch that each stream has appended.
     appended: dict[str, int] = field(default_factory=dict)
 
-
-def _period_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    def adding(self, folders: list[str], instead_of: Collection[date] = ()) -> "_Version":
+        """This version with more folders, and without what it had in the periods of `instead_of`."""
+        kept = [folder for folder in self.folders if _period_of(folder) not in instead_of]
+        superseded = sorted({*self.superseded, *map(str, instead_of)}) if self.adopted else []
+        return replace(self, folders=kept + folders, superseded=superseded)
 
 
 class ParquetTable:
@@ -58,27 +70,31 @@ class ParquetTable:
         key: str | None = None,
         period: Period = "month",
     ):
-        self.spark, self.path, self.schema = spark, str(path), schema
-        self.date_column, self.key = date_column, key
-        self._by_month = period == "month"
-        start = f"trunc({date_column}, 'month')" if self._by_month else f"date({date_column})"
-        self._period = f"coalesce({start}, DATE'{EPOCH}')"
+        """`period` only applies to a new table. One that exists keeps the period that it was created with."""
+        self.spark = spark
+        self.path = str(path)
+        self.schema = schema
+        self.date_column = date_column
+        self.key = key
+        self._unwritten = _Version(period)
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def adopt(self, parquet_path: str) -> None:
         """Start from existing Parquet data without copying it. That data is never changed."""
         if self._current().number:
             raise FileExistsError(f"{self.path} already holds a table")
-        self._publish(_Version(adopted=str(parquet_path)))
+        self._publish(replace(self._unwritten, adopted=str(parquet_path)))
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All rows, or those of some dates. Later changes do not affect the returned DataFrame."""
+        version = self._current()
         if dates is None:
-            return self._scan(self._current())
-        return self._scan(self._current(), self._periods(dates)).where(among_dates(self.date_column, dates))
+            return self._scan(version)
+        return self._scan(version, self._periods(version, dates)).where(among_dates(self.date_column, dates))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(_Version(self._current().number), rows)
+        base = self._current()
+        self._commit(_Version(base.period, base.number), rows)
 
     def append(self, rows: DataFrame) -> None:
         self._commit(self._current(), rows)
@@ -94,74 +110,99 @@ class ParquetTable:
         self._commit(base, merge.absent_rows(self._scan(base), rows, self.key))
 
     def upsert(self, changes: DataFrame, keep: Sequence[str] = ()) -> int:
-        """Apply `merge.upsert`, and return the number of rows inserted or updated."""
-        base, changes = self._current(), materialize(select_as(changes, self.schema))
-        periods = self._periods_holding(base, changes)
-        self._commit(base, merge.upsert(self._scan(base, periods), changes, self.key, keep), periods)
-        return changes.count()
+        """Apply `merge.upsert`, and return the number of rows inserted or updated.
+
+        The changes are written first, each noting where its key was stored until now. Finding that out
+        reads a few columns of all periods, since a change can move a row to another date. Then only the
+        periods that have lost a row are written again, without it.
+        """
+        base = self._current()
+        stored = self._scan(base).withColumn(_PREVIOUS_PERIOD, F.expr(self._period_start(base)))
+        unplaced = select_as(changes, self.schema).withColumn(_PREVIOUS_PERIOD, F.lit(None))
+        folders = self._write(base, merge.keep_stored(stored, unplaced, self.key, [*keep, _PREVIOUS_PERIOD]))
+
+        written = self._read_folders(folders, schemas.schema(self.schema, **{_PREVIOUS_PERIOD: schemas.DATE}))
+        counts = dict(written.groupBy(_PREVIOUS_PERIOD).count().collect())
+        vacated = set(counts) - {None}
+        if vacated:
+            updated_keys = sized(written.where(F.isnotnull(_PREVIOUS_PERIOD)).select(self.key))
+            survivors = merge.absent_rows(updated_keys, self._scan(base, vacated), self.key)
+            # Few enough keys are broadcast, and then the stored rows go from file to file without a shuffle.
+            folders += self._write(base, survivors, gather=not fits_broadcast(updated_keys))
+        self._publish(base.adding(folders, instead_of=vacated))
+        return sum(counts.values())
 
     def update(self, changes: DataFrame) -> None:
         base = self._current()
-        periods = self._periods_holding(base, changes)
+        matched = self._scan(base).join(changes.select(self.key), self.key, "semi")
+        periods = set(distinct_dates(matched, F.expr(self._period_start(base))))
         self._commit(base, merge.update_by_key(self._scan(base, periods), changes, self.key), periods)
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
-        base, periods = self._current(), self._periods(dates)
-        stored, rows = self._scan(base, periods), select_as(rows, self.schema)
-        self._commit(base, merge.replace_dates(stored, rows, self.date_column, dates), periods)
+        base = self._current()
+        periods = self._periods(base, dates)
+        stored = self._scan(base, periods)
+        self._commit(base, merge.replace_dates(stored, select_as(rows, self.schema), self.date_column, dates), periods)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the present version does not need, for whoever looks after retention."""
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write-")]
-        written = {
-            f"{write}/{name}"
-            for write in writes
-            for name in Folder(self.spark, f"{self.path}/{write}").names()
-            if name.startswith("period=")
-        }
+        """Folders that the present version does not need, for whoever looks after retention.
+
+        While a change is being written, its folders are among them.
+        """
+        writes = Folder(self.spark, self.path).names("write-")
+        written = {folder for write in writes for folder in self._folders_of(write)}
         return sorted(f"{self.path}/{folder}" for folder in written - set(self._current().folders))
 
-    def _periods(self, dates: Sequence[date]) -> set[date]:
-        return {day.replace(day=1) if self._by_month else day for day in dates}
+    def _period_start(self, version: _Version) -> str:
+        """SQL for the first day of a row's period. Rows without a date share a period of their own."""
+        start = f"trunc({self.date_column}, 'month')" if version.period == "month" else f"date({self.date_column})"
+        return f"coalesce({start}, DATE'{EPOCH}')"
 
-    def _periods_holding(self, version: _Version, changes: DataFrame) -> set[date]:
-        """Where the changed keys are now. A change can move a row, so two columns of all periods are read."""
-        matched = self._scan(version).join(changes.select(self.key), self.key, "semi")
-        return set(distinct_dates(matched, F.expr(self._period)))
+    @staticmethod
+    def _periods(version: _Version, dates: Sequence[date]) -> set[date]:
+        return {day.replace(day=1) if version.period == "month" else day for day in dates}
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        names = self._versions.names("version-")
+        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else self._unwritten
 
     def _scan(self, version: _Version, periods: set[date] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its periods."""
         folders = [name for name in version.folders if periods is None or _period_of(name) in periods]
-        rows = self._read_files([f"{self.path}/{name}" for name in folders])
+        rows = self._read_folders(folders, self.schema)
         if version.adopted is None:
             return rows
         superseded = set(map(date.fromisoformat, version.superseded))
         if periods is None:
-            wanted = ~among_dates(self._period, superseded)
+            wanted = ~among_dates(self._period_start(version), superseded)
         else:
-            wanted = among_dates(self._period, periods - superseded)
-        return rows.unionByName(self._read_files([version.adopted]).where(wanted))
+            wanted = among_dates(self._period_start(version), periods - superseded)
+        return rows.unionByName(self.spark.read.schema(self.schema).parquet(version.adopted).where(wanted))
+
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names("period=")]
 
-    def _commit(self, base: _Version, rows: DataFrame, replacing: set[date] = frozenset()) -> None:
-        """Add `rows`, and at the same moment drop what `base` has in the periods of `replacing`."""
+    def _write(self, version: _Version, rows: DataFrame, gather: bool = True) -> list[str]:
+        """Write rows to new folders, which no reader knows of yet, and return those.
+
+        `gather` brings each day's rows together, so that there is not a small file for every task and period.
+        Adaptive execution splits a large day over as many tasks as it needs.
+        """
         write = f"write-{uuid.uuid4().hex}"
-        by_period = select_as(rows, self.schema).withColumn("period", F.expr(self._period))
-        # Rebalancing gathers small periods into few files and splits large ones over many tasks.
-        by_period.hint("rebalance", "period").write.partitionBy("period").parquet(f"{self.path}/{write}")
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        added = [f"{write}/{name}" for name in names if name.startswith("period=")]
-        kept = [folder for folder in base.folders if _period_of(folder) not in replacing]
-        superseded = sorted({*base.superseded, *map(str, replacing)}) if base.adopted else []
-        self._publish(replace(base, folders=kept + added, superseded=superseded))
+        dated = rows.selectExpr("*", f"{self._period_start(version)} AS period", f"date({self.date_column}) AS _day")
+        gathered = dated.hint("rebalance", "_day") if gather else dated
+        gathered.drop("_day").write.partitionBy("period").parquet(f"{self.path}/{write}")
+        return self._folders_of(write)
+
+    def _commit(self, base: _Version, rows: DataFrame, instead_of: Collection[date] = ()) -> None:
+        """Add `rows`, and at the same moment drop what `base` has in the periods of `instead_of`."""
+        self._publish(base.adding(self._write(base, select_as(rows, self.schema)), instead_of))
 
     def _publish(self, changed: _Version) -> None:
         version = replace(changed, number=changed.number + 1)
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version), indent=1))
+        self._versions.publish_text(f"version-{version.number:012d}.json", json.dumps(asdict(version), indent=1))

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.files import Folder
-from salesmart.schemas import BATCH_LINE, DATE, SUMMARY_FIGURES, schema
+from salesmart.schemas import BATCH_LINE, BATCH_SUMMARY
 from salesmart.session import literal_table
 from salesmart.sources.dated_folders import replacing_writer
 
@@ -25,8 +25,8 @@ class StagedTable:
         return f"{self.path}/dt={dt}"
 
     def dates(self) -> list[date]:
-        names = Folder(self.spark, self.path).names()
-        return [date.fromisoformat(name.removeprefix("dt=")) for name in names if name.startswith("dt=")]
+        """The staged batches, oldest first, including those without rows."""
+        return [date.fromisoformat(name.removeprefix("dt=")) for name in Folder(self.spark, self.path).names("dt=")]
 
     def write(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Replace the batches of `dates` by `rows`, and leave all other batches alone.
@@ -34,13 +34,13 @@ class StagedTable:
         A batch without rows gets an empty file. That clears what was staged for it before, and tells
         it from a batch that was never staged.
         """
-        rows = rows.selectExpr(*self._usual_schema.names)
-        written = Observation()
-        gathered = rows.hint("rebalance", "dt") if len(dates) > 1 else rows
-        observed = gathered.observe(written, F.expr("collect_set(dt) AS dates"))
-        replacing_writer(observed, gather=False).parquet(self.path)
-        for dt in set(dates) - set(written.get["dates"]):
-            rows.drop("dt").limit(0).write.mode("overwrite").parquet(self.folder(dt))
+        before = {dt: self._first_file(dt) for dt in dates}
+        replacing_writer(rows.selectExpr(*self._usual_schema.names), gather=len(dates) > 1).parquet(self.path)
+        # Every write names its files anew, so a folder that looks the same has received no rows.
+        for dt in dates:
+            if self._first_file(dt) == before[dt]:
+                nothing = rows.selectExpr(*self._usual_schema.names).drop("dt").limit(0)
+                nothing.write.mode("overwrite").parquet(self.folder(dt))
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The given batches, or all, in the types they were staged in. Only their folders are listed."""
@@ -54,10 +54,13 @@ class StagedTable:
         rows = self.spark.read.option("basePath", self.path).parquet(*map(self.folder, wanted))
         return rows.withColumn("dt", F.to_date("dt"))
 
+    def _first_file(self, dt: date) -> str | None:
+        return Folder(self.spark, self.folder(dt)).first_name("part-")
+
 
 class StagingArea:
     """The staged fact lines and summaries under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.fact = StagedTable(spark, f"{root}/fact", BATCH_LINE)
-        self.summary = StagedTable(spark, f"{root}/summary", schema(SUMMARY_FIGURES, dt=DATE))
+        self.summary = StagedTable(spark, f"{root}/summary", BATCH_SUMMARY)

@@ -5,29 +5,24 @@ would grow to the size of the feed. Each micro-batch is compared with the stored
 makes the outcome independent of arrival order, and a repeated micro-batch finds nothing left to do.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from salesmart.operators.calendar import distinct_dates
-from salesmart.operators.cleaning import (
-    current_lines,
-    is_valid,
-    rejected_rows,
-    type_feed,
-    typed_field,
-    valid_deliveries,
-)
+from salesmart.operators.cleaning import current_lines, is_valid, judge_rows, type_feed
 from salesmart.operators.enrichment import Dimensions, enrich
 from salesmart.plans.maintenance import upsert_and_refresh
 from salesmart.schemas import (
     BATCH_LINE,
     BIGINT,
     DATE,
+    DELIVERY,
     LINE_VALUES,
-    ORDER_LINE,
-    RAW_FEED,
+    REJECTED_ROW,
     SUMMARY_FIGURES,
     TEXT,
     schema,
@@ -36,8 +31,6 @@ from salesmart.session import materialize
 from salesmart.sources.parquet_table import ParquetTable
 from salesmart.streaming.runner import Schedule
 
-_DELIVERY = schema(ORDER_LINE, dt=DATE)
-_REJECTED = schema(RAW_FEED, failed_field=TEXT, problem=TEXT, dt=DATE)
 _FILE_QUALITY = schema(
     source_path=TEXT, raw_rows=BIGINT, rejected_rows=BIGINT, late_rows=BIGINT, alert=BooleanType(), dt=DATE
 )
@@ -47,8 +40,8 @@ class LiveTables:
     """The tables that the order streams keep under one folder. Each should be written by one stream only."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = ParquetTable(spark, f"{root}/deliveries", _DELIVERY, "dt", period="day")
-        self.quarantine = ParquetTable(spark, f"{root}/quarantine", _REJECTED, "dt")
+        self.deliveries = ParquetTable(spark, f"{root}/deliveries", DELIVERY, "dt", period="day")
+        self.quarantine = ParquetTable(spark, f"{root}/quarantine", schema(REJECTED_ROW, dt=DATE), "dt")
         self.fact = ParquetTable(spark, f"{root}/fact", BATCH_LINE, "order_date", "order_item_id")
         self.summary = ParquetTable(spark, f"{root}/summary", SUMMARY_FIGURES, "summary_date")
         self.file_quality = ParquetTable(spark, f"{root}/file_quality", _FILE_QUALITY, "dt", "source_path")
@@ -58,33 +51,33 @@ def ingest(raw: DataFrame, tables: LiveTables, schedule: Schedule) -> StreamingQ
     """Append each distinct valid delivery to `deliveries` once, and every invalid row to `quarantine`."""
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        arrived = materialize(valid_deliveries(rows))
+        judged = materialize(judge_rows(rows))
+        arrived = judged.where("rejection IS NULL").drop("rejection")
         # A copy has the batch date of its original, so only those days of the table are read.
-        known = tables.deliveries.read(distinct_dates(arrived, "dt"))
-        tables.deliveries.append(arrived.subtract(known))
-        tables.quarantine.append_once(
-            rejected_rows(rows).withColumn("dt", typed_field("dt")), schedule.checkpoint, batch_id
-        )
+        known = tables.deliveries.read(distinct_dates(judged, "dt"))
+        tables.deliveries.append(_unseen(arrived, known))
+        rejected = judged.where("rejection IS NOT NULL").select("rejection.*", "dt")
+        tables.quarantine.append_once(rejected, schedule.checkpoint, batch_id)
 
     return schedule.start(raw, apply_batch)
 
 
-def _newer_lines(rows: DataFrame, dimensions: Dimensions, fact: ParquetTable) -> DataFrame:
-    """Fact lines for the deliveries that outrank what is stored: by batch date first, then as in cleaning."""
-    precedence = F.struct("dt", *LINE_VALUES)
-    stored = fact.read().select("order_item_id", precedence.alias("stored"))
-    contenders = current_lines(rows).join(stored, "order_item_id", "left")
-    return enrich(contenders.where(F.isnull("stored") | (precedence > F.col("stored"))).drop("stored"), dimensions)
+def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Like `arrived.subtract(known)`, but copies are merged before the shuffle instead of meeting in one task."""
+    marked = arrived.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+    return marked.groupBy(*arrived.columns).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
 
 
 def maintain_fact(raw: DataFrame, dimensions: Dimensions, tables: LiveTables, schedule: Schedule) -> StreamingQuery:
     """Keep the current, enriched version of every line in `fact`."""
-    return schedule.start(raw, lambda rows, _: tables.fact.upsert(_newer_lines(rows, dimensions, tables.fact)))
 
+    def apply_batch(rows: DataFrame, _: int) -> None:
+        tables.fact.upsert(_newer_lines(rows, dimensions, tables.fact))
 
-def maintain_summary(
-    raw: DataFrame, dimensions: Dimensions, tables: LiveTables, schedule: Schedule
-) -> StreamingQuery:
+    return schedule.start(raw, apply_batch)
+
+
+def maintain_summary(raw: DataFrame, dimensions: Dimensions, tables: LiveTables, schedule: Schedule) -> StreamingQuery:
     """Keep both `fact` and `summary` current.
 
     A distinct count cannot take back a corrected line, so the dates that change are recomputed.
@@ -96,6 +89,15 @@ def maintain_summary(
     return schedule.start(raw, apply_batch)
 
 
+def _newer_lines(rows: DataFrame, dimensions: Dimensions, fact: ParquetTable) -> DataFrame:
+    """Fact lines for the deliveries that outrank what is stored: by batch date first, then as in cleaning."""
+    precedence = F.struct("dt", *LINE_VALUES)
+    stored = fact.read().select("order_item_id", precedence.alias("stored"))
+    contenders = current_lines(rows).join(stored, "order_item_id", "left")
+    winners = contenders.where(F.isnull("stored") | (precedence > F.col("stored")))
+    return enrich(winners.drop("stored"), dimensions)
+
+
 def watch_quality(raw: DataFrame, tables: LiveTables, schedule: Schedule, alert_percent: float = 10) -> StreamingQuery:
     """Publish each file's counts to `file_quality`, with an alert if over `alert_percent` are rejected.
 
@@ -110,6 +112,6 @@ def watch_quality(raw: DataFrame, tables: LiveTables, schedule: Schedule, alert_
             F.expr("count_if(NOT valid) AS rejected_rows"),
             F.expr("count_if(valid AND order_date < dt) AS late_rows"),
         )
-        .withColumn("alert", F.expr(f"rejected_rows * 100 > raw_rows * {alert_percent}BD"))
+        .withColumn("alert", F.col("rejected_rows") * 100 > F.col("raw_rows") * Decimal(str(alert_percent)))
     )
     return schedule.start(counts, lambda changed, _: tables.file_quality.upsert(changed), mode="update")

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.session import scratch_scope
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -21,6 +23,12 @@ class Schedule:
     def start(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
+        """Hand every micro-batch and its number to `apply_batch`. Its scratch space is freed afterwards."""
+
+        def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply_batch(rows, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(apply_batch).start()
+        return writer.trigger(**trigger).foreachBatch(apply_and_tidy).start()

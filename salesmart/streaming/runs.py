@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.schemas import BIGINT, RUN_EVENT, RUNNING, TEXT, TIMESTAMP, schema
 from salesmart.operators.joins import lookup
+from salesmart.schemas import BIGINT, RUN_EVENT, RUNNING, TEXT, TIMESTAMP, schema
 from salesmart.session import materialize
 from salesmart.sources.parquet_table import ParquetTable
 from salesmart.streaming.runner import Schedule
@@ -23,26 +23,6 @@ _RUN_STATE = schema(
 )
 
 
-def _run_states(events: DataFrame) -> DataFrame:
-    """Each run's state, given all of its distinct events."""
-    outcome = "struct(event_time, event_id, status, rows_loaded)"
-    return (
-        events.groupBy("run_id")
-        .agg(
-            F.expr("count_if(event_type = 'start') AS attempts"),
-            F.expr("min(if(event_type = 'start', event_time, NULL)) AS started_at"),
-            F.expr(f"max(if(event_type = 'end', {outcome}, NULL)) AS last_end"),
-            F.expr("max(event_time) AS last_event_at"),
-        )
-        .selectExpr(
-            "*",
-            "last_end.event_time AS finished_at",
-            f"if(last_end IS NULL, '{RUNNING}', last_end.status) AS status",
-            "last_end.rows_loaded",
-        )
-    )
-
-
 class RunMonitor:
     """A stored table of run states, and the events behind it, under one folder.
 
@@ -55,13 +35,9 @@ class RunMonitor:
         self._states = ParquetTable(spark, f"{root}/states", _RUN_STATE, "last_event_at", "run_id")
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start keeping the states current. Each micro-batch recomputes those of the runs that it mentions."""
         return schedule.start(events.where("event_type IN ('start', 'end')"), self._apply_batch)
 
-    def _apply_batch(self, events: DataFrame, _: int) -> None:
-        self._events.insert_absent(events.distinct())
-        affected = materialize(events.select("run_id").distinct())
-        self._states.upsert(_run_states(lookup(self._events.read(), affected, "run_id", "semi")))
-
     def status(self, patience: timedelta = timedelta(hours=1)) -> DataFrame:
         """The runs that have started. One is `overdue` if it has gone without an end for over `patience`.
 
@@ -69,5 +45,29 @@ class RunMonitor:
         """
         states = self._states.read()
         now = states.agg(F.max("last_event_at")).scalar()
-        overdue = F.isnull("finished_at") & (F.col("started_at") < now - F.make_dt_interval(secs=F.lit(patience.total_seconds())))
+        deadline = now - F.make_dt_interval(secs=F.lit(patience.total_seconds()))
+        overdue = F.isnull("finished_at") & (F.col("started_at") < deadline)
         return states.where("attempts > 0").withColumn("overdue", overdue).drop("last_event_at")
+
+    def _apply_batch(self, events: DataFrame, _: int) -> None:
+        self._events.insert_absent(events.distinct())
+        affected = materialize(events.select("run_id").distinct())
+        self._states.upsert(_run_states(lookup(self._events.read(), affected, "run_id", "semi")))
+
+
+def _run_states(events: DataFrame) -> DataFrame:
+    """Each run's state, given all of its distinct events."""
+    is_start, is_end = F.col("event_type") == "start", F.col("event_type") == "end"
+    outcome = F.struct("event_time", "event_id", "status", "rows_loaded")
+    runs = events.groupBy("run_id").agg(
+        F.count_if(is_start).alias("attempts"),
+        F.min(F.when(is_start, F.col("event_time"))).alias("started_at"),
+        F.max(F.when(is_end, outcome)).alias("last_end"),
+        F.max("event_time").alias("last_event_at"),
+    )
+    return runs.selectExpr(
+        "*",
+        "last_end.event_time AS finished_at",
+        f"if(last_end IS NULL, '{RUNNING}', last_end.status) AS status",
+        "last_end.rows_loaded",
+    )

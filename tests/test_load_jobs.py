@@ -3,8 +3,9 @@ from datetime import datetime
 
 import pytest
 
-from salesmart.plans.load import load_staged, load_validated, resume_loads
+from salesmart.plans.load import load_staged, load_validated
 from salesmart.plans.maintenance import apply_run_events, load_and_refresh, repair_unmatched
+from salesmart.plans.resume import resume_loads
 from salesmart.plans.runs import Run
 from salesmart.plans.transform import stage_lines
 from salesmart.schemas import FACT, FLOAT_BATCH_LINE, RUN_LOG
