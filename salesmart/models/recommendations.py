@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.joins import lookup, sized
+from salesmart.operators.joins import lookup, lookup_each, sized
 from salesmart.operators.ranking import running_totals
 from salesmart.reports.sales import product_pairs
 from salesmart.session import materialize
@@ -29,9 +29,9 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     bought = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     customers = sized(bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("lines")))
     popularity = materialize(_popularity(bought))
-    candidates = materialize(_candidates(bought, _rules(history), _enough_best_sellers(customers, popularity, count)))
+    candidates = _candidates(bought, _rules(history), _enough_best_sellers(customers, popularity, count))
 
-    described = lookup(lookup(candidates, customers, "customer_id"), popularity, "product_id", keys_from=candidates)
+    described = lookup_each(candidates, customer_id=customers, product_id=popularity)
     scored = described.withColumn("score", F.col("share") + RULE_WEIGHT * F.col("evidence") / F.col("lines"))
     # Spark applies the limit within each task first, so no task ranks all candidates of a shared account.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

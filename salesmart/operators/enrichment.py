@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import scheduled_run_id
 from salesmart.functions.money import line_margin, line_revenue, margin_percent
 from salesmart.operators.cleaning import clean_lines
-from salesmart.operators.joins import fits_broadcast, lookup
+from salesmart.operators.joins import lookup_each
 from salesmart.schemas import FACT_COLUMNS, UNIT_AMOUNT
 from salesmart.session import materialize
 
@@ -55,11 +55,7 @@ def price_list(products: DataFrame) -> DataFrame:
 
 def with_attributes(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add tier, country, category and cost. A line of an unknown customer or product stays, with nulls."""
-    if not (fits_broadcast(dimensions.customers) and fits_broadcast(dimensions.products)):
-        # Salted joins scan the keys first. That should not parse and deduplicate the feed again.
-        lines = materialize(lines)
-    with_customers = lookup(lines, dimensions.customers, "customer_id")
-    return lookup(with_customers, dimensions.products, "product_id", keys_from=lines)
+    return lookup_each(lines, customer_id=dimensions.customers, product_id=dimensions.products)
 
 
 def with_measures(lines: DataFrame) -> DataFrame:

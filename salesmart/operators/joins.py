@@ -57,6 +57,20 @@ def lookup(
     return salting.spread(rows).join(salting.copy(table), [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """A left `lookup` in each of the tables, by the key that it is passed under, for rows that are costly to make.
+
+    If any table is too large to broadcast, the rows are written down, so that the search for hot keys
+    does not make them again.
+    """
+    if not all(map(fits_broadcast, tables.values())):
+        rows = materialize(rows)
+    joined = rows
+    for key, table in tables.items():
+        joined = lookup(joined, table, key, keys_from=rows)
+    return joined
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup` of the same rows in one table after another, none of them larger than `at_most`.

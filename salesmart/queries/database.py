@@ -10,15 +10,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.checks import storable_batches
+from salesmart.operators.enrichment import price_list
+from salesmart.operators.merge import absent_rows
+from salesmart.operators.run_events import opened_runs
+from salesmart.plans.backfill import backfill_summary
 from salesmart.plans.load import load_fact, load_summary
+from salesmart.plans.maintenance import rebuild_summary
 from salesmart.plans.runs import runs_of
 from salesmart.plans.transform import batch_summaries
 from salesmart.queries import query
+from salesmart.queries.loads import rehearse_day
 from salesmart.session import runs_in_one_process
 from salesmart.sources.database import Database
 from salesmart.sources.shop import Shop
 from salesmart.sources.snapshot import Snapshot
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import FACT_TABLE, Warehouse
 
 _SETTINGS = "spark.salesmart.jdbc"
 
@@ -33,14 +39,29 @@ def _trial_database(spark: SparkSession) -> Database:
     return Database.embedded(spark)
 
 
-def _new_name(stem: str) -> str:
-    return f"{stem}_{uuid.uuid4().hex}"
+def _new_names(*stems: str) -> list[str]:
+    return [f"{stem}_{uuid.uuid4().hex}" for stem in stems]
+
+
+def _new_shop(spark: SparkSession) -> Shop:
+    return Shop.in_database(_trial_database(spark), *_new_names("customers", "products"))
+
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.in_database(_trial_database(spark), *_new_names("fact", "summary", "run_log"))
+
+
+def _shop_like(snapshot: Snapshot) -> Shop:
+    shop = _new_shop(snapshot.spark)
+    shop.customers.overwrite(snapshot.customers)
+    shop.products.overwrite(snapshot.products)
+    return shop
 
 
 @query
 def db_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attributes that the transform needs, as extracted from a database."""
-    shop = Shop.in_database(_trial_database(spark), customers=_new_name("customers"))
+    shop = _new_shop(spark)
     shop.customers.append(Snapshot(spark, data_dir).customers)
     return shop.customer_attributes()
 
@@ -48,7 +69,7 @@ def db_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def db_extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories, costs and list prices, as extracted from a database."""
-    shop = Shop.in_database(_trial_database(spark), products=_new_name("products"))
+    shop = _new_shop(spark)
     shop.products.overwrite(Snapshot(spark, data_dir).products)
     return shop.product_attributes()
 
@@ -56,8 +77,7 @@ def db_extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def db_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table in a database, after the staged batches have been merged into it."""
-    snapshot = Snapshot(spark, data_dir)
-    fact = Warehouse.in_database(_trial_database(spark), fact=_new_name("fact")).fact
+    snapshot, fact = Snapshot(spark, data_dir), _new_warehouse(spark).fact
     fact.overwrite(snapshot.fact)
     load_fact(fact, storable_batches(snapshot.staged))
     return fact.read()
@@ -66,9 +86,71 @@ def db_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def db_replace_summary_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary table in a database, after each staged batch has replaced its own date."""
-    snapshot = Snapshot(spark, data_dir)
-    summary = Warehouse.in_database(_trial_database(spark), summary=_new_name("summary")).summary
+    snapshot, summary = Snapshot(spark, data_dir), _new_warehouse(spark).summary
     summary.overwrite(snapshot.summary)
     lines = storable_batches(snapshot.staged)
     load_summary(summary, batch_summaries(lines), runs_of(lines))
     return summary.read()
+
+
+@query
+def db_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new warehouse's fact table after the whole daily job, with the shop and the warehouse both in databases."""
+    snapshot, warehouse = Snapshot(spark, data_dir), _new_warehouse(spark)
+    rehearse_day(snapshot, _shop_like(snapshot).dimensions, warehouse)
+    return warehouse.fact.read()
+
+
+@query
+def scan_customers_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of the customer dimension that a run takes from the shop's database, under its fact names."""
+    return _shop_like(Snapshot(spark, data_dir)).dimensions().customers
+
+
+@query
+def scan_products_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of the product dimension that a run takes from the shop's database, under its fact names."""
+    return _shop_like(Snapshot(spark, data_dir)).dimensions().products
+
+
+@query
+def scan_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable list prices in the shop's database, which does the filtering itself."""
+    shop = _new_shop(spark)
+    shop.products.overwrite(Snapshot(spark, data_dir).products)
+    return price_list(shop.product_attributes())
+
+
+@query
+def sink_jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary table in a database, after it has been replaced whole by one rebuilt from the fact table."""
+    snapshot, summary = Snapshot(spark, data_dir), _new_warehouse(spark).summary
+    summary.overwrite(snapshot.summary)
+    rebuild_summary(snapshot.warehouse(FACT_TABLE).fact, summary)
+    return summary.read()
+
+
+@query
+def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run log in a database, after the logged runs and then the newly started ones have been appended."""
+    snapshot, run_log = Snapshot(spark, data_dir), _new_warehouse(spark).run_log
+    run_log.append(snapshot.run_log)
+    run_log.append(absent_rows(snapshot.run_log, opened_runs(snapshot.run_events), "run_id"))
+    return run_log.read()
+
+
+@query
+def sink_jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fact table in a database that did not exist until the staged batches were merged into it."""
+    fact = _new_warehouse(spark).fact
+    load_fact(fact, storable_batches(Snapshot(spark, data_dir).staged))
+    return fact.read()
+
+
+@query
+def sink_jdbc_replace_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary table in a database, after each batch of the raw feed has replaced its own date."""
+    snapshot, summary = Snapshot(spark, data_dir), _new_warehouse(spark).summary
+    summary.overwrite(snapshot.summary)
+    backfill_summary(snapshot.archive, snapshot.dimensions, summary)
+    return summary.read()

@@ -1,6 +1,16 @@
-"""What the queries in `database` return, in DuckDB's SQL. The upsert's is `loads_sql.FACT_AFTER_LOAD`."""
+"""What the queries in `database` return, in DuckDB's SQL. Some share the SQL of a load into Parquet."""
 
-from salesmart.queries.common_sql import STAGED, SUMMARY_AMOUNTS, SUMMARY_COLUMNS, doubles, summary_of
+from salesmart.queries.common_sql import (
+    FACT_AMOUNTS,
+    FACT_COLUMNS,
+    FEED,
+    STAGED,
+    SUMMARY_AMOUNTS,
+    SUMMARY_COLUMNS,
+    doubles,
+    summary_of,
+)
+from salesmart.queries.loads_sql import REBUILT_SUMMARY
 
 CUSTOMER_ATTRIBUTES = "SELECT customer_id, customer_tier, country FROM shop_customers"
 
@@ -8,6 +18,32 @@ PRODUCT_ATTRIBUTES = doubles(
     "SELECT product_id, category, unit_cost, list_price FROM shop_products", "unit_cost list_price"
 )
 
+CUSTOMER_DIMENSION = "SELECT customer_id, customer_tier, country AS customer_country FROM shop_customers"
+
+PRODUCT_DIMENSION = doubles(
+    "SELECT product_id, category AS product_category, unit_cost FROM shop_products", "unit_cost"
+)
+
+PRICE_LIST = doubles("SELECT product_id, list_price FROM shop_products WHERE list_price > 0", "list_price")
+
+FIRST_DAY_LOADED = doubles(
+    f"""
+WITH {FEED}
+SELECT {FACT_COLUMNS}, TIMESTAMP '2026-06-02' AS loaded_at FROM fact_lines WHERE dt = DATE '2026-06-01'
+""",
+    FACT_AMOUNTS,
+)
+
+STAGED_LINES_LOADED = doubles(
+    f"""
+WITH {STAGED}
+SELECT {FACT_COLUMNS}, (min(dt) OVER line + 1)::TIMESTAMP AS loaded_at FROM loadable
+WINDOW line AS (PARTITION BY order_item_id) QUALIFY dt = max(dt) OVER line""",
+    FACT_AMOUNTS,
+)
+
+SUMMARY_AFTER_REBUILD = f"SELECT *, 'rebuild' AS etl_run_id FROM ({REBUILT_SUMMARY})"
+
 SUMMARY_AFTER_LOAD = doubles(
     f"""
 WITH {STAGED}

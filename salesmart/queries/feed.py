@@ -9,14 +9,14 @@ from salesmart.plans.transform import quarantine, show_quality
 from salesmart.queries import query
 from salesmart.reports import feed as reports
 from salesmart.session import materialize, scratch_folder
-from salesmart.sources.feed import DELIVERED_PATH, ORIGIN_COLUMN, ArchivedFeed, CsvFeed, read_standard_feed, write_feed
+from salesmart.sources.feed import DELIVERED_PATH, ORIGIN_COLUMN, CsvFeed, read_standard_feed, write_feed
 from salesmart.sources.snapshot import Snapshot
 
 
 def replayed_feed(snapshot: Snapshot) -> DataFrame:
     """The snapshot's feed, unpacked into CSV files in scratch space and read back as raw rows."""
     inbox = scratch_folder(snapshot.spark, "inbox")
-    ArchivedFeed(snapshot.feed).unpack(inbox)
+    snapshot.archive.unpack(inbox)
     return CsvFeed(snapshot.spark, inbox, extra_columns=[ORIGIN_COLUMN]).rows()
 
 
@@ -55,7 +55,7 @@ def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transformed batch's size and unmatched lines. Also prints a few lines to look at."""
     snapshot = Snapshot(spark, data_dir)
     lines = materialize(fact_lines(snapshot.feed, snapshot.dimensions))
-    return show_quality(lines, ArchivedFeed(snapshot.feed).batch_dates())
+    return show_quality(lines, snapshot.archive.batch_dates())
 
 
 @query

@@ -1,23 +1,24 @@
 """The transform, load and maintenance jobs, run against a clone of the snapshot's warehouse."""
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.checks import BatchRejected, check_report
-from salesmart.operators.enrichment import fact_lines
+from salesmart.operators.enrichment import Dimensions, fact_lines
 from salesmart.plans import backfill, load, maintenance
 from salesmart.plans.daily import run_day
 from salesmart.plans.resume import resume_loads
-from salesmart.plans.runs import dates_of, runs_of
+from salesmart.plans.runs import Run, dates_of, runs_of
 from salesmart.plans.transform import batch_summaries, stage_lines
 from salesmart.queries import query
 from salesmart.session import scratch_folder
-from salesmart.sources.feed import ArchivedFeed, CsvFeed
+from salesmart.sources.feed import CsvFeed
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.staging import StagingArea
-from salesmart.sources.warehouse import FACT_TABLE, RUN_LOG_TABLE, SUMMARY_TABLE
+from salesmart.sources.warehouse import FACT_TABLE, RUN_LOG_TABLE, SUMMARY_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,28 +27,47 @@ REHEARSED_DAY = date(2026, 6, 1)
 REHEARSED_AT = datetime(2026, 6, 2)
 
 
-def _new_staging_area(spark: SparkSession) -> StagingArea:
+def new_staging_area(spark: SparkSession) -> StagingArea:
     return StagingArea(spark, scratch_folder(spark, "staging"))
 
 
-@query
-def daily_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after the whole daily job has run on one day's CSV files."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse(FACT_TABLE, SUMMARY_TABLE, RUN_LOG_TABLE)
-    inbox = scratch_folder(spark, "inbox")
-    ArchivedFeed(snapshot.feed).unpack(inbox, [REHEARSED_DAY])
+def rehearse_day(snapshot: Snapshot, read_dimensions: Callable[[], Dimensions], warehouse: Warehouse) -> None:
+    """Deliver the rehearsed day as CSV files, and run the daily job on them. A failed check is only logged."""
+    inbox = scratch_folder(snapshot.spark, "inbox")
+    snapshot.archive.unpack(inbox, [REHEARSED_DAY])
     try:
         run_day(
             f"{inbox}/dt={REHEARSED_DAY}",
-            lambda: snapshot.dimensions,
-            _new_staging_area(spark),
+            read_dimensions,
+            new_staging_area(snapshot.spark),
             warehouse,
             run_id=f"run-{REHEARSED_DAY}",
             clock=lambda: REHEARSED_AT,
         )
     except BatchRejected as rejection:
         log.warning("The run is logged as failed: %s", rejection)
+
+
+def _rehearse_load(snapshot: Snapshot, warehouse: Warehouse) -> None:
+    """Lay the snapshot's staged batches out as files, and run the load job on them."""
+    staging, runs = new_staging_area(snapshot.spark), runs_of(snapshot.staged)
+    stage_lines(staging, snapshot.staged, dates_of(runs))
+    _raise_breakdowns(load.load_staged(staging, warehouse, runs))
+
+
+def _raise_breakdowns(runs: Sequence[Run]) -> None:
+    """A rejected batch is a result. Any other failure would leave a table that only looks like one."""
+    for run in runs:
+        if run.error and not isinstance(run.error, BatchRejected):
+            raise run.error
+
+
+@query
+def daily_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the whole daily job has run on one day's CSV files."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse(FACT_TABLE, SUMMARY_TABLE, RUN_LOG_TABLE)
+    rehearse_day(snapshot, lambda: snapshot.dimensions, warehouse)
     return warehouse.fact.read()
 
 
@@ -57,7 +77,7 @@ def backfill_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     fact = snapshot.warehouse(FACT_TABLE).fact
     inbox = scratch_folder(spark, "inbox")
-    ArchivedFeed(snapshot.feed).unpack(inbox)
+    snapshot.archive.unpack(inbox)
     backfill.backfill_fact(CsvFeed(spark, inbox), snapshot.dimensions, fact)
     return fact.read()
 
@@ -67,7 +87,7 @@ def backfill_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after every batch has replaced its own date."""
     snapshot = Snapshot(spark, data_dir)
     summary = snapshot.warehouse(SUMMARY_TABLE).summary
-    backfill.backfill_summary(ArchivedFeed(snapshot.feed), snapshot.dimensions, summary)
+    backfill.backfill_summary(snapshot.archive, snapshot.dimensions, summary)
     return summary.read()
 
 
@@ -76,39 +96,46 @@ def backfill_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a new warehouse after the whole daily job has run for every batch."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    feed, staging = ArchivedFeed(snapshot.feed), _new_staging_area(spark)
-    backfill.backfill(feed, lambda: snapshot.dimensions, staging, warehouse)
+    feed, staging = snapshot.archive, new_staging_area(spark)
+    _raise_breakdowns(backfill.backfill(feed, lambda: snapshot.dimensions, staging, warehouse))
     return warehouse.run_log.read()
 
 
 @query
 def stage_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's fact lines, as read back from staging."""
-    snapshot, staged = Snapshot(spark, data_dir), _new_staging_area(spark).fact
-    staged.write(fact_lines(snapshot.feed, snapshot.dimensions), ArchivedFeed(snapshot.feed).batch_dates())
+    snapshot, staged = Snapshot(spark, data_dir), new_staging_area(spark).fact
+    staged.write(fact_lines(snapshot.feed, snapshot.dimensions), snapshot.archive.batch_dates())
     return staged.read()
 
 
 @query
 def stage_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's sales by day, category and country, as read back from staging."""
-    snapshot, staged = Snapshot(spark, data_dir), _new_staging_area(spark).summary
+    snapshot, staged = Snapshot(spark, data_dir), new_staging_area(spark).summary
     summaries = batch_summaries(fact_lines(snapshot.feed, snapshot.dimensions))
-    staged.write(summaries, ArchivedFeed(snapshot.feed).batch_dates())
+    staged.write(summaries, snapshot.archive.batch_dates())
     return staged.read()
 
 
 @query
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the load job has run on the staged batches, laid out as files."""
-    snapshot, staging = Snapshot(spark, data_dir), _new_staging_area(spark)
+    snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(FACT_TABLE, SUMMARY_TABLE, RUN_LOG_TABLE)
-    runs = runs_of(snapshot.staged)
-    stage_lines(staging, snapshot.staged, dates_of(runs))
-    load.load_staged(staging, warehouse, runs)
+    _rehearse_load(snapshot, warehouse)
     return warehouse.fact.read()
 
 
+@query
+def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load job logs for the staged batches in a new warehouse, apart from times and messages."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    _rehearse_load(snapshot, warehouse)
+    return warehouse.run_log.read().select("run_id", "execution_date", "status", "rows_extracted", "rows_loaded")
+
+
 @query
 def resume_unfinished_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a restart does with each staged run."""
@@ -118,10 +145,10 @@ def resume_unfinished_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def load_validated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after a load that lets only the batches in which pass their checks."""
+    """The fact table after a load that admits only the batches that pass their checks."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(FACT_TABLE)
-    load.load_validated(snapshot.staged, warehouse, scratch_folder(spark, "rejected"))
+    _raise_breakdowns(load.load_validated(snapshot.staged, warehouse, scratch_folder(spark, "rejected")))
     return warehouse.fact.read()
 
 

@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import merge
-from salesmart.operators.calendar import distinct_dates
 from salesmart.operators.checks import ON_TIME, check_report, profile_batches, storable_batches
-from salesmart.operators.cleaning import clean_lines, current_lines, is_complete, is_positive, type_feed, typed_field
+from salesmart.operators.cleaning import (
+    clean_lines,
+    current_lines,
+    is_complete,
+    is_positive,
+    type_feed,
+    type_fields,
+    typed_field,
+)
 from salesmart.operators.conform import to_warehouse_types
 from salesmart.operators.enrichment import enrich, fact_lines, with_measures, with_run_id
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup_each
 from salesmart.operators.run_events import last_ends, opened_runs
 from salesmart.operators.summary import daily_summary
 from salesmart.plans.load import own_date_rows
 from salesmart.plans.runs import dates_of, runs_of
 from salesmart.plans.transform import batch_summaries, preview
 from salesmart.queries import query
-from salesmart.queries.feed import replayed_feed
 from salesmart.reports.feed import feed_totals
-from salesmart.schemas import FACT_COLUMNS, FEED_COLUMNS, SUMMARY_GRAIN
-from salesmart.session import scratch_folder
-from salesmart.sources.feed import DELIVERED_PATH, ArchivedFeed
+from salesmart.schemas import FACT_COLUMNS, SUMMARY_GRAIN
 from salesmart.sources.snapshot import Snapshot
-from salesmart.sources.staging import StagingArea
-
-
-def _typed(raw: DataFrame, *fields: str) -> DataFrame:
-    return raw.select(*(typed_field(name).alias(name) for name in fields))
 
 
 def _summary_figures(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
@@ -42,22 +41,16 @@ def _check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return report.where(F.col("check_name") == name).select("dt", "violations", "passed")
 
 
-@query
-def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as it is read from CSV files, before any typing."""
-    return replayed_feed(Snapshot(spark, data_dir)).selectExpr(*FEED_COLUMNS, DELIVERED_PATH)
-
-
 @query
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four ids of every feed row, as numbers."""
-    return _typed(Snapshot(spark, data_dir).feed, "order_item_id", "order_id", "customer_id", "product_id")
+    return type_fields(Snapshot(spark, data_dir).feed, "order_item_id", "order_id", "customer_id", "product_id")
 
 
 @query
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity and price of every feed row, as numbers."""
-    return _typed(Snapshot(spark, data_dir).feed, "quantity", "unit_price")
+    return type_fields(Snapshot(spark, data_dir).feed, "quantity", "unit_price")
 
 
 @query
@@ -72,13 +65,13 @@ def parse_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def batch_date_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that each delivered file belongs to."""
-    return ArchivedFeed(Snapshot(spark, data_dir).feed).files().withColumn("dt", typed_field("dt"))
+    return Snapshot(spark, data_dir).archive.files().withColumn("dt", typed_field("dt"))
 
 
 @query
 def feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed's numbers of rows and orders."""
-    return feed_totals(_typed(Snapshot(spark, data_dir).feed, "order_id"))
+    return feed_totals(type_fields(Snapshot(spark, data_dir).feed, "order_id"))
 
 
 @query
@@ -103,14 +96,14 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines with their customer's tier and country."""
     snapshot = Snapshot(spark, data_dir)
-    return lookup(clean_lines(snapshot.feed), snapshot.dimensions.customers, "customer_id")
+    return lookup_each(clean_lines(snapshot.feed), customer_id=snapshot.dimensions.customers)
 
 
 @query
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines with their product's category and cost."""
     snapshot = Snapshot(spark, data_dir)
-    return lookup(clean_lines(snapshot.feed), snapshot.dimensions.products, "product_id")
+    return lookup_each(clean_lines(snapshot.feed), product_id=snapshot.dimensions.products)
 
 
 @query
@@ -176,14 +169,6 @@ def agg_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary_figures(spark, data_dir, "avg_order_value")
 
 
-@query
-def scan_staged_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines as a load reads them from a staging area."""
-    lines, staged = Snapshot(spark, data_dir).staged, StagingArea(spark, scratch_folder(spark, "staging")).fact
-    staged.write(lines, distinct_dates(lines, "dt"))
-    return staged.read()
-
-
 @query
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five staged lines."""

@@ -19,8 +19,6 @@ _LINE = f"order_item_id, {LINE_VALUES}, dt"
 _GRAIN = "summary_date, product_category, customer_country"
 _ONE_CHECK = f"SELECT dt, violations, passed FROM ({CHECK_RESULTS}) WHERE check_name = "
 
-FEED_TEXT = "SELECT nullif(COLUMNS(* EXCLUDE (source_path)), ''), source_path FROM order_feed"
-
 TYPED_IDS = f"WITH {FEED} SELECT order_item_id, order_id, customer_id, product_id FROM typed"
 
 TYPED_MEASURES = f"WITH {FEED} SELECT quantity, unit_price::DOUBLE AS unit_price FROM typed"
@@ -68,8 +66,6 @@ DAILY_REVENUE_AND_MARGIN = f"SELECT {_GRAIN}, gross_revenue, gross_margin FROM (
 
 DAILY_MEAN_LINE_REVENUE = f"SELECT {_GRAIN}, avg_order_value FROM ({REBUILT_SUMMARY})"
 
-STAGED_LINES = "SELECT * FROM staged_order_items"
-
 FIRST_STAGED_LINES = f"SELECT {FACT_COLUMNS} FROM staged_order_items ORDER BY dt, order_item_id LIMIT 5"
 
 STAGED_ROW_COUNTS = """

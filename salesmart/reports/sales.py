@@ -7,7 +7,7 @@ from salesmart.functions.dates import month_of
 from salesmart.functions.text import comparison_key
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.enrichment import price_list
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, lookup_each
 from salesmart.operators.ranking import running_totals
 from salesmart.operators.summary import sales_totals
 from salesmart.schemas import CHANNELS
@@ -172,12 +172,12 @@ def discount_bands(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Products that are bought together, with the confidence in each direction and the lift over chance."""
-    pairs = materialize(baskets.frequent_pairs(min_baskets))
     popularity = materialize(baskets.items().groupBy("product_id").count())
-    counted = pairs
-    for side in "ab":
-        own = popularity.selectExpr(f"product_id AS product_{side}", f"count AS baskets_{side}")
-        counted = lookup(counted, own, f"product_{side}", keys_from=pairs)
+    counted = lookup_each(
+        baskets.frequent_pairs(min_baskets),
+        product_a=popularity.toDF("product_a", "baskets_a"),
+        product_b=popularity.toDF("product_b", "baskets_b"),
+    )
     return counted.selectExpr(
         "product_a",
         "product_b",

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from salesmart.functions.dates import among_dates
 from salesmart.operators.conform import select_as
 from salesmart.schemas import BIGINT, TEXT
-from salesmart.session import literal_table, materialize
+from salesmart.session import literal_table, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new, empty Derby database in the memory of this process. It needs no server, and only suits local mode."""
+        """A new Derby database in the memory of this process. It needs no server, and only suits local mode."""
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
@@ -93,6 +93,13 @@ class Database:
             raise
         return True
 
+    def renaming(self, table: str, new_name: str) -> str:
+        """The statement that renames a table within its schema, for which the standard has no syntax."""
+        bare_name = new_name.rpartition(".")[2]
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {table} TO {bare_name}"
+        return f"ALTER TABLE {table} RENAME TO {bare_name}"
+
 
 def _listed(columns: Sequence[str], prefix: str = "") -> str:
     return ", ".join(f'{prefix}"{name}"' for name in columns)
@@ -126,16 +133,10 @@ class DatabaseTable:
         return rows if dates is None else rows.where(among_dates(self.date_column, dates))
 
     def overwrite(self, rows: DataFrame) -> None:
-        rows = select_as(rows, self.schema)
-        if not self.database.has_table(self.name):
-            self._create(rows)
-            return
-        with self._staged(rows) as stage:
-            self.database.transact(f"DELETE FROM {self.name}", self._insert_from(stage))
+        self._insert(rows, after=[f"DELETE FROM {self.name}"])
 
     def append(self, rows: DataFrame) -> None:
-        with self._staged(select_as(rows, self.schema)) as stage:
-            self.database.transact(self._insert_from(stage))
+        self._insert(rows)
 
     def insert_absent(self, rows: DataFrame) -> None:
         self._merge(select_as(rows, self.schema), update=(), insert=True)
@@ -157,6 +158,14 @@ class DatabaseTable:
         log.info("%s: deleted %d and inserted %d rows", self.name, *counts)
         return Replaced(*counts)
 
+    def _insert(self, rows: DataFrame, after: Sequence[str] = ()) -> None:
+        rows = select_as(rows, self.schema)
+        if not self.database.has_table(self.name):
+            self._create(rows)
+            return
+        with self._side_table(rows) as stage:
+            self.database.transact(*after, self._insert_from(stage))
+
     def _insert_from(self, stage: str) -> str:
         columns = _listed(self.schema.names)
         return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage}"
@@ -178,21 +187,30 @@ class DatabaseTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Hold `rows` in a new table beside the target, and drop that table again whatever happens."""
+        """`_side_table`, for a change that needs the target to exist."""
         if not self.database.has_table(self.name):
             self._create(literal_table(self.spark, [], self.schema))
-        stage = f"{_TABLE_NAME.fullmatch(self.name).group(1) or ''}stage_{uuid.uuid4().hex}"
-        try:
-            self._fill_new_table(stage, rows)
+        with self._side_table(rows) as stage:
             yield stage
+
+    @contextmanager
+    def _side_table(self, rows: DataFrame) -> Iterator[str]:
+        """Hold `rows` in a new table beside the target, and drop that table again whatever happens."""
+        namespace, dot, _ = self.name.rpartition(".")
+        name = f"{namespace}{dot}stage_{uuid.uuid4().hex}"
+        try:
+            with scratch_scope():
+                self._fill_new_table(name, rows)
+            yield name
         finally:
-            if self.database.has_table(stage):
-                self.database.transact(f"DROP TABLE {stage}")
+            if self.database.has_table(name):
+                self.database.transact(f"DROP TABLE {name}")
 
     def _create(self, rows: DataFrame) -> None:
-        self._fill_new_table(self.name, rows)
-        if self.key:
-            self.database.transact(f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {self.name} ("{self.key}")')
+        """The table only gets its name once it is complete, so a stop cannot leave it half filled."""
+        with self._side_table(rows) as draft:
+            indexes = [f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {draft} ("{self.key}")'] if self.key else []
+            self.database.transact(*indexes, self.database.renaming(draft, self.name))
 
     def _fill_new_table(self, name: str, rows: DataFrame) -> None:
         """Create a table that holds each of the rows exactly once.
@@ -201,15 +219,18 @@ class DatabaseTable:
         rows twice. Counting finds that out, and the table is then filled afresh.
         """
         database = self.database
-        options = {"batchsize": database.rows_per_round_trip, "numPartitions": database.connections}
+        options = {"batchsize": database.rows_per_round_trip}
         if self.key and self.schema[self.key].dataType == TEXT:
             # Some databases can neither compare nor index their type for text of any length.
             options["createTableColumnTypes"] = f"{self.key} VARCHAR(255)"
+        # The rows are worked out by the whole cluster, before as few tasks as there are connections send them.
         rows = materialize(rows)
+        count = rows.count()
+        senders = rows.repartition(min(database.connections, count // database.rows_per_round_trip + 1))
         for attempt in range(_WRITE_ATTEMPTS):
             mode = "overwrite" if attempt else "error"
-            rows.write.options(**options).jdbc(database.url, name, mode, dict(database.properties))
-            if database.numbers(f"SELECT COUNT(*) FROM {name}") == [rows.count()]:
+            senders.write.options(**options).jdbc(database.url, name, mode, dict(database.properties))
+            if database.numbers(f"SELECT COUNT(*) FROM {name}") == [count]:
                 return
         raise RuntimeError(f"Retried tasks kept writing rows twice to {name}")
 

@@ -7,6 +7,7 @@ from salesmart import schemas
 from salesmart.operators.enrichment import Dimensions
 from salesmart.operators.joins import planned_bytes
 from salesmart.session import scratch_folder
+from salesmart.sources.feed import ArchivedFeed
 from salesmart.sources.warehouse import FACT_TABLE, RUN_LOG_TABLE, SUMMARY_TABLE, Warehouse
 
 TABLES = {
@@ -53,6 +54,11 @@ class Snapshot:
             return raw
         return raw.repartition(tasks, F.col("_metadata.row_index"))
 
+    @property
+    def archive(self) -> ArchivedFeed:
+        """The feed as the jobs take it, by batch and file."""
+        return ArchivedFeed(self.table("order_feed"))
+
     @property
     def customers(self) -> DataFrame:
         return self.table("shop_customers")

@@ -26,6 +26,8 @@ class Table(Protocol):
 
     def overwrite(self, rows: DataFrame) -> None: ...
 
+    def append(self, rows: DataFrame) -> None: ...
+
     def insert_absent(self, rows: DataFrame) -> None: ...
 
     def upsert(self, changes: DataFrame, keep: Sequence[str] = ()) -> int: ...

@@ -9,6 +9,8 @@ from salesmart.queries import (
     estimates_sql,
     feed,
     feed_sql,
+    files,
+    files_sql,
     loads,
     loads_sql,
     models,
@@ -30,6 +32,7 @@ SQL_OF = {
     loads.stage_order_fact: loads_sql.FACT_LINES,
     loads.stage_daily_summary: loads_sql.BATCH_SUMMARIES,
     loads.load_staged_batches: loads_sql.FACT_AFTER_LOAD,
+    loads.load_batch: loads_sql.LOGGED_LOADS,
     loads.resume_unfinished_loads: loads_sql.RESUMED_RUNS,
     loads.load_validated_batches: loads_sql.FACT_AFTER_GUARDED_LOAD,
     loads.validate_staged_batches: loads_sql.CHECK_RESULTS,
@@ -51,6 +54,19 @@ SQL_OF = {
     database.db_extract_products: database_sql.PRODUCT_ATTRIBUTES,
     database.db_upsert_fact: loads_sql.FACT_AFTER_LOAD,
     database.db_replace_summary_dates: database_sql.SUMMARY_AFTER_LOAD,
+    database.db_daily_load: database_sql.FIRST_DAY_LOADED,
+    database.scan_customers_jdbc: database_sql.CUSTOMER_DIMENSION,
+    database.scan_products_jdbc: database_sql.PRODUCT_DIMENSION,
+    database.scan_price_list: database_sql.PRICE_LIST,
+    database.sink_jdbc_overwrite: database_sql.SUMMARY_AFTER_REBUILD,
+    database.sink_jdbc_append: steps_sql.LOG_AFTER_STARTS,
+    database.sink_jdbc_upsert: database_sql.STAGED_LINES_LOADED,
+    database.sink_jdbc_replace_date: loads_sql.SUMMARY_AFTER_BACKFILL,
+    files.scan_orders_csv: files_sql.FEED_TEXT,
+    files.sink_orders_csv: files_sql.TIDIED_FEED,
+    files.scan_staged_parquet: files_sql.STAGED_LINES,
+    files.sink_fact_parquet: steps_sql.STORABLE_LINES,
+    files.sink_summary_parquet: files_sql.STAGED_SUMMARIES,
     runs.apply_run_events: runs_sql.LOG_AFTER_EVENTS,
     runs.plan_reruns: runs_sql.DATES_TO_RERUN,
     runs.run_health_report: runs_sql.RUN_HEALTH,
@@ -81,7 +97,6 @@ SQL_OF = {
     streams.stream_run_status: streams_sql.RUN_STATUS,
     estimates.approx_hot_keys: estimates_sql.HOT_KEYS,
     models.price_elasticity: models_sql.PRICE_ELASTICITY,
-    steps.scan_orders_csv: steps_sql.FEED_TEXT,
     steps.cast_ids: steps_sql.TYPED_IDS,
     steps.cast_measures: steps_sql.TYPED_MEASURES,
     steps.parse_order_date: steps_sql.DATE_SPELLINGS,
@@ -102,7 +117,6 @@ SQL_OF = {
     steps.agg_units_sold: steps_sql.DAILY_UNITS,
     steps.agg_revenue_margin: steps_sql.DAILY_REVENUE_AND_MARGIN,
     steps.agg_avg_order_value: steps_sql.DAILY_MEAN_LINE_REVENUE,
-    steps.scan_staged_parquet: steps_sql.STAGED_LINES,
     steps.preview_fact: steps_sql.FIRST_STAGED_LINES,
     steps.count_rows: steps_sql.STAGED_ROW_COUNTS,
     steps.quality_profile: steps_sql.STAGED_QUALITY,
