@@ -7,16 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.generators.dimensions import invent_customers, invent_products
-from salesmart.operators.enrichment import Dimensions
-from salesmart.plans import backfill, load, maintenance
+from salesmart.plans import maintenance
+from salesmart.plans.backfill import backfill
 from salesmart.plans.daily import run_day
+from salesmart.plans.load import load_folders, load_staged, load_validated, staged_runs
 from salesmart.plans.resume import resume_loads
 from salesmart.plans.runs import MANUAL, Run
-from salesmart.plans.transform import stage_batches
+from salesmart.plans.transform import quarantine, stage_batches
 from salesmart.plans.trial_feed import write_trial_feed
 from salesmart.queries import all_queries
+from salesmart.schemas import FAILED
 from salesmart.sources.database import Database
 from salesmart.sources.feed import CsvFeed, stream_standard_feed, write_feed
 from salesmart.sources.shop import Shop
@@ -32,18 +35,21 @@ _OPTIONS = {
     "shop": {"required": True, "help": "JDBC URL, or a folder with Parquet tables customers/ and products/"},
     "staging": {"required": True, "help": "folder for transformed batches"},
     "warehouse": {"required": True, "help": "JDBC URL, or a folder for Parquet tables"},
+    "fact-period": {"choices": ["month", "day"], "default": "month", "help": "partitions of a new Parquet fact table"},
+    "fact": {"required": True, "help": "Parquet folder with one batch's fact lines"},
+    "summary": {"required": True, "help": "Parquet folder with that batch's summary"},
     "first": {"type": date.fromisoformat, "help": "earliest batch to take"},
     "last": {"type": date.fromisoformat, "help": "latest batch to take"},
-    "date": {"type": date.fromisoformat, "required": True},
+    "date": {"type": date.fromisoformat, "required": True, "help": "YYYY-MM-DD"},
     "run-id": {"help": "by default a new UUID"},
     "dag-id": {"default": MANUAL, "help": "name of the schedule, for the run log"},
-    "rejected": {"required": True, "help": "folder for batches that fail their checks"},
+    "rejected": {"required": True, "help": "folder for what is set aside"},
     "tables": {"required": True, "help": "folder for the live tables and the stream's progress"},
     "interval": {"help": "such as '5 minutes'; without it the stream stops once it has caught up"},
-    "customers": {"type": int, "default": 100},
-    "products": {"type": int, "default": 50},
-    "lines": {"type": int, "default": 5000},
-    "seed": {"type": int, "default": 42},
+    "customers": {"type": int, "default": 100, "help": "how many to invent"},
+    "products": {"type": int, "default": 50, "help": "how many to invent"},
+    "lines": {"type": int, "default": 5000, "help": "how many to invent"},
+    "seed": {"type": int, "default": 42, "help": "the same seed gives the same rows"},
     "dirty": {"action": "store_true", "help": "add defects and repeated rows"},
     "name": {"required": True, "help": "a function of salesmart.queries"},
     "snapshot": {"required": True, "help": "folder with a <table>.parquet for each table"},
@@ -51,158 +57,197 @@ _OPTIONS = {
 }
 
 
-class Commands:
-    """One method per command, returning the runs that it made, if any."""
-
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
-        self.spark, self.given = spark, arguments
-
-    def daily(self) -> list[Run]:
-        """Take one day's order files into the warehouse."""
-        given = self.given
-        return [run_day(given.feed, self._dimensions, self._staging(), self._warehouse(), given.run_id, given.dag_id)]
-
-    def backfill(self) -> list[Run]:
-        """Run the daily job for all batches in a feed folder."""
-        given = self.given
-        return backfill.backfill(
-            self._feed(), self._dimensions, self._staging(), self._warehouse(), given.first, given.last, given.dag_id
-        )
-
-    def stage(self) -> None:
-        """Transform batches into the staging area without loading them."""
-        feed = self._feed()
-        runs = [Run.scheduled(dt) for dt in feed.batch_dates(self.given.first, self.given.last)]
-        stage_batches(feed, self._dimensions(), self._staging(), runs)
-
-    def load(self) -> list[Run]:
-        """Load all staged batches."""
-        return load.load_staged(self._staging(), self._warehouse())
-
-    def reload(self) -> list[Run]:
-        """Load one staged batch again, under a new run id."""
-        run = Run.starting_now(self.given.date, self.given.run_id, self.given.dag_id)
-        return load.load_staged(self._staging(), self._warehouse(), [run], restamp=True)
-
-    def load_validated(self) -> list[Run]:
-        """Load the staged batches that pass their checks, and set the others aside."""
-        lines = self._staging().fact.read()
-        return load.load_validated(lines, self._warehouse(), self.given.rejected, self.given.dag_id)
-
-    def resume(self) -> None:
-        """Load the staged runs that are not logged as successful."""
-        report = resume_loads(self._staging().fact.read(), self._warehouse(), self.given.dag_id)
-        report.where("resumed").orderBy("dt").show(truncate=False)
-        if not report.where("status = 'FAILED'").isEmpty():
-            raise SystemExit(1)
-
-    def repair(self) -> None:
-        """Fill in lines whose customer or product has become known, then rebuild the summary."""
-        maintenance.repair_unmatched(self._warehouse().fact, self._dimensions())
-        self.rebuild_summary()
-
-    def rebuild_summary(self) -> None:
-        """Recompute the whole summary table from the fact table."""
-        warehouse = self._warehouse()
-        maintenance.rebuild_summary(warehouse.fact, warehouse.summary)
-
-    def export(self) -> None:
-        """Write the fact table out as a feed that can be replayed."""
-        write_feed(self._warehouse().fact.read(), self.given.feed)
-
-    def follow(self) -> None:
-        """Keep a live fact table and summary current while order files arrive."""
-        given = self.given
-        raw, tables = stream_standard_feed(self.spark, given.feed), LiveTables(self.spark, given.tables)
-        schedule = Schedule(f"{given.tables}/_progress", given.interval)
-        maintain_summary(raw, self._dimensions(), tables, schedule).awaitTermination()
-
-    def invent_shop(self) -> None:
-        """Fill a new shop with invented customers and products."""
-        given, shop = self.given, self._shop()
-        shop.customers.append(invent_customers(self.spark, given.customers, given.seed, given.date))
-        shop.products.append(invent_products(self.spark, given.products, given.seed))
-
-    def invent_feed(self) -> None:
-        """Write an invented day of orders for a shop's customers and products."""
-        given, shop = self.given, self._shop()
-        customers, products = shop.customer_attributes(), shop.product_attributes()
-        write_trial_feed(customers, products, given.feed, given.date, given.lines, given.seed, given.dirty)
-
-    def query(self) -> None:
-        """Run a ready-made report or rehearse a job on a snapshot."""
-        queries = all_queries()
-        if self.given.name not in queries:
-            raise SystemExit(f"Choose one of: {', '.join(sorted(queries))}")
-        result = queries[self.given.name](self.spark, self.given.snapshot)
-        if self.given.output:
-            result.write.parquet(self.given.output)
-        else:
-            result.show()
+class Places:
+    """Opens what a command's options point to."""
 
-    def _database(self, role: str, url: str) -> Database:
-        """Logins come from the environment, where process listings do not show them."""
-        login = {name: os.environ.get(f"SALESMART_{role}_{name.upper()}") for name in ("user", "password")}
-        return Database(self.spark, url, {name: value for name, value in login.items() if value is not None})
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark = spark
+        self._options = options
 
-    def _shop(self) -> Shop:
-        place = self.given.shop
+    @property
+    def feed(self) -> CsvFeed:
+        return CsvFeed(self.spark, self._options.feed)
+
+    @property
+    def staging(self) -> StagingArea:
+        return StagingArea(self.spark, self._options.staging)
+
+    @property
+    def shop(self) -> Shop:
+        place = self._options.shop
         if place.startswith("jdbc:"):
             return Shop.in_database(self._database("SHOP", place))
         return Shop.in_folder(self.spark, place)
 
-    def _warehouse(self) -> Warehouse:
-        place = self.given.warehouse
+    @property
+    def warehouse(self) -> Warehouse:
+        place = self._options.warehouse
         if place.startswith("jdbc:"):
             return Warehouse.in_database(self._database("WAREHOUSE", place))
-        return Warehouse.in_folder(self.spark, place)
-
-    def _dimensions(self) -> Dimensions:
-        return self._shop().dimensions()
-
-    def _feed(self) -> CsvFeed:
-        return CsvFeed(self.spark, self.given.feed)
-
-    def _staging(self) -> StagingArea:
-        return StagingArea(self.spark, self.given.staging)
-
-
-_OPTIONS_OF: dict[Callable, str] = {
-    Commands.daily: "feed shop staging warehouse run-id dag-id",
-    Commands.backfill: "feed shop staging warehouse first last dag-id",
-    Commands.stage: "feed shop staging first last",
-    Commands.load: "staging warehouse",
-    Commands.reload: "staging warehouse date run-id dag-id",
-    Commands.load_validated: "staging warehouse rejected dag-id",
-    Commands.resume: "staging warehouse dag-id",
-    Commands.repair: "shop warehouse",
-    Commands.rebuild_summary: "warehouse",
-    Commands.export: "warehouse feed",
-    Commands.follow: "feed shop tables interval",
-    Commands.invent_shop: "shop date customers products seed",
-    Commands.invent_feed: "shop feed date lines seed dirty",
-    Commands.query: "name snapshot output",
-}
+        return Warehouse.in_folder(self.spark, place, self._options.fact_period)
+
+    def _database(self, role: str, url: str) -> Database:
+        """Logins come from the environment, where process listings do not show them."""
+        login = {name: os.environ.get(f"SALESMART_{role}_{name.upper()}") for name in ("user", "password")}
+        return Database(self.spark, url, {name: value for name, value in login.items() if value is not None})
+
+
+# A command returns the number of batches that failed, or nothing if it has no batches.
+Command = Callable[[Places, argparse.Namespace], int | None]
 
+_parser = argparse.ArgumentParser(prog="salesmart", description="A shop's sales warehouse on Apache Spark.")
+_subparsers = _parser.add_subparsers(required=True, metavar="command")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="salesmart", description="A shop's sales warehouse on Apache Spark.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command, options in _OPTIONS_OF.items():
-        name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in options.split():
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        subparser = _subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(command=function)
+        for option in (*options, "fact-period") if "warehouse" in options else options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
-    return parser
+        return function
+
+    return register
+
+
+def _failures(runs: Sequence[Run]) -> int:
+    failed = [run for run in runs if run.error]
+    for run in failed:
+        log.error("Batch %s failed: %s", run.dt, run.error)
+    return len(failed)
+
+
+@_command("daily", "feed", "shop", "staging", "warehouse", "run-id", "dag-id")
+def _daily(at: Places, given: argparse.Namespace) -> None:
+    """Take one day's order files into the warehouse."""
+    run_day(given.feed, at.shop.dimensions, at.staging, at.warehouse, given.run_id, given.dag_id)
+
+
+@_command("backfill", "feed", "shop", "staging", "warehouse", "first", "last", "dag-id")
+def _backfill(at: Places, given: argparse.Namespace) -> int:
+    """Run the daily job for all batches in a feed folder."""
+    runs = backfill(at.feed, at.shop.dimensions, at.staging, at.warehouse, given.first, given.last, given.dag_id)
+    return _failures(runs)
+
+
+@_command("stage", "feed", "shop", "staging", "first", "last")
+def _stage(at: Places, given: argparse.Namespace) -> None:
+    """Transform batches into the staging area without loading them."""
+    dimensions = at.shop.dimensions()
+    dimensions.require_unique_keys()
+    runs = [Run.scheduled(dt) for dt in at.feed.batch_dates(given.first, given.last)]
+    stage_batches(at.feed, dimensions, at.staging, runs)
+
+
+@_command("quarantine", "feed", "rejected")
+def _quarantine(at: Places, given: argparse.Namespace) -> None:
+    """Store the feed rows that cleaning drops, and show how many there are for each reason."""
+    rejected = quarantine(at.feed.rows(), given.rejected)
+    rejected.groupBy("failed_field", "problem").count().orderBy(F.desc("count")).show()
+
+
+@_command("load", "staging", "warehouse", "dag-id")
+def _load(at: Places, given: argparse.Namespace) -> int:
+    """Load all staged batches."""
+    return _failures(load_staged(at.staging, at.warehouse, staged_runs(at.staging, given.dag_id)))
+
+
+@_command("reload", "staging", "warehouse", "date", "run-id", "dag-id")
+def _reload(at: Places, given: argparse.Namespace) -> int:
+    """Load one staged batch again, under a new run id."""
+    run = Run.starting_now(given.date, given.run_id, given.dag_id)
+    return _failures(load_staged(at.staging, at.warehouse, [run], restamp=True))
+
+
+@_command("load-folders", "fact", "summary", "warehouse", "date", "run-id", "dag-id")
+def _load_folders(at: Places, given: argparse.Namespace) -> int:
+    """Load one batch that another tool has staged."""
+    run = Run.starting_now(given.date, given.run_id, given.dag_id)
+    return _failures([load_folders(given.fact, given.summary, at.warehouse, run)])
+
+
+@_command("load-validated", "staging", "warehouse", "rejected", "dag-id")
+def _load_validated(at: Places, given: argparse.Namespace) -> int:
+    """Load the staged batches that pass their checks, and set the others aside."""
+    return _failures(load_validated(at.staging.fact.read(), at.warehouse, given.rejected, given.dag_id))
+
+
+@_command("load-and-refresh", "staging", "warehouse")
+def _load_and_refresh(at: Places, _: argparse.Namespace) -> None:
+    """Load all staged batches, and recompute the summary of every date that they affect."""
+    warehouse = at.warehouse
+    dates = maintenance.load_and_refresh(at.staging.fact.read(), warehouse.fact, warehouse.summary)
+    log.info("Recomputed the summary of %d date(s)", len(dates))
+
+
+@_command("resume", "staging", "warehouse", "dag-id")
+def _resume(at: Places, given: argparse.Namespace) -> int:
+    """Load the staged runs that are not logged as successful."""
+    report = resume_loads(at.staging.fact.read(), at.warehouse, given.dag_id)
+    report.where("resumed").orderBy("dt").show(truncate=False)
+    return report.where(F.col("status") == FAILED).count()
+
+
+@_command("repair", "shop", "warehouse")
+def _repair(at: Places, _: argparse.Namespace) -> None:
+    """Fill in lines whose customer or product has become known, and recompute the summary of their dates."""
+    warehouse = at.warehouse
+    repaired = maintenance.repair_unmatched(warehouse.fact, at.shop.dimensions(), warehouse.summary)
+    log.info("Repaired %d line(s)", repaired.count())
+
+
+@_command("rebuild-summary", "warehouse")
+def _rebuild_summary(at: Places, _: argparse.Namespace) -> None:
+    """Recompute the whole summary table from the fact table."""
+    warehouse = at.warehouse
+    maintenance.rebuild_summary(warehouse.fact, warehouse.summary)
+
+
+@_command("export", "warehouse", "feed")
+def _export(at: Places, given: argparse.Namespace) -> None:
+    """Write the fact table out as a feed that can be replayed."""
+    write_feed(at.warehouse.fact.read(), given.feed)
+
+
+@_command("follow", "feed", "shop", "tables", "interval")
+def _follow(at: Places, given: argparse.Namespace) -> None:
+    """Keep a live fact table and summary current while order files arrive."""
+    raw = stream_standard_feed(at.spark, given.feed)
+    schedule = Schedule(f"{given.tables}/_progress", given.interval)
+    maintain_summary(raw, at.shop.dimensions(), LiveTables(at.spark, given.tables), schedule).awaitTermination()
+
+
+@_command("invent-shop", "shop", "date", "customers", "products", "seed")
+def _invent_shop(at: Places, given: argparse.Namespace) -> None:
+    """Fill a new shop with invented customers and products."""
+    shop = at.shop
+    shop.customers.append(invent_customers(at.spark, given.customers, given.seed, given.date))
+    shop.products.append(invent_products(at.spark, given.products, given.seed))
+
+
+@_command("invent-feed", "shop", "feed", "date", "lines", "seed", "dirty")
+def _invent_feed(at: Places, given: argparse.Namespace) -> None:
+    """Write an invented day of orders for a shop's customers and products."""
+    customers, products = at.shop.customer_attributes(), at.shop.product_attributes()
+    write_trial_feed(customers, products, given.feed, given.date, given.lines, given.seed, given.dirty)
+
+
+@_command("query", "name", "snapshot", "output")
+def _query(at: Places, given: argparse.Namespace) -> None:
+    """Run a ready-made report or rehearse a job on a snapshot."""
+    queries = all_queries()
+    if given.name not in queries:
+        raise SystemExit(f"Choose one of: {', '.join(sorted(queries))}")
+    result = queries[given.name](at.spark, given.snapshot)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+    options = _parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("salesmart").getOrCreate()
-    failed = [run for run in arguments.command(Commands(spark, arguments)) or () if run.error]
-    for run in failed:
-        log.error("Batch %s failed: %s", run.dt, run.error)
-    return 1 if failed else 0
+    return 1 if options.command(Places(spark, options), options) else 0

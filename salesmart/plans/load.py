@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 
-from salesmart.functions.dates import among_dates
+from salesmart.functions.dates import among_dates, date_literal
 from salesmart.operators.checks import STORABLE, BatchRejected, profile_batches
 from salesmart.operators.enrichment import with_run_id
 from salesmart.operators.merge import net_changes
@@ -56,20 +56,10 @@ def load_summary(table: Table, summaries: DataFrame, runs: Sequence[Run]) -> Non
     table.replace_dates(own_date_rows(summaries, runs), dates_of(runs))
 
 
-def load_from_staging(
-    staging: StagingArea, warehouse: Warehouse, runs: Sequence[Run], restamp: bool = False
-) -> None:
-    """Load staged batches and note the outcome on their runs, without logging them.
-
-    A batch with a value that the warehouse cannot store loads nothing. One that only fails a check
-    is reported as failed, but stays loaded for people to look at.
-    """
+def load_from_staging(staging: StagingArea, warehouse: Warehouse, runs: Sequence[Run], restamp: bool = False) -> None:
+    """Load staged batches and note the outcome on their runs, without logging them."""
     lines, summaries = staging.fact.read(dates_of(runs)), staging.summary.read(dates_of(runs))
-    if restamp:
-        lines = with_run_id(lines, run_ids(runs))
-    verdicts = _assess(lines, runs)
-    _merge(warehouse, lines, summaries, [run for run in runs if verdicts[run.dt].storable])
-    _apply_verdicts(runs, verdicts)
+    _load_then_judge(with_run_id(lines, run_ids(runs)) if restamp else lines, summaries, warehouse, runs)
 
 
 def load_staged(
@@ -94,6 +84,22 @@ def staged_runs(staging: StagingArea, dag_id: str = MANUAL) -> list[Run]:
     return [with_lines.get(dt) or Run.scheduled(dt, dag_id=dag_id) for dt in staging.fact.dates()]
 
 
+def load_folders(fact_path: str, summary_path: str, warehouse: Warehouse, run: Run, clock: Clock = utc_now) -> Run:
+    """`load_staged` for one batch in any two Parquet folders. Its rows take the run's id.
+
+    The columns may have other types than the warehouse's, such as text for ids or doubles for amounts.
+    """
+
+    def read(path: str) -> DataFrame:
+        return warehouse.fact.spark.read.parquet(str(path)).withColumn("dt", date_literal(run.dt))
+
+    def work(some: Sequence[Run]) -> None:
+        _load_then_judge(with_run_id(read(fact_path), run_ids(some)), read(summary_path), warehouse, some)
+
+    run_logged(warehouse.run_log, [run], work, clock)
+    return run
+
+
 def load_validated(
     lines: DataFrame, warehouse: Warehouse, rejected_folder: str, dag_id: str = MANUAL, clock: Clock = utc_now
 ) -> list[Run]:
@@ -114,6 +120,16 @@ def load_validated(
     return run_logged(warehouse.run_log, runs, work, clock)
 
 
+def _load_then_judge(lines: DataFrame, summaries: DataFrame, warehouse: Warehouse, runs: Sequence[Run]) -> None:
+    """A batch with a value that the warehouse cannot store loads nothing.
+
+    One that only fails a check is reported as failed, but stays loaded for people to look at.
+    """
+    verdicts = _assess(lines, runs)
+    _merge(warehouse, lines, summaries, [run for run in runs if verdicts[run.dt].storable])
+    _apply_verdicts(runs, verdicts)
+
+
 def _assess(lines: DataFrame, runs: Sequence[Run]) -> dict[date, Row]:
     """Profile the batches in one scan, which serves both the type check and the later validation."""
     verdicts = {row.dt: row for row in profile_batches(lines, dates=dates_of(runs)).collect()}

@@ -21,7 +21,7 @@ def _until_caught_up(spark: SparkSession) -> Schedule:
 @query
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid delivery, as stored by the ingesting stream."""
-    raw, tables = Snapshot(spark, data_dir).stream("order_feed"), _new_tables(spark)
+    raw, tables = Snapshot(spark, data_dir).feed_stream, _new_tables(spark)
     orders.ingest(raw, tables, _until_caught_up(spark)).awaitTermination()
     return tables.deliveries.read()
 
@@ -30,7 +30,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every line, as kept by a stream."""
     snapshot, tables = Snapshot(spark, data_dir), _new_tables(spark)
-    raw = snapshot.stream("order_feed")
+    raw = snapshot.feed_stream
     orders.maintain_fact(raw, snapshot.dimensions, tables, _until_caught_up(spark)).awaitTermination()
     return tables.fact.read()
 
@@ -39,7 +39,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the current lines, as kept by a stream."""
     snapshot, tables = Snapshot(spark, data_dir), _new_tables(spark)
-    raw = snapshot.stream("order_feed")
+    raw = snapshot.feed_stream
     orders.maintain_summary(raw, snapshot.dimensions, tables, _until_caught_up(spark)).awaitTermination()
     return tables.summary.read()
 
@@ -47,7 +47,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's rejected and late rows, and whether they raise an alert, as published by a stream."""
-    raw, tables = Snapshot(spark, data_dir).stream("order_feed"), _new_tables(spark)
+    raw, tables = Snapshot(spark, data_dir).feed_stream, _new_tables(spark)
     orders.watch_quality(raw, tables, _until_caught_up(spark)).awaitTermination()
     return tables.file_quality.read().drop("dt")
 

@@ -25,8 +25,8 @@ from salesmart.session import literal_table, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# The SQLSTATE codes for "no such table" in PostgreSQL, Derby, and databases that follow X/Open.
-_NO_SUCH_TABLE = ("42P01", "42X05", "42S02")
+# The SQLSTATE codes for "no such table" in PostgreSQL, in Derby (with "no such schema"), and by X/Open.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 _WRITE_ATTEMPTS = 3
 
@@ -54,7 +54,8 @@ class Database:
         """A new Derby database in the memory of this process. It needs no server, and only suits local mode."""
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        # It takes one insert into a table at a time, so further connections would only wait for each other.
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
     @contextmanager
     def connect(self) -> Iterator:

@@ -8,13 +8,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.ids import among_ids
 from salesmart.functions.parsing import batch_date, batch_folder_name
 from salesmart.operators.calendar import distinct_dates
-from salesmart.schemas import FEED_COLUMNS, RAW_FEED, TEXT, schema
-from salesmart.session import literal_table
+from salesmart.schemas import FEED_COLUMNS, TEXT, schema
+from salesmart.session import literal_table, materialize
 from salesmart.sources.dated_folders import replacing_writer
 
 # RFC 4180: a quote inside a field is doubled, and backslashes and outer spaces are ordinary text.
@@ -26,10 +27,14 @@ CSV_DIALECT = {
 }
 # Spark checks each file's header against the expected one while it reads, and fails on any other.
 _STANDARD_LAYOUT = CSV_DIALECT | {"enforceSchema": False, "multiLine": True, "recursiveFileLookup": True}
-_FIELDS = schema(**dict.fromkeys(FEED_COLUMNS, TEXT))
-# A file whose fields may hold line breaks is read by a single task, so written files are kept moderate.
+_STANDARD_FIELDS = schema(**dict.fromkeys(FEED_COLUMNS, TEXT))
+# A file with a line break inside a field is read by a single task, so written files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
-_FILE_PATH = "_metadata.file_path"
+# A line that does not end inside a quoted field.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_SOURCE_PATH = "_metadata.file_path AS source_path"
+_FILE_ID = "xxhash64(source_path)"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # The extra column in which unpacked files note where each row was first delivered.
@@ -65,6 +70,7 @@ class Feed(ABC):
 
     def undated_files(self) -> DataFrame:
         """The files that belong to no batch, and so would never be loaded."""
+        # A plain filter would be pushed below `files`, and there parse the path of every row of an archive.
         dated = self.files().groupBy("source_path").agg(F.max(batch_date(F.col("source_path"))).alias("dt"))
         return dated.where("dt IS NULL").select("source_path")
 
@@ -98,74 +104,78 @@ class ArchivedFeed(Feed):
 class CsvFeed(Feed):
     """A file or a tree of folders with CSV deliveries. Each file may order its columns as it likes.
 
-    With `line_breaks=False` no field may hold a line break, and in return a single huge file is split over
-    many tasks. Any `extra_columns` are returned too, and all other columns are ignored.
+    A huge file is split over many tasks, unless one of its fields holds a line break. Any `extra_columns`
+    are returned too, and all other columns are ignored.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, line_breaks: bool = True, extra_columns: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, root: str, extra_columns: Sequence[str] = ()):
         self.spark = spark
         self.root = str(root)
-        self._line_breaks = line_breaks
         self._columns = (*FEED_COLUMNS, *extra_columns)
 
     def files(self) -> DataFrame:
         listing = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr(f"{_FILE_PATH} AS source_path")
+        return listing.selectExpr(_SOURCE_PATH)
 
     def rows(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """Spark binds all files of a scan to one header by position, so there is a scan per distinct header.
+        """Spark reads all files of a scan alike and binds their fields by position, so each layout gets a scan.
 
         The conditions on the file path are applied to the listing: no scan opens another's files.
         """
-        headers = self._headers(dates)
-        layouts = headers.groupBy("header").agg(F.count("*").alias("files"), F.min("source_path").alias("example"))
-        commonest_first = sorted(layouts.collect(), key=lambda layout: -layout.files)
-        scans = {layout.header: self._scan(layout.header, layout.example) for layout in commonest_first}
+        files = materialize(self._layouts(dates))
+        by_layout = files.groupBy("layout").agg(F.count("*").alias("files"), F.min("source_path").alias("example"))
+        commonest_first = sorted(by_layout.collect(), key=lambda found: -found.files)
+        scans = {found.layout: self._scan(found.layout, found.example) for found in commonest_first}
         if not scans:
-            return literal_table(self.spark, [], schema(RAW_FEED, **dict.fromkeys(self._columns, TEXT)))
+            return literal_table(self.spark, [], schema(**dict.fromkeys(self._columns, TEXT), source_path=TEXT))
 
-        # Only the files that differ from the commonest layout have to be named.
+        # Only the files that differ from the commonest layout have to be listed, as one number each.
         usual, *unusual = scans
         rows = scans[usual]
         if unusual:
-            header_of = dict(headers.where(F.col("header") != usual).collect())
-            rows = rows.where(~F.col("source_path").isin(*header_of))
-            for header in unusual:
-                paths = [path for path in header_of if header_of[path] == header]
-                rows = rows.unionByName(scans[header].where(F.col("source_path").isin(paths)))
+            is_usual = F.col("layout") == F.struct(*(F.lit(value) for value in usual))
+            layout_of = dict(files.where(~is_usual).selectExpr(_FILE_ID, "layout").collect())
+            rows = rows.where(~among_ids(_FILE_ID, layout_of))
+            for layout in unusual:
+                file_ids = [file_id for file_id, own in layout_of.items() if own == layout]
+                rows = rows.unionByName(scans[layout].where(among_ids(_FILE_ID, file_ids)))
         return _of_batches(rows, dates)
 
-    def _headers(self, dates: Sequence[date] | None) -> DataFrame:
-        """Each file's `header`, picked out by the executors; null if its first line plainly is none."""
-        lines = (
-            self.spark.read.text(self.root, recursiveFileLookup=True)
-            .where("_metadata.file_block_start = 0 AND value <> ''")
-            .selectExpr("value", f"{_FILE_PATH} AS source_path")
-        )
-        # Looking for the underscore first spares nearly all data lines the pattern match.
-        numbered = _of_batches(lines, dates).selectExpr(
+    def _layouts(self, dates: Sequence[date] | None) -> DataFrame:
+        """Each file's `layout`, found by the executors in a pass over the unparsed text.
+
+        It has the file's `header`, which is null if the first line plainly is none, and says whether there
+        are `line_breaks` inside fields.
+        """
+        text = self.spark.read.text(self.root, recursiveFileLookup=True).where("value <> ''")
+        lines = _of_batches(text.selectExpr("value", _SOURCE_PATH, "_metadata.file_block_start"), dates)
+        # Looking for a single character first spares nearly all lines the pattern matches.
+        line = F.col("value")
+        described = lines.select(
             "source_path",
-            "if(contains(value, '_') AND value RLIKE '(?i)order_item_id', value, NULL) AS header",
-            "monotonically_increasing_id() AS position",
+            "file_block_start",
+            F.when(line.contains("_") & line.rlike("(?i)order_item_id"), line).alias("header"),
+            (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_unfinished"),
+            F.monotonically_increasing_id().alias("position"),
         )
-        # All data lines of a file fall into one group here, so next to nothing is shuffled.
-        candidates = numbered.groupBy("source_path", "header").agg(F.min("position").alias("position"))
-        return candidates.groupBy("source_path").agg(F.min_by("header", "position").alias("header"))
+        # All data lines of a block fall into one group here, so next to nothing is shuffled.
+        kinds = described.groupBy("source_path", "file_block_start", "header").agg(
+            F.min("position").alias("position"), F.bool_or("is_unfinished").alias("is_unfinished")
+        )
+        header = F.min_by("header", F.struct("file_block_start", "position")).alias("header")
+        line_breaks = F.bool_or("is_unfinished").alias("line_breaks")
+        return kinds.groupBy("source_path").agg(F.struct(header, line_breaks).alias("layout"))
 
-    def _scan(self, header: str | None, example_file: str) -> DataFrame:
-        fields = next(csv.reader([(header or "").lstrip(_BYTE_ORDER_MARK)]))
+    def _scan(self, layout: Row, example_file: str) -> DataFrame:
+        fields = next(csv.reader([(layout.header or "").lstrip(_BYTE_ORDER_MARK)]))
         names = [field.strip().lower() for field in fields]
         unclear = [name for name in self._columns if names.count(name) != 1]
         if unclear:
             raise FeedLayoutError(f"The header of {example_file} must name {unclear[0]} exactly once")
-        by_position = schema(**{f"field_{position}": TEXT for position in range(len(names))})
-        files = self.spark.read.options(**CSV_DIALECT).csv(
-            self.root, by_position, multiLine=self._line_breaks, recursiveFileLookup=True
-        )
-        named = (f"field_{names.index(name)} AS {name}" for name in self._columns)
-        return files.selectExpr(*named, f"{_FILE_PATH} AS source_path")
+        # The other columns may be unnamed or named twice.
+        unique = [name if name in self._columns else f"ignored_{index}" for index, name in enumerate(names)]
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=layout.line_breaks, recursiveFileLookup=True)
+        return reader.csv(self.root, schema(**dict.fromkeys(unique, TEXT))).selectExpr(*self._columns, _SOURCE_PATH)
 
 
 def _write_csv(rows: DataFrame, root: str, gather: bool = True) -> None:
@@ -182,11 +192,10 @@ def write_feed(lines: DataFrame, root: str, single_day: bool = False) -> None:
 
 def read_standard_feed(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows of files with exactly the header that `write_feed` writes, in one pass. Others raise."""
-    files = spark.read.options(**_STANDARD_LAYOUT).csv(root, _FIELDS)
-    return files.selectExpr("*", f"{_FILE_PATH} AS source_path")
+    return spark.read.options(**_STANDARD_LAYOUT).csv(root, _STANDARD_FIELDS).selectExpr("*", _SOURCE_PATH)
 
 
 def stream_standard_feed(spark: SparkSession, root: str, files_per_trigger: int = 10_000) -> DataFrame:
     """`read_standard_feed` as a stream that picks up files as they appear."""
-    files = spark.readStream.options(**_STANDARD_LAYOUT, maxFilesPerTrigger=files_per_trigger).csv(root, _FIELDS)
-    return files.selectExpr("*", f"{_FILE_PATH} AS source_path")
+    reader = spark.readStream.options(**_STANDARD_LAYOUT, maxFilesPerTrigger=files_per_trigger)
+    return reader.csv(root, _STANDARD_FIELDS).selectExpr("*", _SOURCE_PATH)

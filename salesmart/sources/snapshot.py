@@ -10,8 +10,9 @@ from salesmart.session import scratch_folder
 from salesmart.sources.feed import ArchivedFeed
 from salesmart.sources.warehouse import FACT_TABLE, RUN_LOG_TABLE, SUMMARY_TABLE, Warehouse
 
+FEED_TABLE = "order_feed"
 TABLES = {
-    "order_feed": schemas.RAW_FEED,
+    FEED_TABLE: schemas.RAW_FEED,
     "shop_customers": schemas.CUSTOMER,
     "shop_products": schemas.PRODUCT,
     "staged_order_items": schemas.FLOAT_BATCH_LINE,
@@ -46,18 +47,18 @@ class Snapshot:
 
     @property
     def feed(self) -> DataFrame:
-        """The raw feed rows. A feed too small for Spark to split is dealt out, so that parsing uses all cores."""
-        raw = self.table("order_feed")
-        size = planned_bytes(raw)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEED_BYTES_PER_TASK)
-        if tasks <= 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-            return raw
-        return raw.repartition(tasks, F.col("_metadata.row_index"))
+        """The raw feed rows."""
+        return self._on_all_cores(self.table(FEED_TABLE))
+
+    @property
+    def feed_stream(self) -> DataFrame:
+        """The raw feed rows as a stream."""
+        return self._on_all_cores(self.stream(FEED_TABLE))
 
     @property
     def archive(self) -> ArchivedFeed:
         """The feed as the jobs take it, by batch and file."""
-        return ArchivedFeed(self.table("order_feed"))
+        return ArchivedFeed(self.table(FEED_TABLE))
 
     @property
     def customers(self) -> DataFrame:
@@ -101,3 +102,13 @@ class Snapshot:
         for name in cloned:
             tables[name].adopt(self.path(name))
         return warehouse
+
+    def _on_all_cores(self, raw: DataFrame) -> DataFrame:
+        """Deal out a feed that is too small for Spark to split, since parsing costs far more than reading.
+
+        A feed with enough splits for the cluster is left as it is, and is never shuffled as text.
+        """
+        size = planned_bytes(self.table(FEED_TABLE))
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEED_BYTES_PER_TASK)
+        return raw.repartition(tasks, F.col("_metadata.row_index")) if tasks > 2 * splits else raw

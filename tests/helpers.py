@@ -157,7 +157,7 @@ class Stopped(BaseException):
     """Stands for a killed process: no error handler gets to run."""
 
 
-def stop_before(owner: type, method: str, error: BaseException | None = None) -> AbstractContextManager:
+def stop_before(owner: object, method: str, error: BaseException | None = None) -> AbstractContextManager:
     return mock.patch.object(owner, method, side_effect=error or Stopped())
 
 

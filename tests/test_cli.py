@@ -33,10 +33,15 @@ def test_the_jobs_on_folders(spark, tmp_path):
     deliver(feed, NEXT_DAY)
 
     assert run("stage", feed=feed, shop=shop, staging=staging, last=DAY) == 0
-    assert run("load", staging=staging, warehouse=warehouse) == 0
+    assert run("load", staging=staging, warehouse=warehouse, fact_period="day") == 0
     assert run("backfill", feed=feed, shop=shop, staging=staging, warehouse=warehouse, first=NEXT_DAY) == 1
     assert run("resume", staging=staging, warehouse=warehouse) == 0
     assert run("load-validated", staging=staging, warehouse=warehouse, rejected=tmp_path / "rejected") == 0
+    assert run("load-and-refresh", staging=staging, warehouse=warehouse) == 0
+    folders = {name: staging / name / f"dt={DAY}" for name in ("fact", "summary")}
+    assert run("load-folders", warehouse=warehouse, date=DAY, **folders) == 0
+    assert run("quarantine", feed=feed, rejected=tmp_path / "quarantine") == 0
+    assert run("rebuild-summary", warehouse=warehouse) == 0
     assert run("repair", shop=shop, warehouse=warehouse) == 0
     assert run("export", warehouse=warehouse, feed=tmp_path / "replay") == 0
     assert run("follow", feed=tmp_path / "replay", shop=shop, tables=tmp_path / "live") == 0

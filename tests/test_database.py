@@ -50,6 +50,17 @@ def test_a_refused_merge_changes_no_row(spark, database):
     assert table_count(database) == 1
 
 
+def test_a_new_table_appears_complete_or_not_at_all(spark, database):
+    fact = Warehouse.in_database(database, fact="sales.lines").fact
+
+    with pytest.raises(Py4JJavaError):
+        fact.overwrite(frame(spark, FACT, [fact_row(), fact_row()]))
+    assert table_count(database) == 0
+
+    fact.overwrite(frame(spark, FACT, [fact_row()]))
+    assert values(fact.read(), "order_item_id") == [1]
+
+
 def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, database, monkeypatch):
     summary = Warehouse.in_database(database).summary
     summary.overwrite(summary_rows(spark))
@@ -90,4 +101,5 @@ def test_a_table_name_cannot_carry_sql(database):
 
 def test_logins_do_not_show_in_logs(spark):
     # The address and the password are made up for this test.
-    assert "secret" not in repr(Database(spark, "jdbc:postgresql://db.example/x?password=secret", {"password": "secret"}))
+    database = Database(spark, "jdbc:postgresql://db.example/x?password=secret", {"password": "secret"})
+    assert "secret" not in repr(database)

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import type_feed
 from salesmart.schemas import BATCH_LINE, FACT, FACT_COLUMNS, FEED_COLUMNS
@@ -14,6 +15,7 @@ from tests.helpers import DAY, HEADER, LAST_MONTH, NEXT_DAY, deliver, fact_row,
 from tests.helpers import settings as spark_settings
 
 FIELDS = ("7", "8", "2026-06-01", "1", "2", "3", "4.50", "web")
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096"}
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -23,7 +25,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         "b.csv": f"{HEADER}\n{usual}",
         "back wards [1].csv": f"{','.join(reversed(FEED_COLUMNS))}\n{backwards}\n",
         "extras.csv": f',note,{HEADER},note\n0,"order_item_id\n",{usual},x\n',
-        "windows.csv": f"﻿{HEADER.upper()}\r\n{usual}\r\n",
+        "windows.csv": f"\ufeff{HEADER.upper()}\r\n{usual}\r\n",
         "header-only.csv": f"{HEADER}\n",
         "empty.csv": "",
     }
@@ -47,11 +49,23 @@ def test_a_file_without_a_clear_header_is_named(spark, tmp_path, first_line):
 
 
 def test_one_large_file_is_split_if_its_fields_have_no_line_breaks(spark, tmp_path):
-    deliver(tmp_path, DAY, *({"order_item_id": str(id_)} for id_ in range(500)))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = type_feed(CsvFeed(spark, tmp_path, line_breaks=False).rows())
+    channels = {"web": "web", '"a,""b"""': 'a,"b"', '5" screen': '5" screen', "order_item_id": "order_item_id"}
+    written = list(channels) * 125
+    deliver(tmp_path, DAY, *({"order_item_id": str(id_), "channel": text} for id_, text in enumerate(written)))
+    with spark_settings(spark, SMALL_SPLITS):
+        lines = type_feed(CsvFeed(spark, tmp_path).rows())
         assert lines.rdd.getNumPartitions() > 1
-        assert values(lines, "order_item_id") == list(range(500))
+        assert values(lines, "order_item_id", "channel") == list(enumerate(map(channels.get, written)))
+
+
+def test_a_line_break_in_a_late_field_keeps_only_its_own_file_whole(spark, tmp_path):
+    deliver(tmp_path, DAY, *[{}] * 500, {"channel": '"two ""\nlines"'})
+    deliver(tmp_path, NEXT_DAY, *[{}] * 500)
+    with spark_settings(spark, SMALL_SPLITS):
+        lines = type_feed(CsvFeed(spark, tmp_path).rows())
+        assert values(lines.groupBy("channel").count()) == [('two "\nlines', 1), ("web", 1000)]
+        tasks = dict(values(lines.select("dt", F.spark_partition_id()).distinct().groupBy("dt").count()))
+    assert tasks[DAY] == 1 < tasks[NEXT_DAY]
 
 
 def test_batches_and_undated_files_are_told_from_the_paths(spark, tmp_path):

@@ -2,12 +2,13 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.plans.load import load_staged, load_validated
-from salesmart.plans.maintenance import apply_run_events, load_and_refresh, repair_unmatched
+from salesmart.plans.load import load_folders, load_staged, load_validated
+from salesmart.plans.maintenance import apply_run_events, load_and_refresh, rebuild_summary, repair_unmatched
 from salesmart.plans.resume import resume_loads
 from salesmart.plans.runs import Run
-from salesmart.plans.transform import stage_lines
+from salesmart.plans.transform import batch_summaries, stage_lines
 from salesmart.schemas import FACT, FLOAT_BATCH_LINE, RUN_LOG
 from salesmart.sources.parquet_table import ParquetTable
 from salesmart.sources.snapshot import Snapshot
@@ -41,7 +42,10 @@ def test_a_bad_value_keeps_a_batch_out_but_a_failed_check_does_not(mixed, stagin
     load_staged(staging, warehouse)
 
     assert outcomes(warehouse) == [("r1", "FAILED", 1, 1), ("r15", "FAILED", 1, 0), ("r2", "SUCCESS", 1, 1)]
-    assert values(warehouse.fact.read(), "order_item_id", "loaded_at") == [(1, datetime(2026, 6, 2)), (2, datetime(2026, 6, 3))]
+    assert values(warehouse.fact.read(), "order_item_id", "loaded_at") == [
+        (1, datetime(2026, 6, 2)),
+        (2, datetime(2026, 6, 3)),
+    ]
     assert values(warehouse.summary.read(), "summary_date", "etl_run_id") == [(DAY, "r1"), (NEXT_DAY, "r2")]
 
 
@@ -56,11 +60,37 @@ def test_a_missing_folder_fails_its_run_and_a_reload_restamps(spark, staging, pa
     assert values(parquet_warehouse.summary.read(), "etl_run_id") == ["again"]
 
 
+def test_a_batch_restaged_without_lines_clears_its_summary_date(spark, staging, parquet_warehouse):
+    for lines in (batches(spark, {DAY: {}}), batches(spark, {})):
+        stage_lines(staging, lines, [DAY])
+        load_staged(staging, parquet_warehouse)
+
+    assert parquet_warehouse.summary.read().isEmpty()
+    assert outcomes(parquet_warehouse) == [("r1", "SUCCESS", 1, 1), (f"run-{DAY}", "FAILED", 0, 0)]
+
+
+@pytest.mark.parametrize(("line_id", "status", "stored"), [("7", "SUCCESS", [(7, "new")]), ("7.0", "FAILED", [])])
+def test_folders_from_another_tool_load_if_their_values_convert(
+    spark, tmp_path, parquet_warehouse, line_id, status, stored
+):
+    lines = batches(spark, {DAY: {}})
+    lines.withColumn("order_item_id", F.lit(line_id)).drop("dt").write.parquet(str(tmp_path / "lines"))
+    batch_summaries(lines).drop("dt").write.parquet(str(tmp_path / "totals"))
+
+    load_folders(tmp_path / "lines", tmp_path / "totals", parquet_warehouse, Run.scheduled(DAY, "new"))
+
+    assert outcomes(parquet_warehouse) == [("new", status, 1, len(stored))]
+    assert values(parquet_warehouse.fact.read(), "order_item_id", "etl_run_id") == stored
+
+
 def test_a_guarded_load_sets_failing_batches_aside(spark, tmp_path, mixed, parquet_warehouse):
     aside = str(tmp_path / "rejected")
     load_validated(mixed, parquet_warehouse, aside)
 
-    assert values(spark.read.parquet(aside), "dt", "failed_check") == [(LAST_MONTH, "storable"), (DAY, "revenue_non_negative")]
+    assert values(spark.read.parquet(aside), "dt", "failed_check") == [
+        (LAST_MONTH, "storable"),
+        (DAY, "revenue_non_negative"),
+    ]
     assert values(parquet_warehouse.fact.read(), "order_item_id") == [2]
     assert values(parquet_warehouse.summary.read(), "summary_date") == [NEXT_DAY]
     assert outcomes(parquet_warehouse) == [("r1", "FAILED", 1, 0), ("r15", "FAILED", 1, 0), ("r2", "SUCCESS", 1, 1)]
@@ -93,7 +123,9 @@ def test_resuming_can_itself_be_stopped_and_resumed(spark, parquet_warehouse, st
 def test_a_resumed_load_that_breaks_is_logged_as_failed(spark, parquet_warehouse):
     with stop_before(ParquetTable, "upsert", OSError("disk full")), pytest.raises(OSError):
         resume_loads(batches(spark, {DAY: {}}), parquet_warehouse)
-    assert values(parquet_warehouse.run_log.read(), "status", "rows_loaded", "error_message") == [("FAILED", 0, "disk full")]
+    assert values(parquet_warehouse.run_log.read(), "status", "rows_loaded", "error_message") == [
+        ("FAILED", 0, "disk full")
+    ]
 
 
 @pytest.mark.parametrize("step", ["replace_dates", "upsert"])
@@ -111,7 +143,10 @@ def test_a_moved_line_leaves_its_old_date_even_across_a_stop(spark, parquet_ware
 
 def test_a_repair_is_stored_and_a_second_one_finds_nothing(spark, dimensions, warehouse):
     unknown = dict.fromkeys(["customer_tier", "product_category", "unit_cost", "gross_margin", "margin_pct"])
-    others = [fact_row(order_item_id=2, customer_tier="silver"), fact_row(order_item_id=3, product_id=9, unit_cost=None)]
+    others = [
+        fact_row(order_item_id=2, customer_tier="silver"),
+        fact_row(order_item_id=3, product_id=9, unit_cost=None),
+    ]
     warehouse.fact.overwrite(frame(spark, FACT, [fact_row(**unknown), *others]))
 
     assert values(repair_unmatched(warehouse.fact, dimensions), "order_item_id") == [1]
@@ -119,6 +154,20 @@ def test_a_repair_is_stored_and_a_second_one_finds_nothing(spark, dimensions, wa
     assert repair_unmatched(warehouse.fact, dimensions).isEmpty()
 
 
+def test_a_repair_moves_its_lines_to_their_summary_groups(spark, dimensions, parquet_warehouse):
+    fact, summary = parquet_warehouse.fact, parquet_warehouse.summary
+    lines = [fact_row(product_category=None), fact_row(order_item_id=2, order_date=LAST_MONTH)]
+    fact.overwrite(frame(spark, FACT, lines))
+    rebuild_summary(fact, summary)
+
+    repair_unmatched(fact, dimensions, summary)
+
+    assert values(summary.read(), "summary_date", "product_category", "etl_run_id") == [
+        (LAST_MONTH, "books", "rebuild"),
+        (DAY, "books", "refresh"),
+    ]
+
+
 def test_applying_run_events_twice_equals_applying_them_once(spark, awkward):
     snapshot = Snapshot(spark, awkward)
     log = snapshot.warehouse(RUN_LOG_TABLE).run_log

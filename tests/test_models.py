@@ -25,7 +25,8 @@ def larger(data_root) -> str:
 
 def test_the_forecast_is_the_least_squares_fit(spark, any_snapshot):
     _, sales = run_sql(
-        any_snapshot, "SELECT product_category, order_date, sum(gross_revenue)::DOUBLE FROM fact_order_items GROUP BY ALL"
+        any_snapshot,
+        "SELECT product_category, order_date, sum(gross_revenue)::DOUBLE FROM fact_order_items GROUP BY ALL",
     )
     expected = []
     for category in {row[0] for row in sales}:
@@ -47,7 +48,8 @@ def test_a_forecast_needs_two_weeks_of_history(spark, span, rows):
 
 
 def test_elasticity_is_null_where_the_data_cannot_tell(spark):
-    products = frame(spark, PRODUCT, [{"product_id": 1, "list_price": Decimal("0.3")}, {"product_id": 2, "list_price": 9}])
+    prices = [{"product_id": 1, "list_price": Decimal("0.3")}, {"product_id": 2, "list_price": 9}]
+    products = frame(spark, PRODUCT, prices)
     sales = {
         "same ratio": [(1, "0.2", 1), (2, "6", 5)],
         "same quantity": [(2, "6", 2), (2, "9", 2)],
@@ -85,7 +87,9 @@ def lloyd_cost(points: np.ndarray, seed: int) -> float:
 
 def test_segments_are_a_good_clustering_numbered_by_spend(spark, typical):
     result = models.customer_segments(spark, typical)
-    _, totals = run_sql(typical, f"SELECT customer_id, recency_days, order_count, gross_revenue FROM ({sales_sql.VALUE_SCORES})")
+    _, totals = run_sql(
+        typical, f"SELECT customer_id, recency_days, order_count, gross_revenue FROM ({sales_sql.VALUE_SCORES})"
+    )
     assert_same_rows(result.drop("segment").collect(), totals)
 
     table = np.array(result.collect(), dtype=float)
@@ -97,7 +101,9 @@ def test_segments_are_a_good_clustering_numbered_by_spend(spark, typical):
     assert distances[np.arange(len(labels)), labels].sum() <= 1.25 * min(lloyd_cost(points, seed) for seed in range(10))
 
 
-@pytest.mark.parametrize(("revenues", "segments"), [([], []), ([5], [0]), ([0, -3, 0], [0, 0, 0]), ([9, 5, 9], [1, 0, 1])])
+@pytest.mark.parametrize(
+    ("revenues", "segments"), [([], []), ([5], [0]), ([0, -3, 0], [0, 0, 0]), ([9, 5, 9], [1, 0, 1])]
+)
 def test_segments_of_fewer_points_than_segments(spark, revenues, segments):
     fact = frame(spark, FACT, [fact_row(customer_id=id_, gross_revenue=amount) for id_, amount in enumerate(revenues)])
     assert values(customer_segments(fact), "customer_id", "segment") == list(enumerate(segments))
@@ -139,7 +145,8 @@ def test_sales_after_the_cutoff_change_no_score(spark, typical):
 
 def purchases(snapshot: str, when: str) -> dict[int, set[int]]:
     bought = defaultdict(set)
-    for customer, product in run_sql(snapshot, f"SELECT customer_id, product_id FROM fact_order_items WHERE order_date {when} {CUTOFF}")[1]:
+    sales = f"SELECT customer_id, product_id FROM fact_order_items WHERE order_date {when} {CUTOFF}"
+    for customer, product in run_sql(snapshot, sales)[1]:
         bought[customer].add(product)
     return bought
 

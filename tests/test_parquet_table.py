@@ -2,9 +2,10 @@ from datetime import date
 
 import pytest
 
+from salesmart.operators import merge
 from salesmart.schemas import FACT
 from salesmart.sources.parquet_table import ParquetTable
-from tests.helpers import DAY, LAST_MONTH, NEXT_DAY, fact_row, frame, values, write_table
+from tests.helpers import DAY, LAST_MONTH, NEXT_DAY, Stopped, fact_row, frame, stop_before, values, write_table
 
 LAST_YEAR = date(2025, 6, 1)
 
@@ -37,6 +38,27 @@ def test_reading_dates_opens_only_their_periods(spark, tmp_path):
     assert [path.split("/")[-2] for path in table.read([NEXT_DAY]).inputFiles()] == [f"period={NEXT_DAY}"]
 
 
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
+    open_table(spark, tmp_path, "day").append(lines(spark, {1: NEXT_DAY}))
+    table = open_table(spark, tmp_path, "month")
+
+    table.upsert(lines(spark, {1: LAST_MONTH}))
+
+    assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_MONTH)]
+    assert [path.split("/")[-2] for path in table.read().inputFiles()] == [f"period={LAST_MONTH}"]
+
+
+def test_an_upsert_that_stops_between_its_two_writes_changes_nothing(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    table.append(lines(spark, {1: LAST_MONTH, 2: LAST_MONTH}))
+
+    with stop_before(merge, "absent_rows"), pytest.raises(Stopped):
+        table.upsert(lines(spark, {1: DAY}))
+
+    assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_MONTH), (2, LAST_MONTH)]
+    assert [folder.split("/")[-1] for folder in table.unused_folders()] == [f"period={DAY}"]
+
+
 def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     original = tmp_path / "original.parquet"
     write_table(original, FACT, [fact_row(order_date=LAST_YEAR), fact_row(order_item_id=2, order_date=LAST_MONTH)])

@@ -49,8 +49,10 @@ PATHS = {
     "raw/dt=2026-06-01/orders.csv": date(2026, 6, 1),
     "raw/dt=2026-06-02/resent/dt=2026-06-01/orders.csv": date(2026, 6, 2),
     "raw/dt=latest/dt=2026-06-01": date(2026, 6, 1),
+    "raw/dt=0000-06-01/dt=2026-06-01/orders.csv": None,
     **dict.fromkeys(["raw/orders.csv", "raw/dt=01-06-2026/a.csv", "raw/dt=2026-06-31/dt=2026-06-01/a.csv"]),
 }
+NUMBER_LIKE = r" ?[+-]?[0459]{0,21}\.?[0459]{0,24}([eE][+-]?[0-9]{1,2})? ?"
 
 
 def read(spark, parser, texts) -> dict:
@@ -83,7 +85,7 @@ def exact_value(text: str) -> Fraction | None:
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
-@given(st.sets(st.from_regex(r" ?[+-]?[0459]{0,21}\.?[0459]{0,24}([eE][+-]?[0-9]{1,2})? ?", fullmatch=True), min_size=60))
+@given(st.sets(st.from_regex(NUMBER_LIKE, fullmatch=True), min_size=60))
 def test_numbers_agree_with_exact_arithmetic(spark, texts):
     wholes, amounts = read(spark, whole_number, texts), read(spark, unit_amount, texts)
     for text in texts:

@@ -54,7 +54,8 @@ def test_overwriting_leaves_nothing_of_the_old_rows(spark, warehouse):
 def test_inserts_skip_known_keys_and_updates_skip_unknown_ones(spark, warehouse):
     log = warehouse.run_log
     log.insert_absent(frame(spark, RUN_LOG, [{"run_id": "a", "dag_id": "first", "error_message": "broke"}]))
-    log.insert_absent(frame(spark, RUN_LOG, [{"run_id": run, "dag_id": "second", "execution_date": DAY} for run in "ab"]))
+    again = [{"run_id": run, "dag_id": "second", "execution_date": DAY} for run in "ab"]
+    log.insert_absent(frame(spark, RUN_LOG, again))
     log.update(frame(spark, RUN_END, [{"run_id": run, "status": "SUCCESS"} for run in "az"]))
 
     assert values(log.read(), "run_id", "dag_id", "status", "error_message") == [

@@ -1,7 +1,9 @@
 """Cleaning, enrichment and the summary, on rows whose outcome can be worked out by hand."""
 
 import itertools
+import random
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ def test_each_fault_drops_its_row_and_is_named_in_quarantine(spark):
     faults += [("quantity", "0.9", "not_positive"), ("quantity", "3000000000", "unreadable")]
     faults += [("unit_price", "NaN", "unreadable"), ("order_id", " ", "unreadable"), ("order_id", "", "missing")]
     faults += [("source_path", "inbox/orders.csv", "unreadable")]
-    raw = feed(spark, *(raw_row(**{field: text}) for field, text, _ in faults), raw_row(order_item_id="2", channel=None))
+    faulty = [raw_row(**{field: text}) for field, text, _ in faults]
+    raw = feed(spark, *faulty, raw_row(order_item_id="2", channel=None))
 
     assert values(clean_lines(raw), "order_item_id", "channel") == [(2, None)]
     assert values(rejected_rows(raw), "failed_field", "problem") == sorted((field, why) for field, _, why in faults)
@@ -80,9 +83,22 @@ def test_a_ratio_just_below_half_a_cent_is_not_rounded_twice(spark):
     assert ratios == [0, Decimal("-0.01"), None, None, Decimal("-0.67")]
 
 
+def test_ratios_of_any_size_agree_with_exact_arithmetic(spark):
+    draw = random.Random(2)
+
+    def amount(digits: int) -> Decimal:
+        return Decimal(draw.choice([-1, 1]) * draw.randint(1, 10 ** draw.randint(1, digits))).scaleb(-2)
+
+    pairs = [(amount(25), amount(20)) for _ in range(500)]
+    rows = literal_table(spark, pairs, schema(n=WIDE_AMOUNT, d=WIDE_AMOUNT)).repartition(1)
+    for n, d, ratio in rows.withColumn("ratio", rounded_ratio(F.col("n"), F.col("d"))).collect():
+        exact = Fraction(n) / Fraction(d)
+        assert ratio * 100 == int(abs(exact) * 100 + Fraction(1, 2)) * (1 if exact > 0 else -1)
+
+
 def test_lines_take_their_attributes_and_survive_unknown_ids(spark, dimensions):
-    raw = feed(spark, raw_row(), raw_row(order_item_id="2", customer_id="999"), raw_row(order_item_id="3", product_id="999"))
-    lines = fact_lines(raw, dimensions, F.lit("my-run"))
+    unknown = [raw_row(order_item_id="2", customer_id="999"), raw_row(order_item_id="3", product_id="999")]
+    lines = fact_lines(feed(spark, raw_row(), *unknown), dimensions, F.lit("my-run"))
 
     assert lines.dtypes == frame(spark, BATCH_LINE, []).dtypes
     assert values(lines, "order_item_id", "customer_tier", "customer_country", "product_category", "gross_margin") == [
