@@ -1,5 +1,6 @@
 """The chance that a customer buys again soon, by logistic regression on their buying rhythm."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,11 +28,13 @@ def repeat_purchase_scores(fact: DataFrame, horizon_days: int = 30, cutoff: date
     visits = materialize(fact.select("customer_id", "order_date").distinct())
     first, last = sales_period(visits)
     cutoff = cutoff or last - timedelta(days=horizon_days)
-    # A young shop has to learn from a shorter period, and its rate of return is compounded to the horizon.
     learning_days = max(1, min(horizon_days, (cutoff - first).days // 2))
     known = visits.where(F.col("order_date") <= date_literal(cutoff))
-    returns = _learn_probability(_customers_on(known, cutoff - timedelta(days=learning_days)))
-    score = 1 - (1 - returns) ** (horizon_days / learning_days)
+    learned = _learn_log_odds(_customers_on(known, cutoff - timedelta(days=learning_days)))
+    # A young shop has to learn from a shorter period. Customers who look alike still buy at different
+    # rates, and if those are spread exponentially, the odds of a purchase grow in step with the period.
+    log_odds = learned + math.log(horizon_days / learning_days)
+    score = 1 / (1 + F.exp(-log_odds))
     return _customers_on(visits, cutoff).select("customer_id", "recency_days", "bought_again", score.alias("score"))
 
 
@@ -52,20 +55,19 @@ def _customers_on(visits: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _learn_probability(examples: DataFrame) -> Column:
-    """The chance of `bought_again`. Without examples of both outcomes it is a smoothed base rate.
+def _learn_log_odds(examples: DataFrame) -> Column:
+    """The log odds of `bought_again`. Without examples of both outcomes they are a smoothed base rate's.
 
     The fitted model is returned as plain arithmetic, so that scoring needs no vectors.
     """
     examples = materialize(examples)
     count, returned = examples.selectExpr("count(*)", "count_if(bought_again)").first()
     if returned in (0, count):
-        return F.lit((returned + 1) / (count + 2))
+        return F.lit(math.log((returned + 1) / (count - returned + 1)))
     features = [F.log1p(name) for name in _FEATURES]
     labelled = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01).fit(labelled)
     intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in (model.intercept, *model.coefficients))
-    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
-    return 1 / (1 + F.exp(-log_odds))
+    return intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))

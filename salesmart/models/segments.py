@@ -48,7 +48,8 @@ def _best_model(points: DataFrame, segments: int, seeds: range) -> KMeansModel:
     vectors = points.select(array_to_vector("point").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+        # The other solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(vectors)
 
     with ThreadPoolExecutor(len(seeds)) as pool:
         fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in seeds]

@@ -83,26 +83,24 @@ def current_lines(raw: DataFrame) -> DataFrame:
 
 
 def judge_rows(raw: DataFrame) -> DataFrame:
-    """Every row typed, with a struct `rejection` that is null if the row is valid.
+    """Every row typed, with two structs: the row as it was `delivered`, and its first `fault`, if any.
 
-    It holds the row as it was delivered, its first `failed_field` and that field's `problem`.
+    A fault has the `failed_field` and its `problem`: `missing`, `unreadable` or `not_positive`.
     """
     typed = type_feed(raw, keep=[F.struct(*RAW_FEED.names).alias("delivered")])
-    fault = F.coalesce(*map(_fault_in, ("dt", *REQUIRED_FIELDS, *POSITIVE_FIELDS)))
-    rejection = F.when(F.isnotnull("fault"), F.struct("delivered.*", "fault.*"))
-    return typed.withColumn("fault", fault).select(*DELIVERY.names, rejection.alias("rejection"))
+    faults = " ".join(map(_when_faulty, ("dt", *REQUIRED_FIELDS, *POSITIVE_FIELDS)))
+    return typed.withColumn("fault", F.expr(f"CASE {faults} END"))
 
 
-def _fault_in(name: str) -> Column:
-    """What is wrong with one typed column, or null if nothing is."""
+def _when_faulty(name: str) -> str:
+    """The branch of a SQL `CASE` that describes what is wrong with one typed column."""
     source = _source_of(name)
-    is_faulty = f"{name} IS NULL OR {name} <= 0" if name in POSITIVE_FIELDS else f"{name} IS NULL"
-    problem = f"""CASE WHEN {name} IS NOT NULL THEN 'not_positive'
-                       WHEN delivered.{source} <> '' THEN 'unreadable'
-                       ELSE 'missing' END"""
-    return F.expr(f"if({is_faulty}, struct('{source}' AS failed_field, {problem} AS problem), NULL)")
+    is_faulty, problem = f"{name} IS NULL", f"if(delivered.{source} <> '', 'unreadable', 'missing')"
+    if name in POSITIVE_FIELDS:
+        is_faulty, problem = f"({name} > 0) IS NOT TRUE", f"if({name} IS NULL, {problem}, 'not_positive')"
+    return f"WHEN {is_faulty} THEN struct('{source}' AS failed_field, {problem} AS problem)"
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The invalid rows as they were delivered, with the first `failed_field` and its `problem`."""
-    return judge_rows(raw).where(~is_valid()).select("rejection.*")
+    return judge_rows(raw).where(~is_valid()).select("delivered.*", "fault.*")

@@ -115,7 +115,7 @@ def scan_products_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def scan_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable list prices in the shop's database, which does the filtering itself."""
+    """The usable list prices in the shop's database, from which trial feeds are drawn."""
     shop = _new_shop(spark)
     shop.products.overwrite(Snapshot(spark, data_dir).products)
     return price_list(shop.product_attributes())

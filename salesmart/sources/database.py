@@ -8,7 +8,7 @@ import heapq
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -45,7 +45,7 @@ class Database:
 
     spark: SparkSession
     url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_round_trip: int = 10_000
 
@@ -57,6 +57,10 @@ class Database:
         # It takes one insert into a table at a time, so further connections would only wait for each other.
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     @contextmanager
     def connect(self) -> Iterator:
         java = self.spark._jvm.java
@@ -97,7 +101,7 @@ class Database:
     def renaming(self, table: str, new_name: str) -> str:
         """The statement that renames a table within its schema, for which the standard has no syntax."""
         bare_name = new_name.rpartition(".")[2]
-        if self.url.startswith("jdbc:derby:"):
+        if self.is_derby:
             return f"RENAME TABLE {table} TO {bare_name}"
         return f"ALTER TABLE {table} RENAME TO {bare_name}"
 
@@ -125,13 +129,17 @@ class DatabaseTable:
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """Read in parallel key ranges. Spark asks the database only for the columns that are used."""
         database = self.database
-        options = {"fetchsize": str(database.rows_per_round_trip), "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(
-            database.url, self.name, predicates=self._key_ranges(), properties={**options, **database.properties}
-        )
+        options = {
+            "fetchsize": str(database.rows_per_round_trip),
+            "preferTimestampNTZ": "true",
+            # Derby cannot compare its type for text of any length, so there Spark applies filters itself.
+            "pushDownPredicate": str(not database.is_derby),
+        }
+        wanted = "1 = 1" if dates is None else self._among(dates)
+        parts = [f"({key_range}) AND {wanted}" for key_range in self._key_ranges(wanted)]
+        rows = self.spark.read.jdbc(database.url, self.name, predicates=parts, properties=options | database.properties)
         # Tables that others own, such as the shop's customers, need only have the columns that are used.
-        rows = select_as(rows, StructType([column for column in self.schema if column.name in rows.columns]))
-        return rows if dates is None else rows.where(among_dates(self.date_column, dates))
+        return select_as(rows, StructType([column for column in self.schema if column.name in rows.columns]))
 
     def overwrite(self, rows: DataFrame) -> None:
         self._insert(rows, after=[f"DELETE FROM {self.name}"])
@@ -152,13 +160,16 @@ class DatabaseTable:
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> Replaced:
         """Swap everything stored under `dates` for the `rows` of those dates."""
-        listed = ", ".join(f"CAST('{day}' AS DATE)" for day in dates)
-        stale = f'"{self.date_column}" IN ({listed})' if dates else "1 = 0"
+        delete = f"DELETE FROM {self.name} WHERE {self._among(dates)}"
         with self._staged(select_as(rows, self.schema).where(among_dates(self.date_column, dates))) as stage:
-            counts = self.database.transact(f"DELETE FROM {self.name} WHERE {stale}", self._insert_from(stage))
+            counts = self.database.transact(delete, self._insert_from(stage))
         log.info("%s: deleted %d and inserted %d rows", self.name, *counts)
         return Replaced(*counts)
 
+    def _among(self, dates: Sequence[date]) -> str:
+        listed = ", ".join(f"CAST('{day}' AS DATE)" for day in dates)
+        return f'"{self.date_column}" IN ({listed})' if dates else "1 = 0"
+
     def _insert(self, rows: DataFrame, after: Sequence[str] = ()) -> None:
         rows = select_as(rows, self.schema)
         if not self.database.has_table(self.name):
@@ -230,13 +241,13 @@ class DatabaseTable:
         senders = rows.repartition(min(database.connections, count // database.rows_per_round_trip + 1))
         for attempt in range(_WRITE_ATTEMPTS):
             mode = "overwrite" if attempt else "error"
-            senders.write.options(**options).jdbc(database.url, name, mode, dict(database.properties))
+            senders.write.options(**options).jdbc(database.url, name, mode, database.properties)
             if database.numbers(f"SELECT COUNT(*) FROM {name}") == [count]:
                 return
         raise RuntimeError(f"Retried tasks kept writing rows twice to {name}")
 
-    def _key_ranges(self) -> list[str]:
-        """Conditions that cover the table once, in parts of similar size.
+    def _key_ranges(self, wanted: str) -> list[str]:
+        """Conditions that cover the `wanted` rows once, in parts of similar size.
 
         Equal steps between the lowest and highest id would leave nearly all rows to one task when ids
         come in clumps. So the fullest range is halved again and again, as measured by the database.
@@ -246,7 +257,7 @@ class DatabaseTable:
         key = f'"{self.key}"'
 
         def measure(condition: str) -> tuple[int, int, int]:
-            query = f"SELECT COUNT({key}), MIN({key}), MAX({key}) FROM {self.name} WHERE {condition}"
+            query = f"SELECT COUNT({key}), MIN({key}), MAX({key}) FROM {self.name} WHERE {condition} AND {wanted}"
             count, low, high = self.database.numbers(query)
             return -count, low, high
 

@@ -51,12 +51,13 @@ def ingest(raw: DataFrame, tables: LiveTables, schedule: Schedule) -> StreamingQ
     """Append each distinct valid delivery to `deliveries` once, and every invalid row to `quarantine`."""
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_rows(rows))
-        arrived = judged.where("rejection IS NULL").drop("rejection")
+        # The text is parsed once for both tables, and only the invalid rows keep it.
+        judged = materialize(judge_rows(rows).withColumn("delivered", F.when(~is_valid(), F.col("delivered"))))
+        arrived = judged.where(is_valid()).select(*DELIVERY.names)
         # A copy has the batch date of its original, so only those days of the table are read.
         known = tables.deliveries.read(distinct_dates(judged, "dt"))
         tables.deliveries.append(_unseen(arrived, known))
-        rejected = judged.where("rejection IS NOT NULL").select("rejection.*", "dt")
+        rejected = judged.where(~is_valid()).select("delivered.*", "fault.*", "dt")
         tables.quarantine.append_once(rejected, schedule.checkpoint, batch_id)
 
     return schedule.start(raw, apply_batch)

@@ -1,8 +1,10 @@
 """Every ready-made query that SQL can state returns what DuckDB does, on typical, awkward and empty data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from salesmart.queries import loads, loads_sql
+from salesmart.queries import Query, loads, loads_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
 from tests.stated_queries import SQL_OF
 
@@ -13,9 +15,21 @@ PHRASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_snapshot) -> dict[Query, Future]:
+    """The outcome for each selected query. They run side by side, because one alone leaves most cores idle."""
+
+    def compare(query: Query) -> None:
+        assert_matches_sql(query(spark, any_snapshot), any_snapshot, SQL_OF[query])
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(compare, query) for query in {test.callspec.params["query"] for test in tests}}
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, any_snapshot, query):
-    assert_matches_sql(query(spark, any_snapshot), any_snapshot, SQL_OF[query])
+def test_query_equals_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_backfill_logs_each_batch_with_its_first_failed_check(spark, any_snapshot):
