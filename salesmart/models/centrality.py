@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.joins import lookup, repeated_lookup, sized
+from salesmart.operators.joins import lookup, repeated_lookup
 from salesmart.session import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -22,10 +22,11 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
     A product without links shares its score among all products.
     """
-    links = materialize(baskets.small_pair_counts()).selectExpr(
+    pairs = materialize(baskets.small_pair_counts())
+    links = pairs.selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (product_id, mate)", "pair_orders AS weight"
     )
-    products = materialize(_product_degrees(baskets, links))
+    products = materialize(_product_degrees(baskets, links, baskets.neighbour_counts(pairs)))
     count, unlinked = products.selectExpr("greatest(count(*), 1)", "count_if(strength = 0)").first()
 
     # What everyone gets regardless of links. For the unlinked products that is their whole score.
@@ -44,17 +45,15 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     return products.join(shares, "product_id", "left").select("product_id", "neighbours", score.alias("score"))
 
 
-def _product_degrees(baskets: Baskets, links: DataFrame) -> DataFrame:
+def _product_degrees(baskets: Baskets, links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Every product with its number of `neighbours` and its `strength`."""
+    pooled = lookup(baskets.large, baskets.large_sizes, "order_id").selectExpr("product_id", "size - 1 AS weight")
     parts = (
-        baskets.items()
-        .unionByName(links.select("product_id", "weight"), allowMissingColumns=True)
-        .unionByName(baskets.neighbour_counts(links), allowMissingColumns=True)
+        links.select("product_id", "weight")
+        .unionByName(pooled)
+        .unionByName(neighbours, allowMissingColumns=True)
+        .unionByName(baskets.items(), allowMissingColumns=True)
     )
-    if baskets.large_count:
-        others = sized(baskets.large.groupBy("order_id").agg(F.expr("count(*) - 1 AS weight")))
-        pooled = lookup(baskets.large, others, "order_id").select("product_id", "weight")
-        parts = parts.unionByName(pooled, allowMissingColumns=True)
     return parts.groupBy("product_id").agg(
         F.expr("coalesce(sum(neighbours), 0) AS neighbours"), F.expr("coalesce(sum(weight), 0) AS strength")
     )
@@ -84,7 +83,7 @@ def _passing_on(baskets: Baskets, links: DataFrame, products: DataFrame) -> Iter
         members = materialize(lookup(baskets.large.selectExpr("*", "product_id AS mate"), strengths, "mate"))
         with (
             repeated_lookup(members.select("product_id", "order_id"), strengths, "product_id") as payers_with,
-            repeated_lookup(members.drop("product_id"), baskets.large_orders, "order_id") as drawers_with,
+            repeated_lookup(members.drop("product_id"), baskets.large_sizes, "order_id") as drawers_with,
         ):
 
             def through_pools(shares: DataFrame) -> DataFrame:

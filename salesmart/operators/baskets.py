@@ -1,151 +1,141 @@
 """Which products share orders. Results are exact whatever the size of the orders.
 
-A basket is the set of products in one order. Pairs are listed outright only for baskets of bounded size.
-A larger one (a trade customer, a default order id) could hold the whole catalogue, so those are kept
-as one row per product, and reasoned about without listing their pairs wherever the answer allows it.
+A basket is the set of products in one order. Baskets are treated in three ways, by size:
+
+- A small one is a single row with an array of bounded length, whose pairs are counted where the row lies.
+- A large one is a row per product. It is cut into tiles, so that many tasks share its pairs.
+- The very biggest (a trade customer, a default order id) could hold the whole catalogue. These are set
+  aside and never paired up. Each product just gets a bit for each of them that it is in.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
-from salesmart.session import materialize
+from salesmart.functions.ids import among_ids
+from salesmart.operators.joins import lookup, lookup_each
+from salesmart.schemas import BIGINT, schema
+from salesmart.session import literal_table, materialize
 
 SMALL_BASKET_LINES = 256
+# Counting neighbours fetches a number for each combination of the baskets set aside, so 255 at most.
+_SET_ASIDE_FOR_NEIGHBOURS = 8
+_BITS_IN_MASK = 63
+_PAIR = ("product_a", "product_b")
 
 
 @dataclass(frozen=True)
 class Baskets:
     # One row per order of at most `limit` lines: its distinct `products`, ascending.
     small: DataFrame
-    # The `order_id` and the number of `lines` of each larger order.
-    large_orders: DataFrame
-    # The same, once for each distinct `product_id` of the order.
+    # The `order_id` and each distinct `product_id` of the other orders.
     large: DataFrame
+    # The `order_id` of each of those, and its `size` in products.
+    large_sizes: DataFrame
     large_count: int
     limit: int
 
     @classmethod
     def of(cls, lines: DataFrame, limit: int = SMALL_BASKET_LINES) -> "Baskets":
         items = lines.select("order_id", "product_id")
-        large_orders = materialize(
-            items.groupBy("order_id").agg(F.count("*").alias("lines")).where(f"lines > {limit}")
-        )
-        small_items = lookup(items, large_orders, "order_id", "anti")
-        small = small_items.groupBy("order_id").agg(F.expr("sort_array(collect_set(product_id)) AS products"))
-        large, large_count = lookup(items, large_orders, "order_id", "inner").distinct(), large_orders.count()
-        return cls(
-            materialize(small.select("products")),
-            large_orders,
-            materialize(large) if large_count else large.limit(0),
-            large_count,
-            limit,
-        )
+        long_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > limit).drop("count"))
+        small_items = lookup(items, long_orders, "order_id", "anti")
+        small = small_items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+
+        large_count = long_orders.count()
+        if large_count:
+            large = materialize(lookup(items, long_orders, "order_id", "semi").distinct())
+            large_sizes = materialize(large.groupBy("order_id").agg(F.count("*").alias("size")))
+        else:
+            large, large_sizes = items.limit(0), long_orders.withColumn("size", F.lit(0))
+        return cls(materialize(small.select("products")), large, large_sizes, large_count, limit)
 
     def count(self) -> int:
         return self.small.count() + self.large_count
 
     def items(self) -> DataFrame:
         """The `product_id` of every product in every basket."""
-        return self.small.selectExpr("explode(products) AS product_id").unionByName(self.large.select("product_id"))
+        return self.small.select(F.explode("products").alias("product_id")).unionByName(self.large.select("product_id"))
 
     def small_pair_counts(self) -> DataFrame:
         """How many small baskets, as `pair_orders`, hold both `product_a` and the higher `product_b`."""
-        firsts = self.small.selectExpr("products", "posexplode(products) AS (index, product_a)")
+        firsts = self.small.select("products", F.posexplode("products").alias("index", "product_a"))
         later_products = F.expr("slice(products, index + 2, size(products))")
-        return _count_pairs(firsts.select("product_a", F.explode(later_products).alias("product_b")))
+        pairs = firsts.select("product_a", F.explode(later_products).alias("product_b"))
+        return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs that share at least `min_baskets` baskets, with that number as `pair_orders`.
 
-        This is the prefix filter of set-similarity joins. Each product sets aside its `min_baskets - 1`
-        biggest large baskets. A frequent pair still meets in the smallest basket it shares, so it is found,
-        and the baskets that were set aside are only looked up for the pairs that were found.
+        With one basket fewer than that set aside, a frequent pair still meets in some other and so is found.
+        This is the prefix filter of set-similarity joins.
         """
-        if not self.large_count:
-            return self.small_pair_counts().where(f"pair_orders >= {min_baskets}")
-
-        biggest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
-        # Spark applies a limit on the row number before the shuffle too, so a best seller is no hot group.
-        ranked = self.large.withColumn("rank", F.row_number().over(biggest_first))
-        aside = materialize(ranked.where(f"rank < {min_baskets}").select("order_id", "product_id"))
-        rest = materialize(self.large.drop("lines").join(aside, ["order_id", "product_id"], "anti"))
-
-        mates = self._mates(rest.withColumnRenamed("product_id", "product_a"), rest)
-        rest_pairs = mates.where("product_a < mate").selectExpr("product_a", "mate AS product_b")
-        counts = self.small_pair_counts().unionByName(_count_pairs(rest_pairs))
-        found = materialize(counts.groupBy("product_a", "product_b").agg(F.expr("sum(pair_orders) AS pair_orders")))
-        return _with_baskets_set_aside(found, aside, rest).where(f"pair_orders >= {min_baskets}")
-
-    def neighbour_counts(self, small_links: DataFrame) -> DataFrame:
-        """How many `neighbours`, other products, share a basket with each `product_id` that has any.
+        aside = self._biggest(min(min_baskets - 1, _BITS_IN_MASK))
+        pairs = self._plus_large_pairs(self.small_pair_counts(), without=aside)
+        if aside:
+            pairs = _with_shared_count(pairs, self._memberships(aside))
+            pairs = pairs.selectExpr(*_PAIR, "pair_orders + shared_aside AS pair_orders")
+        return pairs.where(F.col("pair_orders") >= min_baskets)
 
-        `small_links` has each (`product_id`, `mate`) of the small baskets once in either direction.
+    def neighbour_counts(self, small_pair_counts: DataFrame) -> DataFrame:
+        """How many `neighbours`, other products, share a basket with each `product_id`. Some with none are absent.
 
-        Products that are in the very same large baskets reach the very same products through them. So that
-        set is listed once per such class: one huge order makes one class, and costs its size, not its square.
+        The caller passes `small_pair_counts()` in, as it usually has them stored already.
         """
+        aside = self._biggest(_SET_ASIDE_FOR_NEIGHBOURS)
+        pairs = self._plus_large_pairs(small_pair_counts, without=aside)
+        one_for_each_end = (F.explode(F.array(*_PAIR)).alias("product_id"), F.lit(1).alias("neighbours"))
+        if aside:
+            memberships = self._memberships(aside)
+            only_met_elsewhere = _with_shared_count(pairs, memberships).where("shared_aside = 0")
+            counts = only_met_elsewhere.select(*one_for_each_end).unionByName(_neighbours_by_membership(memberships))
+        else:
+            counts = pairs.select(*one_for_each_end)
+        return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
+
+    def _biggest(self, count: int) -> list[int]:
+        """The order ids of the `count` biggest large baskets."""
         if not self.large_count:
-            return small_links.groupBy("product_id").agg(F.count("*").alias("neighbours"))
-
-        # A 128-bit fingerprint of the product's set of large baskets, which needs no list of them.
-        fingerprint = "struct(bit_xor(xxhash64('a', order_id)) AS a, bit_xor(xxhash64('b', order_id)) AS b)"
-        classes = materialize(self.large.groupBy("product_id").agg(F.expr(f"{fingerprint} AS class")))
-        delegates = materialize(classes.groupBy("class").agg(F.min("product_id").alias("product_id")))
-        class_baskets = lookup(self.large, delegates, "product_id", "inner").select("class", "order_id")
-        reached = materialize(self._mates(class_baskets, self.large).distinct())
-
-        reach = materialize(reached.groupBy("class").agg(F.expr("count(*) - 1 AS neighbours")))
-        through_large = lookup(classes, reach, "class").select("product_id", "neighbours")
-        classed_links = lookup(small_links.select("product_id", "mate"), classes, "product_id")
-        only_small = lookup(classed_links, reached, ["class", "mate"], "anti")
-        return (
-            through_large.unionByName(only_small.selectExpr("product_id", "1L AS neighbours"))
-            .groupBy("product_id")
-            .agg(F.sum("neighbours").alias("neighbours"))
+            return []
+        return [row.order_id for row in self.large_sizes.orderBy(F.desc("size"), "order_id").take(count)]
+
+    def _memberships(self, order_ids: Sequence[int]) -> DataFrame:
+        """Each `product_id` in any of these large baskets, with a bit in its `mask` for each one that it is in."""
+        bits = [(order_id, 1 << index) for index, order_id in enumerate(order_ids)]
+        bit_table = literal_table(self.large.sparkSession, bits, schema(order_id=BIGINT, bit=BIGINT))
+        members = self.large.join(F.broadcast(bit_table), "order_id")
+        return materialize(members.groupBy("product_id").agg(F.bit_or("bit").alias("mask")))
+
+    def _plus_large_pairs(self, pair_counts: DataFrame, without: Sequence[int]) -> DataFrame:
+        """Add the large baskets, other than those of the orders in `without`, to some pair counts."""
+        if self.large_count == len(without):
+            return pair_counts
+        sizes = self.large_sizes.where(~among_ids("order_id", without))
+        members = lookup(self.large, sizes, "order_id", "inner").withColumn("tiles", F.ceil(F.col("size") / self.limit))
+        tiles = members.groupBy("order_id", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")).agg(
+            F.collect_list("product_id").alias("mates")
         )
+        visits = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        pairs = visits.join(tiles, ["order_id", "tile"]).select(
+            F.col("product_id").alias("product_a"), F.explode("mates").alias("product_b"), F.lit(1).alias("pair_orders")
+        )
+        both = pair_counts.unionByName(pairs.where("product_a < product_b"))
+        return both.groupBy(*_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
 
-    def _mates(self, rows: DataFrame, members: DataFrame) -> DataFrame:
-        """Swap each row's `order_id` for every product, as `mate`, that `members` lists under that order.
 
-        The products are dealt into tiles of about `limit`, and the join is by tile, so that the work for
-        one order is shared among as many tasks as it has tiles.
-        """
-        tile_counts = materialize(members.groupBy("order_id").agg(F.expr(f"ceil(count(*) / {self.limit}) AS tiles")))
-        tiles = (
-            lookup(members, tile_counts, "order_id", "inner")
-            .groupBy("order_id", F.expr("pmod(xxhash64(product_id), tiles) AS tile"))
-            .agg(F.collect_list("product_id").alias("mates"))
-        )
-        per_tile = lookup(rows, tile_counts, "order_id", "inner").selectExpr(
-            "*", "explode(sequence(0, tiles - 1)) AS tile"
-        )
-        carried = [name for name in rows.columns if name != "order_id"]
-        return per_tile.join(tiles, ["order_id", "tile"]).selectExpr(*carried, "explode(mates) AS mate")
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders"))
-
-
-def _with_baskets_set_aside(found: DataFrame, aside: DataFrame, rest: DataFrame) -> DataFrame:
-    """Add to each pair's count the shared baskets that one or both of its products had set aside."""
-    lists = materialize(aside.groupBy("product_id").agg(F.collect_list("order_id").alias("orders")))
-    pairs = found
-    for side in "ab":
-        own = lists.selectExpr(f"product_id AS product_{side}", f"orders AS aside_{side}")
-        pairs = lookup(pairs, own, f"product_{side}", keys_from=found)
-        pairs = pairs.withColumn(f"aside_{side}", F.expr(f"coalesce(aside_{side}, array())"))
-    # A basket that only one product set aside counts if the other product is in it as well.
-    questions = pairs.selectExpr(
-        "product_a",
-        "product_b",
-        "pair_orders + size(array_intersect(aside_a, aside_b)) AS certain",
-        """inline_outer(concat(
-               transform(array_except(aside_a, aside_b), id -> struct(id AS order_id, product_b AS product_id)),
-               transform(array_except(aside_b, aside_a), id -> struct(id AS order_id, product_a AS product_id))))""",
+def _with_shared_count(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add `shared_aside`: how many of the baskets that were set aside hold both products of the pair."""
+    masked = lookup_each(
+        pairs, product_a=memberships.toDF("product_a", "mask_a"), product_b=memberships.toDF("product_b", "mask_b")
     )
-    answers = lookup(questions, rest.withColumn("is_member", F.lit(True)), ["order_id", "product_id"])
-    return answers.groupBy("product_a", "product_b").agg(F.expr("max(certain) + count(is_member) AS pair_orders"))
+    return masked.selectExpr(*pairs.columns, "coalesce(bit_count(mask_a & mask_b), 0) AS shared_aside")
+
+
+def _neighbours_by_membership(memberships: DataFrame) -> DataFrame:
+    """How many other products each one meets in the baskets set aside. That depends on its mask alone."""
+    products_with = dict(memberships.groupBy("mask").count().collect())
+    met = {mask: sum(count for other, count in products_with.items() if other & mask) - 1 for mask in products_with}
+    met_table = literal_table(memberships.sparkSession, met.items(), schema(mask=BIGINT, neighbours=BIGINT))
+    return memberships.join(F.broadcast(met_table), "mask").drop("mask")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import fits_broadcast, lookup
 from salesmart.session import materialize
 
-# Pointers that one pass follows. Each pass shortens every path to the root by a factor of this plus one.
-_HOPS_PER_PASS = 4
+# Each pass shortens every path to the root by a factor of its hops plus one. Hops through a broadcast table
+# are nearly free. Each of the others is a shuffle, so a pass then makes just one.
+_BROADCAST_HOPS = 4
 
 
 def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
@@ -52,7 +53,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
     while True:
         onward = pointers.selectExpr("node AS parent", "parent AS further")
         jumped = pointers
-        for _ in range(_HOPS_PER_PASS):
+        for _ in range(_BROADCAST_HOPS if fits_broadcast(onward) else 1):
             jumped = lookup(jumped, onward, "parent").selectExpr(
                 "node", "coalesce(further, parent) AS parent", "further IS NULL AS at_root"
             )

@@ -71,6 +71,20 @@ def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     return joined
 
 
+def lookup_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left-join a batch to a stored table that may be far larger. Both have each key once.
+
+    A left join cannot broadcast its left side, so Spark would shuffle the whole table for even a few rows.
+    If the batch's keys pass the size check, they are broadcast to pick the matching rows out of the scan.
+    """
+    if fits_broadcast(stored):
+        return batch.join(F.broadcast(stored), key, "left")
+    batch = materialize(batch)
+    keys = batch.select(key)
+    candidates = stored.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys) else stored
+    return batch.join(candidates, key, "left")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup` of the same rows in one table after another, none of them larger than `at_most`.

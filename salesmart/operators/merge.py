@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import among_dates, scheduled_load_time
 from salesmart.operators.conform import to_warehouse_types
+from salesmart.operators.joins import lookup_stored
 from salesmart.operators.ranking import greatest_row
 
 
@@ -22,16 +23,26 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str]
 
 def keep_stored(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The changes, with the target's values in `columns` wherever the target has their key."""
-    return update_by_key(changes, target.select(key, *columns), key) if columns else changes
+    if not columns:
+        return changes
+    return _overwritten(lookup_stored(changes, _packed(target, key, columns), key), changes.columns, columns)
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Set the columns that `changes` has, nulls included, on the rows that it names. Nothing is inserted."""
     changed = [name for name in changes.columns if name != key]
-    # In a struct, a row of nulls can be told from no row.
-    joined = target.join(changes.selectExpr(key, f"struct({', '.join(changed)}) AS _new"), key, "left")
+    return _overwritten(target.join(_packed(changes, key, changed), key, "left"), target.columns, changed)
+
+
+def _packed(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key, and the columns in a struct `_other`. After an outer join, that tells nulls from a missing row."""
+    return rows.selectExpr(key, f"struct({', '.join(columns)}) AS _other")
+
+
+def _overwritten(joined: DataFrame, columns: Sequence[str], taken: Sequence[str]) -> DataFrame:
+    """Select `columns`, with those in `taken` coming from `_other` where the join found one."""
     return joined.selectExpr(
-        *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in changed else name for name in target.columns)
+        *(f"if(_other IS NULL, {name}, _other.{name}) AS {name}" if name in taken else name for name in columns)
     )
 
 

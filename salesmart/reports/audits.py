@@ -11,7 +11,7 @@ from salesmart.functions.text import comparison_key, each_name_where, names_wher
 from salesmart.operators.checks import storable_batches
 from salesmart.operators.cleaning import current_lines
 from salesmart.operators.enrichment import with_measures
-from salesmart.operators.joins import lookup, sized
+from salesmart.operators.joins import lookup, lookup_stored, sized
 from salesmart.operators.merge import net_changes
 from salesmart.operators.ranking import exact_medians
 from salesmart.schemas import CATEGORIES, FACT_COLUMNS, LINE_VALUES, MEASURES, SUMMARY_GRAIN, TIERS
@@ -21,7 +21,7 @@ from salesmart.session import materialize
 def _beside_stored(lines: DataFrame, fact: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each line with the fact table's `stored` version of it, which is null for a new line."""
     stored = fact.select("order_item_id", F.struct(*columns).alias("stored"))
-    return lines.join(stored, "order_item_id", "left")
+    return lookup_stored(lines, stored, "order_item_id")
 
 
 def upsert_preview(lines: DataFrame, fact: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ class ParquetTable:
         """
         base = self._current()
         stored = self._scan(base).withColumn(_PREVIOUS_PERIOD, F.expr(self._period_start(base)))
-        unplaced = select_as(changes, self.schema).withColumn(_PREVIOUS_PERIOD, F.lit(None))
+        unplaced = select_as(changes, self.schema).withColumn(_PREVIOUS_PERIOD, F.lit(None).cast("date"))
         folders = self._write(base, merge.keep_stored(stored, unplaced, self.key, [*keep, _PREVIOUS_PERIOD]))
 
         written = self._read_folders(folders, schemas.schema(self.schema, **{_PREVIOUS_PERIOD: schemas.DATE}))

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType
 from salesmart.operators.calendar import distinct_dates
 from salesmart.operators.cleaning import current_lines, is_valid, judge_rows, type_feed
 from salesmart.operators.enrichment import Dimensions, enrich
+from salesmart.operators.joins import lookup_stored
 from salesmart.plans.maintenance import upsert_and_refresh
 from salesmart.schemas import (
     BATCH_LINE,
@@ -94,7 +95,7 @@ def _newer_lines(rows: DataFrame, dimensions: Dimensions, fact: ParquetTable) ->
     """Fact lines for the deliveries that outrank what is stored: by batch date first, then as in cleaning."""
     precedence = F.struct("dt", *LINE_VALUES)
     stored = fact.read().select("order_item_id", precedence.alias("stored"))
-    contenders = current_lines(rows).join(stored, "order_item_id", "left")
+    contenders = lookup_stored(current_lines(rows), stored, "order_item_id")
     winners = contenders.where(F.isnull("stored") | (precedence > F.col("stored")))
     return enrich(winners.drop("stored"), dimensions)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import rejected_rows
 from salesmart.operators.enrichment import fact_lines
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, lookup_stored
 from salesmart.operators.ranking import exact_medians, running_totals
 from salesmart.queries import audits, feed, loads, runs, sales, steps
 from salesmart.reports.feed import conflicting_deliveries, row_accounting
@@ -35,6 +35,7 @@ def as_if_large(spark):
         audits.audit_dimensions,
         audits.price_outlier_lines,
         audits.suspect_sales_report,
+        audits.upsert_change_report,
         feed.orphan_key_report,
         loads.daily_order_load,
         loads.repair_unmatched_lines,
@@ -65,6 +66,16 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, as_if_large, how):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_small_batch_is_looked_up_without_shuffling_the_stored_table(spark):
+    stored = spark.range(10**7).selectExpr("id", "-id AS value")
+    batch = spark.range(10**7 - 1, 10**7 + 1)
+
+    joined = lookup_stored(batch, stored, "id")
+
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", physical_plan(joined))
+    assert values(joined) == [(10**7 - 1, 1 - 10**7), (10**7, None)]
+
+
 def test_running_totals_and_medians_of_groups_that_span_slices(spark, as_if_large):
     draw = random.Random(5)
     groups = {"hot": draw.sample(range(10**6), 900), None: draw.sample(range(99), 50), "lone": [7]}
