@@ -4,6 +4,7 @@ Every reader returns raw rows: the eight feed fields as text, and the `source_pa
 """
 
 import csv
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.ids import among_ids
 from salesmart.functions.parsing import batch_date, batch_folder_name
-from salesmart.operators.calendar import distinct_dates
 from salesmart.schemas import FEED_COLUMNS, TEXT, schema
 from salesmart.session import literal_table, materialize
 from salesmart.sources.dated_folders import replacing_writer
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a quote inside a field is doubled, and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {
     "header": True,
@@ -64,15 +66,25 @@ class Feed(ABC):
         """The raw rows of the given batches, or of all files."""
 
     def batch_dates(self, first: date | None = None, last: date | None = None) -> list[date]:
-        """The batches that have a file, oldest first, optionally within a range that includes its ends."""
-        found = distinct_dates(self.files(), batch_date(F.col("source_path")))
-        return [day for day in found if (first or date.min) <= day <= (last or date.max)]
+        """The batches that have a file, oldest first, optionally within a range that includes its ends.
+
+        Files that belong to no batch would never be loaded, so a warning is logged if there are any.
+        """
+        batches = self._dated_files().groupBy("dt").agg(F.count("*"), F.min("source_path")).collect()
+        dates = []
+        for dt, file_count, example in batches:
+            if dt is None:
+                log.warning("Skipping %d file(s) whose path has no usable batch date, such as %s", file_count, example)
+            elif (first or date.min) <= dt <= (last or date.max):
+                dates.append(dt)
+        return sorted(dates)
 
     def undated_files(self) -> DataFrame:
-        """The files that belong to no batch, and so would never be loaded."""
-        # A plain filter would be pushed below `files`, and there parse the path of every row of an archive.
-        dated = self.files().groupBy("source_path").agg(F.max(batch_date(F.col("source_path"))).alias("dt"))
-        return dated.where("dt IS NULL").select("source_path")
+        """The `source_path` of each file that belongs to no batch."""
+        return self._dated_files().where("dt IS NULL").drop("dt")
+
+    def _dated_files(self) -> DataFrame:
+        return self.files().withColumn("dt", batch_date(F.col("source_path")))
 
 
 class ArchivedFeed(Feed):
