@@ -142,7 +142,7 @@ def _stage(at: Places, given: argparse.Namespace) -> None:
 @_command("quarantine", "feed", "rejected")
 def _quarantine(at: Places, given: argparse.Namespace) -> None:
     """Store the feed rows that cleaning drops, and show how many there are for each reason."""
-    rejected = quarantine(at.feed.rows(), given.rejected)
+    rejected = quarantine(at.feed, given.rejected)
     rejected.groupBy("failed_field", "problem").count().orderBy(F.desc("count")).show()
 
 

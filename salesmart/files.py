@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,17 +15,14 @@ class Folder:
         self._here = self._to_path(self.path)
         self._fs = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with `prefix`; none if the folder is missing."""
-        if not self._fs.exists(self._here):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._here))
-        return sorted(name for name in names if name.startswith(prefix))
+        return [entry.getPath().getName() for entry in self._entries(prefix)]
 
-    def first_name(self, prefix: str) -> str | None:
-        """The first of `names`, without fetching all the others."""
-        entries = self._fs.globStatus(self._to_path(self._here, f"{prefix}*"))
-        return entries[0].getPath().getName() if entries else None
+    def last_name(self, prefix: str) -> str | None:
+        """The last of `names`, without fetching all the others from the JVM."""
+        entries = self._entries(prefix)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._here, name))
@@ -45,6 +43,9 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def _entries(self, prefix: str) -> Sequence:
+        return self._fs.globStatus(self._to_path(self._here, f"{prefix}*")) or []
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under `parent`. It goes away when the application exits, at the latest."""

@@ -78,7 +78,7 @@ def lookup_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     If the batch's keys pass the size check, they are broadcast to pick the matching rows out of the scan.
     """
     if fits_broadcast(stored):
-        return batch.join(F.broadcast(stored), key, "left")
+        return batch.join(stored, key, "left")
     batch = materialize(batch)
     keys = batch.select(key)
     candidates = stored.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys) else stored

@@ -121,9 +121,10 @@ def load_validated(
 
 
 def _load_then_judge(lines: DataFrame, summaries: DataFrame, warehouse: Warehouse, runs: Sequence[Run]) -> None:
-    """A batch with a value that the warehouse cannot store loads nothing.
+    """Load the batches, and then note on each run whether its batch passed.
 
-    One that only fails a check is reported as failed, but stays loaded for people to look at.
+    A batch with a value that the warehouse cannot store loads nothing. One that only fails a check
+    is reported as failed, but stays loaded for people to look at.
     """
     verdicts = _assess(lines, runs)
     _merge(warehouse, lines, summaries, [run for run in runs if verdicts[run.dt].storable])
@@ -138,6 +139,8 @@ def _assess(lines: DataFrame, runs: Sequence[Run]) -> dict[date, Row]:
         counts = verdict.line_count, verdict.missing_customers, verdict.missing_products
         run.rows_extracted, run.missing_customers, run.missing_products = counts
         log.info("Batch %s: %d lines, %d without a customer match, %d without a product match", run.dt, *counts)
+        if late_lines := verdict.line_count - verdict.rows_checked:
+            log.info("Batch %s: %d lines are of other dates and stay out of the summary", run.dt, late_lines)
     return verdicts
 
 

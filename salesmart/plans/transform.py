@@ -4,20 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salesmart.functions.parsing import batch_date
 from salesmart.operators.checks import profile_batches
-from salesmart.operators.cleaning import rejected_rows
+from salesmart.operators.cleaning import rejected_rows, typed_field
 from salesmart.operators.conform import to_warehouse_types
 from salesmart.operators.enrichment import Dimensions, fact_lines
 from salesmart.operators.summary import daily_summary
 from salesmart.plans.runs import Run, dates_of, run_ids
-from salesmart.schemas import FACT_COLUMNS
-from salesmart.sources.dated_folders import replacing_writer
+from salesmart.schemas import FACT_COLUMNS, REJECTED_ROW
 from salesmart.sources.feed import Feed
-from salesmart.sources.staging import StagingArea
+from salesmart.sources.staging import StagedTable, StagingArea
 
 PREVIEW_ROWS = 5
 
@@ -53,11 +50,13 @@ def show_quality(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
     return profile_batches(lines, dates=dates).select("dt", "line_count", "missing_customers", "missing_products")
 
 
-def quarantine(raw: DataFrame, folder: str) -> DataFrame:
+def quarantine(feed: Feed, folder: str) -> DataFrame:
     """Store the rows that cleaning drops, by batch, for the sender to repair. Returns the folder's rows.
 
+    What an earlier run stored for these batches is replaced, so a repaired batch ends up with no rows.
     They are kept as Parquet, because CSV would blur the difference between an empty and a missing field.
     """
-    rejected = rejected_rows(raw)
-    replacing_writer(rejected.withColumn("dt", batch_date(F.col("source_path")))).parquet(folder)
-    return raw.sparkSession.read.schema(rejected.schema).parquet(folder, recursiveFileLookup=True)
+    rejected = rejected_rows(feed.rows()).withColumn("dt", typed_field("dt"))
+    spark = rejected.sparkSession
+    StagedTable(spark, folder, rejected.schema).write(rejected, feed.batch_dates())
+    return spark.read.schema(REJECTED_ROW).parquet(folder, recursiveFileLookup=True)

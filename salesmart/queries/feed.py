@@ -35,7 +35,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning drops, as delivered and with the reason, from a quarantine folder."""
-    return quarantine(Snapshot(spark, data_dir).feed, scratch_folder(spark, "quarantine"))
+    return quarantine(Snapshot(spark, data_dir).archive, scratch_folder(spark, "quarantine"))
 
 
 @query

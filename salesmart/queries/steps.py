@@ -184,9 +184,10 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged batch's size and unmatched lines."""
-    profile = profile_batches(Snapshot(spark, data_dir).staged)
-    return profile.select("dt", "line_count", "missing_customers", "missing_products")
+    """Each staged batch's numbers of lines, columns and unmatched lines."""
+    lines = Snapshot(spark, data_dir).staged
+    profile = profile_batches(lines).withColumn("column_count", F.lit(len(lines.drop("dt").columns)))
+    return profile.select("dt", "line_count", "column_count", "missing_customers", "missing_products")
 
 
 @query

@@ -73,7 +73,7 @@ SELECT dt, count(*) AS fact_rows, count(DISTINCT (order_date, product_category,
 FROM staged_order_items GROUP BY dt"""
 
 STAGED_QUALITY = """
-SELECT dt, count(*) AS line_count, count(*) - count(customer_tier) AS missing_customers,
+SELECT dt, count(*) AS line_count, 16 AS column_count, count(*) - count(customer_tier) AS missing_customers,
        count(*) - count(product_category) AS missing_products
 FROM staged_order_items GROUP BY dt"""
 

@@ -17,7 +17,7 @@ from salesmart.session import materialize
 def order_totals(fact: DataFrame) -> DataFrame:
     """One row per order, described by its first line. `is_mixed` if its lines differ in customer or date."""
     totals = fact.groupBy("order_id").agg(
-        F.expr("min(order_item_id) AS order_item_id"),
+        F.expr("min(struct(order_item_id, order_date, customer_id, channel)) AS first"),
         F.expr("count(*) AS line_count"),
         F.expr("count(DISTINCT product_id) AS product_count"),
         F.expr("sum(quantity) AS units"),
@@ -25,10 +25,7 @@ def order_totals(fact: DataFrame) -> DataFrame:
         F.expr("sum(gross_margin) AS gross_margin"),
         F.expr("min(customer_id) < max(customer_id) OR min(order_date) < max(order_date) AS is_mixed"),
     )
-    # Fetching the first line by its unique key keeps text out of the aggregation, which can then hash.
-    described_by = ["order_date", "customer_id", "channel"]
-    first_lines = fact.select("order_item_id", *described_by)
-    return totals.join(first_lines, "order_item_id").selectExpr("order_id", *described_by, *totals.columns[2:])
+    return totals.select("order_id", "first.order_date", "first.customer_id", "first.channel", *totals.columns[2:])
 
 
 _CUBE_AXES = ("month", "product_category", "customer_country")

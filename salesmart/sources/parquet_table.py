@@ -93,8 +93,7 @@ class ParquetTable:
         return self._scan(version, self._periods(version, dates)).where(among_dates(self.date_column, dates))
 
     def overwrite(self, rows: DataFrame) -> None:
-        base = self._current()
-        self._commit(_Version(base.period, base.number), rows)
+        self._commit(replace(self._current(), folders=[], adopted=None), rows)
 
     def append(self, rows: DataFrame) -> None:
         self._commit(self._current(), rows)
@@ -163,8 +162,8 @@ class ParquetTable:
         return {day.replace(day=1) if version.period == "month" else day for day in dates}
 
     def _current(self) -> _Version:
-        names = self._versions.names("version-")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else self._unwritten
+        newest = self._versions.last_name("version-")
+        return _Version(**json.loads(self._versions.read_text(newest))) if newest else self._unwritten
 
     def _scan(self, version: _Version, periods: set[date] | None = None) -> DataFrame:
         """The rows of a version, or of some of its periods."""

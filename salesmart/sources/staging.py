@@ -34,11 +34,11 @@ class StagedTable:
         A batch without rows gets an empty file. That clears what was staged for it before, and tells
         it from a batch that was never staged.
         """
-        before = {dt: self._first_file(dt) for dt in dates}
+        before = {dt: self._last_file(dt) for dt in dates}
         replacing_writer(rows.selectExpr(*self._usual_schema.names), gather=len(dates) > 1).parquet(self.path)
         # Every write names its files anew, so a folder that looks the same has received no rows.
         for dt in dates:
-            if self._first_file(dt) == before[dt]:
+            if self._last_file(dt) == before[dt]:
                 nothing = rows.selectExpr(*self._usual_schema.names).drop("dt").limit(0)
                 nothing.write.mode("overwrite").parquet(self.folder(dt))
 
@@ -54,8 +54,8 @@ class StagedTable:
         rows = self.spark.read.option("basePath", self.path).parquet(*map(self.folder, wanted))
         return rows.withColumn("dt", F.to_date("dt"))
 
-    def _first_file(self, dt: date) -> str | None:
-        return Folder(self.spark, self.folder(dt)).first_name("part-")
+    def _last_file(self, dt: date) -> str | None:
+        return Folder(self.spark, self.folder(dt)).last_name("part-")
 
 
 class StagingArea:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import type_feed
+from salesmart.plans.transform import quarantine
 from salesmart.schemas import BATCH_LINE, FACT, FACT_COLUMNS, FEED_COLUMNS
 from salesmart.sources.feed import CsvFeed, FeedLayoutError, read_standard_feed, write_feed
 from salesmart.sources.staging import StagingArea
@@ -104,6 +105,16 @@ def test_exporting_a_date_again_replaces_only_its_folder(spark, tmp_path):
     assert written.read_text() == f"{HEADER}\n3,10,2026-06-01,1,1,2,30.0000,web\n"
 
 
+def test_a_repaired_batch_leaves_the_quarantine(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "quarantine")
+    deliver(inbox, DAY, {}, {"quantity": "none"})
+    deliver(inbox, NEXT_DAY, {"unit_price": "0"})
+    assert values(quarantine(CsvFeed(spark, inbox), folder), "failed_field") == ["quantity", "unit_price"]
+
+    repaired = deliver(inbox, DAY, {}, {"quantity": "1"})
+    assert values(quarantine(CsvFeed(spark, repaired), folder), "failed_field") == ["unit_price"]
+
+
 def test_restaging_replaces_a_date_even_with_nothing(spark, tmp_path):
     staged = StagingArea(spark, tmp_path).fact
     days = [LAST_MONTH, DAY, NEXT_DAY]

@@ -94,3 +94,8 @@ def test_a_micro_batch_is_appended_once_per_stream(spark, tmp_path):
     for id_, (stream, batch_id) in enumerate([("a", 0), ("a", 0), ("b", 0), ("a", 1)]):
         table.append_once(lines(spark, {id_: DAY}), stream, batch_id)
     assert values(table.read(), "order_item_id") == [0, 2, 3]
+
+    table.overwrite(table.read())
+    table.append_once(lines(spark, {4: DAY}), "a", 1)
+    assert values(table.read(), "order_item_id") == [0, 2, 3]
+    assert len(table.read().inputFiles()) == 1
