@@ -65,8 +65,7 @@ def price_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
     An elasticity of -2 means that 1% off sells about 2% more. What the data cannot determine is null.
     """
     lowest, highest = (F.col("list_price") * multiple for multiple in PLAUSIBLE_PRICE)
-    lines = fact.where("quantity > 0").select("product_id", "product_category", "quantity", "unit_price")
-    priced = lookup(lines, price_list(products), "product_id", "inner")
+    priced = lookup(fact.where("quantity > 0"), price_list(products), "product_id", "inner", spread_by="order_item_id")
     # Dividing as decimals gives equal ratios the very same x, so a constant price is recognised.
     points = priced.where(F.col("unit_price").between(lowest, highest)).selectExpr(
         "product_category", "ln(cast(unit_price / list_price AS decimal(16,15))) AS x", "ln(quantity) AS y"

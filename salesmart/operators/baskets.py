@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.ids import among_ids
-from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.joins import fits_broadcast, lookup, lookup_each
 from salesmart.schemas import BIGINT, schema
 from salesmart.session import literal_table, materialize
 
@@ -41,6 +41,9 @@ class Baskets:
     def of(cls, lines: DataFrame, limit: int = SMALL_BASKET_LINES) -> "Baskets":
         items = lines.select("order_id", "product_id")
         long_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > limit).drop("count"))
+        if not fits_broadcast(long_orders):
+            # No salt tells exact copies apart.
+            items = materialize(items.distinct())
         small_items = lookup(items, long_orders, "order_id", "anti")
         small = small_items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 

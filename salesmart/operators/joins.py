@@ -41,6 +41,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    spread_by: str = "*",
 ) -> DataFrame:
     """Join `rows` to a `table` that has each key once. `how` is left, inner, semi or anti.
 
@@ -48,13 +49,14 @@ def lookup(
     key (a guest account, a best seller) are salted over all tasks, each with a copy of that key's one row.
 
     Finding the hot keys takes a pass over `rows`, or over `keys_from` if the caller has a cheaper
-    DataFrame with about the same keys.
+    DataFrame with about the same keys. The salt is a hash of the column `spread_by`, which should tell
+    the rows of a hot key apart, or by default of the whole row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     salting = _Salting.of(rows if keys_from is None else keys_from, keys)
-    return salting.spread(rows).join(salting.copy(table), [*keys, _SALT], how).drop(_SALT)
+    return salting.spread(rows, spread_by).join(salting.copy(table), [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -121,9 +123,9 @@ class _Salting:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(among_ids(fingerprint, hot), _SALTS_PER_TASK * tasks)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, by: str = "*") -> DataFrame:
         """The salt comes from the row's content, so a retried task sends every row to the same place."""
-        return rows.withColumn(_SALT, F.when(self.is_hot, F.expr(f"pmod(hash(*), {self.salts})")).otherwise(0))
+        return rows.withColumn(_SALT, F.when(self.is_hot, F.expr(f"pmod(hash({by}), {self.salts})")).otherwise(0))
 
     def copy(self, table: DataFrame) -> DataFrame:
         last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)

@@ -151,7 +151,7 @@ def price_outliers(fact: DataFrame, min_lines: int = 5, factor: int = 2) -> Data
     direction = f"""CASE WHEN unit_price * {factor} < median_price THEN 'low'
                          WHEN unit_price > median_price * {factor} THEN 'high' END AS direction"""
     return (
-        lookup(fact.select("order_item_id", "product_id", "unit_price"), medians, "product_id", "inner")
+        lookup(fact, medians, "product_id", "inner", spread_by="order_item_id")
         .selectExpr("order_item_id", "product_id", "unit_price", "median_price", direction)
         .where("direction IS NOT NULL")
     )
@@ -165,9 +165,10 @@ def suspect_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
         "before_signup": F.expr("order_date < signup_date"),
         "sold_at_loss": F.expr("gross_margin < 0"),
     }
-    lines = fact.select("order_id", "order_date", "customer_id", "product_id", "gross_revenue", "gross_margin")
-    lines = lookup(lines, customers.select("customer_id", "is_active", "signup_date"), "customer_id")
-    lines = lookup(lines, products.select("product_id", "is_discontinued"), "product_id", keys_from=fact)
+    accounts = customers.select("customer_id", "is_active", "signup_date")
+    catalogue = products.select("product_id", "is_discontinued")
+    lines = lookup(fact, accounts, "customer_id", spread_by="order_item_id")
+    lines = lookup(lines, catalogue, "product_id", keys_from=fact, spread_by="order_item_id")
     return (
         lines.withColumn("rule", each_name_where(rules))
         .groupBy(month_of("order_date"), "rule")
@@ -181,12 +182,10 @@ def suspect_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 def restated_margins(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each month's and category's margin as stored and at today's costs, over the lines that have both."""
-    lines = fact.select(
-        "order_date", "product_id", "product_category", "quantity", "unit_price", "unit_cost", "gross_margin"
-    )
+    costs = products.selectExpr("product_id", "unit_cost AS cost_today")
     compared = "gross_margin IS NOT NULL AND cost_today IS NOT NULL"
     return (
-        lookup(lines, products.selectExpr("product_id", "unit_cost AS cost_today"), "product_id")
+        lookup(fact, costs, "product_id", spread_by="order_item_id")
         .groupBy(month_of("order_date"), "product_category")
         .agg(
             F.expr("count(*) AS line_count"),

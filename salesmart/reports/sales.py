@@ -155,9 +155,8 @@ def discount_bands(fact: DataFrame, products: DataFrame) -> DataFrame:
                    WHEN unit_price >= 0.9 * list_price THEN 'up_to_10'
                    WHEN unit_price >= 0.8 * list_price THEN 'up_to_20'
                    ELSE 'over_20' END AS band"""
-    lines = fact.select("product_id", "product_category", "quantity", "unit_price", "gross_revenue", "gross_margin")
     return (
-        lookup(lines, price_list(products), "product_id")
+        lookup(fact, price_list(products), "product_id", spread_by="order_item_id")
         .groupBy("product_category", F.expr(band))
         .agg(
             F.expr("count(*) AS line_count"),
