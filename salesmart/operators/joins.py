@@ -28,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """A filtered or aggregated table, in a form for which `fits_broadcast` gives the true answer.
+    """A filtered or aggregated table, in a form that `fits_broadcast` does not overrate.
 
     Spark takes such a table to be as large as its input. If that is too large, it is written down and measured.
     """

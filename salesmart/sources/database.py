@@ -120,15 +120,24 @@ class DatabaseTable:
         schema: StructType,
         date_column: str | None = None,
         key: str | None = None,
+        missing_ok: bool = False,
     ):
+        """With `missing_ok`, a table that does not exist yet reads as empty instead of raising."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a plain table name")
-        self.database, self.spark, self.name, self.schema = database, database.spark, name, schema
-        self.date_column, self.key = date_column, key
+        self.database = database
+        self.spark = database.spark
+        self.name = name
+        self.schema = schema
+        self.date_column = date_column
+        self.key = key
+        self._missing_ok = missing_ok
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """Read in parallel key ranges. Spark asks the database only for the columns that are used."""
         database = self.database
+        if self._missing_ok and not database.has_table(self.name):
+            return literal_table(self.spark, [], self.schema)
         options = {
             "fetchsize": str(database.rows_per_round_trip),
             "preferTimestampNTZ": "true",

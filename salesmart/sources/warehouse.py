@@ -17,7 +17,7 @@ FACT_TABLE, SUMMARY_TABLE, RUN_LOG_TABLE = "fact_order_items", "daily_category_s
 class Table(Protocol):
     """What the jobs need from a stored table. Each change is applied whole or not at all.
 
-    The changes mean what their namesakes in `salesmart.operators.merge` do.
+    A table that was never written is empty. The changes mean what their namesakes in `operators.merge` do.
     """
 
     spark: SparkSession
@@ -61,7 +61,7 @@ class Warehouse:
         run_log: str = RUN_LOG_TABLE,
     ) -> "Warehouse":
         return cls(
-            DatabaseTable(database, fact, FACT, "order_date", "order_item_id"),
-            DatabaseTable(database, summary, SUMMARY, "summary_date"),
-            DatabaseTable(database, run_log, RUN_LOG, "execution_date", "run_id"),
+            DatabaseTable(database, fact, FACT, "order_date", "order_item_id", missing_ok=True),
+            DatabaseTable(database, summary, SUMMARY, "summary_date", missing_ok=True),
+            DatabaseTable(database, run_log, RUN_LOG, "execution_date", "run_id", missing_ok=True),
         )

@@ -94,6 +94,11 @@ def test_an_extract_asks_only_for_its_columns(spark, database):
     assert values(shop.customer_attributes()) == [(1, None, "NA")]
 
 
+def test_a_missing_shop_table_is_an_error_and_not_an_empty_dimension(database):
+    with pytest.raises(Py4JJavaError, match="does not exist"):
+        Shop.in_database(database).dimensions()
+
+
 def test_a_table_name_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(database, "sales; DROP TABLE lines", SUMMARY)

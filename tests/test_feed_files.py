@@ -69,12 +69,13 @@ def test_a_line_break_in_a_late_field_keeps_only_its_own_file_whole(spark, tmp_p
     assert tasks[DAY] == 1 < tasks[NEXT_DAY]
 
 
-def test_batches_and_undated_files_are_told_from_the_paths(spark, tmp_path):
+def test_batches_and_undated_files_are_told_from_the_paths(spark, tmp_path, caplog):
     for folder in (DAY, NEXT_DAY, f"{NEXT_DAY}/resent/dt={LAST_MONTH}", "2026-06-31"):
         deliver(tmp_path, folder)
     feed = CsvFeed(spark, tmp_path)
 
     assert feed.batch_dates() == [DAY, NEXT_DAY]
+    assert "Skipping 1 file(s)" in caplog.text and "dt=2026-06-31" in caplog.text
     assert feed.batch_dates(first=NEXT_DAY) == [NEXT_DAY]
     assert feed.batch_dates(last=DAY) == [DAY]
     assert [path.split("/")[-2] for path in values(feed.undated_files(), "source_path")] == ["dt=2026-06-31"]

@@ -120,6 +120,15 @@ def test_resuming_can_itself_be_stopped_and_resumed(spark, parquet_warehouse, st
     assert values(parquet_warehouse.summary.read(), "summary_date") == [DAY, NEXT_DAY]
 
 
+def test_resuming_and_refreshing_work_on_a_new_warehouse(spark, warehouse):
+    report = resume_loads(batches(spark, {DAY: {}}), warehouse)
+    assert values(report, "previous_status", "status", "fact_rows") == [(None, "SUCCESS", 1)]
+
+    moved = batches(spark, {NEXT_DAY: {"order_item_id": DAY.day}})
+    assert load_and_refresh(moved, warehouse.fact, warehouse.summary) == [DAY, NEXT_DAY]
+    assert values(warehouse.summary.read(), "summary_date") == [NEXT_DAY]
+
+
 def test_a_resumed_load_that_breaks_is_logged_as_failed(spark, parquet_warehouse):
     with stop_before(ParquetTable, "upsert", OSError("disk full")), pytest.raises(OSError):
         resume_loads(batches(spark, {DAY: {}}), parquet_warehouse)

@@ -66,6 +66,12 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, as_if_large, how):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_salted_report_still_reads_only_the_columns_that_it_needs(spark, typical, as_if_large, capsys):
+    sales.discount_margin_report(spark, typical).explain("formatted")
+    read = " ".join(re.findall(r"ReadSchema: .*", capsys.readouterr().out))
+    assert "order_item_id" in read and not re.search("channel|etl_run_id|product_name", read)
+
+
 def test_a_small_batch_is_looked_up_without_shuffling_the_stored_table(spark):
     stored = spark.range(10**7).selectExpr("id", "-id AS value")
     batch = spark.range(10**7 - 1, 10**7 + 1)

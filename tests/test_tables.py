@@ -41,6 +41,7 @@ def test_replacing_dates_clears_them_and_ignores_rows_of_others(spark, warehouse
 
 
 def test_a_missing_table_is_created_by_its_first_change(spark, warehouse):
+    assert warehouse.summary.read().isEmpty()
     warehouse.summary.replace_dates(summary_rows(spark, (DAY, "new")), [DAY])
     assert values(warehouse.summary.read(), "etl_run_id") == ["new"]
 
