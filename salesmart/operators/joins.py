@@ -1,5 +1,7 @@
 """Many-to-one joins that hold up when the one side is large and a few keys dominate the many side."""
 
+import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.ids import among_ids
 from salesmart.session import materialize
 
-# A key on more than this share of the rows is spread over all tasks. At most 1,000 keys can be that common.
+# Only a key on more than this share of the rows can be hot. At most 1,000 keys can be that common.
 HOT_SHARE = 0.001
+# A sketch of this many keys counts each to within a quarter of `HOT_SHARE`.
+_SKETCHED_KEYS = 10_000
 # Salts reach tasks by hash, so with just one per task some tasks would get several and others none.
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
 _SALT = "_salt"
 
 
@@ -46,7 +50,7 @@ def lookup(
     """Join `rows` to a `table` that has each key once. `how` is left, inner, semi or anti.
 
     A table that passes the size check is broadcast. Any other is shuffled, and then the rows of each hot
-    key (a guest account, a best seller) are salted over all tasks, each with a copy of that key's one row.
+    key (a guest account, a best seller) are salted over its share of the tasks, each with a copy of its one row.
 
     Finding the hot keys takes a pass over `rows`, or over `keys_from` if the caller has a cheaper
     DataFrame with about the same keys. The salt is a hash of the column `spread_by`, which should tell
@@ -55,22 +59,24 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salting = _Salting.of(rows if keys_from is None else keys_from, keys)
-    return salting.spread(rows, spread_by).join(salting.copy(table), [*keys, _SALT], how).drop(_SALT)
+    (salting,) = _saltings(rows if keys_from is None else keys_from, keys)
+    return salting.join(rows, table, how, spread_by)
 
 
 def lookup_each(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """A left `lookup` in each of the tables, by the key that it is passed under, for rows that are costly to make.
 
-    If any table is too large to broadcast, the rows are written down, so that the search for hot keys
-    does not make them again.
+    If any table is too large to broadcast, the rows are written down, and one pass over them finds the
+    hot keys for all such tables.
     """
-    if not all(map(fits_broadcast, tables.values())):
+    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
+    saltings = {}
+    if shuffled:
         rows = materialize(rows)
-    joined = rows
+        saltings = dict(zip(shuffled, _saltings(rows, *([key] for key in shuffled))))
     for key, table in tables.items():
-        joined = lookup(joined, table, key, keys_from=rows)
-    return joined
+        rows = saltings[key].join(rows, table, "left") if key in saltings else lookup(rows, table, key)
+    return rows
 
 
 def lookup_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -94,7 +100,7 @@ def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Ca
     The rows are laid out for the join once and cached, so that each call only moves its table. They should
     come from files, from which Spark can restore whatever a lost executor had cached.
     """
-    salting = None if fits_broadcast(at_most) else _Salting.of(rows, [on])
+    salting = None if fits_broadcast(at_most) else _saltings(rows, [on])[0]
     laid_out = (salting.spread(rows).repartition(on, _SALT) if salting else rows).cache()
 
     def look_up(table: DataFrame) -> DataFrame:
@@ -110,23 +116,45 @@ def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Ca
 
 @dataclass(frozen=True)
 class _Salting:
-    """Adds a salt to both sides of a join. It is 0 for all keys but the hot ones."""
+    """Adds a salt to both sides of a join. `salts` says how many each hot key has, by its hash. Others have one."""
 
-    is_hot: Column
-    salts: int
+    keys: Sequence[str]
+    salts: dict[int, int]
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "_Salting":
-        """Find the hot keys with a sketch. Hashing them first covers nulls and keys of several columns."""
-        fingerprint = f"xxhash64({', '.join(keys)})"
-        hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(among_ids(fingerprint, hot), _SALTS_PER_TASK * tasks)
+    def join(self, rows: DataFrame, table: DataFrame, how: str, spread_by: str = "*") -> DataFrame:
+        return self.spread(rows, spread_by).join(self.copy(table), [*self.keys, _SALT], how).drop(_SALT)
 
     def spread(self, rows: DataFrame, by: str = "*") -> DataFrame:
         """The salt comes from the row's content, so a retried task sends every row to the same place."""
-        return rows.withColumn(_SALT, F.when(self.is_hot, F.expr(f"pmod(hash({by}), {self.salts})")).otherwise(0))
+        return rows.withColumn(_SALT, self._if_hot(F.pmod(F.expr(f"hash({by})"), self._count())))
 
     def copy(self, table: DataFrame) -> DataFrame:
-        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._if_hot(self._count() - 1))))
+
+    def _if_hot(self, salt: Column) -> Column:
+        return F.when(among_ids(_key_hash(self.keys), self.salts), salt).otherwise(0)
+
+    def _count(self) -> Column:
+        entries = json.dumps([{"key": key, "salts": salts} for key, salts in self.salts.items()])
+        by_key = F.map_from_entries(F.from_json(F.lit(entries), "array<struct<key: bigint, salts: int>>"))
+        return by_key[F.expr(_key_hash(self.keys))]
+
+
+def _saltings(rows: DataFrame, *key_sets: Sequence[str]) -> list[_Salting]:
+    """Count the commonest keys in one pass, and give each salts in proportion to its share of the rows.
+
+    All hot keys together thus cost a table about `_SALTS_PER_TASK` copied rows per task.
+    """
+    sketches = [f"approx_top_k({_key_hash(keys)}, {round(1 / HOT_SHARE)}, {_SKETCHED_KEYS})" for keys in key_sets]
+    total, *commonest = rows.selectExpr("count(*)", *sketches).first()
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = total * max(HOT_SHARE, 1 / salts)
+    return [
+        _Salting(keys, {key: math.ceil(salts * count / total) for key, count in counts if count > least})
+        for keys, counts in zip(key_sets, commonest)
+    ]
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """Hashing covers nulls and keys of several columns."""
+    return f"xxhash64({', '.join(keys)})"

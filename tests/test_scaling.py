@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import rejected_rows
 from salesmart.operators.enrichment import fact_lines
-from salesmart.operators.joins import lookup, lookup_stored
+from salesmart.operators.joins import _saltings, lookup, lookup_stored
 from salesmart.operators.ranking import exact_medians, running_totals
 from salesmart.queries import audits, feed, loads, runs, sales, steps
 from salesmart.reports.feed import conflicting_deliveries, row_accounting
@@ -66,6 +66,21 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, as_if_large, how):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_only_hot_keys_are_copied_and_each_in_proportion_to_its_share(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id % 500 AS even", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 8 = 1 THEN 1 ELSE id END AS skewed"
+    )
+    table = spark.range(500).selectExpr("id AS even", "id AS skewed")
+
+    even, skewed = _saltings(rows, ["even"], ["skewed"])
+
+    assert even.copy(table).count() == 500
+    assert values(skewed.copy(table).groupBy("skewed").count().where("count > 1")) == [
+        (0, pytest.approx(32, abs=1)),
+        (1, pytest.approx(8, abs=1)),
+    ]
+
+
 def test_a_salted_report_still_reads_only_the_columns_that_it_needs(spark, typical, as_if_large, capsys):
     sales.discount_margin_report(spark, typical).explain("formatted")
     read = " ".join(re.findall(r"ReadSchema: .*", capsys.readouterr().out))
