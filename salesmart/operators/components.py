@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import fits_broadcast, lookup
-from salesmart.session import materialize
+from salesmart.session import LoopState, materialize
 
 # Each pass shortens every path to the root by a factor of its hops plus one. Hops through a broadcast table
 # are nearly free. Each of the others is a shuffle, so a pass then makes just one.
@@ -33,12 +33,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     roots. The graph loses a fixed share of its nodes every other pass at least, so the number of passes
     grows with the logarithm of a component's size rather than with its longest chain.
     """
-    edges = materialize(edges.distinct())
+    remaining = LoopState()
+    edges = remaining.replace_with(edges.distinct())
     merges = [edges.selectExpr("high AS node", "low AS parent").limit(0)]
     while not edges.isEmpty():
         roots = _follow_to_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
         merges.append(roots)
-        edges = materialize(_between_roots(edges, roots))
+        edges = remaining.replace_with(_between_roots(edges, roots))
 
     members = _follow_to_roots(reduce(DataFrame.unionByName, merges)).withColumnRenamed("parent", "group_id")
     groups = materialize(
@@ -49,7 +50,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """Point every `node` of a forest straight at its root, by pointer jumping."""
-    pointers = materialize(parents)
+    forest = LoopState()
+    pointers = forest.replace_with(parents)
     while True:
         onward = pointers.selectExpr("node AS parent", "parent AS further")
         jumped = pointers
@@ -57,7 +59,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
             jumped = lookup(jumped, onward, "parent").selectExpr(
                 "node", "coalesce(further, parent) AS parent", "further IS NULL AS at_root"
             )
-        jumped = materialize(jumped)
+        jumped = forest.replace_with(jumped)
         pointers = jumped.drop("at_root")
         if jumped.where("NOT at_root").isEmpty():
             return pointers

@@ -39,11 +39,15 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, kept until its `scratch_scope` or the application ends."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_folder(spark), f"salesmart-{purpose}")
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -77,6 +81,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+class LoopState:
+    """A table that a loop keeps replacing. Only its latest version takes up scratch space."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def replace_with(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows, which may read the version before. That one cannot be used afterwards."""
+        outdated, self._folder = self._folder, _new_folder(rows.sparkSession, "loop")
+        stored = write_and_read(rows, f"{self._folder.path}/rows")
+        if outdated:
+            outdated.remove()
+        return stored
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of job parameters as a DataFrame. Going through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
