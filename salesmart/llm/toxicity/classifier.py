@@ -37,24 +37,25 @@ class Training:
     voters: Voters = Voters()
     max_examples: int = 20_000
     max_cues: int = 200
-    weight_scale: float = 10.0
+    weight_scale: float = 5.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier with a weight for each of the voters' signals, and the label model that taught it."""
+    """A linear classifier on the presence and density of each of the voters' signals, and the model that taught it."""
 
     voters: Voters
     label_model: LabelModel
     intercept: float
-    weights: list[float]
+    presence_weights: list[float]
+    density_weights: list[float]
 
     def score(self, text: Column) -> Column:
         """The chance that a text, which is not null, is toxic."""
-        weights = F.lit(self.weights).cast("array<double>")
+        presence, density = F.lit(self.presence_weights), F.lit(self.density_weights)
 
         def add(total: Column, found: Column) -> Column:
-            return total + F.get(weights, found["signal"]) * _strength(found["count"])
+            return total + presence[found["signal"]] + density[found["signal"]] * found["density"]
 
         return 1 / (1 + F.exp(-F.aggregate(self.voters.signals(text), F.lit(self.intercept), add)))
 
@@ -112,24 +113,29 @@ def _fit_label_model(cases: DataFrame, voters: int) -> tuple[LabelModel, DataFra
     return model, cases.sparkSession.createDataFrame(posteriors)
 
 
-def _fit_classifier(taught: DataFrame, signals: int, training: Training) -> tuple[float, list[float]]:
-    """The intercept and weights. Each case is an example of both classes, weighted by its chance to be in them."""
-    count_of = F.map_from_entries("signals")
-    features = F.transform(F.sequence(F.lit(0), F.lit(signals - 1)), lambda one: _strength(count_of[one]))
-    both_classes = F.expr("stack(2, 1D, count * toxic, 0D, count * (1 - toxic)) AS (label, weight)")
-    examples = materialize(taught.select(features.alias("features"), both_classes).where("weight > 0"))
+def _fit_classifier(taught: DataFrame, signals: int, training: Training) -> tuple[float, list[float], list[float]]:
+    """The intercept, and the weights of presence and density.
+
+    Each case is an example of both classes, by its chance to be in them. It counts as far as the label model is sure
+    of it, so that known labels settle what the voters leave open.
+    """
+    density_of = F.map_from_entries("signals")
+    densities = F.transform(F.sequence(F.lit(0), F.lit(signals - 1)), lambda signal: density_of[signal])
+    features = F.concat(
+        F.transform(densities, lambda density: density.isNotNull().cast("double")),
+        F.transform(densities, lambda density: F.coalesce(density, F.lit(0.0))),
+    )
+    sure = taught.select(features.alias("features"), "toxic", F.expr("count * pow(2 * toxic - 1, 2) AS sureness"))
+    both_classes = "stack(2, 1D, sureness * toxic, 0D, sureness * (1 - toxic)) AS (label, weight)"
+    examples = materialize(sure.selectExpr("features", both_classes).where("weight > 0"))
 
     sums = "sum(weight)", "sum(weight * label)", "bool_or(array_max(features) > 0)"
     total, toxic, any_signal = (value or 0 for value in examples.selectExpr(*sums).first())
     if not any_signal or not 0 < toxic < total:
-        return math.log((toxic + 0.1) / (total - toxic + 0.9)), [0.0] * signals
+        return math.log((toxic + 0.1) / (total - toxic + 0.9)), [0.0] * signals, [0.0] * signals
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (total * training.weight_scale**2), standardization=False, tol=1e-5
     )
     fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    return fitted.intercept, fitted.coefficients.toArray().tolist()
-
-
-def _strength(count: Column) -> Column:
-    """1 for a single occurrence, and slowly more for further ones."""
-    return F.coalesce(1 + F.log(count), F.lit(0.0))
+    weights = fitted.coefficients.toArray().tolist()
+    return fitted.intercept, weights[:signals], weights[signals:]

@@ -1,5 +1,6 @@
 """Voters: lexicons and patterns that each say "toxic" or keep quiet. None of them needs to be reliable."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -65,19 +66,22 @@ class Voters:
         return Voters({**self.lexicons, **mined}, self.patterns)
 
     def signals(self, text: Column) -> Column:
-        """The signals in a text that is not null, as a sorted array of their `signal` number and their `count`."""
+        """The signals in a text that is not null, as a sorted array of their `signal` number and their `density`.
+
+        Density tells abuse from a word that a long text happens to have. A pattern counts once.
+        """
         cues, patterns = self.cues, list(self.patterns.values())
 
-        @F.arrow_udf("array<struct<signal: int, count: bigint>>")
+        @F.arrow_udf("array<struct<signal: int, density: double>>")
         def find_signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             finder = CueFinder(cues)
-            fields = pa.struct({"signal": pa.int32(), "count": pa.int64()})
+            fields = pa.struct({"signal": pa.int32(), "density": pa.float64()})
             for texts in batches:
                 found = list(finder.counts(texts))
                 for signal, pattern in enumerate(patterns, len(cues)):
                     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                         found[row][signal] = 1
-                yield pa.array([sorted(counts.items()) for counts in found], pa.list_(fields))
+                yield pa.array(map(_densities, found, pc.utf8_length(texts).to_pylist()), pa.list_(fields))
 
         return find_signals(text)
 
@@ -88,3 +92,8 @@ class Voters:
         masks += [1 << bit for bit in range(len(lexicons), len(self.names))]
         mask_of = F.lit(masks).cast("array<int>")
         return F.aggregate(signals, F.lit(0), lambda votes, one: votes.bitwiseOR(F.get(mask_of, one["signal"])))
+
+
+def _densities(counts: Mapping[int, int], characters: int) -> list[tuple[int, float]]:
+    """Counts per thousand characters on a log scale. They are rounded, so that many documents make the same case."""
+    return sorted((signal, round(math.log1p(1000 * count / characters), 1)) for signal, count in counts.items())
