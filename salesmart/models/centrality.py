@@ -2,19 +2,19 @@
 
 Two products are linked with the weight of the number of baskets that they share. A product's `strength` is
 the total weight of its links, and its `share` is its score per unit of that weight.
-"""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+The links are never listed. A basket's products pay their shares into one pool, and each then draws the whole
+pool less what it paid in itself. That is the same sum, at a cost that follows the number of lines.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.joins import lookup, repeated_lookup
-from salesmart.session import materialize
+from salesmart.session import LoopState, materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 4
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,72 +22,45 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
     A product without links shares its score among all products.
     """
-    pairs = materialize(baskets.small_pair_counts())
-    links = pairs.selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, mate)", "pair_orders AS weight"
+    sizes = materialize(baskets.items().groupBy("order_id").agg(F.count("*").alias("size")))
+    items = materialize(lookup(baskets.items(), sizes, "order_id"))
+    products = materialize(
+        items.groupBy("product_id").agg(F.expr("sum(size - 1) AS strength"), F.expr("count_if(size > 1) AS pools"))
     )
-    products = materialize(_product_degrees(baskets, links, baskets.neighbour_counts(pairs)))
     count, unlinked = products.selectExpr("greatest(count(*), 1)", "count_if(strength = 0)").first()
+    linked = products.where("strength > 0")
+    members = _pool_members(items.where("size > 1"), linked)
+    pools = materialize(members.select("pool").distinct())
 
     # What everyone gets regardless of links. For the unlinked products that is their whole score.
     baseline = 1 / count
-    shares = products.where("strength > 0").select("product_id", (baseline / F.col("strength")).alias("share"))
-    # Pools use the shares a second time, which would double the plan in every iteration.
-    iterations_per_plan = 1 if baskets.large_count else _ITERATIONS_PER_PLAN
-    with _passing_on(baskets, links, products) as pass_on:
+    shares, state = linked.select("product_id", (baseline / F.col("strength")).alias("share")), LoopState()
+    with (
+        repeated_lookup(members.select("product_id", "pool"), shares, "product_id") as payers_with,
+        repeated_lookup(members, pools.withColumn("amount", F.lit(0.0)), "pool") as drawers_with,
+    ):
         for remaining in reversed(range(iterations)):
             baseline = (1 - damping + damping * unlinked * baseline) / count
-            share = (baseline + damping * F.sum("amount")) / F.max("strength")
-            shares = pass_on(shares).groupBy(F.col("mate").alias("product_id")).agg(share.alias("share"))
-            if remaining % iterations_per_plan == 0:
-                shares = materialize(shares)
-    score = F.coalesce(F.col("share") * F.col("strength"), F.lit(baseline))
-    return products.join(shares, "product_id", "left").select("product_id", "neighbours", score.alias("score"))
-
+            paid = payers_with(shares).groupBy("pool").agg(F.sum("share").alias("amount"))
+            share = (baseline + damping * F.sum(F.col("draws") * F.col("amount"))) / F.max("strength")
+            shares = drawers_with(paid).groupBy("product_id").agg(share.alias("share"))
+            if remaining % _ITERATIONS_PER_PLAN == 0:
+                shares = state.replace_with(shares)
 
-def _product_degrees(baskets: Baskets, links: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Every product with its number of `neighbours` and its `strength`."""
-    pooled = lookup(baskets.large, baskets.large_sizes, "order_id").selectExpr("product_id", "size - 1 AS weight")
-    parts = (
-        links.select("product_id", "weight")
-        .unionByName(pooled)
-        .unionByName(neighbours, allowMissingColumns=True)
-        .unionByName(baskets.items(), allowMissingColumns=True)
-    )
-    return parts.groupBy("product_id").agg(
-        F.expr("coalesce(sum(neighbours), 0) AS neighbours"), F.expr("coalesce(sum(weight), 0) AS strength")
-    )
+    scored = products.join(shares, "product_id", "left").join(baskets.neighbour_counts(), "product_id", "left")
+    score = F.coalesce(F.col("share") * F.col("strength"), F.lit(baseline))
+    return scored.select("product_id", F.zeroifnull("neighbours").alias("neighbours"), score.alias("score"))
 
 
-@contextmanager
-def _passing_on(baskets: Baskets, links: DataFrame, products: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from shares to the `amount`s that each `mate` receives, beside that mate's `strength`.
+def _pool_members(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each `product_id` with its `strength`, each `pool` that it pays into, and how often it `draws` that.
 
-    The links of a large basket are never listed. Its products pay into one pool, and each then draws the
-    whole pool less what it paid in itself. That is the same sum at linear cost.
+    Its own payments are taken off through a pool of its own, which it draws a negative number of times.
     """
-    strengths = products.selectExpr("product_id AS mate", "strength")
-    # What a product draws back of its own payments is taken off through a link to itself.
-    refunds = baskets.large.groupBy("product_id").agg(F.expr("product_id AS mate"), F.expr("-count(*) AS weight"))
-    links = materialize(lookup(links.unionByName(refunds), strengths, "mate"))
-
-    with repeated_lookup(links, strengths, "product_id") as links_with:
-
-        def along_links(shares: DataFrame) -> DataFrame:
-            return links_with(shares).selectExpr("mate", "strength", "weight * share AS amount")
-
-        if not baskets.large_count:
-            yield along_links
-            return
-
-        members = materialize(lookup(baskets.large.selectExpr("*", "product_id AS mate"), strengths, "mate"))
-        with (
-            repeated_lookup(members.select("product_id", "order_id"), strengths, "product_id") as payers_with,
-            repeated_lookup(members.drop("product_id"), baskets.large_sizes, "order_id") as drawers_with,
-        ):
-
-            def through_pools(shares: DataFrame) -> DataFrame:
-                pools = payers_with(shares).groupBy("order_id").agg(F.sum("share").alias("amount"))
-                return drawers_with(pools).select("mate", "strength", "amount")
-
-            yield lambda shares: along_links(shares).unionByName(through_pools(shares))
+    in_baskets = lookup(items, products, "product_id").selectExpr(
+        "product_id", "strength", "struct(false AS own, order_id AS id) AS pool", "1L AS draws"
+    )
+    alone = products.selectExpr(
+        "product_id", "strength", "struct(true AS own, product_id AS id) AS pool", "-pools AS draws"
+    )
+    return materialize(in_baskets.unionByName(alone))

@@ -1,23 +1,33 @@
 """Product recommendations from what is bought together, with best sellers to fall back on."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.baskets import Baskets
 from salesmart.operators.joins import lookup, lookup_each, sized
 from salesmart.operators.ranking import running_totals
 from salesmart.reports.sales import product_pairs
 from salesmart.session import materialize
 
-# A rule "baskets with A also hold B" is believed from this much evidence. The floor on confidence also
-# keeps a product's rules few: at most the average size of its baskets divided by that floor.
-MIN_BASKETS, MIN_CONFIDENCE, MIN_LIFT = 2, 0.03, 3
-# How much a customer's own history counts beside general popularity.
-RULE_WEIGHT = 0.25
 _RANKS_PER_BLOCK = 1000
 
 
-def recommend(history: DataFrame, count: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class RulePolicy:
+    """From how much evidence a rule "baskets with A also hold B" is believed.
+
+    The floor on confidence also keeps a product's rules few: at most the average size of its baskets divided
+    by that floor. `weight` is how much a customer's own history counts beside general popularity.
+    """
+
+    min_baskets: int = 2
+    min_confidence: float = 0.03
+    min_lift: float = 3
+    weight: float = 0.25
+
+
+def recommend(history: DataFrame, count: int = 10, policy: RulePolicy = RulePolicy()) -> DataFrame:
     """For each customer, the `count` best-scoring products that they have not bought, by `position`.
 
     A product's score is its share of all purchases, plus the weighted confidence of the rules that lead
@@ -29,10 +39,10 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     bought = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     customers = sized(bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("lines")))
     popularity = materialize(_popularity(bought))
-    candidates = _candidates(bought, _rules(history), _enough_best_sellers(customers, popularity, count))
+    candidates = _candidates(bought, _rules(history, policy), _enough_best_sellers(customers, popularity, count))
 
     described = lookup_each(candidates, customer_id=customers, product_id=popularity)
-    scored = described.withColumn("score", F.col("share") + RULE_WEIGHT * F.col("evidence") / F.col("lines"))
+    scored = described.withColumn("score", F.col("share") + policy.weight * F.col("evidence") / F.col("lines"))
     # Spark applies the limit within each task first, so no task ranks all candidates of a shared account.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
@@ -62,15 +72,15 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "rank", "count / total_buyers AS share")
 
 
-def _rules(history: DataFrame) -> DataFrame:
+def _rules(history: DataFrame, policy: RulePolicy) -> DataFrame:
     """Each product's `rules`. Confidences are decimals, so that their sums do not depend on the order."""
     both_ways = """stack(2, product_a, product_b, confidence_a_to_b,
                             product_b, product_a, confidence_b_to_a) AS (product_id, leads_to, confidence)"""
     return (
-        product_pairs(Baskets.of(history), MIN_BASKETS)
-        .where(f"lift > {MIN_LIFT}")
+        product_pairs(history, policy.min_baskets)
+        .where(f"lift > {policy.min_lift}")
         .selectExpr(both_ways)
-        .where(f"confidence >= {MIN_CONFIDENCE}")
+        .where(f"confidence >= {policy.min_confidence}")
         .groupBy("product_id")
         .agg(F.expr("collect_list(struct(leads_to, cast(confidence AS decimal(7,6)) AS confidence)) AS rules"))
     )

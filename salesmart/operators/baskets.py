@@ -1,144 +1,162 @@
 """Which products share orders. Results are exact whatever the size of the orders.
 
-A basket is the set of products in one order. Baskets are treated in three ways, by size:
+A basket is the set of products in one order.
 
 - A small one is a single row with an array of bounded length, whose pairs are counted where the row lies.
-- A large one is a row per product. It is cut into tiles, so that many tasks share its pairs.
-- The very biggest (a trade customer, a default order id) could hold the whole catalogue. These are set
-  aside and never paired up. Each product just gets a bit for each of them that it is in.
+- A large one (a trade customer, a default order id) could hold the whole catalogue, and its products are not paired.
+  They are grouped by the set of larger baskets that hold them too, and whole groups are compared. Two products first
+  meet in the basket where those sets are disjoint, and for the k-th time where the sets share k - 1 baskets. The n-th
+  largest basket has at most 2 ** (n - 1) groups, and one that overlaps no larger basket has a single one.
+- Grouping no longer pays for a basket with a product that is in dozens of larger ones. That basket is paired up after
+  all, in tiles that many tasks share.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.ids import among_ids
 from salesmart.operators.joins import fits_broadcast, lookup, lookup_each
-from salesmart.schemas import BIGINT, schema
-from salesmart.session import literal_table, materialize
+from salesmart.operators.ranking import running_totals
+from salesmart.session import materialize
 
 SMALL_BASKET_LINES = 256
-# Counting neighbours fetches a number for each combination of the baskets set aside, so 255 at most.
-_SET_ASIDE_FOR_NEIGHBOURS = 8
-_BITS_IN_MASK = 63
+# At most so many large baskets describe a product. This bounds the length of its list, and never changes a result.
+GROUPED_PER_PRODUCT = 64
 _PAIR = ("product_a", "product_b")
+_GROUP = ("order_id", "larger")
+
+
+@dataclass(frozen=True)
+class _LargeBaskets:
+    # Each `product_id` of the grouped baskets, with its `orders` among them, the largest first.
+    lists: DataFrame
+    # The `order_id` and `product_id` of the other large baskets.
+    ungrouped: DataFrame
+
+    def members(self) -> DataFrame:
+        """Each `product_id` in each grouped `order_id`, with the `larger` baskets that hold it too."""
+        placed = self.lists.select("*", F.posexplode("orders").alias("index", "order_id"))
+        return placed.selectExpr("order_id", "slice(orders, 1, index) AS larger", "product_id")
+
+    def group_pairs(self, sharing: int) -> DataFrame:
+        """In each `order_id`, the groups `one` and `other` that have exactly `sharing` larger baskets in common."""
+        groups = self.members().where(F.size("larger") >= sharing).groupBy(*_GROUP).count()
+        pairs = _pairs_in_tiles(materialize(groups.selectExpr("order_id", "struct(larger, count) AS one")))
+        return pairs.where(F.size(F.array_intersect("one.larger", "other.larger")) == sharing)
+
+    def with_shared_count(self, pairs: DataFrame) -> DataFrame:
+        """Add `shared`: how many of the grouped baskets hold both products of the pair."""
+        sides = {side: self.lists.toDF(side, f"orders_of_{side}") for side in _PAIR}
+        shared = "coalesce(array_size(array_intersect(orders_of_product_a, orders_of_product_b)), 0) AS shared"
+        return lookup_each(pairs, **sides).selectExpr(*pairs.columns, shared)
 
 
 @dataclass(frozen=True)
 class Baskets:
-    # One row per order of at most `limit` lines: its distinct `products`, ascending.
+    # One row per order of few lines: its `order_id` and its distinct `products`, ascending.
     small: DataFrame
-    # The `order_id` and each distinct `product_id` of the other orders.
+    # The `order_id` and each distinct `product_id` of the other orders, and how many of those there are.
     large: DataFrame
-    # The `order_id` of each of those, and its `size` in products.
-    large_sizes: DataFrame
     large_count: int
-    limit: int
+    grouped_per_product: int
 
     @classmethod
-    def of(cls, lines: DataFrame, limit: int = SMALL_BASKET_LINES) -> "Baskets":
+    def of(
+        cls,
+        lines: DataFrame,
+        limit: int = SMALL_BASKET_LINES,
+        min_lines: int = 1,
+        grouped_per_product: int = GROUPED_PER_PRODUCT,
+    ) -> "Baskets":
+        """Orders of over `limit` lines are large. Products on fewer than `min_lines` lines are left out of them all."""
         items = lines.select("order_id", "product_id")
         long_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > limit).drop("count"))
-        if not fits_broadcast(long_orders):
+        rare = items.groupBy("product_id").count().where(F.col("count") < min_lines)
+        rare = materialize(rare) if min_lines > 1 else rare.limit(0)
+        if not (fits_broadcast(long_orders) and fits_broadcast(rare)):
             # No salt tells exact copies apart.
             items = materialize(items.distinct())
-        small_items = lookup(items, long_orders, "order_id", "anti")
-        small = small_items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        unless_rare = "if(count IS NULL, product_id, NULL) AS product_id"
+        kept = lookup(items, rare, "product_id").selectExpr("order_id", unless_rare)
 
-        large_count = long_orders.count()
+        small_items = lookup(kept, long_orders, "order_id", "anti", keys_from=items)
+        small = small_items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        large_count, large = long_orders.count(), items.limit(0)
         if large_count:
-            large = materialize(lookup(items, long_orders, "order_id", "semi").distinct())
-            large_sizes = materialize(large.groupBy("order_id").agg(F.count("*").alias("size")))
-        else:
-            large, large_sizes = items.limit(0), long_orders.withColumn("size", F.lit(0))
-        return cls(materialize(small.select("products")), large, large_sizes, large_count, limit)
+            large = materialize(lookup(kept.dropna(), long_orders, "order_id", "semi", keys_from=items).distinct())
+        return cls(materialize(small), large, large_count, grouped_per_product)
 
     def count(self) -> int:
         return self.small.count() + self.large_count
 
     def items(self) -> DataFrame:
-        """The `product_id` of every product in every basket."""
-        return self.small.select(F.explode("products").alias("product_id")).unionByName(self.large.select("product_id"))
-
-    def small_pair_counts(self) -> DataFrame:
-        """How many small baskets, as `pair_orders`, hold both `product_a` and the higher `product_b`."""
-        firsts = self.small.select("products", F.posexplode("products").alias("index", "product_a"))
-        later_products = F.expr("slice(products, index + 2, size(products))")
-        pairs = firsts.select("product_a", F.explode(later_products).alias("product_b"))
-        return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
+        """The `order_id` and `product_id` of every product in every basket."""
+        return self.small.select("order_id", F.explode("products").alias("product_id")).unionByName(self.large)
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs that share at least `min_baskets` baskets, with that number as `pair_orders`.
-
-        With one basket fewer than that set aside, a frequent pair still meets in some other and so is found.
-        This is the prefix filter of set-similarity joins.
-        """
-        aside = self._biggest(min(min_baskets - 1, _BITS_IN_MASK))
-        pairs = self._plus_large_pairs(self.small_pair_counts(), without=aside)
-        if aside:
-            pairs = _with_shared_count(pairs, self._memberships(aside))
-            pairs = pairs.selectExpr(*_PAIR, "pair_orders + shared_aside AS pair_orders")
-        return pairs.where(F.col("pair_orders") >= min_baskets)
-
-    def neighbour_counts(self, small_pair_counts: DataFrame) -> DataFrame:
-        """How many `neighbours`, other products, share a basket with each `product_id`. Some with none are absent.
-
-        The caller passes `small_pair_counts()` in, as it usually has them stored already.
-        """
-        aside = self._biggest(_SET_ASIDE_FOR_NEIGHBOURS)
-        pairs = self._plus_large_pairs(small_pair_counts, without=aside)
+        """`product_a` and a higher `product_b` that share at least `min_baskets` baskets, with that number."""
+        pairs = self._listed_pairs().withColumn("pair_orders", F.lit(1))
+        if self.large_count:
+            pairs = pairs.unionByName(self._frequent_in_groups(min_baskets).withColumn("pair_orders", F.lit(0)))
+        counted = pairs.groupBy(*_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
+        if self.large_count:
+            counted = self._large.with_shared_count(counted).selectExpr(*_PAIR, "pair_orders + shared AS pair_orders")
+        return counted.where(F.col("pair_orders") >= min_baskets)
+
+    def neighbour_counts(self) -> DataFrame:
+        """How many `neighbours`, other products, share a basket with each `product_id`. Some with none are absent."""
+        pairs = self._listed_pairs().distinct()
         one_for_each_end = (F.explode(F.array(*_PAIR)).alias("product_id"), F.lit(1).alias("neighbours"))
-        if aside:
-            memberships = self._memberships(aside)
-            only_met_elsewhere = _with_shared_count(pairs, memberships).where("shared_aside = 0")
-            counts = only_met_elsewhere.select(*one_for_each_end).unionByName(_neighbours_by_membership(memberships))
+        if self.large_count:
+            only_met_elsewhere = self._large.with_shared_count(pairs).where("shared = 0")
+            counts = only_met_elsewhere.select(*one_for_each_end).unionByName(self._first_met_in_groups())
         else:
             counts = pairs.select(*one_for_each_end)
         return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _biggest(self, count: int) -> list[int]:
-        """The order ids of the `count` biggest large baskets."""
+    @cached_property
+    def _large(self) -> _LargeBaskets:
+        sizes = materialize(self.large.groupBy("order_id").count())
+        ranked = lookup(self.large, sizes, "order_id").selectExpr("*", "struct(-count, order_id) AS rank").drop("count")
+        counted = running_totals(materialize(ranked), ["rank"], {"held_by": F.lit(1)}, per=["product_id"])
+        crowded = materialize(counted.where(F.col("held_by") > self.grouped_per_product).select("order_id").distinct())
+        grouped = lookup(ranked, crowded, "order_id", "anti", keys_from=self.large)
+        lists = grouped.groupBy("product_id").agg(F.sort_array(F.collect_list("rank"))["order_id"].alias("orders"))
+        return _LargeBaskets(materialize(lists), materialize(lookup(self.large, crowded, "order_id", "semi")))
+
+    def _listed_pairs(self) -> DataFrame:
+        """A row for each pair in each basket that is not grouped."""
+        firsts = self.small.select("products", F.posexplode("products").alias("index", "product_a"))
+        pairs = firsts.selectExpr("product_a", "explode(slice(products, index + 2, size(products))) AS product_b")
         if not self.large_count:
-            return []
-        return [row.order_id for row in self.large_sizes.orderBy(F.desc("size"), "order_id").take(count)]
-
-    def _memberships(self, order_ids: Sequence[int]) -> DataFrame:
-        """Each `product_id` in any of these large baskets, with a bit in its `mask` for each one that it is in."""
-        bits = [(order_id, 1 << index) for index, order_id in enumerate(order_ids)]
-        bit_table = literal_table(self.large.sparkSession, bits, schema(order_id=BIGINT, bit=BIGINT))
-        members = self.large.join(F.broadcast(bit_table), "order_id")
-        return materialize(members.groupBy("product_id").agg(F.bit_or("bit").alias("mask")))
-
-    def _plus_large_pairs(self, pair_counts: DataFrame, without: Sequence[int]) -> DataFrame:
-        """Add the large baskets, other than those of the orders in `without`, to some pair counts."""
-        if self.large_count == len(without):
-            return pair_counts
-        sizes = self.large_sizes.where(~among_ids("order_id", without))
-        members = lookup(self.large, sizes, "order_id", "inner").withColumn("tiles", F.ceil(F.col("size") / self.limit))
-        tiles = members.groupBy("order_id", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")).agg(
-            F.collect_list("product_id").alias("mates")
-        )
-        visits = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        pairs = visits.join(tiles, ["order_id", "tile"]).select(
-            F.col("product_id").alias("product_a"), F.explode("mates").alias("product_b"), F.lit(1).alias("pair_orders")
-        )
-        both = pair_counts.unionByName(pairs.where("product_a < product_b"))
-        return both.groupBy(*_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
-
-
-def _with_shared_count(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add `shared_aside`: how many of the baskets that were set aside hold both products of the pair."""
-    masked = lookup_each(
-        pairs, product_a=memberships.toDF("product_a", "mask_a"), product_b=memberships.toDF("product_b", "mask_b")
-    )
-    return masked.selectExpr(*pairs.columns, "coalesce(bit_count(mask_a & mask_b), 0) AS shared_aside")
-
-
-def _neighbours_by_membership(memberships: DataFrame) -> DataFrame:
-    """How many other products each one meets in the baskets set aside. That depends on its mask alone."""
-    products_with = dict(memberships.groupBy("mask").count().collect())
-    met = {mask: sum(count for other, count in products_with.items() if other & mask) - 1 for mask in products_with}
-    met_table = literal_table(memberships.sparkSession, met.items(), schema(mask=BIGINT, neighbours=BIGINT))
-    return memberships.join(F.broadcast(met_table), "mask").drop("mask")
+            return pairs
+        tiled = _pairs_in_tiles(self._large.ungrouped.withColumnRenamed("product_id", "one"))
+        return pairs.union(tiled.where("one < other").select("one", "other"))
+
+    def _frequent_in_groups(self, min_baskets: int) -> DataFrame:
+        """The pairs that the grouped baskets alone make frequent. No others are listed."""
+        pairs = self._large.group_pairs(sharing=min_baskets - 1)
+        for side, group in zip(_PAIR, ("one", "other")):
+            members = self._large.members().withColumnRenamed("product_id", side)
+            pairs = pairs.withColumn("larger", F.col(f"{group}.larger")).join(members, list(_GROUP))
+        return pairs.where("product_a < product_b").select(*_PAIR)
+
+    def _first_met_in_groups(self) -> DataFrame:
+        """For each product and grouped basket, the `neighbours` that it meets there and in no larger one."""
+        strangers = self._large.group_pairs(sharing=0).groupBy("order_id", "one.larger")
+        met = materialize(strangers.agg(F.sum("other.count").alias("met")))
+        # In its largest basket, a product has been counted among its own neighbours.
+        others = "met - int(size(larger) = 0) AS neighbours"
+        return lookup(self._large.members(), met, _GROUP, "inner").selectExpr("product_id", others)
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """Each `one` with each `other` of its `order_id`, itself included. Many tasks share a long order's pairs."""
+    tile_counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / SMALL_BASKET_LINES).alias("tiles"))
+    members = lookup(members, materialize(tile_counts), "order_id", "inner")
+    tiles = members.groupBy("order_id", F.pmod(F.xxhash64("one"), "tiles").alias("tile"))
+    visits = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    visited = visits.join(tiles.agg(F.collect_list("one").alias("mates")), ["order_id", "tile"])
+    return visited.select("order_id", "one", F.explode("mates").alias("other"))

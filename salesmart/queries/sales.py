@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.baskets import Baskets
 from salesmart.queries import query
 from salesmart.reports import customers, links, sales
 from salesmart.sources.snapshot import Snapshot
@@ -55,7 +54,7 @@ def discount_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders."""
-    return sales.product_pairs(Baskets.of(Snapshot(spark, data_dir).fact))
+    return sales.product_pairs(Snapshot(spark, data_dir).fact)
 
 
 @query

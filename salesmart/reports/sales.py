@@ -166,8 +166,9 @@ def discount_bands(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
+def product_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Products that are bought together, with the confidence in each direction and the lift over chance."""
+    baskets = Baskets.of(lines, min_lines=min_baskets)
     popularity = materialize(baskets.items().groupBy("product_id").count())
     counted = lookup_each(
         baskets.frequent_pairs(min_baskets),
