@@ -18,21 +18,26 @@ _FEATURES = ("recency_days", "tenure_days", "visits", "visits_90d", "visits_30d"
 _WEIGHT_PLACES = 8
 
 
-def repeat_purchase_scores(fact: DataFrame, horizon_days: int = 30, cutoff: date | None = None) -> DataFrame:
+def repeat_purchase_scores(
+    fact: DataFrame, horizon_days: int = 30, cutoff: date | None = None, learning_days: int | None = None
+) -> DataFrame:
     """For everyone who had bought by `cutoff`, the `score` of buying again within `horizon_days`.
 
     The model sees nothing after the cutoff. It learns from the period just before: how customers looked
-    one horizon earlier, and whether they came back. By default the cutoff lies one horizon before the
+    `learning_days` earlier, and whether they came back. By default the cutoff lies one horizon before the
     last sale, so that `bought_again` shows how the scores would have fared.
+
+    `learning_days` defaults to the horizon, or to half of the history if that is less. Where it differs from
+    the horizon, the odds are scaled by the ratio of the two.
     """
     visits = materialize(fact.select("customer_id", "order_date").distinct())
     first, last = sales_period(visits)
     cutoff = cutoff or last - timedelta(days=horizon_days)
-    learning_days = max(1, min(horizon_days, (cutoff - first).days // 2))
+    learning_days = learning_days or max(1, min(horizon_days, (cutoff - first).days // 2))
     known = visits.where(F.col("order_date") <= date_literal(cutoff))
     learned = _learn_log_odds(_customers_on(known, cutoff - timedelta(days=learning_days)))
-    # A young shop has to learn from a shorter period. Customers who look alike still buy at different
-    # rates, and if those are spread exponentially, the odds of a purchase grow in step with the period.
+    # Customers who look alike still buy at different rates. If those are spread exponentially, the odds
+    # of a purchase grow in step with the period.
     log_odds = learned + math.log(horizon_days / learning_days)
     score = 1 / (1 + F.exp(-log_odds))
     return _customers_on(visits, cutoff).select("customer_id", "recency_days", "bought_again", score.alias("score"))
