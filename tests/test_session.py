@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from salesmart.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
+from salesmart.session import SHARED_FOLDER_SETTING, LoopState, materialize, scratch_folder, scratch_scope
 from salesmart.sources.snapshot import Snapshot
 from salesmart.streaming.runner import Schedule
 
@@ -39,6 +39,13 @@ def test_a_scope_gives_back_only_the_folders_that_it_took(spark):
     assert before.exists() and not outer.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.replace_with(spark.range(1, numPartitions=1))
+    second = state.replace_with(first.selectExpr("id + 1 AS id"))
+    assert second.first().id == 1 and not Path(urlparse(first.inputFiles()[0]).path).exists()
+
+
 def test_a_stream_keeps_no_scratch_space_of_finished_micro_batches(spark, tmp_path, awkward):
     used = []
     stream = Snapshot(spark, awkward).feed_stream
