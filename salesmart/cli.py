@@ -10,18 +10,21 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.generators.dimensions import invent_customers, invent_products
+from salesmart.operators.checks import BatchRejected
 from salesmart.plans import maintenance
 from salesmart.plans.backfill import backfill
-from salesmart.plans.daily import run_day
+from salesmart.plans.daily import passes, run_day
+from salesmart.plans.file_audit import audit_files
 from salesmart.plans.load import load_folders, load_staged, load_validated, staged_runs
 from salesmart.plans.resume import resume_loads
-from salesmart.plans.runs import MANUAL, Run
+from salesmart.plans.runs import MANUAL, BatchesFailed, Run
 from salesmart.plans.transform import quarantine, stage_batches
 from salesmart.plans.trial_feed import write_trial_feed
 from salesmart.queries import all_queries
 from salesmart.schemas import FAILED
+from salesmart.sources.csv_files import FeedLayoutError
 from salesmart.sources.database import Database
-from salesmart.sources.feed import CsvFeed, stream_standard_feed, write_feed
+from salesmart.sources.feed import CsvFeed, write_feed
 from salesmart.sources.shop import Shop
 from salesmart.sources.staging import StagingArea
 from salesmart.sources.warehouse import Warehouse
@@ -32,6 +35,7 @@ log = logging.getLogger(__name__)
 
 _OPTIONS = {
     "feed": {"required": True, "help": "CSV file or folder; batches are named dt=YYYY-MM-DD"},
+    "line-breaks": {"action": "store_true", "help": "quoted fields may span lines, as they may in an export"},
     "shop": {"required": True, "help": "JDBC URL, or a folder with Parquet tables customers/ and products/"},
     "staging": {"required": True, "help": "folder for transformed batches"},
     "warehouse": {"required": True, "help": "JDBC URL, or a folder for Parquet tables"},
@@ -66,7 +70,7 @@ class Places:
 
     @property
     def feed(self) -> CsvFeed:
-        return CsvFeed(self.spark, self._options.feed)
+        return CsvFeed(self.spark, self._options.feed, line_breaks=self._options.line_breaks)
 
     @property
     def staging(self) -> StagingArea:
@@ -117,29 +121,37 @@ def _failures(runs: Sequence[Run]) -> int:
     return len(failed)
 
 
-@_command("daily", "feed", "shop", "staging", "warehouse", "run-id", "dag-id")
+@_command("daily", "feed", "line-breaks", "shop", "staging", "warehouse", "run-id", "dag-id")
 def _daily(at: Places, given: argparse.Namespace) -> None:
     """Take one day's order files into the warehouse."""
-    run_day(given.feed, at.shop.dimensions, at.staging, at.warehouse, given.run_id, given.dag_id)
+    places = at.shop.dimensions, at.staging, at.warehouse
+    run_day(given.feed, *places, given.run_id, given.dag_id, line_breaks=given.line_breaks)
 
 
-@_command("backfill", "feed", "shop", "staging", "warehouse", "first", "last", "dag-id")
+@_command("backfill", "feed", "line-breaks", "shop", "staging", "warehouse", "first", "last", "dag-id")
 def _backfill(at: Places, given: argparse.Namespace) -> int:
     """Run the daily job for all batches in a feed folder."""
     runs = backfill(at.feed, at.shop.dimensions, at.staging, at.warehouse, given.first, given.last, given.dag_id)
     return _failures(runs)
 
 
-@_command("stage", "feed", "shop", "staging", "first", "last")
+@_command("stage", "feed", "line-breaks", "shop", "staging", "first", "last")
 def _stage(at: Places, given: argparse.Namespace) -> None:
     """Transform batches into the staging area without loading them."""
     dimensions = at.shop.dimensions()
     dimensions.require_unique_keys()
-    runs = [Run.scheduled(dt) for dt in at.feed.batch_dates(given.first, given.last)]
-    stage_batches(at.feed, dimensions, at.staging, runs)
+    for dates in passes(at.feed.batch_dates(given.first, given.last)):
+        stage_batches(at.feed, dimensions, at.staging, [Run.scheduled(dt) for dt in dates])
 
 
-@_command("quarantine", "feed", "rejected")
+@_command("audit-files", "feed", "rejected")
+def _audit_files(at: Places, given: argparse.Namespace) -> None:
+    """Show the files that have a changed header or damaged records, and store those records."""
+    findings = audit_files(at.spark, given.feed, given.rejected)
+    findings.where("missing_columns IS NOT NULL OR damaged_records > 0").orderBy("source_path").show(truncate=False)
+
+
+@_command("quarantine", "feed", "line-breaks", "rejected")
 def _quarantine(at: Places, given: argparse.Namespace) -> None:
     """Store the feed rows that cleaning drops, and show how many there are for each reason."""
     rejected = quarantine(at.feed, given.rejected)
@@ -147,23 +159,23 @@ def _quarantine(at: Places, given: argparse.Namespace) -> None:
 
 
 @_command("load", "staging", "warehouse", "dag-id")
-def _load(at: Places, given: argparse.Namespace) -> int:
+def _load(at: Places, given: argparse.Namespace) -> None:
     """Load all staged batches."""
-    return _failures(load_staged(at.staging, at.warehouse, staged_runs(at.staging, given.dag_id)))
+    load_staged(at.staging, at.warehouse, staged_runs(at.staging, given.dag_id))
 
 
 @_command("reload", "staging", "warehouse", "date", "run-id", "dag-id")
-def _reload(at: Places, given: argparse.Namespace) -> int:
+def _reload(at: Places, given: argparse.Namespace) -> None:
     """Load one staged batch again, under a new run id."""
     run = Run.starting_now(given.date, given.run_id, given.dag_id)
-    return _failures(load_staged(at.staging, at.warehouse, [run], restamp=True))
+    load_staged(at.staging, at.warehouse, [run], restamp=True)
 
 
 @_command("load-folders", "fact", "summary", "warehouse", "date", "run-id", "dag-id")
-def _load_folders(at: Places, given: argparse.Namespace) -> int:
+def _load_folders(at: Places, given: argparse.Namespace) -> None:
     """Load one batch that another tool has staged."""
     run = Run.starting_now(given.date, given.run_id, given.dag_id)
-    return _failures([load_folders(given.fact, given.summary, at.warehouse, run)])
+    load_folders(given.fact, given.summary, at.warehouse, run)
 
 
 @_command("load-validated", "staging", "warehouse", "rejected", "dag-id")
@@ -173,11 +185,12 @@ def _load_validated(at: Places, given: argparse.Namespace) -> int:
 
 
 @_command("load-and-refresh", "staging", "warehouse")
-def _load_and_refresh(at: Places, _: argparse.Namespace) -> None:
+def _load_and_refresh(at: Places, _: argparse.Namespace) -> int:
     """Load all staged batches, and recompute the summary of every date that they affect."""
     warehouse = at.warehouse
-    dates = maintenance.load_and_refresh(at.staging.fact.read(), warehouse.fact, warehouse.summary)
-    log.info("Recomputed the summary of %d date(s)", len(dates))
+    refresh = maintenance.load_and_refresh(at.staging.fact.read(), warehouse.fact, warehouse.summary)
+    log.info("Recomputed the summary of %d date(s)", len(refresh.recomputed_dates))
+    return len(refresh.refused_batches)
 
 
 @_command("resume", "staging", "warehouse", "dag-id")
@@ -203,16 +216,22 @@ def _rebuild_summary(at: Places, _: argparse.Namespace) -> None:
     maintenance.rebuild_summary(warehouse.fact, warehouse.summary)
 
 
+@_command("compact", "warehouse")
+def _compact(at: Places, _: argparse.Namespace) -> None:
+    """Fold the corrections that loads have left into the Parquet tables, so that reading them is cheap again."""
+    at.warehouse.compact()
+
+
 @_command("export", "warehouse", "feed")
 def _export(at: Places, given: argparse.Namespace) -> None:
     """Write the fact table out as a feed that can be replayed."""
     write_feed(at.warehouse.fact.read(), given.feed)
 
 
-@_command("follow", "feed", "shop", "tables", "interval")
+@_command("follow", "feed", "line-breaks", "shop", "tables", "interval")
 def _follow(at: Places, given: argparse.Namespace) -> None:
     """Keep a live fact table and summary current while order files arrive."""
-    raw = stream_standard_feed(at.spark, given.feed)
+    raw = at.feed.stream()
     schedule = Schedule(f"{given.tables}/_progress", given.interval)
     maintain_summary(raw, at.shop.dimensions(), LiveTables(at.spark, given.tables), schedule).awaitTermination()
 
@@ -250,4 +269,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("salesmart").getOrCreate()
-    return 1 if options.command(Places(spark, options), options) else 0
+    try:
+        return 1 if options.command(Places(spark, options), options) else 0
+    except (BatchesFailed, BatchRejected, FeedLayoutError) as failure:
+        log.error("%s", failure)
+        return 1

@@ -1,11 +1,17 @@
 """The few file operations that DataFrames do not offer, on any file system that the session can reach."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 

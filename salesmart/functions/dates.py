@@ -28,6 +28,16 @@ def among_dates(expression: str, days: Iterable[date]) -> Column:
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
 
 
+def within_spans(column: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether a date or time falls on or between the first and last day of a span. Adjoining spans are merged."""
+    merged: list[tuple[date, date]] = []
+    for first, last in sorted(spans):
+        adjoins = merged and (first - merged[-1][1]).days == 1
+        merged.append((merged.pop()[0] if adjoins else first, last))
+    tests = [f"{column} >= DATE'{first}' AND {column} < DATE'{last}' + 1" for first, last in merged]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def scheduled_run_id() -> Column:
     """The id of the run that loads batch `dt` on schedule. Being derived, it is the same on every retry."""
     return F.expr("concat('run-', cast(dt AS string))")

@@ -62,10 +62,14 @@ def batch_date(path: Column) -> Column:
     return batch_folder_name(path).try_cast("date")
 
 
+def batch_name(path: str) -> str | None:
+    """`batch_folder_name` for a path given to a job; None if there is none."""
+    return next(iter(re.findall(_BATCH_IN_PATH, path)), None)
+
+
 def require_batch_date(path: str) -> date:
     """`batch_date` for a path given to a job, which must not start without one."""
-    names = re.findall(_BATCH_IN_PATH, path)
     try:
-        return date.fromisoformat(names[0])
-    except (IndexError, ValueError):
+        return date.fromisoformat(batch_name(path) or "")
+    except ValueError:
         raise ValueError(f"{path} names no batch: it needs a real date written as dt=YYYY-MM-DD") from None

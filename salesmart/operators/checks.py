@@ -1,5 +1,6 @@
 """Quality figures and load checks of transformed batches, all from a single aggregation."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from salesmart.operators.conform import is_unstorable
 from salesmart.schemas import DATE, schema
 from salesmart.session import literal_table
 
+log = logging.getLogger(__name__)
+
 # Lines sold on the day of their batch. Late lines are loaded too, but do not decide whether a batch passes.
 ON_TIME = "order_date = dt"
 # A margin beyond this percentage, either way, points to a wrong price or cost.
@@ -100,8 +103,11 @@ def require_valid(lines: DataFrame, dt: date) -> None:
 
 
 def unstorable_dates(lines: DataFrame) -> list[date]:
-    """The batches with a value that does not fit the warehouse's types. They load nothing at all."""
-    return distinct_dates(lines.where(is_unstorable(lines)), "dt")
+    """The batches with a value that does not fit the warehouse's types. Each is logged, as it loads nothing."""
+    refused = distinct_dates(lines.where(is_unstorable(lines)), "dt")
+    for dt in refused:
+        log.error("Batch %s has values that the warehouse cannot store and is left out", dt)
+    return refused
 
 
 def storable_batches(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, NumericType, StructField, StructType
 
-from salesmart.schemas import FACT_LINE
+from salesmart.schemas import FACT_LINE, IMPORTED_LINE
 
 
 def _retype(rows: DataFrame, types: dict[str, DataType], cast: str) -> DataFrame:
@@ -23,13 +23,18 @@ def select_as(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
-def to_warehouse_types(lines: DataFrame, schema: StructType = FACT_LINE) -> DataFrame:
-    """Give the schema's columns their stored types, leaving other columns alone.
+def _to_convert(lines: DataFrame) -> list[StructField]:
+    """The fact columns that do not have the warehouse's own types, each with the type that it is imported as."""
+    return [field for field in IMPORTED_LINE if lines.schema[field.name].dataType != FACT_LINE[field.name].dataType]
+
+
+def to_warehouse_types(lines: DataFrame) -> DataFrame:
+    """Convert the fact columns that another tool has typed differently, leaving other columns alone.
 
     A double counts as the decimal that it prints as, so 1.005 rounds to 1.01. A value that does not fit
     becomes null; loads use `is_unstorable` to turn such a batch away before anything is written.
     """
-    return _retype(lines, {field.name: field.dataType for field in schema}, "try_cast")
+    return _retype(lines, {field.name: field.dataType for field in _to_convert(lines)}, "try_cast")
 
 
 def _does_not_fit(stored: StructField, given: DataType) -> str:
@@ -42,9 +47,11 @@ def _does_not_fit(stored: StructField, given: DataType) -> str:
 
 
 def is_unstorable(lines: DataFrame) -> Column:
-    """Whether a line has a value that the fact table cannot hold: NaN, infinite, too large or mistyped."""
-    given = {field.name: field.dataType for field in lines.schema}
-    tests = [_does_not_fit(field, given[field.name]) for field in FACT_LINE if given[field.name] != field.dataType]
+    """Whether a line has a value that cannot be imported: NaN, infinite, too large or mistyped.
+
+    The transform's own lines never have one.
+    """
+    tests = [_does_not_fit(field, lines.schema[field.name].dataType) for field in _to_convert(lines)]
     return F.expr(" OR ".join(tests) or "false")
 
 

@@ -1,5 +1,6 @@
 """From clean order lines to fact lines: customer and product attributes, revenue and margin."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,10 +70,12 @@ def with_run_id(rows: DataFrame, run_id: Column | None = None) -> DataFrame:
     return rows.withColumn("etl_run_id", scheduled_run_id() if run_id is None else run_id)
 
 
-def enrich(lines: DataFrame, dimensions: Dimensions, run_id: Column | None = None) -> DataFrame:
-    """Clean lines as fact lines, followed by their batch date `dt`."""
+def enrich(
+    lines: DataFrame, dimensions: Dimensions, run_id: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Clean lines as fact lines, followed by their batch date `dt` and by `keep`."""
     measured = with_measures(with_attributes(lines, dimensions))
-    return with_run_id(measured, run_id).selectExpr(*FACT_COLUMNS, "dt")
+    return with_run_id(measured, run_id).selectExpr(*FACT_COLUMNS, "dt", *keep)
 
 
 def fact_lines(raw: DataFrame, dimensions: Dimensions, run_id: Column | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ _SKETCHED_KEYS = 10_000
 # Salts reach tasks by hash, so with just one per task some tasks would get several and others none.
 _SALTS_PER_TASK = 8
 _SALT = "_salt"
+_KEY_RANGES = 16
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -83,16 +86,24 @@ def lookup_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Left-join a batch to a stored table that may be far larger. Both have each key once.
 
     A left join cannot broadcast its left side, so Spark would shuffle the whole table for even a few rows.
-    If the batch's keys pass the size check, they are broadcast to pick the matching rows out of the scan.
+    So the scan is first narrowed to ranges that cover the batch's keys, which skips the files and pages outside
+    them. If the keys pass the size check, they are then broadcast to pick the matching rows out of the rest.
     """
     if fits_broadcast(stored):
         return batch.join(stored, key, "left")
     batch = materialize(batch)
     keys = batch.select(key)
-    candidates = stored.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys) else stored
+    nearby = stored.where(_in_ranges_of(keys, key))
+    candidates = nearby.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys) else nearby
     return batch.join(candidates, key, "left")
 
 
+def _in_ranges_of(keys: DataFrame, key: str) -> Column:
+    """A condition that all the keys meet: at most `_KEY_RANGES` ranges, each around an equal share of them."""
+    ranges = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges.collect()), F.lit(False))
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup` of the same rows in one table after another, none of them larger than `at_most`.

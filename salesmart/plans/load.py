@@ -7,6 +7,7 @@ after the other, oldest first. Every step can be repeated, so a stopped job is s
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 
@@ -16,17 +17,20 @@ from salesmart.operators.enrichment import with_run_id
 from salesmart.operators.merge import net_changes
 from salesmart.plans.runs import (
     MANUAL,
+    BatchesFailed,
     Clock,
     Run,
     dates_of,
     load_times,
     per_batch,
+    raise_breakdowns,
     run_ids,
     run_logged,
     runs_of,
     utc_now,
 )
 from salesmart.plans.transform import batch_summaries
+from salesmart.session import materialize, scratch_scope
 from salesmart.sources.dated_folders import replacing_writer
 from salesmart.sources.staging import StagingArea
 from salesmart.sources.warehouse import Table, Warehouse
@@ -71,11 +75,18 @@ def load_staged(
 ) -> list[Run]:
     """The load job on its own: load, validate and log staged batches, without transforming them again.
 
-    By default every staged batch is loaded under the run id on its lines. With `restamp` the lines take
-    the ids of the given `runs` instead. A failed batch does not hold up the others.
+    By default every staged batch is loaded under the run ids on its lines, each of which is logged. With
+    `restamp` the lines take the ids of the given `runs` instead. A failed batch does not hold up the others,
+    but once all are logged, `BatchesFailed` is raised.
     """
     runs = staged_runs(staging) if runs is None else runs
-    return run_logged(warehouse.run_log, runs, lambda some: load_from_staging(staging, warehouse, some, restamp), clock)
+    load = partial(load_from_staging, staging, warehouse, restamp=restamp)
+    with scratch_scope():
+        line_counts = None if restamp else materialize(staging.fact.line_counts(dates_of(runs)))
+        run_logged(warehouse.run_log, runs, load, clock=clock, line_counts=line_counts)
+    if errors := [run.error for run in runs if run.error]:
+        raise BatchesFailed(runs) from errors[0]
+    return list(runs)
 
 
 def staged_runs(staging: StagingArea, dag_id: str = MANUAL) -> list[Run]:
@@ -87,6 +98,7 @@ def staged_runs(staging: StagingArea, dag_id: str = MANUAL) -> list[Run]:
 def load_folders(fact_path: str, summary_path: str, warehouse: Warehouse, run: Run, clock: Clock = utc_now) -> Run:
     """`load_staged` for one batch in any two Parquet folders. Its rows take the run's id.
 
+    If the run fails, its error is logged and then raised.
     The columns may have other types than the warehouse's, such as text for ids or doubles for amounts.
     """
 
@@ -96,7 +108,9 @@ def load_folders(fact_path: str, summary_path: str, warehouse: Warehouse, run: R
     def work(some: Sequence[Run]) -> None:
         _load_then_judge(with_run_id(read(fact_path), run_ids(some)), read(summary_path), warehouse, some)
 
-    run_logged(warehouse.run_log, [run], work, clock)
+    run_logged(warehouse.run_log, [run], work, clock=clock)
+    if run.error:
+        raise run.error
     return run
 
 
@@ -105,7 +119,8 @@ def load_validated(
 ) -> list[Run]:
     """A guarded load: batches are checked before the warehouse is touched, and only sound ones get in.
 
-    The others are written whole to `rejected_folder`, each line with its batch's `failed_check`.
+    The others are written whole to `rejected_folder`, each line with its batch's `failed_check`. Any failure
+    but such a rejection is logged and then raised as `BatchesFailed`.
     """
     runs = runs_of(lines, dag_id)
     verdicts = _assess(lines, runs)
@@ -117,7 +132,11 @@ def load_validated(
         _merge(warehouse, lines, batch_summaries(lines), [run for run in some if run.dt not in failed])
         _apply_verdicts(some, verdicts)
 
-    return run_logged(warehouse.run_log, runs, work, clock)
+    with scratch_scope():
+        line_counts = materialize(lines.groupBy("dt", "etl_run_id").count())
+        run_logged(warehouse.run_log, runs, work, clock=clock, line_counts=line_counts)
+    raise_breakdowns(runs)
+    return runs
 
 
 def _load_then_judge(lines: DataFrame, summaries: DataFrame, warehouse: Warehouse, runs: Sequence[Run]) -> None:

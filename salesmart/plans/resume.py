@@ -14,14 +14,13 @@ from salesmart.operators.conform import select_as
 from salesmart.operators.joins import lookup
 from salesmart.operators.run_events import running_rows
 from salesmart.plans.load import load_fact, load_summary
-from salesmart.plans.runs import MANUAL, Clock, describe_error, runs_of, utc_now
+from salesmart.plans.runs import MANUAL, STATUS_BY_ERROR, Clock, describe_error, runs_of, utc_now
 from salesmart.plans.transform import batch_summaries
-from salesmart.schemas import FAILED, RUN_END, SUCCESS
+from salesmart.schemas import RUN_END, SUCCESS
 from salesmart.session import materialize
 from salesmart.sources.warehouse import Table, Warehouse
 
 _STAGED_RUN = ("dt", "etl_run_id")
-_STATUS = f"if(error_message IS NULL, '{SUCCESS}', '{FAILED}') AS status"
 
 
 def resume_loads(lines: DataFrame, warehouse: Warehouse, dag_id: str = MANUAL, clock: Clock = utc_now) -> DataFrame:
@@ -44,7 +43,7 @@ def resume_loads(lines: DataFrame, warehouse: Warehouse, dag_id: str = MANUAL, c
 
     fact_rows = warehouse.fact.read().groupBy("etl_run_id").count()
     return runs.join(fact_rows, "etl_run_id", "left").selectExpr(
-        *_STAGED_RUN, "previous_status", "resumed", _STATUS, "rows_loaded", "coalesce(count, 0) AS fact_rows"
+        *_STAGED_RUN, "previous_status", "resumed", STATUS_BY_ERROR, "rows_loaded", "coalesce(count, 0) AS fact_rows"
     )
 
 
@@ -75,7 +74,7 @@ def _outcomes_by_id(runs: DataFrame) -> DataFrame:
 
 
 def _close_runs(run_log: Table, outcomes: DataFrame, clock: Clock) -> None:
-    ends = outcomes.selectExpr("*", _STATUS).withColumn("finished_at", time_literal(clock()))
+    ends = outcomes.selectExpr("*", STATUS_BY_ERROR).withColumn("finished_at", time_literal(clock()))
     run_log.update(select_as(ends, RUN_END))
 
 

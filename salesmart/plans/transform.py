@@ -13,8 +13,10 @@ from salesmart.operators.enrichment import Dimensions, fact_lines
 from salesmart.operators.summary import daily_summary
 from salesmart.plans.runs import Run, dates_of, run_ids
 from salesmart.schemas import FACT_COLUMNS, REJECTED_ROW
+from salesmart.session import scratch_scope
+from salesmart.sources.csv_files import layout_errors
 from salesmart.sources.feed import Feed
-from salesmart.sources.staging import StagedTable, StagingArea
+from salesmart.sources.staging import StagedBatch, StagedTable, StagingArea
 
 PREVIEW_ROWS = 5
 
@@ -25,16 +27,20 @@ def batch_summaries(lines: DataFrame) -> DataFrame:
     return daily_summary(lines if is_exact else to_warehouse_types(lines), per=["dt"])
 
 
-def stage_lines(staging: StagingArea, lines: DataFrame, dates: Sequence[date]) -> None:
-    """Stage fact lines and their summaries. The summaries read the staged files, not the lines' source."""
+def stage_lines(staging: StagingArea, lines: DataFrame, dates: Sequence[date]) -> list[StagedBatch]:
+    """Stage fact lines and their summaries, and say where. The summaries read the staged files, not the source."""
     staging.fact.write(lines, dates)
     staging.summary.write(batch_summaries(staging.fact.read(dates)), dates)
+    return [StagedBatch(staging, dt) for dt in dates]
 
 
 def stage_batches(feed: Feed, dimensions: Dimensions, staging: StagingArea, runs: Sequence[Run]) -> None:
-    """Transform the batches of the given runs, and replace whatever was staged for them."""
+    """Transform the batches of the given runs, replace whatever was staged for them, and note it on the runs."""
     dates = dates_of(runs)
-    stage_lines(staging, fact_lines(feed.rows(dates), dimensions, run_ids(runs)), dates)
+    with scratch_scope(), layout_errors():
+        batches = stage_lines(staging, fact_lines(feed.rows(dates), dimensions, run_ids(runs)), dates)
+    for run, batch in zip(runs, batches):
+        run.staged = batch
 
 
 def preview(lines: DataFrame) -> DataFrame:
@@ -42,11 +48,16 @@ def preview(lines: DataFrame) -> DataFrame:
     return lines.orderBy("dt", "order_item_id").limit(PREVIEW_ROWS).selectExpr(*FACT_COLUMNS)
 
 
-def show_quality(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Print the fact's width and a few lines; return each batch's size and its unmatched lines."""
+def show_preview(lines: DataFrame) -> None:
+    """Print the fact's width and its first few lines."""
     sample = preview(lines)
     print(f"Fact lines have {len(sample.columns)} columns. The first {PREVIEW_ROWS} rows:")
     sample.show(truncate=False)
+
+
+def show_quality(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """`show_preview`, and return each batch's size and its unmatched lines."""
+    show_preview(lines)
     return profile_batches(lines, dates=dates).select("dt", "line_count", "missing_customers", "missing_products")
 
 
@@ -58,5 +69,6 @@ def quarantine(feed: Feed, folder: str) -> DataFrame:
     """
     rejected = rejected_rows(feed.rows()).withColumn("dt", typed_field("dt"))
     spark = rejected.sparkSession
-    StagedTable(spark, folder, rejected.schema).write(rejected, feed.batch_dates())
+    with layout_errors():
+        StagedTable(spark, folder, rejected.schema).write(rejected, feed.batch_dates())
     return spark.read.schema(REJECTED_ROW).parquet(folder, recursiveFileLookup=True)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import clean_lines, type_feed
 from salesmart.operators.enrichment import fact_lines
+from salesmart.plans.file_audit import audit_files
 from salesmart.plans.transform import quarantine, show_quality
 from salesmart.queries import query
 from salesmart.reports import feed as reports
 from salesmart.session import materialize, scratch_folder
-from salesmart.sources.feed import DELIVERED_PATH, ORIGIN_COLUMN, CsvFeed, read_standard_feed, write_feed
+from salesmart.sources.feed import DELIVERED_PATH, ORIGIN_COLUMN, CsvFeed, write_feed
 from salesmart.sources.snapshot import Snapshot
 
 
@@ -17,7 +18,7 @@ def replayed_feed(snapshot: Snapshot) -> DataFrame:
     """The snapshot's feed, unpacked into CSV files in scratch space and read back as raw rows."""
     inbox = scratch_folder(snapshot.spark, "inbox")
     snapshot.archive.unpack(inbox)
-    return CsvFeed(snapshot.spark, inbox, extra_columns=[ORIGIN_COLUMN]).rows()
+    return CsvFeed(snapshot.spark, inbox, extra_columns=[ORIGIN_COLUMN], line_breaks=True).rows()
 
 
 @query
@@ -88,4 +89,14 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table exported as a daily CSV feed, and read back the way that a replay would see it."""
     outbox = scratch_folder(spark, "export")
     write_feed(Snapshot(spark, data_dir).fact, outbox)
-    return type_feed(read_standard_feed(spark, outbox), keep=())
+    return type_feed(CsvFeed(spark, outbox, line_breaks=True).rows(), keep=())
+
+
+@query
+def audit_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each file as its sender wrote it: missing columns, and damaged and invalid records."""
+    folder = scratch_folder(spark, "delivered")
+    Snapshot(spark, data_dir).order_files.write.partitionBy("dt", "file_id").text(f"{folder}/inbox")
+    findings = audit_files(spark, f"{folder}/inbox", f"{folder}/damaged")
+    file_id = F.regexp_extract("source_path", r"file_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    return findings.select(file_id.alias("file_id"), *findings.columns[1:])

@@ -12,7 +12,7 @@ from salesmart.queries.feed import replayed_feed
 from salesmart.queries.loads import new_staging_area
 from salesmart.schemas import FEED_COLUMNS
 from salesmart.session import scratch_folder
-from salesmart.sources.feed import DELIVERED_PATH, read_standard_feed, write_feed
+from salesmart.sources.feed import DELIVERED_PATH, CsvFeed, write_feed
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.staging import StagedTable
 
@@ -34,7 +34,7 @@ def sink_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tidied feed, as read back: each line once, in its current version, in the batch of its own order date."""
     outbox = scratch_folder(spark, "export")
     write_feed(current_lines(Snapshot(spark, data_dir).feed), outbox)
-    return type_feed(read_standard_feed(spark, outbox), keep=())
+    return type_feed(CsvFeed(spark, outbox, line_breaks=True).rows(), keep=())
 
 
 @query

@@ -1,7 +1,7 @@
 """The transform, load and maintenance jobs, run against a clone of the snapshot's warehouse."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from salesmart.operators.enrichment import Dimensions, fact_lines
 from salesmart.plans import backfill, load, maintenance
 from salesmart.plans.daily import run_day
 from salesmart.plans.resume import resume_loads
-from salesmart.plans.runs import Run, dates_of, runs_of
+from salesmart.plans.runs import BatchesFailed, dates_of, raise_breakdowns, runs_of
 from salesmart.plans.transform import batch_summaries, stage_lines
 from salesmart.queries import query
 from salesmart.session import scratch_folder
@@ -32,17 +32,25 @@ def new_staging_area(spark: SparkSession) -> StagingArea:
 
 
 def rehearse_day(snapshot: Snapshot, read_dimensions: Callable[[], Dimensions], warehouse: Warehouse) -> None:
-    """Deliver the rehearsed day as CSV files, and run the daily job on them. A failed check is only logged."""
+    """Deliver the snapshot's rehearsed day as CSV files, and run the daily job on them."""
     inbox = scratch_folder(snapshot.spark, "inbox")
     snapshot.archive.unpack(inbox, [REHEARSED_DAY])
+    run_rehearsed_day(inbox, read_dimensions, warehouse, line_breaks=True)
+
+
+def run_rehearsed_day(
+    inbox: str, read_dimensions: Callable[[], Dimensions], warehouse: Warehouse, line_breaks: bool = False
+) -> None:
+    """The daily job with a fixed run id and clock. A failed check is only logged."""
     try:
         run_day(
             f"{inbox}/dt={REHEARSED_DAY}",
             read_dimensions,
-            new_staging_area(snapshot.spark),
+            new_staging_area(warehouse.fact.spark),
             warehouse,
             run_id=f"run-{REHEARSED_DAY}",
             clock=lambda: REHEARSED_AT,
+            line_breaks=line_breaks,
         )
     except BatchRejected as rejection:
         log.warning("The run is logged as failed: %s", rejection)
@@ -52,14 +60,11 @@ def _rehearse_load(snapshot: Snapshot, warehouse: Warehouse) -> None:
     """Lay the snapshot's staged batches out as files, and run the load job on them."""
     staging, runs = new_staging_area(snapshot.spark), runs_of(snapshot.staged)
     stage_lines(staging, snapshot.staged, dates_of(runs))
-    _raise_breakdowns(load.load_staged(staging, warehouse, runs))
-
-
-def _raise_breakdowns(runs: Sequence[Run]) -> None:
-    """A rejected batch is a result. Any other failure would leave a table that only looks like one."""
-    for run in runs:
-        if run.error and not isinstance(run.error, BatchRejected):
-            raise run.error
+    try:
+        load.load_staged(staging, warehouse, runs)
+    except BatchesFailed as failure:
+        raise_breakdowns(failure.runs)
+        log.warning("Some runs are logged as failed: %s", failure)
 
 
 @query
@@ -78,7 +83,7 @@ def backfill_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = snapshot.warehouse(FACT_TABLE).fact
     inbox = scratch_folder(spark, "inbox")
     snapshot.archive.unpack(inbox)
-    backfill.backfill_fact(CsvFeed(spark, inbox), snapshot.dimensions, fact)
+    backfill.backfill_fact(CsvFeed(spark, inbox, line_breaks=True), snapshot.dimensions, fact)
     return fact.read()
 
 
@@ -97,7 +102,7 @@ def backfill_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     feed, staging = snapshot.archive, new_staging_area(spark)
-    _raise_breakdowns(backfill.backfill(feed, lambda: snapshot.dimensions, staging, warehouse))
+    raise_breakdowns(backfill.backfill(feed, lambda: snapshot.dimensions, staging, warehouse))
     return warehouse.run_log.read()
 
 
@@ -148,7 +153,7 @@ def load_validated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a load that admits only the batches that pass their checks."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(FACT_TABLE)
-    _raise_breakdowns(load.load_validated(snapshot.staged, warehouse, scratch_folder(spark, "rejected")))
+    raise_breakdowns(load.load_validated(snapshot.staged, warehouse, scratch_folder(spark, "rejected")))
     return warehouse.fact.read()
 
 

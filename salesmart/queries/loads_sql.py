@@ -51,14 +51,14 @@ FACT_AFTER_LOAD = doubles(f"WITH {STAGED} {fact_after('loadable')}", FACT_AMOUNT
 
 LOGGED_LOADS = f"""
 WITH {STAGED},
-loads AS (
-    SELECT dt, min(etl_run_id) AS run_id, count(*) AS size, {PASSES_CHECKS} AS passes,
-           dt IN (SELECT dt FROM loadable) AS loaded
-    FROM staged_order_items GROUP BY dt)
+verdicts AS (
+    SELECT dt, {PASSES_CHECKS} AS passes, dt IN (SELECT dt FROM loadable) AS loaded
+    FROM staged_order_items GROUP BY dt),
+loads AS (SELECT dt, etl_run_id AS run_id, count(*) AS size FROM staged_order_items GROUP BY dt, etl_run_id)
 SELECT run_id, min(dt) AS execution_date,
        CASE WHEN bool_and(loaded AND passes) THEN 'SUCCESS' ELSE 'FAILED' END AS status,
        sum(size)::BIGINT AS rows_extracted, sum(CASE WHEN loaded THEN size ELSE 0 END)::BIGINT AS rows_loaded
-FROM loads GROUP BY run_id"""
+FROM loads JOIN verdicts USING (dt) GROUP BY run_id"""
 
 RESUMED_RUNS = f"""
 WITH {STAGED},

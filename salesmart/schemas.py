@@ -49,6 +49,7 @@ FEED_COLUMNS = tuple(ORDER_LINE.names)
 # What a delivery says about its line. Between deliveries, the greatest in this order wins.
 LINE_VALUES = FEED_COLUMNS[1:]
 RAW_FEED = schema(**dict.fromkeys(FEED_COLUMNS, TEXT), source_path=TEXT)
+DELIVERED_FILE = schema(file_id=BIGINT, dt=DATE, content=TEXT)
 REJECTED_ROW = schema(RAW_FEED, failed_field=TEXT, problem=TEXT)
 # A feed row once it is typed. `dt` is the date of the batch that it came in.
 DELIVERY = schema(ORDER_LINE, dt=DATE)
@@ -85,9 +86,9 @@ FACT_LINE = schema(
     quantity=INT,
     unit_price=UNIT_AMOUNT,
     unit_cost=UNIT_AMOUNT,
-    gross_revenue=LINE_AMOUNT,
-    gross_margin=LINE_AMOUNT,
-    margin_pct=LINE_AMOUNT,
+    gross_revenue=WIDE_AMOUNT,
+    gross_margin=WIDE_AMOUNT,
+    margin_pct=WIDE_AMOUNT,
     channel=TEXT,
     etl_run_id=TEXT,
 )
@@ -95,8 +96,11 @@ FACT_COLUMNS = tuple(FACT_LINE.names)
 MEASURES = ("gross_revenue", "gross_margin", "margin_pct")
 AMOUNTS = ("unit_price", "unit_cost", *MEASURES)
 FACT = schema(FACT_LINE, loaded_at=TIMESTAMP)
-# A line as the transform leaves it: its measures are not yet narrowed to what the warehouse stores.
-BATCH_LINE = schema(FACT_LINE, **dict.fromkeys(MEASURES, WIDE_AMOUNT), dt=DATE)
+# Lines that other tools have worked out are held to narrower measures. A larger one is taken for a fault.
+IMPORTED_LINE = schema(FACT_LINE, **dict.fromkeys(MEASURES, LINE_AMOUNT))
+IMPORTED_FACT = schema(IMPORTED_LINE, loaded_at=TIMESTAMP)
+# A line as the transform leaves it.
+BATCH_LINE = schema(FACT_LINE, dt=DATE)
 # A line staged by a tool that keeps amounts as floating-point numbers. The loads accept both.
 FLOAT_BATCH_LINE = schema(BATCH_LINE, **dict.fromkeys(AMOUNTS, DoubleType()))
 

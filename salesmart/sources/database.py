@@ -15,7 +15,7 @@ from datetime import date
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.functions.dates import among_dates
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 _NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 _WRITE_ATTEMPTS = 3
+_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 class Replaced(NamedTuple):
@@ -38,7 +39,7 @@ class Replaced(NamedTuple):
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. `properties` go to JDBC as they are: `user`, `password` and the like.
+    """Connection settings. `properties` go to JDBC as they are: `user`, `password`, `driver` and the like.
 
     No read or write opens more than `connections` at once, however large the cluster is.
     """
@@ -64,6 +65,9 @@ class Database:
     @contextmanager
     def connect(self) -> Iterator:
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            # Java does not see a class from `spark.jars` until Spark has registered it.
+            getattr(self.spark._jvm, _JDBC_REGISTRY).register(self.properties["driver"])
         settings = java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
@@ -159,8 +163,11 @@ class DatabaseTable:
     def insert_absent(self, rows: DataFrame) -> None:
         self._merge(select_as(rows, self.schema), update=(), insert=True)
 
-    def upsert(self, changes: DataFrame, keep: Sequence[str] = ()) -> int:
-        """Insert new keys and overwrite known ones except for `keep`. Returns how many rows that was."""
+    def upsert(self, changes: DataFrame, keep: Sequence[str] = (), is_stored: Column | None = None) -> int:
+        """Insert new keys and overwrite known ones except for `keep`. Returns how many rows that was.
+
+        The database matches the keys itself, and has no use for `is_stored`.
+        """
         overwritten = [name for name in self.schema.names if name not in (self.key, *keep)]
         return self._merge(select_as(changes, self.schema), update=overwritten, insert=True)
 
@@ -175,6 +182,9 @@ class DatabaseTable:
         log.info("%s: deleted %d and inserted %d rows", self.name, *counts)
         return Replaced(*counts)
 
+    def compact(self) -> None:
+        """A database changes its rows in place, so there is nothing to fold in."""
+
     def _among(self, dates: Sequence[date]) -> str:
         listed = ", ".join(f"CAST('{day}' AS DATE)" for day in dates)
         return f'"{self.date_column}" IN ({listed})' if dates else "1 = 0"

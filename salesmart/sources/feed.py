@@ -3,19 +3,18 @@
 Every reader returns raw rows: the eight feed fields as text, and the `source_path` they came from.
 """
 
-import csv
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.ids import among_ids
-from salesmart.functions.parsing import batch_date, batch_folder_name
-from salesmart.schemas import FEED_COLUMNS, TEXT, schema
-from salesmart.session import literal_table, materialize
+from salesmart.files import Folder, literal_glob
+from salesmart.functions.parsing import batch_date, batch_folder_name, batch_name
+from salesmart.schemas import FEED_COLUMNS
+from salesmart.sources.csv_files import SOURCE_PATH, checked_rows, read_records, whole_file_records
 from salesmart.sources.dated_folders import replacing_writer
 
 log = logging.getLogger(__name__)
@@ -27,31 +26,18 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark checks each file's header against the expected one while it reads, and fails on any other.
-_STANDARD_LAYOUT = CSV_DIALECT | {"enforceSchema": False, "multiLine": True, "recursiveFileLookup": True}
-_STANDARD_FIELDS = schema(**dict.fromkeys(FEED_COLUMNS, TEXT))
-# A file with a line break inside a field is read by a single task, so written files are kept moderate.
-_ROWS_PER_FILE = 1_000_000
-# A line that does not end inside a quoted field.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_SOURCE_PATH = "_metadata.file_path AS source_path"
-_FILE_ID = "xxhash64(source_path)"
-_BYTE_ORDER_MARK = "\ufeff"
+# Written files may have line breaks inside fields. A task holds such a file whole, so they are kept moderate.
+_ROWS_PER_FILE = 250_000
 
 # The extra column in which unpacked files note where each row was first delivered.
 ORIGIN_COLUMN = "delivered_as"
 DELIVERED_PATH = f"coalesce({ORIGIN_COLUMN}, '') AS source_path"
 
 
-class FeedLayoutError(ValueError):
-    """A file's header lacks a feed column or has it twice."""
-
-
-def _of_batches(rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
+def _in_batches(dates: Sequence[date] | None) -> Column:
     if dates is None:
-        return rows
-    return rows.where(batch_folder_name(F.col("source_path")).isin([day.isoformat() for day in dates]))
+        return F.lit(True)
+    return batch_folder_name(F.col("source_path")).isin([day.isoformat() for day in dates])
 
 
 class Feed(ABC):
@@ -97,10 +83,10 @@ class ArchivedFeed(Feed):
         return self._raw.select("source_path").distinct()
 
     def rows(self, dates: Sequence[date] | None = None) -> DataFrame:
-        return _of_batches(self._raw, dates)
+        return self._raw.where(_in_batches(dates))
 
     def unpack(self, root: str, dates: Sequence[date] | None = None) -> None:
-        """Write the deliveries out as CSV files again, so that the jobs can replay them.
+        """Write the deliveries out as CSV files again, so that the jobs can replay them with `line_breaks`.
 
         A row goes to the `dt=` folder that its path named, or else to `dt=unknown`. The path itself may
         not be a legal name on this file system, so it travels in an extra column. Each of the given
@@ -109,105 +95,64 @@ class ArchivedFeed(Feed):
         folder = F.coalesce(F.nullif(batch_folder_name(F.col(ORIGIN_COLUMN)), F.lit("")), F.lit("unknown"))
         rows = self.rows(dates).withColumnRenamed("source_path", ORIGIN_COLUMN)
         for day in dates or ():
-            rows.limit(0).write.mode("overwrite").options(**CSV_DIALECT).csv(f"{root}/dt={day}")
+            write_batch(rows.limit(0), root, day)
         _write_csv(rows.withColumn("dt", folder), root)
 
 
 class CsvFeed(Feed):
     """A file or a tree of folders with CSV deliveries. Each file may order its columns as it likes.
 
-    A huge file is split over many tasks, unless one of its fields holds a line break. Any `extra_columns`
-    are returned too, and all other columns are ignored.
+    A record is one line, unless the sender is known to put `line_breaks` inside quoted fields. Blank lines and
+    repeats of the header are skipped. Any `extra_columns` are returned too, and all other columns are ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, extra_columns: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, extra_columns: Sequence[str] = (), line_breaks: bool = False):
         self.spark = spark
         self.root = str(root)
         self._columns = (*FEED_COLUMNS, *extra_columns)
+        self._line_breaks = line_breaks
 
     def files(self) -> DataFrame:
         listing = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr(_SOURCE_PATH)
+        return listing.selectExpr(SOURCE_PATH)
 
     def rows(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """Spark reads all files of a scan alike and binds their fields by position, so each layout gets a scan.
+        return checked_rows(self.records(dates), self._columns, self._line_breaks)
 
-        The conditions on the file path are applied to the listing: no scan opens another's files.
-        """
-        files = materialize(self._layouts(dates))
-        by_layout = files.groupBy("layout").agg(F.count("*").alias("files"), F.min("source_path").alias("example"))
-        commonest_first = sorted(by_layout.collect(), key=lambda found: -found.files)
-        scans = {found.layout: self._scan(found.layout, found.example) for found in commonest_first}
-        if not scans:
-            return literal_table(self.spark, [], schema(**dict.fromkeys(self._columns, TEXT), source_path=TEXT))
-
-        # Only the files that differ from the commonest layout have to be listed, as one number each.
-        usual, *unusual = scans
-        rows = scans[usual]
-        if unusual:
-            is_usual = F.col("layout") == F.struct(*(F.lit(value) for value in usual))
-            layout_of = dict(files.where(~is_usual).selectExpr(_FILE_ID, "layout").collect())
-            rows = rows.where(~among_ids(_FILE_ID, layout_of))
-            for layout in unusual:
-                file_ids = [file_id for file_id, own in layout_of.items() if own == layout]
-                rows = rows.unionByName(scans[layout].where(among_ids(_FILE_ID, file_ids)))
-        return _of_batches(rows, dates)
-
-    def _layouts(self, dates: Sequence[date] | None) -> DataFrame:
-        """Each file's `layout`, found by the executors in a pass over the unparsed text.
-
-        It has the file's `header`, which is null if the first line plainly is none, and says whether there
-        are `line_breaks` inside fields.
-        """
-        text = self.spark.read.text(self.root, recursiveFileLookup=True).where("value <> ''")
-        lines = _of_batches(text.selectExpr("value", _SOURCE_PATH, "_metadata.file_block_start"), dates)
-        # Looking for a single character first spares nearly all lines the pattern matches.
-        line = F.col("value")
-        described = lines.select(
-            "source_path",
-            "file_block_start",
-            F.when(line.contains("_") & line.rlike("(?i)order_item_id"), line).alias("header"),
-            (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_unfinished"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        # All data lines of a block fall into one group here, so next to nothing is shuffled.
-        kinds = described.groupBy("source_path", "file_block_start", "header").agg(
-            F.min("position").alias("position"), F.bool_or("is_unfinished").alias("is_unfinished")
-        )
-        header = F.min_by("header", F.struct("file_block_start", "position")).alias("header")
-        line_breaks = F.bool_or("is_unfinished").alias("line_breaks")
-        return kinds.groupBy("source_path").agg(F.struct(header, line_breaks).alias("layout"))
-
-    def _scan(self, layout: Row, example_file: str) -> DataFrame:
-        fields = next(csv.reader([(layout.header or "").lstrip(_BYTE_ORDER_MARK)]))
-        names = [field.strip().lower() for field in fields]
-        unclear = [name for name in self._columns if names.count(name) != 1]
-        if unclear:
-            raise FeedLayoutError(f"The header of {example_file} must name {unclear[0]} exactly once")
-        # The other columns may be unnamed or named twice.
-        unique = [name if name in self._columns else f"ignored_{index}" for index, name in enumerate(names)]
-        reader = self.spark.read.options(**CSV_DIALECT, multiLine=layout.line_breaks, recursiveFileLookup=True)
-        return reader.csv(self.root, schema(**dict.fromkeys(unique, TEXT))).selectExpr(*self._columns, _SOURCE_PATH)
-
-
-def _write_csv(rows: DataFrame, root: str, gather: bool = True) -> None:
-    replacing_writer(rows, gather).options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root)
-
-
-def write_feed(lines: DataFrame, root: str, single_day: bool = False) -> None:
-    """Write order lines as a feed with one batch per order date, replacing the folders of those dates.
+    def records(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The unparsed records of the given batches, or of all files, with their files' layouts."""
+        return read_records(self.spark, self._paths(dates), self._columns, self._line_breaks, _in_batches(dates))
 
-    Lines that are all of a `single_day` need no shuffle to be gathered.
-    """
-    _write_csv(lines.selectExpr(*FEED_COLUMNS, "order_date AS dt"), root, gather=not single_day)
+    def stream(self, files_per_trigger: int = 10_000) -> DataFrame:
+        """`rows` as a stream that picks up files as they appear. A task holds each file whole."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        files = reader.text(self.root, wholetext=True, recursiveFileLookup=True).selectExpr("value", SOURCE_PATH)
+        records = whole_file_records(files, self._columns, self._line_breaks)
+        return checked_rows(records, self._columns, self._line_breaks)
 
+    def _paths(self, dates: Sequence[date] | None) -> list[str]:
+        """What has to be listed for these batches: everything in the root that is not named after another one."""
+        if dates is None or batch_name(self.root) is not None:
+            return [self.root]
+        names = [name for name in Folder(self.spark, self.root).names("") if not name.startswith(("_", "."))]
+        wanted = [name for name in names if batch_name(name) in {None, *map(date.isoformat, dates)}]
+        if len(wanted) in (0, len(names)):
+            return [self.root]
+        return [f"{self.root}/{literal_glob(name)}" for name in wanted]
 
-def read_standard_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows of files with exactly the header that `write_feed` writes, in one pass. Others raise."""
-    return spark.read.options(**_STANDARD_LAYOUT).csv(root, _STANDARD_FIELDS).selectExpr("*", _SOURCE_PATH)
+
+def _write_csv(rows: DataFrame, root: str) -> None:
+    replacing_writer(rows).options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root)
+
+
+def write_feed(lines: DataFrame, root: str) -> None:
+    """Write order lines as a feed with one batch per order date, replacing the folders of those dates.
+
+    Line breaks in the text are kept, so read it back with `line_breaks`.
+    """
+    _write_csv(lines.selectExpr(*FEED_COLUMNS, "order_date AS dt"), root)
 
 
-def stream_standard_feed(spark: SparkSession, root: str, files_per_trigger: int = 10_000) -> DataFrame:
-    """`read_standard_feed` as a stream that picks up files as they appear."""
-    reader = spark.readStream.options(**_STANDARD_LAYOUT, maxFilesPerTrigger=files_per_trigger)
-    return reader.csv(root, _STANDARD_FIELDS).selectExpr("*", _SOURCE_PATH)
+def write_batch(rows: DataFrame, root: str, dt: date) -> None:
+    """Replace one batch's folder, without a shuffle. If there are no rows, it gets a file with just the header."""
+    rows.write.mode("overwrite").options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{root}/dt={dt}")

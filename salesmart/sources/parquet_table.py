@@ -1,47 +1,61 @@
 """A Parquet table that can be changed safely.
 
 Spark cannot overwrite a folder that it is reading, and an overwrite that stops halfway loses data. So a
-change writes the periods that it affects to new folders, and then publishes a small numbered file that
-lists the folders which now make up the table. Readers follow the highest number, so they see all of
-a change or none of it. Unaffected periods are not rewritten, and nothing is ever deleted.
+change writes new folders, and then publishes a small numbered file that lists the folders which now make
+up the table. Readers follow the highest number, so they see all of a change or none of it.
+
+An upsert writes its own rows and no others. New versions of stored keys are kept apart as corrections, and
+the table is read as its other rows, less the corrected keys, plus those keys' latest versions. `compact`
+folds the corrections in. Nothing is ever deleted.
 """
 
 import json
 import uuid
+from calendar import monthrange
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart import schemas
 from salesmart.files import Folder
-from salesmart.functions.dates import among_dates
+from salesmart.functions.dates import among_dates, within_spans
 from salesmart.operators import merge
 from salesmart.operators.calendar import EPOCH, distinct_dates
 from salesmart.operators.conform import select_as
 from salesmart.operators.joins import fits_broadcast, sized
-from salesmart.session import literal_table
+from salesmart.operators.ranking import greatest_row
+from salesmart.schemas import BIGINT, DATE, TEXT
+from salesmart.session import literal_table, scratch_scope
 
 Period = Literal["month", "day"]
 
-# A column in the files of an upsert, which readers never see: where the row's previous version was stored.
-_PREVIOUS_PERIOD = "previous_period"
+# A column in the files that readers never see: the number of the version that a row was written on top of.
+_REVISION = "revision"
+# The folder that a write puts its corrections in, beside those of the periods.
+_CORRECTIONS = "corrections"
 
 
 def _period_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def _last_of_month(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 @dataclass(frozen=True)
 class _Version:
     period: Period
     number: int = 0
     # Relative to the table, each ending in `period=YYYY-MM-DD`.
     folders: list[str] = field(default_factory=list)
+    # Folders with later versions of keys that the table has elsewhere.
+    corrections: list[str] = field(default_factory=list)
     # Parquet data from before the table was managed here, and the periods that no longer come from it.
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
@@ -51,8 +65,10 @@ class _Version:
     def adding(self, folders: list[str], instead_of: Collection[date] = ()) -> "_Version":
         """This version with more folders, and without what it had in the periods of `instead_of`."""
         kept = [folder for folder in self.folders if _period_of(folder) not in instead_of]
+        kept += [folder for folder in folders if not folder.endswith(_CORRECTIONS)]
+        corrections = self.corrections + [folder for folder in folders if folder.endswith(_CORRECTIONS)]
         superseded = sorted({*self.superseded, *map(str, instead_of)}) if self.adopted else []
-        return replace(self, folders=kept + folders, superseded=superseded)
+        return replace(self, folders=kept, corrections=corrections, superseded=superseded)
 
 
 class ParquetTable:
@@ -93,7 +109,7 @@ class ParquetTable:
         return self._scan(version, self._periods(version, dates)).where(among_dates(self.date_column, dates))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(replace(self._current(), folders=[], adopted=None), rows)
+        self._commit(replace(self._current(), folders=[], corrections=[], adopted=None), rows)
 
     def append(self, rows: DataFrame) -> None:
         self._commit(self._current(), rows)
@@ -108,41 +124,49 @@ class ParquetTable:
         base = self._current()
         self._commit(base, merge.absent_rows(self._scan(base), rows, self.key))
 
-    def upsert(self, changes: DataFrame, keep: Sequence[str] = ()) -> int:
-        """Apply `merge.upsert`, and return the number of rows inserted or updated.
+    def upsert(self, changes: DataFrame, keep: Sequence[str] = (), is_stored: Column | None = None) -> int:
+        """Apply `merge.upsert`, and return the number of rows inserted or updated. Only those rows are written.
 
-        The changes are written first, each noting where its key was stored until now. Finding that out
-        reads a few columns of all periods, since a change can move a row to another date. Then only the
-        periods that have lost a row are written again, without it.
+        Their keys are looked up in all periods, since a change can move a row to another date. A caller that
+        has done so already, and has carried over what is to be kept, passes `is_stored` instead.
         """
         base = self._current()
-        stored = self._scan(base).withColumn(_PREVIOUS_PERIOD, F.expr(self._period_start(base)))
-        unplaced = select_as(changes, self.schema).withColumn(_PREVIOUS_PERIOD, F.lit(None).cast("date"))
-        folders = self._write(base, merge.keep_stored(stored, unplaced, self.key, [*keep, _PREVIOUS_PERIOD]))
-
-        written = self._read_folders(folders, schemas.schema(self.schema, **{_PREVIOUS_PERIOD: schemas.DATE}))
-        counts = dict(written.groupBy(_PREVIOUS_PERIOD).count().collect())
-        vacated = set(counts) - {None}
-        if vacated:
-            updated_keys = sized(written.where(F.isnotnull(_PREVIOUS_PERIOD)).select(self.key))
-            survivors = merge.absent_rows(updated_keys, self._scan(base, vacated), self.key)
-            # Few enough keys are broadcast, and then the stored rows go from file to file without a shuffle.
-            folders += self._write(base, survivors, gather=not fits_broadcast(updated_keys))
-        self._publish(base.adding(folders, instead_of=vacated))
-        return sum(counts.values())
+        with scratch_scope():
+            if is_stored is None:
+                stored, is_stored = self._scan(base).withColumn("_stored", F.lit(True)), F.col("_stored")
+                unmatched = select_as(changes, self.schema).withColumn("_stored", F.lit(False))
+                changes = merge.keep_stored(stored, unmatched, self.key, [*keep, "_stored"])
+            folders = self._write(base, changes, is_correction=is_stored)
+        self._publish(base.adding(folders))
+        return self._read_folders(folders, self.schema).count()
 
     def update(self, changes: DataFrame) -> None:
         base = self._current()
-        matched = self._scan(base).join(changes.select(self.key), self.key, "semi")
-        periods = set(distinct_dates(matched, F.expr(self._period_start(base))))
-        self._commit(base, merge.update_by_key(self._scan(base, periods), changes, self.key), periods)
+        matched = self._scan(base).drop(*(name for name in changes.columns if name != self.key)).join(changes, self.key)
+        self._publish(base.adding(self._write(base, matched, is_correction=F.lit(True))))
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
+        self.compact()
         base = self._current()
         periods = self._periods(base, dates)
         stored = self._scan(base, periods)
         self._commit(base, merge.replace_dates(stored, select_as(rows, self.schema), self.date_column, dates), periods)
 
+    def compact(self) -> None:
+        """Fold the corrections into the periods that they affect. The rows stay the same, and reads get cheaper."""
+        base = self._current()
+        if not base.corrections:
+            return
+        with scratch_scope():
+            keys = sized(self._corrected_keys(base))
+            outdated = self._uncorrected(base).join(keys, self.key, "semi")
+            periods = set(distinct_dates(outdated, F.expr(self._period_start(base))))
+            survivors = merge.absent_rows(keys, self._uncorrected(base, periods), self.key)
+            # Few enough keys are broadcast, and then the stored rows go from file to file without a shuffle.
+            folders = self._write(base, survivors, gather=not fits_broadcast(keys))
+        folders += self._write(base, self._latest_corrections(base))
+        self._publish(replace(base, corrections=[]).adding(folders, instead_of=periods))
+
     def unused_folders(self) -> list[str]:
         """Folders that the present version does not need, for whoever looks after retention.
 
@@ -150,7 +174,8 @@ class ParquetTable:
         """
         writes = Folder(self.spark, self.path).names("write-")
         written = {folder for write in writes for folder in self._folders_of(write)}
-        return sorted(f"{self.path}/{folder}" for folder in written - set(self._current().folders))
+        version = self._current()
+        return sorted(f"{self.path}/{folder}" for folder in written - {*version.folders, *version.corrections})
 
     def _period_start(self, version: _Version) -> str:
         """SQL for the first day of a row's period. Rows without a date share a period of their own."""
@@ -167,17 +192,40 @@ class ParquetTable:
 
     def _scan(self, version: _Version, periods: set[date] | None = None) -> DataFrame:
         """The rows of a version, or of some of its periods."""
+        rows = self._uncorrected(version, periods)
+        if not version.corrections:
+            return rows
+        latest = self._latest_corrections(version)
+        if periods is not None:
+            latest = latest.where(self._in_periods(version, periods))
+        return merge.absent_rows(self._corrected_keys(version), rows, self.key).unionByName(latest).select(rows.columns)
+
+    def _uncorrected(self, version: _Version, periods: set[date] | None = None) -> DataFrame:
         folders = [name for name in version.folders if periods is None or _period_of(name) in periods]
         rows = self._read_folders(folders, self.schema)
         if version.adopted is None:
             return rows
         superseded = set(map(date.fromisoformat, version.superseded))
         if periods is None:
-            wanted = ~among_dates(self._period_start(version), superseded)
+            wanted = ~self._in_periods(version, superseded)
         else:
-            wanted = among_dates(self._period_start(version), periods - superseded)
+            wanted = self._in_periods(version, periods - superseded)
         return rows.unionByName(self.spark.read.schema(self.schema).parquet(version.adopted).where(wanted))
 
+    def _corrected_keys(self, version: _Version) -> DataFrame:
+        return self._read_folders(version.corrections, self.schema).select(self.key)
+
+    def _latest_corrections(self, version: _Version) -> DataFrame:
+        rows = self._read_folders(version.corrections, schemas.schema(self.schema, **{_REVISION: BIGINT}))
+        # One write has each key once.
+        return (greatest_row(rows, [self.key], [_REVISION]) if version.corrections[1:] else rows).drop(_REVISION)
+
+    def _in_periods(self, version: _Version, periods: Collection[date]) -> Column:
+        """True or false, never null. It compares the date column itself, so that it reaches the file scan."""
+        spans = [(start, _last_of_month(start) if version.period == "month" else start) for start in periods]
+        dated = within_spans(self.date_column, spans)
+        return dated | F.isnull(self.date_column) if EPOCH in periods else dated & F.isnotnull(self.date_column)
+
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], schema)
@@ -186,16 +234,25 @@ class ParquetTable:
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names("period=")]
 
-    def _write(self, version: _Version, rows: DataFrame, gather: bool = True) -> list[str]:
+    def _write(
+        self, version: _Version, rows: DataFrame, gather: bool = True, is_correction: Column | None = None
+    ) -> list[str]:
         """Write rows to new folders, which no reader knows of yet, and return those.
 
         `gather` brings each day's rows together, so that there is not a small file for every task and period.
-        Adaptive execution splits a large day over as many tasks as it needs.
+        Adaptive execution splits a large day over as many tasks as it needs. Files are in the order of the key,
+        so that a lookup can skip most of their pages.
         """
         write = f"write-{uuid.uuid4().hex}"
-        dated = rows.selectExpr("*", f"{self._period_start(version)} AS period", f"date({self.date_column}) AS _day")
-        gathered = dated.hint("rebalance", "_day") if gather else dated
-        gathered.drop("_day").write.partitionBy("period").parquet(f"{self.path}/{write}")
+        places = {"period": F.expr(f"string({self._period_start(version)})"), "_day": F.to_date(self.date_column)}
+        if is_correction is not None:
+            places["period"] = F.when(is_correction, _CORRECTIONS).otherwise(places["period"])
+            places["_day"] = F.when(~is_correction, places["_day"])
+        placed = rows.withColumns(places | {_REVISION: F.lit(version.number)})
+        placed = select_as(placed, schemas.schema(self.schema, **{_REVISION: BIGINT}, period=TEXT, _day=DATE))
+        gathered = (placed.hint("rebalance", "_day") if gather else placed).drop("_day")
+        in_order = gathered.sortWithinPartitions("period", self.key) if self.key else gathered
+        in_order.write.partitionBy("period").parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _commit(self, base: _Version, rows: DataFrame, instead_of: Collection[date] = ()) -> None:

@@ -1,11 +1,9 @@
 """A snapshot: copies of the shop's and the warehouse's tables as `<name>.parquet` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.enrichment import Dimensions
-from salesmart.operators.joins import planned_bytes
 from salesmart.session import scratch_folder
 from salesmart.sources.feed import ArchivedFeed
 from salesmart.sources.warehouse import FACT_TABLE, RUN_LOG_TABLE, SUMMARY_TABLE, Warehouse
@@ -16,15 +14,12 @@ TABLES = {
     "shop_customers": schemas.CUSTOMER,
     "shop_products": schemas.PRODUCT,
     "staged_order_items": schemas.FLOAT_BATCH_LINE,
+    "order_files": schemas.DELIVERED_FILE,
     "etl_run_events": schemas.RUN_EVENT,
-    FACT_TABLE: schemas.FACT,
+    FACT_TABLE: schemas.IMPORTED_FACT,
     SUMMARY_TABLE: schemas.SUMMARY,
     RUN_LOG_TABLE: schemas.RUN_LOG,
 }
-# Feed text packs so tightly that this much of it is already worth a task's while to parse.
-_FEED_BYTES_PER_TASK = 256 * 1024
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Snapshot:
@@ -48,18 +43,23 @@ class Snapshot:
     @property
     def feed(self) -> DataFrame:
         """The raw feed rows."""
-        return self._on_all_cores(self.table(FEED_TABLE))
+        return self.table(FEED_TABLE)
 
     @property
     def feed_stream(self) -> DataFrame:
         """The raw feed rows as a stream."""
-        return self._on_all_cores(self.stream(FEED_TABLE))
+        return self.stream(FEED_TABLE)
 
     @property
     def archive(self) -> ArchivedFeed:
         """The feed as the jobs take it, by batch and file."""
         return ArchivedFeed(self.table(FEED_TABLE))
 
+    @property
+    def order_files(self) -> DataFrame:
+        """Delivered CSV files as their senders wrote them. They are not part of the feed."""
+        return self.table("order_files")
+
     @property
     def customers(self) -> DataFrame:
         return self.table("shop_customers")
@@ -102,13 +102,3 @@ class Snapshot:
         for name in cloned:
             tables[name].adopt(self.path(name))
         return warehouse
-
-    def _on_all_cores(self, raw: DataFrame) -> DataFrame:
-        """Deal out a feed that is too small for Spark to split, since parsing costs far more than reading.
-
-        A feed with enough splits for the cluster is left as it is, and is never shuffled as text.
-        """
-        size = planned_bytes(self.table(FEED_TABLE))
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEED_BYTES_PER_TASK)
-        return raw.repartition(tasks, F.col("_metadata.row_index")) if tasks > 2 * splits else raw

@@ -1,6 +1,7 @@
 """The staging area: transformed batches as Parquet, so that a load can be repeated without its transform."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.files import Folder
-from salesmart.schemas import BATCH_LINE, BATCH_SUMMARY
+from salesmart.schemas import BATCH_LINE, BATCH_SUMMARY, DATE, TEXT, schema
 from salesmart.session import literal_table
 from salesmart.sources.dated_folders import replacing_writer
 
@@ -54,6 +55,14 @@ class StagedTable:
         rows = self.spark.read.option("basePath", self.path).parquet(*map(self.folder, wanted))
         return rows.withColumn("dt", F.to_date("dt"))
 
+    def line_counts(self, dates: Sequence[date]) -> DataFrame:
+        """The `count` of lines by `dt` and `etl_run_id`. Missing and broken batches are left for a load to report."""
+        columns = schema(etl_run_id=TEXT, dt=DATE)
+        folders = [self.folder(dt) for dt in self.dates() if dt in dates]
+        reader = self.spark.read.schema(columns).options(basePath=self.path, ignoreCorruptFiles=True)
+        ids = reader.parquet(*folders) if folders else literal_table(self.spark, [], columns)
+        return ids.groupBy("dt", "etl_run_id").count()
+
     def _last_file(self, dt: date) -> str | None:
         return Folder(self.spark, self.folder(dt)).last_name("part-")
 
@@ -64,3 +73,22 @@ class StagingArea:
     def __init__(self, spark: SparkSession, root: str):
         self.fact = StagedTable(spark, f"{root}/fact", BATCH_LINE)
         self.summary = StagedTable(spark, f"{root}/summary", BATCH_SUMMARY)
+
+
+@dataclass(frozen=True)
+class StagedBatch:
+    """Where one batch has been staged, for whatever step comes next."""
+
+    area: StagingArea
+    dt: date
+
+    @property
+    def fact_path(self) -> str:
+        return self.area.fact.folder(self.dt)
+
+    @property
+    def summary_path(self) -> str:
+        return self.area.summary.folder(self.dt)
+
+    def fact(self) -> DataFrame:
+        return self.area.fact.read([self.dt]).drop("dt")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from salesmart.schemas import FACT, RUN_LOG, SUMMARY
 from salesmart.sources.database import Database, DatabaseTable
@@ -30,12 +30,14 @@ class Table(Protocol):
 
     def insert_absent(self, rows: DataFrame) -> None: ...
 
-    def upsert(self, changes: DataFrame, keep: Sequence[str] = ()) -> int: ...
+    def upsert(self, changes: DataFrame, keep: Sequence[str] = (), is_stored: Column | None = None) -> int: ...
 
     def update(self, changes: DataFrame) -> None: ...
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> object: ...
 
+    def compact(self) -> None: ...
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -45,7 +47,7 @@ class Warehouse:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, fact_period: Period = "month") -> "Warehouse":
-        """Parquet tables. A correction rewrites its whole period, so a very large shop should use days."""
+        """Parquet tables. Compacting rewrites whole periods, so a very large shop should use days."""
         return cls(
             ParquetTable(spark, f"{root}/{FACT_TABLE}", FACT, "order_date", "order_item_id", fact_period),
             ParquetTable(spark, f"{root}/{SUMMARY_TABLE}", SUMMARY, "summary_date"),
@@ -65,3 +67,8 @@ class Warehouse:
             DatabaseTable(database, summary, SUMMARY, "summary_date", missing_ok=True),
             DatabaseTable(database, run_log, RUN_LOG, "execution_date", "run_id", missing_ok=True),
         )
+
+    def compact(self) -> None:
+        """Fold in the corrections that loads have left. The rows stay the same, and reading them gets cheaper."""
+        for table in (self.fact, self.summary, self.run_log):
+            table.compact()

@@ -74,9 +74,9 @@ def maintain_fact(raw: DataFrame, dimensions: Dimensions, tables: LiveTables, sc
     """Keep the current, enriched version of every line in `fact`."""
 
     def apply_batch(rows: DataFrame, _: int) -> None:
-        tables.fact.upsert(_newer_lines(rows, dimensions, tables.fact))
+        tables.fact.upsert(_newer_lines(rows, dimensions, tables.fact), is_stored=F.isnotnull("stored_date"))
 
-    return schedule.start(raw, apply_batch)
+    return schedule.start(raw, apply_batch, compacting=[tables.fact])
 
 
 def maintain_summary(raw: DataFrame, dimensions: Dimensions, tables: LiveTables, schedule: Schedule) -> StreamingQuery:
@@ -88,16 +88,20 @@ def maintain_summary(raw: DataFrame, dimensions: Dimensions, tables: LiveTables,
     def apply_batch(rows: DataFrame, _: int) -> None:
         upsert_and_refresh(tables.fact, tables.summary, _newer_lines(rows, dimensions, tables.fact))
 
-    return schedule.start(raw, apply_batch)
+    return schedule.start(raw, apply_batch, compacting=[tables.fact])
 
 
 def _newer_lines(rows: DataFrame, dimensions: Dimensions, fact: ParquetTable) -> DataFrame:
-    """Fact lines for the deliveries that outrank what is stored: by batch date first, then as in cleaning."""
+    """Fact lines for the deliveries that outrank what is stored: by batch date first, then as in cleaning.
+
+    This is a micro-batch's only lookup. Each line's `stored_date` tells the later steps what it found.
+    """
     precedence = F.struct("dt", *LINE_VALUES)
     stored = fact.read().select("order_item_id", precedence.alias("stored"))
     contenders = lookup_stored(current_lines(rows), stored, "order_item_id")
     winners = contenders.where(F.isnull("stored") | (precedence > F.col("stored")))
-    return enrich(winners.drop("stored"), dimensions)
+    dated = winners.withColumn("stored_date", F.col("stored.order_date")).drop("stored")
+    return enrich(dated, dimensions, keep=["stored_date"])
 
 
 def watch_quality(raw: DataFrame, tables: LiveTables, schedule: Schedule, alert_percent: float = 10) -> StreamingQuery:
@@ -116,4 +120,5 @@ def watch_quality(raw: DataFrame, tables: LiveTables, schedule: Schedule, alert_
         )
         .withColumn("alert", F.col("rejected_rows") * 100 > F.col("raw_rows") * Decimal(str(alert_percent)))
     )
-    return schedule.start(counts, lambda changed, _: tables.file_quality.upsert(changed), mode="update")
+    table = tables.file_quality
+    return schedule.start(counts, lambda changed, _: table.upsert(changed), mode="update", compacting=[table])

@@ -1,12 +1,13 @@
 """Starting a stream whose micro-batches change stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.session import scratch_scope
+from salesmart.sources.parquet_table import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -14,20 +15,29 @@ class Schedule:
     """Where a stream notes its progress, and how often it looks for input, such as "5 minutes".
 
     Without an interval it takes in whatever has arrived and then stops. A stream that is started again
-    with the same `checkpoint` folder repeats at most its last micro-batch.
+    with the same `checkpoint` folder repeats at most its last micro-batch. After every `compact_every`
+    micro-batches, it folds the corrections that it has written into their tables.
     """
 
     checkpoint: str
     interval: str | None = None
+    compact_every: int = 500
 
     def start(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply_batch: Callable[[DataFrame, int], object],
+        mode: str = "append",
+        compacting: Sequence[ParquetTable] = (),
     ) -> StreamingQuery:
         """Hand every micro-batch and its number to `apply_batch`. Its scratch space is freed afterwards."""
 
         def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 apply_batch(rows, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in compacting:
+                    table.compact()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)

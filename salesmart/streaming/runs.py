@@ -6,37 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.joins import lookup
-from salesmart.schemas import BIGINT, RUN_EVENT, RUNNING, TEXT, TIMESTAMP, schema
+from salesmart.operators.joins import lookup_stored
+from salesmart.schemas import BIGINT, RUNNING, TEXT, TIMESTAMP, schema
 from salesmart.session import materialize
 from salesmart.sources.parquet_table import ParquetTable
 from salesmart.streaming.runner import Schedule
 
+_START = schema(event_id=BIGINT, run_id=TEXT, event_time=TIMESTAMP)
+_END = schema(event_time=TIMESTAMP, event_id=BIGINT, status=TEXT, rows_loaded=BIGINT)
 _RUN_STATE = schema(
-    run_id=TEXT,
-    attempts=BIGINT,
-    started_at=TIMESTAMP,
-    finished_at=TIMESTAMP,
-    status=TEXT,
-    rows_loaded=BIGINT,
-    last_event_at=TIMESTAMP,
+    run_id=TEXT, attempts=BIGINT, started_at=TIMESTAMP, last_end=_END, last_event_at=TIMESTAMP, last_batch=TEXT
 )
 
 
 class RunMonitor:
-    """A stored table of run states, and the events behind it, under one folder.
+    """A stored table of run states under one folder. Each micro-batch is folded into the states that it mentions.
 
-    The events are kept so that a report counts once however late its copy comes, and so that an end which
-    overtakes its start is still there when the start arrives.
+    An end that overtakes its start waits in the state. The ids of the starts are kept as well, so that an attempt
+    counts once however late a copy of its report comes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._events = ParquetTable(spark, f"{root}/events", RUN_EVENT, "event_time", "event_id")
+        self._starts = ParquetTable(spark, f"{root}/starts", _START, "event_time", "event_id")
         self._states = ParquetTable(spark, f"{root}/states", _RUN_STATE, "last_event_at", "run_id")
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start keeping the states current. Each micro-batch recomputes those of the runs that it mentions."""
-        return schedule.start(events.where("event_type IN ('start', 'end')"), self._apply_batch)
+        """Start keeping the states current."""
+
+        def apply_batch(reports: DataFrame, batch_id: int) -> None:
+            self._fold_in(reports, f"{schedule.checkpoint}#{batch_id}")
+
+        return schedule.start(events.where("event_type IN ('start', 'end')"), apply_batch, compacting=[self._states])
 
     def status(self, patience: timedelta = timedelta(hours=1)) -> DataFrame:
         """The runs that have started. One is `overdue` if it has gone without an end for over `patience`.
@@ -46,28 +46,39 @@ class RunMonitor:
         states = self._states.read()
         now = states.agg(F.max("last_event_at")).scalar()
         deadline = now - F.make_dt_interval(secs=F.lit(patience.total_seconds()))
-        overdue = F.isnull("finished_at") & (F.col("started_at") < deadline)
-        return states.where("attempts > 0").withColumn("overdue", overdue).drop("last_event_at")
-
-    def _apply_batch(self, events: DataFrame, _: int) -> None:
-        self._events.insert_absent(events.distinct())
-        affected = materialize(events.select("run_id").distinct())
-        self._states.upsert(_run_states(lookup(self._events.read(), affected, "run_id", "semi")))
+        return states.where("attempts > 0").select(
+            "run_id",
+            "attempts",
+            "started_at",
+            F.col("last_end.event_time").alias("finished_at"),
+            F.expr(f"if(last_end IS NULL, '{RUNNING}', last_end.status) AS status"),
+            "last_end.rows_loaded",
+            (F.isnull("last_end") & (F.col("started_at") < deadline)).alias("overdue"),
+        )
 
+    def _fold_in(self, events: DataFrame, batch: str) -> None:
+        """A batch may be repeated after a stop. Only adding up attempts would mind, so a state notes its last batch."""
+        starts = events.where("event_type = 'start'").select(*_START.names).distinct()
+        seen = self._starts.read().selectExpr("event_id", "true AS seen")
+        new_starts = materialize(lookup_stored(starts, seen, "event_id").where("seen IS NULL"))
+        ends = events.where("event_type = 'end'").select("run_id", "event_time", F.struct(*_END.names).alias("end"))
 
-def _run_states(events: DataFrame) -> DataFrame:
-    """Each run's state, given all of its distinct events."""
-    is_start, is_end = F.col("event_type") == "start", F.col("event_type") == "end"
-    outcome = F.struct("event_time", "event_id", "status", "rows_loaded")
-    runs = events.groupBy("run_id").agg(
-        F.count_if(is_start).alias("attempts"),
-        F.min(F.when(is_start, F.col("event_time"))).alias("started_at"),
-        F.max(F.when(is_end, outcome)).alias("last_end"),
-        F.max("event_time").alias("last_event_at"),
-    )
-    return runs.selectExpr(
-        "*",
-        "last_end.event_time AS finished_at",
-        f"if(last_end IS NULL, '{RUNNING}', last_end.status) AS status",
-        "last_end.rows_loaded",
-    )
+        reports = new_starts.unionByName(ends, allowMissingColumns=True)
+        news = reports.groupBy("run_id").agg(
+            F.expr("count_if(end IS NULL) AS attempts"),
+            F.expr("min(if(end IS NULL, event_time, NULL)) AS started_at"),
+            F.expr("max(end) AS last_end"),
+            F.expr("max(event_time) AS last_event_at"),
+        )
+        folded = lookup_stored(news, self._states.read().selectExpr("run_id", "struct(*) AS old"), "run_id").selectExpr(
+            "run_id",
+            "old",
+            "attempts",
+            "least(old.started_at, started_at) AS started_at",
+            "greatest(old.last_end, last_end) AS last_end",
+            "greatest(old.last_event_at, last_event_at) AS last_event_at",
+        )
+        added = F.when(F.col("old.last_batch") == batch, 0).otherwise(F.col("attempts"))
+        states = folded.withColumns({"attempts": F.zeroifnull("old.attempts") + added, "last_batch": F.lit(batch)})
+        self._states.upsert(states, is_stored=F.isnotnull("old"))
+        self._starts.append(new_starts)

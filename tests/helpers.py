@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
@@ -163,3 +164,9 @@ def stop_before(owner: object, method: str, error: BaseException | None = None)
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def pushed_filters(rows: DataFrame) -> str:
+    """The conditions that reach the file scans."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "100000"}):
+        return " ".join(re.findall(r"PushedFilters: \[.*?\]", physical_plan(rows)))

@@ -1,10 +1,14 @@
+import math
+
 import pytest
 
 from salesmart.cli import main
+from salesmart.plans.transform import stage_lines
+from salesmart.schemas import FLOAT_BATCH_LINE
 from salesmart.sources.database import Database
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.orders import LiveTables
-from tests.helpers import DAY, NEXT_DAY, deliver, values
+from tests.helpers import DAY, NEXT_DAY, deliver, fact_row, frame, values
 
 
 def run(command: str, **options) -> int:
@@ -43,13 +47,21 @@ def test_the_jobs_on_folders(spark, tmp_path):
     assert run("quarantine", feed=feed, rejected=tmp_path / "quarantine") == 0
     assert run("rebuild-summary", warehouse=warehouse) == 0
     assert run("repair", shop=shop, warehouse=warehouse) == 0
+    assert run("compact", warehouse=warehouse) == 0
+    assert run("audit-files", feed=feed, rejected=tmp_path / "damaged") == 0
     assert run("export", warehouse=warehouse, feed=tmp_path / "replay") == 0
-    assert run("follow", feed=tmp_path / "replay", shop=shop, tables=tmp_path / "live") == 0
+    assert run("follow --line-breaks", feed=tmp_path / "replay", shop=shop, tables=tmp_path / "live") == 0
 
     stored = values(Warehouse.in_folder(spark, warehouse).summary.read().drop("etl_run_id"))
     assert stored and values(LiveTables(spark, tmp_path / "live").summary.read()) == stored
 
 
+@pytest.mark.parametrize("command", ["load", "load-and-refresh"])
+def test_a_refused_batch_makes_a_load_exit_with_a_failure(spark, tmp_path, staging, command):
+    stage_lines(staging, frame(spark, FLOAT_BATCH_LINE, [fact_row(unit_cost=math.nan)]), [DAY])
+    assert run(command, staging=tmp_path / "staging", warehouse=tmp_path / "warehouse") == 1
+
+
 def test_a_ready_made_query_by_name(spark, tmp_path, typical):
     assert run("query", name="validate_staged_batches", snapshot=typical, output=tmp_path / "report") == 0
     assert not spark.read.parquet(str(tmp_path / "report")).isEmpty()

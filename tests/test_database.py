@@ -108,3 +108,9 @@ def test_logins_do_not_show_in_logs(spark):
     # The address and the password are made up for this test.
     database = Database(spark, "jdbc:postgresql://db.example/x?password=secret", {"password": "secret"})
     assert "secret" not in repr(database)
+
+
+def test_a_named_jdbc_class_is_loaded_before_connecting(spark, database):
+    assert table_count(Database(spark, database.url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})) == 0
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        table_count(Database(spark, database.url, {"driver": "no.such.Class"}))

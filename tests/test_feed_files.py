@@ -5,27 +5,29 @@ import gzip
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import type_feed
 from salesmart.plans.transform import quarantine
 from salesmart.schemas import BATCH_LINE, FACT, FACT_COLUMNS, FEED_COLUMNS
-from salesmart.sources.feed import CsvFeed, FeedLayoutError, read_standard_feed, write_feed
+from salesmart.sources.csv_files import FeedLayoutError, layout_errors
+from salesmart.sources.feed import CsvFeed, write_feed
 from salesmart.sources.staging import StagingArea
-from tests.helpers import DAY, HEADER, LAST_MONTH, NEXT_DAY, deliver, fact_row, frame, values
+from tests.helpers import DAY, HEADER, LAST_MONTH, NEXT_DAY, deliver, fact_row, frame, physical_plan, values
 from tests.helpers import settings as spark_settings
 
 FIELDS = ("7", "8", "2026-06-01", "1", "2", "3", "4.50", "web")
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096"}
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize(("line_breaks", "split_size"), [(False, "128m"), (False, "16"), (True, "16")])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, line_breaks, split_size):
     usual, backwards = ",".join(FIELDS), ",".join(reversed(FIELDS))
+    note = "order_item_id\n" if line_breaks else "order_item_id,"
     files = {
-        "a.csv": f"{HEADER}\n{usual}\n",
+        "a.csv": f"\n  \n{HEADER}\n{usual}\n \n{HEADER}\n",
         "b.csv": f"{HEADER}\n{usual}",
         "back wards [1].csv": f"{','.join(reversed(FEED_COLUMNS))}\n{backwards}\n",
-        "extras.csv": f',note,{HEADER},note\n0,"order_item_id\n",{usual},x\n',
+        "extras.csv": f',note,{HEADER},note\n0,"{note}",{usual},x\n',
         "windows.csv": f"\ufeff{HEADER.upper()}\r\n{usual}\r\n",
         "header-only.csv": f"{HEADER}\n",
         "empty.csv": "",
@@ -34,18 +36,18 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(files["back wards [1].csv"].encode()))
 
-    assert values(CsvFeed(spark, tmp_path).rows(), *FEED_COLUMNS) == [FIELDS] * 6
-    assert values(CsvFeed(spark, tmp_path / "a.csv").rows(), *FEED_COLUMNS) == [FIELDS]
-    assert CsvFeed(spark, tmp_path / "header-only.csv").rows().isEmpty()
-    assert CsvFeed(spark, tmp_path / "empty.csv").rows().isEmpty()
+    for name, count in {"": 6, "a.csv": 1, "header-only.csv": 0, "empty.csv": 0}.items():
+        with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            rows = CsvFeed(spark, tmp_path / name, line_breaks=line_breaks).rows()
+            assert values(rows, *FEED_COLUMNS) == [FIELDS] * count
 
 
 @pytest.mark.parametrize("first_line", [",".join(FIELDS), HEADER.replace("quantity", "amount"), f"{HEADER},channel"])
 def test_a_file_without_a_clear_header_is_named(spark, tmp_path, first_line):
     deliver(tmp_path, DAY, {})
     (tmp_path / "broken.csv").write_text(f"{first_line}\n{HEADER}\n")
-    with pytest.raises(FeedLayoutError, match="broken.csv"):
-        CsvFeed(spark, tmp_path).rows()
+    with pytest.raises(FeedLayoutError, match="broken.csv"), layout_errors():
+        CsvFeed(spark, tmp_path).rows().count()
     assert CsvFeed(spark, tmp_path).rows([DAY]).count() == 1
 
 
@@ -59,14 +61,33 @@ def test_one_large_file_is_split_if_its_fields_have_no_line_breaks(spark, tmp_pa
         assert values(lines, "order_item_id", "channel") == list(enumerate(map(channels.get, written)))
 
 
-def test_a_line_break_in_a_late_field_keeps_only_its_own_file_whole(spark, tmp_path):
-    deliver(tmp_path, DAY, *[{}] * 500, {"channel": '"two ""\nlines"'})
-    deliver(tmp_path, NEXT_DAY, *[{}] * 500)
+@pytest.mark.parametrize("later_channel", ["web", '"a,b"', '"web'])
+def test_a_stray_quote_costs_no_row_or_else_fails_and_names_its_file(spark, tmp_path, later_channel):
+    channels = ["web", '"web', *["web"] * 498, later_channel, *["web"] * 499]
+    deliver(tmp_path, DAY, *({"channel": text} for text in channels))
+
+    assert values(CsvFeed(spark, tmp_path).rows(), "channel") == sorted(text.strip('"') for text in channels)
+    with pytest.raises(FeedLayoutError, match="orders.csv: a quoted field is malformed$"), layout_errors():
+        CsvFeed(spark, tmp_path, line_breaks=True).rows().count()
+
+
+def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, tmp_path):
+    lines = "".join(f"{id_},8,2026-06-01,1,2,3,4.50,web\n" for id_ in range(200_000))
+    (tmp_path / "cut-off.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{lines}".encode(), 1)[:-100])
+
     with spark_settings(spark, SMALL_SPLITS):
-        lines = type_feed(CsvFeed(spark, tmp_path).rows())
-        assert values(lines.groupBy("channel").count()) == [('two "\nlines', 1), ("web", 1000)]
-        tasks = dict(values(lines.select("dt", F.spark_partition_id()).distinct().groupBy("dt").count()))
-    assert tasks[DAY] == 1 < tasks[NEXT_DAY]
+        rows = CsvFeed(spark, tmp_path).rows()
+
+    assert "Exchange hashpartitioning" not in physical_plan(rows)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows.count()
+
+
+def test_the_folders_of_other_batches_are_not_even_listed(spark, tmp_path):
+    for root, dt in [(tmp_path, DAY), (tmp_path, NEXT_DAY), (tmp_path / "late [2]", DAY)]:
+        deliver(root, dt, {})
+    rows = CsvFeed(spark, tmp_path).rows([DAY])
+    assert rows.count() == 2 and not any(f"dt={NEXT_DAY}" in path for path in rows.inputFiles())
 
 
 def test_batches_and_undated_files_are_told_from_the_paths(spark, tmp_path, caplog):
@@ -81,27 +102,21 @@ def test_batches_and_undated_files_are_told_from_the_paths(spark, tmp_path, capl
     assert [path.split("/")[-2] for path in values(feed.undated_files(), "source_path")] == ["dt=2026-06-31"]
 
 
-def test_the_one_pass_reader_refuses_other_headers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{','.join(reversed(FEED_COLUMNS))}\n{','.join(FIELDS)}\n")
-    with pytest.raises(Exception, match="(?i)header|FAILED_READ_FILE"):
-        read_standard_feed(spark, str(tmp_path)).collect()
-
-
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text(',"\\\r\n\t #\'aé店 ', min_size=1, max_size=8), min_size=80, max_size=80))
 def test_any_channel_survives_an_export(spark, tmp_path_factory, channels):
     folder = str(tmp_path_factory.mktemp("export"))
     lines = frame(spark, FACT, [fact_row(order_item_id=id_, channel=text) for id_, text in enumerate(channels)])
     write_feed(lines, folder)
-    for raw in (read_standard_feed(spark, folder), CsvFeed(spark, folder).rows()):
-        assert values(type_feed(raw), *FEED_COLUMNS) == values(lines, *FEED_COLUMNS)
+    raw = CsvFeed(spark, folder, line_breaks=True).rows()
+    assert values(type_feed(raw), *FEED_COLUMNS) == values(lines, *FEED_COLUMNS)
 
 
 def test_exporting_a_date_again_replaces_only_its_folder(spark, tmp_path):
     write_feed(frame(spark, FACT, [fact_row(), fact_row(order_item_id=2, order_date=NEXT_DAY)]), str(tmp_path))
     write_feed(frame(spark, FACT, [fact_row(order_item_id=3)]), str(tmp_path))
 
-    assert values(read_standard_feed(spark, str(tmp_path)), "order_item_id") == ["2", "3"]
+    assert values(CsvFeed(spark, tmp_path).rows(), "order_item_id") == ["2", "3"]
     (written,) = (tmp_path / f"dt={DAY}").glob("*.csv")
     assert written.read_text() == f"{HEADER}\n3,10,2026-06-01,1,1,2,30.0000,web\n"
 

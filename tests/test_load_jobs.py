@@ -1,13 +1,16 @@
 import math
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from salesmart.operators.checks import BatchRejected
 from salesmart.plans.load import load_folders, load_staged, load_validated
 from salesmart.plans.maintenance import apply_run_events, load_and_refresh, rebuild_summary, repair_unmatched
 from salesmart.plans.resume import resume_loads
-from salesmart.plans.runs import Run
+from salesmart.plans.runs import BatchesFailed, Run
 from salesmart.plans.transform import batch_summaries, stage_lines
 from salesmart.schemas import FACT, FLOAT_BATCH_LINE, RUN_LOG
 from salesmart.sources.parquet_table import ParquetTable
@@ -39,8 +42,10 @@ def mixed(spark):
 
 def test_a_bad_value_keeps_a_batch_out_but_a_failed_check_does_not(mixed, staging, warehouse):
     stage_lines(staging, mixed, [LAST_MONTH, DAY, NEXT_DAY])
-    load_staged(staging, warehouse)
+    with pytest.raises(BatchesFailed) as failure:
+        load_staged(staging, warehouse)
 
+    assert [run.status for run in failure.value.runs] == ["FAILED", "FAILED", "SUCCESS"]
     assert outcomes(warehouse) == [("r1", "FAILED", 1, 1), ("r15", "FAILED", 1, 0), ("r2", "SUCCESS", 1, 1)]
     assert values(warehouse.fact.read(), "order_item_id", "loaded_at") == [
         (1, datetime(2026, 6, 2)),
@@ -52,7 +57,8 @@ def test_a_bad_value_keeps_a_batch_out_but_a_failed_check_does_not(mixed, stagin
 def test_a_missing_folder_fails_its_run_and_a_reload_restamps(spark, staging, parquet_warehouse):
     stage_lines(staging, batches(spark, {NEXT_DAY: {}}), [NEXT_DAY])
     runs = [Run.scheduled(DAY, "lost"), Run.scheduled(NEXT_DAY, "again")]
-    load_staged(staging, parquet_warehouse, runs, restamp=True)
+    with pytest.raises(BatchesFailed, match=f"{DAY}: Nothing is staged"):
+        load_staged(staging, parquet_warehouse, runs, restamp=True)
 
     assert isinstance(runs[0].error, FileNotFoundError)
     assert outcomes(parquet_warehouse) == [("again", "SUCCESS", 1, 1), ("lost", "FAILED", 0, 0)]
@@ -63,7 +69,8 @@ def test_a_missing_folder_fails_its_run_and_a_reload_restamps(spark, staging, pa
 def test_a_batch_restaged_without_lines_clears_its_summary_date(spark, staging, parquet_warehouse):
     for lines in (batches(spark, {DAY: {}}), batches(spark, {})):
         stage_lines(staging, lines, [DAY])
-        load_staged(staging, parquet_warehouse)
+        with pytest.raises(BatchesFailed) if lines.isEmpty() else nullcontext():
+            load_staged(staging, parquet_warehouse)
 
     assert parquet_warehouse.summary.read().isEmpty()
     assert outcomes(parquet_warehouse) == [("r1", "SUCCESS", 1, 1), (f"run-{DAY}", "FAILED", 0, 0)]
@@ -77,12 +84,36 @@ def test_folders_from_another_tool_load_if_their_values_convert(
     lines.withColumn("order_item_id", F.lit(line_id)).drop("dt").write.parquet(str(tmp_path / "lines"))
     batch_summaries(lines).drop("dt").write.parquet(str(tmp_path / "totals"))
 
-    load_folders(tmp_path / "lines", tmp_path / "totals", parquet_warehouse, Run.scheduled(DAY, "new"))
+    with nullcontext() if stored else pytest.raises(BatchRejected):
+        load_folders(tmp_path / "lines", tmp_path / "totals", parquet_warehouse, Run.scheduled(DAY, "new"))
 
     assert outcomes(parquet_warehouse) == [("new", status, 1, len(stored))]
     assert values(parquet_warehouse.fact.read(), "order_item_id", "etl_run_id") == stored
 
 
+def test_loading_a_missing_folder_is_logged_and_then_raised(tmp_path, parquet_warehouse):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_folders(tmp_path / "lines", tmp_path / "totals", parquet_warehouse, Run.scheduled(DAY, "lost"))
+    assert outcomes(parquet_warehouse) == [("lost", "FAILED", 0, 0)]
+
+
+def test_every_run_id_of_a_batch_is_logged_with_its_own_lines(spark, staging, parquet_warehouse):
+    staged = [(DAY, "a"), (DAY, "b"), (DAY, "b"), (NEXT_DAY, "b")]
+    rows = [fact_row(order_item_id=n, dt=dt, order_date=dt, etl_run_id=id_) for n, (dt, id_) in enumerate(staged)]
+    first, _ = stage_lines(staging, frame(spark, FLOAT_BATCH_LINE, rows), [DAY, NEXT_DAY])
+
+    load_staged(staging, parquet_warehouse)
+    load_folders(first.fact_path, first.summary_path, parquet_warehouse, Run.scheduled(DAY, "c"))
+
+    assert outcomes(parquet_warehouse) == [("a", "SUCCESS", 1, 1), ("b", "SUCCESS", 3, 3), ("c", "SUCCESS", 3, 3)]
+
+
+def test_a_refresh_reports_the_batches_that_it_refuses(mixed, parquet_warehouse, caplog):
+    refresh = load_and_refresh(mixed, parquet_warehouse.fact, parquet_warehouse.summary)
+    assert refresh == ([DAY, NEXT_DAY], [LAST_MONTH])
+    assert f"Batch {LAST_MONTH} has values that the warehouse cannot store" in caplog.text
+
+
 def test_a_guarded_load_sets_failing_batches_aside(spark, tmp_path, mixed, parquet_warehouse):
     aside = str(tmp_path / "rejected")
     load_validated(mixed, parquet_warehouse, aside)
@@ -125,7 +156,7 @@ def test_resuming_and_refreshing_work_on_a_new_warehouse(spark, warehouse):
     assert values(report, "previous_status", "status", "fact_rows") == [(None, "SUCCESS", 1)]
 
     moved = batches(spark, {NEXT_DAY: {"order_item_id": DAY.day}})
-    assert load_and_refresh(moved, warehouse.fact, warehouse.summary) == [DAY, NEXT_DAY]
+    assert load_and_refresh(moved, warehouse.fact, warehouse.summary).recomputed_dates == [DAY, NEXT_DAY]
     assert values(warehouse.summary.read(), "summary_date") == [NEXT_DAY]
 
 
@@ -146,7 +177,7 @@ def test_a_moved_line_leaves_its_old_date_even_across_a_stop(spark, parquet_ware
     with stop_before(ParquetTable, step), pytest.raises(Stopped):
         load_and_refresh(correction, fact, summary)
 
-    assert load_and_refresh(correction, fact, summary) == [LAST_MONTH, DAY]
+    assert load_and_refresh(correction, fact, summary).recomputed_dates == [LAST_MONTH, DAY]
     assert values(summary.read(), "summary_date", "gross_revenue") == [(DAY, 60)]
 
 

@@ -1,11 +1,23 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from salesmart.operators import merge
 from salesmart.schemas import FACT
 from salesmart.sources.parquet_table import ParquetTable
-from tests.helpers import DAY, LAST_MONTH, NEXT_DAY, Stopped, fact_row, frame, stop_before, values, write_table
+from tests.helpers import (
+    DAY,
+    LAST_MONTH,
+    NEXT_DAY,
+    Stopped,
+    fact_row,
+    frame,
+    physical_plan,
+    pushed_filters,
+    stop_before,
+    values,
+    write_table,
+)
 
 LAST_YEAR = date(2025, 6, 1)
 
@@ -18,17 +30,36 @@ def lines(spark, dates_by_id):
     return frame(spark, FACT, [fact_row(order_item_id=id_, order_date=day) for id_, day in dates_by_id.items()])
 
 
-def test_an_upsert_rewrites_only_the_periods_that_lose_a_row(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_rows_although_it_corrects_every_month(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    history = {id_: date(2025, id_ % 12 + 1, 28) for id_ in range(1200)}
+    table.append(lines(spark, history))
+    before = set(tmp_path.rglob("*.parquet"))
+    batch = dict.fromkeys([*range(12), 5000], DAY)
+
+    assert table.upsert(lines(spark, batch)) == 13
+
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 13
+    assert dict(values(table.read(), "order_item_id", "order_date")) == history | batch
+    assert table.read([date(2025, 1, 28)]).count() == 99 and table.read().count() == 1201
+
+
+def test_compacting_rewrites_only_the_periods_that_lose_a_row(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.append(lines(spark, {1: LAST_YEAR, 2: LAST_MONTH, 3: DAY}))
     before = table.read()
-
+    table.upsert(lines(spark, {2: LAST_YEAR}))
     table.upsert(lines(spark, {2: DAY, 4: DAY}))
+    corrected = table.read()
+
+    table.compact()
 
     retired = set(before.inputFiles()) - set(table.read().inputFiles())
     assert {path.split("/")[-2] for path in retired} == {"period=2026-05-01"}
-    assert [folder.split("/")[-1] for folder in table.unused_folders()] == ["period=2026-05-01"]
-    assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_YEAR), (2, DAY), (3, DAY), (4, DAY)]
+    assert sorted(folder.split("=")[-1] for folder in table.unused_folders()) == ["2026-05-01", *["corrections"] * 2]
+    assert "Join" not in physical_plan(table.read())
+    for rows in (corrected, table.read()):
+        assert values(rows, "order_item_id", "order_date") == [(1, LAST_YEAR), (2, DAY), (3, DAY), (4, DAY)]
     assert values(before, "order_date") == [LAST_YEAR, LAST_MONTH, DAY]
 
 
@@ -43,20 +74,21 @@ def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
     table = open_table(spark, tmp_path, "month")
 
     table.upsert(lines(spark, {1: LAST_MONTH}))
+    table.compact()
 
     assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_MONTH)]
     assert [path.split("/")[-2] for path in table.read().inputFiles()] == [f"period={LAST_MONTH}"]
 
 
-def test_an_upsert_that_stops_between_its_two_writes_changes_nothing(spark, tmp_path):
+def test_an_upsert_that_stops_after_writing_its_rows_changes_nothing(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.append(lines(spark, {1: LAST_MONTH, 2: LAST_MONTH}))
 
-    with stop_before(merge, "absent_rows"), pytest.raises(Stopped):
+    with stop_before(table, "_publish"), pytest.raises(Stopped):
         table.upsert(lines(spark, {1: DAY}))
 
     assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_MONTH), (2, LAST_MONTH)]
-    assert [folder.split("/")[-1] for folder in table.unused_folders()] == [f"period={DAY}"]
+    assert [folder.split("/")[-1] for folder in table.unused_folders()] == ["period=corrections"]
 
 
 def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
@@ -67,9 +99,12 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     table.adopt(original)
 
     table.upsert(lines(spark, {2: DAY, 3: LAST_YEAR}))
+    table.compact()
     table.upsert(lines(spark, {3: DAY}))
 
     assert values(table.read(), "order_item_id", "order_date") == [(1, LAST_YEAR), (2, DAY), (3, DAY)]
+    assert "LessThan(order_date,2026-05-01)" in pushed_filters(table.read())
+    assert "EqualTo(order_date,2025-06-01)" in pushed_filters(table.read([LAST_YEAR]))
     assert original.read_bytes() == content
     with pytest.raises(FileExistsError):
         table.adopt(original)

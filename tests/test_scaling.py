@@ -15,9 +15,9 @@ from salesmart.operators.ranking import exact_medians, running_totals
 from salesmart.queries import audits, feed, loads, runs, sales, steps
 from salesmart.reports.feed import conflicting_deliveries, row_accounting
 from salesmart.schemas import BIGINT, TEXT, schema
-from salesmart.session import literal_table
+from salesmart.session import literal_table, materialize
 from salesmart.sources.snapshot import Snapshot
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, physical_plan, settings, values
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, physical_plan, pushed_filters, settings, values
 from tests.stated_queries import SQL_OF
 
 JVM_COMPILES_UP_TO = 8000
@@ -97,6 +97,15 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_stored_table(spark):
     assert values(joined) == [(10**7 - 1, 1 - 10**7), (10**7, None)]
 
 
+def test_a_lookup_hands_the_ranges_of_its_keys_to_the_file_scan(spark, as_if_large):
+    stored = materialize(spark.range(10**5).selectExpr("id", "-id AS value"))
+
+    joined = lookup_stored(spark.range(7, 10**6, 60_000), stored, "id")
+
+    assert "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id," in pushed_filters(joined)
+    assert values(joined.dropna()) == [(7, -7), (60_007, -60_007)]
+
+
 def test_running_totals_and_medians_of_groups_that_span_slices(spark, as_if_large):
     draw = random.Random(5)
     groups = {"hot": draw.sample(range(10**6), 900), None: draw.sample(range(99), 50), "lone": [7]}
@@ -114,7 +123,7 @@ def test_running_totals_and_medians_of_groups_that_span_slices(spark, as_if_larg
 
 def test_the_transform_shuffles_once_and_reads_only_what_it_needs(spark, typical):
     snapshot = Snapshot(spark, typical)
-    plan = physical_plan(fact_lines(snapshot.table("order_feed"), snapshot.dimensions))
+    plan = physical_plan(fact_lines(snapshot.feed, snapshot.dimensions))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max" in plan
     assert not re.search("Python|email|product_name", plan)

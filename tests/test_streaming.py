@@ -3,19 +3,20 @@
 import random
 from collections.abc import Callable
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesmart.operators.conform import amounts_as_doubles
 from salesmart.queries import feed_sql, streams_sql
-from salesmart.sources.feed import stream_standard_feed
+from salesmart.sources.feed import CsvFeed
 from salesmart.sources.parquet_table import ParquetTable
 from salesmart.sources.snapshot import TABLES, Snapshot
 from salesmart.streaming import orders
 from salesmart.streaming.runner import Schedule
 from salesmart.streaming.runs import RunMonitor
-from tests.helpers import DAY, NEXT_DAY, assert_matches_sql, deliver, stored_rows, values, write_table
+from tests.helpers import DAY, HEADER, NEXT_DAY, assert_matches_sql, deliver, stored_rows, values, write_table
 
 ARRIVALS = 3
 
@@ -98,7 +99,7 @@ def test_csv_files_are_picked_up_while_the_stream_runs(spark, tmp_path, dimensio
     inbox = tmp_path / "inbox"
     deliver(inbox, DAY, {})
     schedule = Schedule(str(tmp_path / "progress"), interval="100 milliseconds")
-    stream = orders.maintain_summary(stream_standard_feed(spark, str(inbox)), dimensions, tables, schedule)
+    stream = orders.maintain_summary(CsvFeed(spark, inbox).stream(), dimensions, tables, schedule)
     try:
         stream.processAllAvailable()
         assert values(tables.summary.read(), "summary_date") == [DAY]
@@ -112,5 +113,32 @@ def test_csv_files_are_picked_up_while_the_stream_runs(spark, tmp_path, dimensio
 def test_exactly_the_allowed_share_of_rejects_is_no_alert(spark, tmp_path, tables, schedule):
     deliver(tmp_path / "inbox", DAY, {"quantity": "0"}, *[{}] * 9)
     deliver(tmp_path / "inbox", NEXT_DAY, {"quantity": "0"}, *[{}] * 8)
-    orders.watch_quality(stream_standard_feed(spark, str(tmp_path / "inbox")), tables, schedule).awaitTermination()
+    orders.watch_quality(CsvFeed(spark, tmp_path / "inbox").stream(), tables, schedule).awaitTermination()
     assert values(tables.file_quality.read(), "dt", "alert") == [(DAY, False), (NEXT_DAY, True)]
+
+
+def test_each_micro_batch_reads_files_by_their_header_and_looks_lines_up_once(
+    spark, tmp_path, dimensions, tables, schedule
+):
+    lines = [{"order_item_id": str(id_), "channel": '"web' if id_ == 1 else "web"} for id_ in range(1000)]
+    folder = Path(deliver(tmp_path / "inbox", DAY, *lines))
+    backwards = ",".join(reversed(HEADER.split(",")))
+    for line_id in (5, 6):
+        (folder / f"resent-{line_id}.csv").write_text(f"{backwards}\nstore,30,2,1,1,{DAY},11,{line_id}\n")
+    raw = CsvFeed(spark, tmp_path / "inbox").stream(files_per_trigger=1)
+
+    with mock.patch.object(tables.fact, "_scan", wraps=tables.fact._scan) as scanning:
+        orders.maintain_fact(raw, dimensions, tables, schedule).awaitTermination()
+
+    assert scanning.call_count == 3
+    assert values(tables.fact.read(), "channel") == ["store"] * 2 + ["web"] * 998
+
+
+def test_a_stream_folds_its_corrections_in_now_and_then(spark, tmp_path, dimensions, tables):
+    schedule = Schedule(str(tmp_path / "progress"), compact_every=2)
+    for dt in (DAY, NEXT_DAY):
+        deliver(tmp_path / "inbox", dt, {})
+        raw = CsvFeed(spark, tmp_path / "inbox").stream()
+        orders.maintain_fact(raw, dimensions, tables, schedule).awaitTermination()
+
+    assert values(spark.read.parquet(*tables.fact.read().inputFiles()), "order_date") == [NEXT_DAY]
