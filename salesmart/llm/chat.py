@@ -78,7 +78,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     maximal = materialize(endings.join(continued, list(steps), "anti").select("owner"))
 
     kept = lookup(numbered.select(owner, identity, "position"), maximal, "owner", "semi", spread_by="position")
-    wording = said.select(identity, "role", "text").distinct()
+    wording = said.select(identity, "role", "text").dropDuplicates(["identity"])
     return kept.join(wording, "identity").select("identity.conv_id", "position", "role", "text")
 
 

@@ -52,8 +52,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     `benchmark` has `item_id` and `text`. Items that are null or shorter than a shingle match nothing, nor do null or
     empty documents. Long texts are searched whole. Of overlapping windows for one item the most similar is returned,
-    the first in a tie. Repeated rows of either table count once, ids may be null, and other columns are ignored.
-    An empty table gives no rows.
+    the first in a tie. Repeated documents count once, and so do items with the same words, under their lowest id.
+    Ids may be null, other columns are ignored, and an empty table gives no rows.
     """
     leaks = _leaks(docs.select("doc_id", "text"), benchmark, search)
     return leaks.select(F.col("key.id").alias("doc_id"), "item_id", "start", "end", "similarity")
@@ -107,19 +107,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     block = F.expr(f"item DIV {search.block_words}")
     last_block = items.agg(F.max(block)).first()[0] or 0
     scans = [_scan(docs, items.where(block == number), search) for number in range(last_block + 1)]
-    found = lookup(reduce(DataFrame.unionByName, scans), items.select("item", "item_ids"), "item", "inner")
-    return found.select("key", F.explode("item_ids").alias("item_id"), "start", "end", "similarity").distinct()
+    found = lookup(reduce(DataFrame.unionByName, scans), items.select("item", "item_id"), "item", "inner")
+    return found.select("key", "item_id", "start", "end", "similarity").distinct()
 
 
 def _weighed_items(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct items with their shingles' `weights`. An `item` is numbered by how many words come before it."""
     worded = benchmark.select("item_id", folded_words(whole_text()).alias("words")).where(F.size("words") >= width)
-    distinct = materialize(worded.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("ids")))
-    numbered = materialize(
-        running_totals(distinct, ["words"], {"seen": F.size("words")}).selectExpr(
-            "seen - size(words) AS item", "ids.item_id AS item_ids", "words"
-        )
-    )
+    distinct = materialize(worded.groupBy("words").agg(F.min("item_id").alias("item_id")))
+    counted = running_totals(distinct, ["words"], {"seen": F.size("words")})
+    numbered = materialize(counted.selectExpr("seen - size(words) AS item", "item_id", "words"))
     spelled = f"transform(sequence(1, size(words) - {width - 1}), at -> array_join(slice(words, at, {width}), ' '))"
     shingles = numbered.select("item", F.explode(F.array_distinct(F.expr(spelled))).alias("shingle"))
     rarity = shingles.groupBy("shingle").agg(F.log1p(numbered.count() / F.count("*")).alias("weight"))

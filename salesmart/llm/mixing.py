@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import Draws
-from salesmart.llm.rows import fetch_rows, row_key
+from salesmart.llm.rows import repeat_rows, row_key
 from salesmart.llm.texts import whole_text, word_count
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals, with_position
@@ -50,26 +50,26 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     rows are rounded together, and null ids are allowed. Draws are hashes of the row, so reruns agree however the
     work is split. An empty table gives no rows. No text is shuffled, however long, and other columns are ignored.
     """
-    planned = _plan(docs.select("doc_id", "text", "source"), mix)
-    return _repeated(planned, F.col("repeats")).select(
-        F.col("key.id").alias("doc_id"), "origin.source", "size", "source_size", "target", "copies"
-    )
+    rows = _measured(docs.select("doc_id", "text", "source"))
+    planned = rows.select("key").join(materialize(_plan(rows, mix)), "key")
+    return planned.select(F.col("key.id").alias("doc_id"), "origin.source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each row of `docs`, with all its columns, as many times as `plan_mix` says."""
-    return fetch_rows(docs, _repeated(_plan(docs, mix), F.col("repeats") * F.col("copies")).select("key"))
+    return repeat_rows(docs, materialize(_plan(_measured(docs), mix).where("copies > 0").select("key", "copies")))
 
 
-def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct row of `docs`. The source is wrapped in a struct, so that null joins like any value."""
-    sized = docs.select(
-        row_key(docs),
-        F.xxhash64("doc_id", "text").alias("lot"),
-        F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
-        word_count(whole_text()).alias("size"),
-    )
-    units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
+def _measured(docs: DataFrame) -> DataFrame:
+    """The rows without their texts. The source is wrapped in a struct, so that null joins like any value."""
+    lot, size = F.xxhash64("doc_id", "text").alias("lot"), word_count(whole_text()).alias("size")
+    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    return materialize(docs.select(row_key(docs), lot, origin, size))
+
+
+def _plan(rows: DataFrame, mix: Mix) -> DataFrame:
+    """The number of `copies` for each distinct row."""
+    units = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats")))
     sources = units.groupBy("origin").agg(F.expr("sum(size * repeats) AS source_size"), F.expr("count(*) AS units"))
     targets = materialize(_with_targets(_with_weights(materialize(sources), mix), mix))
 
@@ -80,7 +80,7 @@ def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
         "lot",
         (F.col("size") * F.col("repeats")).cast("double").alias("words"),
         (rate - F.floor(rate)).alias("chance"),
-        F.struct("key", "size", "repeats", "source_size", "target", F.floor(rate).alias("certain")).alias("unit"),
+        F.struct("key", "size", "source_size", "target", F.floor(rate).alias("certain")).alias("unit"),
     )
     rounded = _round_up_the_tree(leaves, targets.agg(F.max("units")).first()[0] or 0, mix)
     return rounded.select("origin", "unit.*", (F.col("unit.certain") + F.col("extra").cast("long")).alias("copies"))
@@ -164,7 +164,3 @@ def _trade(holder: Column, comer: Column) -> Column:
 def _holder(seat: Column, words: Column, chance: Column, winners: Column) -> Column:
     """The member of a node whose chance is still open, and the seats of those that have won their extra copy."""
     return F.struct(seat.alias("seat"), words.alias("words"), chance.alias("chance"), winners.alias("winners"))
-
-
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    return rows.withColumn("_", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop("_")

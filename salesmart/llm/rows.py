@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import fits_broadcast, sized
+from salesmart.operators.joins import fits_broadcast, lookup, sized
+from salesmart.session import materialize
+
+_COPIES_PER_TASK = 1000
 
 
 def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
@@ -19,12 +22,31 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
 def fetch_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of `docs` for each decision, found by the decision's `row_key`.
 
-    The decisions' other columns are added, and replace columns of the same name.
+    The decisions' other columns are added, and replace columns of the same name. Repeats of a row are merged before
+    the shuffle, and the decisions about a row that is wanted very often are salted over many tasks.
+    """
+    key = _unused_name(docs)
+    decisions = materialize(decisions.withColumnRenamed("key", key))
+    keyed = docs.withColumn(key, row_key(docs)).drop(*decisions.drop(key).columns)
+    hot = materialize(decisions.groupBy(key).count().where(F.col("count") > _COPIES_PER_TASK).select(key))
+
+    fetched = keyed.dropDuplicates([key]).join(lookup(decisions, hot, key, "anti"), key)
+    if not hot.isEmpty():
+        originals = keyed.join(hot, key, "semi").dropDuplicates([key]).select(key, F.struct("*").alias("row"))
+        copied = lookup(decisions, materialize(originals), key, "inner").drop(key)
+        fetched = fetched.unionByName(copied.select("row.*", *copied.drop("row").columns))
+    return fetched.drop(key)
+
+
+def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each row of `docs` as many times as the `copies` beside its `row_key` say. Rows not listed are dropped.
+
+    No salt tells exact repeats apart. This is a plain join, so that adaptive execution can split them instead.
     """
     key = _unused_name(docs)
-    added = [name for name in decisions.columns if name != "key"]
-    distinct = docs.withColumn(key, row_key(docs)).drop(*added).repartition(key).dropDuplicates([key])
-    return distinct.join(decisions.withColumnRenamed("key", key), key).drop(key)
+    times = f"{key}_times"
+    counted = docs.withColumn(key, row_key(docs)).join(copies.select("key", "copies").toDF(key, times), key)
+    return counted.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop(key, times)
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -57,8 +79,8 @@ def _column(name: str) -> Column:
 
 
 def _unused_name(rows: DataFrame) -> str:
-    taken = {name.lower() for name in rows.columns}
+    """A name that no column starts with."""
     name = "_key"
-    while name in taken:
+    while any(taken.lower().startswith(name) for taken in rows.columns):
         name += "_"
     return name

@@ -93,7 +93,7 @@ def assign_shards(docs: DataFrame, ring: Ring, *carried: Column) -> DataFrame:
     )
     copied = materialize(rows.groupBy("point").count().where("count > 1"))
     queued = lookup(rows, copied, "point", spread_by="draw").withColumn("single", F.isnull("count")).drop("count")
-    entered = materialize(running_totals(queued, ["single", "point", "draw"], {"entered": F.col("load")}))
+    entered = materialize(running_totals(queued, ["single", "point", "draw", "row"], {"entered": F.col("load")}))
 
     arc = bounds_reached([point for point, _ in ring.nodes], F.col("point"))
     arc_loads = sorted(entered.groupBy("single", arc.alias("arc")).agg(F.sum("load")).collect())
@@ -102,7 +102,7 @@ def assign_shards(docs: DataFrame, ring: Ring, *carried: Column) -> DataFrame:
     shard = F.get(long_array(list(stretches.values())), stretch - 1).cast("int")
 
     placed = entered.select("row", "draw", shard.alias("shard"))
-    slotted = running_totals(placed, ["draw"], {"filled": F.lit(1)}, per=["shard"])
+    slotted = running_totals(placed, ["draw", "row"], {"filled": F.lit(1)}, per=["shard"])
     return slotted.select("row.*", "shard", (F.col("filled") - 1).alias("slot"))
 
 

@@ -68,6 +68,15 @@ def test_odd_rows_are_all_written_with_a_slot_each(spark, tmp_path):
     assert values(written.drop("shard", "slot")) == values(docs.drop("shard", "slot"))
 
 
+def test_a_row_that_is_repeated_over_and_over_fills_its_share_of_the_shards(spark):
+    docs = with_clashes(documents(spark, [*ROWS, *[(None, "the same again")] * 1500]))
+
+    sharded = shard_documents(docs, Ring(8)).collect()
+
+    assert_even_and_gapless(sharded, 8)
+    assert Counter(row[:2] for row in sharded) == Counter(values(docs, "doc_id", "text"))
+
+
 def test_an_empty_table(spark):
     assert shard_documents(documents(spark, []), Ring(8)).isEmpty()
 
