@@ -11,6 +11,9 @@ import numpy as np
 
 # Every table of counts starts from this many made-up documents that vote like the corpus as a whole.
 _SMOOTHING = 1.0
+# A labelled document counts this many times. A tree cannot hold every correlation, and unlabelled documents would
+# otherwise bend the hidden label toward explaining the rest, such as which language a text is in.
+_LABEL_WEIGHT = 10
 _TOLERANCE = 1e-6
 
 
@@ -29,11 +32,12 @@ class LabelModel:
     dependence: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, rounds: int = 100) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 100) -> "LabelModel":
         """Fit on distinct rows of 0/1 `votes`, each with its number of documents and its label, NaN if unknown."""
         unknown = np.isnan(labels)
+        counts = np.where(unknown, counts, _LABEL_WEIGHT * counts)
         toxic = np.where(unknown, 1 - 0.3 ** votes.sum(axis=1), labels)
-        for _ in range(rounds):
+        for _ in range(iterations):
             model = cls._maximise(votes, np.stack([counts * (1 - toxic), counts * toxic]))
             before, toxic = toxic, np.where(unknown, model.posterior(votes), labels)
             if np.abs(toxic - before).max(initial=0) < _TOLERANCE:
