@@ -18,19 +18,23 @@ from pyspark.sql.types import StructType
 
 from salesmart.llm.texts import slices
 
-_BYTES_AT_ONCE = 1 << 22
-
 
 @dataclass(frozen=True)
 class Feature:
-    """A kind of feature: its column's `name` and SQL `type`, and what turns texts into non-empty lists of them."""
+    """A kind of feature: its column's `name` and SQL `type`, and what turns texts into non-empty lists of them.
+
+    Those lists are many times larger than the texts, so they are made for `bytes_at_once` of text at a time.
+    """
 
     name: str
     type: str
     extract: Callable[[pa.Array], pa.Array]
+    bytes_at_once: int
 
     def lists(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
-        for part in slices(texts, _BYTES_AT_ONCE):
+        for part in slices(texts, self.bytes_at_once):
+            # Arrow would otherwise hold on to all that earlier parts and tasks have freed.
+            pa.default_memory_pool().release_unused()
             yield self.extract(part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part)
 
 

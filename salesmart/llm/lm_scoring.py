@@ -36,7 +36,8 @@ def score_documents(
     An empty table gives no rows, and other columns are ignored. A task holds about `block_bytes` of text.
     """
     texts = docs.select("doc_id", F.lit(learn_from).eqNullSafe(True).alias("counted"), whole_text().alias("text"))
-    gram, word = Feature("gram", "long", partial(_grams, depth=depth)), Feature("word", "string", _tokens)
+    gram = Feature("gram", "long", partial(_grams, depth=depth), bytes_at_once=1 << 20)
+    word = Feature("word", "string", _tokens, bytes_at_once=4 << 20)
 
     gram_bits = materialize(code_lengths(materialize(count_features(texts, gram)), depth))
     vocabulary = materialize(count_features(texts, word))
