@@ -13,7 +13,7 @@ Where the overlap has no such word, it is doubled until it has one or the text e
 
 import os
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from salesmart.llm.texts import slices, whole_text
+from salesmart.llm.vocabularies import BY_SUFFIX
 
 # A cut spoils the word that it falls in, and through a look-ahead or a moved mark at most the one before.
 _GUARD_WORDS = 2
@@ -32,13 +32,14 @@ _PROBE = "It's  3.50,\tor\n\n é ... 'll do"
 
 @dataclass(frozen=True)
 class Tokenization:
-    """How texts are encoded: by a `tokenizers` JSON definition, with no added special tokens, truncation or padding.
+    """How texts are encoded: by the `definition` in a `tokenizers` .json file or a SentencePiece .model file.
 
     Set `ignores_spacing` for a tokenizer that drops white space and never looks across it. The texts that fit one
     chunk are then counted from their distinct words, which is several times faster. A probe text checks the claim.
     """
 
-    definition: str
+    definition: bytes = field(repr=False)
+    suffix: str
     chunk_chars: int = 16_384
     overlap_chars: int = 256
     ignores_spacing: bool = False
@@ -53,7 +54,7 @@ class Tokenization:
     def from_file(cls, name: str, folder: str | None = None, **options) -> "Tokenization":
         """Only the calling process reads the file. `folder` defaults to the environment's `TOKENIZER_DIR`."""
         path = Path(name) if Path(name).is_absolute() else Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), **options)
+        return cls(path.read_bytes(), path.suffix, **options)
 
     def count(self, text: Column) -> Column:
         """The number of tokens of a text that is not null."""
@@ -109,13 +110,8 @@ class _Encoder:
     """A task's tokenizer."""
 
     def __init__(self, settings: Tokenization):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.settings = settings
-        self.tokenizer = Tokenizer.from_str(settings.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.margin = max((len(one.content) for one in self.tokenizer.get_added_tokens_decoder().values()), default=0)
+        self.vocabulary = BY_SUFFIX[settings.suffix](settings.definition)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         is_huge = pc.utf8_length(texts).to_numpy() > self.settings.chunk_chars
@@ -140,27 +136,24 @@ class _Encoder:
         yield left.ids[first:]
 
     def encodes_words_apart(self, text: str) -> bool:
-        whole, *words = self.tokenizer.encode_batch_fast([text, *text.split()], add_special_tokens=False)
-        return whole.ids == [token for word in words for token in word.ids]
+        whole, *words = self.vocabulary.ids([text, *text.split()])
+        return whole == [token for word in words for token in word]
 
     def _seam(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
         """Where the first stable word that both chunks have begins in each of them."""
-        ours, theirs = (one.words_within(right.start + self.margin, left.end - self.margin) for one in (left, right))
+        margin = self.vocabulary.longest_special
+        ours, theirs = (one.words_within(right.start + margin, left.end - margin) for one in (left, right))
         return next(((token, theirs[word]) for word, token in ours.items() if word in theirs), None)
 
     def _chunk(self, text: str, start: int, end: int) -> _Chunk:
-        encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
-        offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2) + start
-        edges = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1, append=-2))
+        tokens = self.vocabulary.tokens(text[start:end])
+        offsets = np.array(tokens.offsets, np.int64).reshape(-1, 2) + start
+        edges = np.flatnonzero(np.diff(tokens.words, prepend=-1, append=-2))
         spans = np.column_stack([offsets[edges[:-1], 0], offsets[edges[1:] - 1, 1]])
-        return _Chunk(start, min(end, len(text)), np.array(encoding.ids, np.int32), edges, spans)
+        return _Chunk(start, min(end, len(text)), np.array(tokens.ids, np.int32), edges, spans)
 
     def _counts_at_once(self, texts: pa.Array) -> Sequence[int]:
-        return [
-            len(encoding)
-            for part in slices(texts, 1 << 15)
-            for encoding in self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-        ]
+        return [len(ids) for part in slices(texts, 1 << 15) for ids in self.vocabulary.ids(part.to_pylist())]
 
     def _counts_by_word(self, texts: pa.Array) -> Sequence[int]:
         words = pc.ascii_split_whitespace(texts)

@@ -1,3 +1,4 @@
+import os
 from functools import cache
 
 import numpy as np
@@ -5,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from salesmart.llm.token_counts import Tokenization, _Encoder, count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
-WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
+TOKENIZERS = WORD_LEVEL, BYTE_LEVEL, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 AWKWARD_PIECES = [
     *("word", " ", "  ", "\n", " " * 70, "'s", "'", "ll", "123", ".", "!!!", "Σ", "İ", "😀", "漢字", "x" * 90),
     *("<|endoftext|>", "<|", "e", "\u0301", "\u0323" * 40, "\u1100", "\u1161", "\u11a8", " a b c d e f g h "),
@@ -21,11 +24,19 @@ def small_chunks(name):
     return _Encoder(Tokenization.from_file(name, chunk_chars=64, overlap_chars=8))
 
 
+@cache
+def library(name):
+    path = f"{os.environ['TOKENIZER_DIR']}/{name}"
+    return SentencePieceProcessor(model_file=path) if name == PIECES else Tokenizer.from_file(path)
+
+
 def at_once(name, text):
-    return small_chunks(name).tokenizer.encode(text or "", add_special_tokens=False).ids
+    if name == PIECES:
+        return library(name).encode(text or "")
+    return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+@pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(AWKWARD_PIECES), min_size=30, max_size=200).map("".join))
 def test_spliced_chunks_give_the_tokens_of_the_whole_text(name, text):
@@ -41,7 +52,7 @@ def test_an_overlap_widens_past_a_long_word_and_then_narrows_again():
     assert max(map(len, pieces[-20:])) < 200 < max(map(len, pieces))
 
 
-@pytest.mark.parametrize("name, ignores_spacing", [(WORD_LEVEL, True), (WORD_LEVEL, False), (BYTE_LEVEL, False)])
+@pytest.mark.parametrize("name, ignores_spacing", [(WORD_LEVEL, True), *((name, False) for name in TOKENIZERS)])
 def test_counts_of_odd_rows_equal_the_tokenizer_s_own(spark, name, ignores_spacing):
     rows = [*ODD_ROWS, (1, "".join(AWKWARD_PIECES)), (2, " ".join(AWKWARD_PIECES))]
     tokenization = Tokenization.from_file(name, ignores_spacing=ignores_spacing)
