@@ -1,10 +1,12 @@
 """Every ready-made query that SQL can state returns what DuckDB does, on typical, awkward and empty data."""
 
+import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from salesmart.queries import Query, loads, loads_sql
+from salesmart.sources.snapshot import TABLES
 from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
 from tests.stated_queries import SQL_OF
 
@@ -44,3 +46,15 @@ def test_backfill_logs_each_batch_with_its_first_failed_check(spark, any_snapsho
     ]
     assert_same_rows(outcomes, run_sql(any_snapshot, loads_sql.BACKFILL_OUTCOMES)[1])
     assert all(row.started_at <= row.finished_at for row in logged)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [loads.load_batch, loads.load_staged_batches, loads.refresh_touched_summary_dates, loads.resume_unfinished_loads],
+    ids=lambda query: query.__name__,
+)
+def test_loads_of_batches_with_many_run_ids_and_bad_amounts(spark, tmp_path, typical, query):
+    for name in TABLES:
+        source = "restaged_order_items" if name == "staged_order_items" else name
+        shutil.copyfile(f"{typical}/{source}.parquet", tmp_path / f"{name}.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), SQL_OF[query])
