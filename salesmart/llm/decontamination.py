@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.expressions import whole_text
 from salesmart.llm.hamming_index import HammingIndex, window_fingerprints, word_hashes, word_spans
 from salesmart.llm.rows import row_key, without_rows
-from salesmart.llm.texts import as_text, folded_points, folded_words, slices, whole_text
+from salesmart.llm.texts import as_text, folded_points, folded_words, slices
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals
 from salesmart.session import materialize

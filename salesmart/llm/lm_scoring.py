@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.context_tree import code_lengths
+from salesmart.llm.expressions import whole_text
 from salesmart.llm.feature_sums import Feature, count_features, sum_over_features
-from salesmart.llm.texts import byte_windows, whole_text
+from salesmart.llm.texts import byte_windows
 from salesmart.session import materialize
 
 # Neither can occur in a text once its case and spacing are evened out.

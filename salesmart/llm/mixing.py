@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import Draws
+from salesmart.llm.expressions import whole_text, word_count
 from salesmart.llm.rows import repeat_rows, row_key
-from salesmart.llm.texts import whole_text, word_count
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals, with_position
 from salesmart.session import materialize

@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.expressions import whole_text
 from salesmart.llm.rows import bounds_reached, fetch_rows, long_array, row_key
-from salesmart.llm.texts import whole_text
 from salesmart.operators.components import connected_groups
 from salesmart.operators.joins import lookup
 from salesmart.session import materialize

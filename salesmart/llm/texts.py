@@ -1,9 +1,8 @@
-"""Text handling that several operators share: column expressions, and array helpers for use inside tasks."""
+"""Texts as arrays inside tasks: slices of bounded size, byte windows, and folded case and punctuation."""
 
 import unicodedata
 from collections.abc import Iterator
 from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
 
 
-def whole_text(name: str = "text") -> Column:
-    """The text as tasks get it: null is empty, and bytes that are not UTF-8 are replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
-
-
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
-
-
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def folded_words(text: Column) -> Column:
     """The runs of letters, marks and digits in a text that is not null, in lower case."""
 

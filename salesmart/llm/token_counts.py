@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import slices, whole_text
+from salesmart.llm.expressions import whole_text
+from salesmart.llm.texts import slices
 from salesmart.llm.vocabularies import BY_SUFFIX
 
 # A cut spoils the word that it falls in, and through a look-ahead or a moved mark at most the one before.

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import whole_text
+from salesmart.llm.expressions import whole_text
 from salesmart.llm.toxicity.cues import mine_cues
 from salesmart.llm.toxicity.label_model import LabelModel
 from salesmart.llm.toxicity.voters import Voters
@@ -25,6 +25,8 @@ from salesmart.operators.joins import lookup
 from salesmart.session import materialize
 
 THRESHOLD = 0.3
+# Sums over partitions differ in their last bits from run to run. Rounding the weights hides that.
+_WEIGHT_PLACES = 3
 
 
 @dataclass(frozen=True)
@@ -137,5 +139,5 @@ def _fit_classifier(taught: DataFrame, signals: int, training: Training) -> tupl
         weightCol="weight", regParam=1 / (total * training.weight_scale**2), standardization=False, tol=1e-5
     )
     fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    weights = fitted.coefficients.toArray().tolist()
-    return fitted.intercept, weights[:signals], weights[signals:]
+    intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in (fitted.intercept, *fitted.coefficients))
+    return intercept, weights[:signals], weights[signals:]

@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import lower_ascii
+from salesmart.llm.expressions import lower_ascii
 from salesmart.operators.joins import lookup
 from salesmart.session import materialize
 
