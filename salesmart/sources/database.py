@@ -86,12 +86,17 @@ class Database:
                 raise
         return counts
 
+    def texts(self, query: str) -> list[list[str | None]]:
+        """The few rows of an aggregate query, with every value as text."""
+        with self.connect() as connection:
+            result, rows = connection.createStatement().executeQuery(query), []
+            while result.next():
+                rows.append([result.getString(index + 1) for index in range(result.getMetaData().getColumnCount())])
+            return rows
+
     def numbers(self, query: str) -> list[int]:
         """The one row of an aggregate query over integers, with 0 for null."""
-        with self.connect() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getLong(index + 1) for index in range(result.getMetaData().getColumnCount())]
+        return [int(value or 0) for value in self.texts(query)[0]]
 
     def has_table(self, name: str) -> bool:
         try:
@@ -138,7 +143,7 @@ class DatabaseTable:
         self._missing_ok = missing_ok
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """Read in parallel key ranges. Spark asks the database only for the columns that are used."""
+        """Read in parallel ranges of the key or date. Spark asks the database only for the columns that are used."""
         database = self.database
         if self._missing_ok and not database.has_table(self.name):
             return literal_table(self.spark, [], self.schema)
@@ -272,7 +277,7 @@ class DatabaseTable:
         come in clumps. So the fullest range is halved again and again, as measured by the database.
         """
         if self.key is None or self.schema[self.key].dataType != BIGINT:
-            return ["1 = 1"]
+            return self._date_ranges(wanted) if self.date_column else ["1 = 1"]
         key = f'"{self.key}"'
 
         def measure(condition: str) -> tuple[int, int, int]:
@@ -289,8 +294,25 @@ class DatabaseTable:
             heapq.heapreplace(fullest_first, measure(f"{key} BETWEEN {low} AND {middle}"))
             heapq.heappush(fullest_first, measure(f"{key} BETWEEN {middle + 1} AND {high}"))
 
-        cuts = sorted(low for _, low, _ in fullest_first)[1:]
-        if not cuts:
-            return ["1 = 1"]
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return _ranges_between(key, sorted(low for _, low, _ in fullest_first)[1:])
+
+    def _date_ranges(self, wanted: str) -> list[str]:
+        """`_key_ranges` for a table without a numeric key. It is cut between days."""
+        day = f'"{self.date_column}"'
+        query = f"SELECT {day}, COUNT(*) FROM {self.name} WHERE {day} IS NOT NULL AND {wanted} GROUP BY {day}"
+        counts = sorted((text, int(count)) for text, count in self.database.texts(query))
+        share = max(sum(count for _, count in counts) / self.database.connections, self.database.rows_per_round_trip)
+        cuts, gathered = [], 0
+        for text, count in counts:
+            if gathered >= share:
+                cuts, gathered = [*cuts, f"CAST('{text}' AS DATE)"], 0
+            gathered += count
+        return _ranges_between(day, cuts)
+
+
+def _ranges_between(column: str, cuts: Sequence[object]) -> list[str]:
+    """Conditions of which every row meets exactly one, given ascending SQL values to cut at."""
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]

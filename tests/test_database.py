@@ -1,5 +1,7 @@
 """These run against the Derby that is embedded in Spark's process."""
 
+from datetime import timedelta
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
@@ -114,3 +116,10 @@ def test_a_named_jdbc_class_is_loaded_before_connecting(spark, database):
     assert table_count(Database(spark, database.url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})) == 0
     with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
         table_count(Database(spark, database.url, {"driver": "no.such.Class"}))
+
+
+def test_a_table_without_a_numeric_key_is_read_in_ranges_of_days(spark, database):
+    days = [None, *(DAY + timedelta(number % 6) for number in range(60))]
+    summary = Warehouse.in_database(Database(spark, database.url, connections=3, rows_per_round_trip=5)).summary
+    summary.append(frame(spark, SUMMARY, [{"summary_date": day} for day in days]))
+    assert values(summary.read().groupBy(F.spark_partition_id()).count(), "count") == [20, 20, 21]
