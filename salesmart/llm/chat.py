@@ -35,6 +35,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """The `maximal_conversations` as `conv_id`, `part` from 0, `n_turns`, `text` and `loss_spans`.
 
     The spans are the `start` and `end`, in code points, of what is trained on. A null text is rendered as empty.
+    Texts are not escaped, so use the spans rather than searching for the template's markers.
     """
     role = F.coalesce("role", F.lit(template.missing_role))
     turn = F.struct(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.chat import format_chats
 from salesmart.llm.decontamination import contamination_report
+from salesmart.llm.expressions import whole_text
 from salesmart.llm.lm_scoring import score_documents
 from salesmart.llm.mixing import Mix, plan_mix
 from salesmart.llm.near_duplicates import SimHash, near_duplicate_groups
@@ -45,7 +46,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and a checksum of its text."""
-    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    checksum = F.crc32(whole_text()).alias("text_crc32")
     placed = assign_shards(table(spark, data_dir, "documents"), RING, stored_size().alias("size"), checksum)
     law, grown_shard = F.lit(RING.balance).alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -111,8 +111,8 @@ def shard_documents(docs: DataFrame, ring: Ring) -> DataFrame:
     return fetch_rows(docs, assign_shards(docs, ring, row_key(docs)).drop("doc_id"))
 
 
-def write_shards(docs: DataFrame, ring: Ring, path: str, rows_per_file: int = 100_000) -> None:
-    """Write a new Parquet table with a folder for each shard, whose files are in the order of their slots."""
-    sharded = shard_documents(docs, ring).repartition("shard", F.floor(F.col("slot") / rows_per_file))
-    writer = sharded.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write `shard_documents` as a new Parquet table with a folder per shard. Each file is in the order of slots."""
+    gathered = sharded.repartition("shard", F.floor(F.col("slot") / rows_per_file))
+    writer = gathered.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy("shard").parquet(path)

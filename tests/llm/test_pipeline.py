@@ -9,9 +9,10 @@ from tests.helpers import stored_rows, values
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
 
-def test_the_pipeline_leaves_clean_distinct_documents_in_even_shards(spark, typical):
-    rows = corpus_pipeline.run(spark, typical).collect()
+def test_the_pipeline_leaves_clean_distinct_documents_in_even_shards(spark, tmp_path, typical):
+    corpus_pipeline.main([typical, str(tmp_path / "shards")])
 
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     originals = {row["doc_id"]: row for row in stored_rows(typical, "documents")}
     copies = Counter(row.doc_id for row in rows)
     texts = [originals[doc_id]["text"] for doc_id in copies]

@@ -61,7 +61,7 @@ def test_sizes_are_even_although_one_text_is_a_third_of_the_rows(spark):
 def test_odd_rows_are_all_written_with_a_slot_each(spark, tmp_path):
     docs = with_clashes(documents(spark, ODD_ROWS))
 
-    write_shards(docs, Ring(3), str(tmp_path / "shards"))
+    write_shards(shard_documents(docs, Ring(3)), str(tmp_path / "shards"))
 
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_even_and_gapless(written.collect(), 3)
