@@ -3,13 +3,17 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `labels` and `benchmark` tables.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.files import TemporaryFolder
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import drop_near_duplicates
 from salesmart.llm.queries import MIX, RING, SIMHASH, table, training_labels
-from salesmart.llm.sharding import shard_documents
+from salesmart.llm.sharding import shard_documents, write_shards
 from salesmart.llm.toxicity.classifier import drop_toxic, train_toxicity
 from salesmart.session import scratch_folder, scratch_scope, write_and_read
 
@@ -49,10 +53,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is written to the shared folder and read back from there."""
-    docs = table(spark, sf_dir, "documents")
-    results = scratch_folder(spark, "corpus")
+    """Take `documents` through all stages. Each result is kept in the shared folder until the next one is written."""
+    docs, results, earlier = table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus"), None
     for name, stage in STAGES:
+        folder = TemporaryFolder(spark, results, name)
         with scratch_scope():
-            docs = write_and_read(stage(spark, docs, sf_dir), f"{results}/{name}")
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder.path}/documents")
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    given = parser.parse_args(argv)
+    write_shards(run(SparkSession.builder.appName("corpus").getOrCreate(), given.tables), given.output)
+
+
+if __name__ == "__main__":
+    main()
