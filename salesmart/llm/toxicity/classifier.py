@@ -120,12 +120,17 @@ def _fit_classifier(taught: DataFrame, signals: int, training: Training) -> tupl
 
     Each case is an example of both classes, by its chance to be in them. It counts as far as the label model is sure
     of it, so that known labels settle what the voters leave open.
+
+    Density is fitted around its usual value. A weight that the prior keeps at zero then means that density does not
+    matter, and a cue that has never misled still counts in full in a long text.
     """
+    sightings = taught.select("count", F.explode("signals.density").alias("density"))
+    usual = round(sightings.selectExpr("sum(count * density) / sum(count)").first()[0] or 0.0, _WEIGHT_PLACES)
     density_of = F.map_from_entries("signals")
     densities = F.transform(F.sequence(F.lit(0), F.lit(signals - 1)), lambda signal: density_of[signal])
     features = F.concat(
         F.transform(densities, lambda density: density.isNotNull().cast("double")),
-        F.transform(densities, lambda density: F.coalesce(density, F.lit(0.0))),
+        F.transform(densities, lambda density: F.coalesce(density - usual, F.lit(0.0))),
     )
     sure = taught.select(features.alias("features"), "toxic", F.expr("count * pow(2 * toxic - 1, 2) AS sureness"))
     both_classes = "stack(2, 1D, sureness * toxic, 0D, sureness * (1 - toxic)) AS (label, weight)"
@@ -140,4 +145,5 @@ def _fit_classifier(taught: DataFrame, signals: int, training: Training) -> tupl
     )
     fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
     intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in (fitted.intercept, *fitted.coefficients))
-    return intercept, weights[:signals], weights[signals:]
+    at_usual, slopes = weights[:signals], weights[signals:]
+    return intercept, [weight - slope * usual for weight, slope in zip(at_usual, slopes)], slopes
