@@ -27,7 +27,8 @@ def fetch_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     key = _unused_name(docs)
     decisions = materialize(decisions.withColumnRenamed("key", key))
-    keyed = docs.withColumn(key, row_key(docs)).drop(*decisions.drop(key).columns)
+    # Stored fields are nullable. A join that had to cast the key for that would shuffle the texts a second time.
+    keyed = docs.withColumn(key, row_key(docs).cast(decisions.schema[key].dataType)).drop(*decisions.drop(key).columns)
     hot = materialize(decisions.groupBy(key).count().where(F.col("count") > _COPIES_PER_TASK).select(key))
 
     fetched = keyed.dropDuplicates([key]).join(lookup(decisions, hot, key, "anti"), key)
