@@ -12,31 +12,28 @@ Where the overlap has no such word, it is doubled until it has one or the text e
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import whole_text
-from salesmart.llm.texts import slices
-from salesmart.llm.vocabularies import BY_SUFFIX
+from salesmart.llm.vocabularies import BY_SUFFIX, SpacedVocabulary
 
 # A cut spoils the word that it falls in, and through a look-ahead or a moved mark at most the one before.
 _GUARD_WORDS = 2
-_PROBE = "It's  3.50,\tor\n\n é ... 'll do"
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """How texts are encoded: by the `definition` in a `tokenizers` .json file or a SentencePiece .model file.
 
-    Set `ignores_spacing` for a tokenizer that drops white space and never looks across it. The texts that fit one
-    chunk are then counted from their distinct words, which is several times faster. A probe text checks the claim.
+    Set `ignores_spacing` for a tokenizer that drops white space and never looks across it. A task then encodes each
+    distinct word only once, which is several times faster. A probe text checks the claim.
     """
 
     definition: bytes = field(repr=False)
@@ -48,8 +45,8 @@ class Tokenization:
     def __post_init__(self):
         if not 0 < 2 * self.overlap_chars <= self.chunk_chars:
             raise ValueError("A chunk must hold an overlap at either end")
-        if self.ignores_spacing and not _Encoder(self).encodes_words_apart(_PROBE):
-            raise ValueError("This tokenizer's tokens depend on white space")
+        # A faulty definition or claim should fail here, and not in every task.
+        _Encoder(self)
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None, **options) -> "Tokenization":
@@ -64,7 +61,7 @@ class Tokenization:
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(self)
             for texts in batches:
-                yield pa.array(np.concatenate([encoder.counts(part) for part in slices(texts, 1 << 25)]))
+                yield pa.array([sum(map(len, encoder.spliced(one.as_py()))) for one in texts], pa.int64())
 
         return token_count(text)
 
@@ -112,18 +109,14 @@ class _Encoder:
 
     def __init__(self, settings: Tokenization):
         self.settings = settings
-        self.vocabulary = BY_SUFFIX[settings.suffix](settings.definition)
-
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        is_huge = pc.utf8_length(texts).to_numpy() > self.settings.chunk_chars
-        count_single_chunks = self._counts_by_word if self.settings.ignores_spacing else self._counts_at_once
-        counts = np.zeros(len(texts), np.int64)
-        counts[~is_huge] = count_single_chunks(texts.filter(~is_huge))
-        counts[is_huge] = [sum(map(len, self.spliced(text.as_py()))) for text in texts.filter(is_huge)]
-        return counts
+        vocabulary = BY_SUFFIX[settings.suffix](settings.definition)
+        self.vocabulary = SpacedVocabulary(vocabulary) if settings.ignores_spacing else vocabulary
 
     def spliced(self, text: str) -> Iterator[np.ndarray]:
-        """The text's tokens, chunk by chunk."""
+        """The text's tokens, chunk by chunk. A text of one chunk has no seam, and needs no offsets."""
+        if len(text) <= self.settings.chunk_chars:
+            yield np.asarray(self.vocabulary.ids([text])[0], np.int32)
+            return
         stride = self.settings.chunk_chars - self.settings.overlap_chars
         left, first = self._chunk(text, 0, self.settings.chunk_chars), 0
         overlap = self.settings.overlap_chars
@@ -136,10 +129,6 @@ class _Encoder:
                 left, overlap = self._chunk(text, left.start, left.end + overlap), 2 * overlap
         yield left.ids[first:]
 
-    def encodes_words_apart(self, text: str) -> bool:
-        whole, *words = self.vocabulary.ids([text, *text.split()])
-        return whole == [token for word in words for token in word]
-
     def _seam(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
         """Where the first stable word that both chunks have begins in each of them."""
         margin = self.vocabulary.longest_special
@@ -152,13 +141,3 @@ class _Encoder:
         edges = np.flatnonzero(np.diff(tokens.words, prepend=-1, append=-2))
         spans = np.column_stack([offsets[edges[:-1], 0], offsets[edges[1:] - 1, 1]])
         return _Chunk(start, min(end, len(text)), np.array(tokens.ids, np.int32), edges, spans)
-
-    def _counts_at_once(self, texts: pa.Array) -> Sequence[int]:
-        return [len(ids) for part in slices(texts, 1 << 15) for ids in self.vocabulary.ids(part.to_pylist())]
-
-    def _counts_by_word(self, texts: pa.Array) -> Sequence[int]:
-        words = pc.ascii_split_whitespace(texts)
-        encoded = words.flatten().dictionary_encode()
-        counts = np.array(self._counts_at_once(encoded.dictionary), np.int32)[encoded.indices.to_numpy()]
-        # Even an empty text splits into one empty word, so no run is empty.
-        return np.add.reduceat(counts, words.offsets.to_numpy()[:-1])

@@ -1,7 +1,10 @@
 """Two tokenizer libraries behind one interface. Neither adds special tokens, truncates or pads."""
 
 import os
+from array import array
 from collections.abc import Sequence
+from itertools import compress, repeat
+from operator import is_
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +12,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _SPACE_PIECE = "▁"
+_PROBE = "It's  3.50,\tor\n\n é ... 'll do"
+# A remembered run takes its own bytes, its ids, and about this much for Python's bookkeeping.
+_BYTES_PER_ENTRY = 120
+_REMEMBERED_BYTES = 128 << 20
+_LONGEST_RUN = 256
 
 
 class Tokens(NamedTuple):
@@ -61,4 +69,53 @@ class PieceVocabulary:
         return Tokens(ids, encoding["offsets"], starts.cumsum())
 
 
+class SpacedVocabulary:
+    """The same tokens as a vocabulary that drops white space and never looks across it, several times faster.
+
+    Each run between ASCII white space is encoded once and remembered, and counts as one word. A text with a very long
+    run is left to the vocabulary itself, which knows finer words.
+    """
+
+    def __init__(self, vocabulary: JsonVocabulary | PieceVocabulary):
+        self._vocabulary = vocabulary
+        self._packed_ids: dict[bytes, bytes] = {}
+        self._room = _REMEMBERED_BYTES
+        self.longest_special = vocabulary.longest_special
+        if list(self.ids([_PROBE])[0]) != vocabulary.ids([_PROBE])[0]:
+            raise ValueError("This tokenizer's tokens depend on white space")
+
+    def ids(self, texts: list[str]) -> list[Sequence[int]]:
+        return [self._joined(runs) if (runs := self._runs(text)) else self._vocabulary.ids([text])[0] for text in texts]
+
+    def tokens(self, text: str) -> Tokens:
+        if not (runs := self._runs(text)):
+            return self._vocabulary.tokens(text)
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        is_space = (points == 32) | (points >= 9) & (points <= 13)
+        spans = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2)
+        words = np.repeat(np.arange(len(runs)), np.fromiter(map(len, runs), int) // np.dtype(np.intc).itemsize)
+        return Tokens(self._joined(runs), spans[words], words)
+
+    def _runs(self, text: str) -> list[bytes] | None:
+        """The packed ids of each of the text's runs, or None if one is too long."""
+        runs = text.encode().split()
+        if self._room < 0:
+            self._packed_ids, self._room = {}, _REMEMBERED_BYTES
+        found = list(map(self._packed_ids.get, runs))
+        gaps = list(compress(range(len(runs)), map(is_, found, repeat(None))))
+        new = list({runs[gap] for gap in gaps})
+        if max(map(len, new), default=0) > _LONGEST_RUN:
+            return None
+        packed = [array("i", ids).tobytes() for ids in self._vocabulary.ids([run.decode() for run in new])]
+        self._packed_ids.update(zip(new, packed))
+        self._room -= sum(map(len, new + packed)) + _BYTES_PER_ENTRY * len(new)
+        for gap in gaps:
+            found[gap] = self._packed_ids[runs[gap]]
+        return found
+
+    @staticmethod
+    def _joined(runs: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(runs), np.intc)
+
+
 BY_SUFFIX = {".json": JsonVocabulary, ".model": PieceVocabulary}

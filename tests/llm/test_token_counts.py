@@ -13,15 +13,16 @@ from salesmart.llm.token_counts import Tokenization, _Encoder, count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
 TOKENIZERS = WORD_LEVEL, BYTE_LEVEL, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+SETUPS = [(WORD_LEVEL, True), *((name, False) for name in TOKENIZERS)]
 AWKWARD_PIECES = [
     *("word", " ", "  ", "\n", " " * 70, "'s", "'", "ll", "123", ".", "!!!", "Σ", "İ", "😀", "漢字", "x" * 90),
-    *("<|endoftext|>", "<|", "e", "\u0301", "\u0323" * 40, "\u1100", "\u1161", "\u11a8", " a b c d e f g h "),
+    *("<|endoftext|>", "<|", "e", "\u0301", "\u0323" * 40, "\u1100", "\u1161", "\u11a8", " a b c d e f g h ", "\x1c"),
 ]
 
 
 @cache
-def small_chunks(name):
-    return _Encoder(Tokenization.from_file(name, chunk_chars=64, overlap_chars=8))
+def small_chunks(name, ignores_spacing=False):
+    return _Encoder(Tokenization.from_file(name, chunk_chars=64, overlap_chars=8, ignores_spacing=ignores_spacing))
 
 
 @cache
@@ -36,11 +37,11 @@ def at_once(name, text):
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize("name, ignores_spacing", SETUPS)
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(AWKWARD_PIECES), min_size=30, max_size=200).map("".join))
-def test_spliced_chunks_give_the_tokens_of_the_whole_text(name, text):
-    assert np.concatenate([*small_chunks(name).spliced(text)]).tolist() == at_once(name, text)
+def test_spliced_chunks_give_the_tokens_of_the_whole_text(name, ignores_spacing, text):
+    assert np.concatenate([*small_chunks(name, ignores_spacing).spliced(text)]).tolist() == at_once(name, text)
 
 
 def test_an_overlap_widens_past_a_long_word_and_then_narrows_again():
@@ -52,7 +53,7 @@ def test_an_overlap_widens_past_a_long_word_and_then_narrows_again():
     assert max(map(len, pieces[-20:])) < 200 < max(map(len, pieces))
 
 
-@pytest.mark.parametrize("name, ignores_spacing", [(WORD_LEVEL, True), *((name, False) for name in TOKENIZERS)])
+@pytest.mark.parametrize("name, ignores_spacing", SETUPS)
 def test_counts_of_odd_rows_equal_the_tokenizer_s_own(spark, name, ignores_spacing):
     rows = [*ODD_ROWS, (1, "".join(AWKWARD_PIECES)), (2, " ".join(AWKWARD_PIECES))]
     tokenization = Tokenization.from_file(name, ignores_spacing=ignores_spacing)
