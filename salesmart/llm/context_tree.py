@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.rows import one_group_per_task
+
 SUBTREE_DEPTH = 2
 MAX_DEPTH = 6
 _GRAMS_AT_ONCE = 100_000
@@ -65,7 +67,7 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     recent_bytes = F.shiftright("gram", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND(256**SUBTREE_DEPTH - 1)
     groves = max(math.ceil(grams.count() / _GRAMS_AT_ONCE), grams.sparkSession.sparkContext.defaultParallelism)
     dealt = grams.select("gram", "count", F.pmod(F.hash(recent_bytes), F.lit(groves)).alias("grove"))
-    subtrees = dealt.repartition(groves, "grove").groupBy("grove")
+    subtrees = one_group_per_task(dealt, "grove", groves)
 
     def roots(grove: pa.Table) -> pa.Table:
         found = [levels[-1] for _, _, levels in _decisions(grove, depth)]

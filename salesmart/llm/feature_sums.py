@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.llm.rows import one_group_per_task
 from salesmart.llm.texts import slices
 
 
@@ -32,9 +33,9 @@ class Feature:
     bytes_at_once: int
 
     def lists(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+        # Arrow would otherwise hold on to all that earlier steps and tasks have freed.
+        pa.default_memory_pool().release_unused()
         for part in slices(texts, self.bytes_at_once):
-            # Arrow would otherwise hold on to all that earlier parts and tasks have freed.
-            pa.default_memory_pool().release_unused()
             yield self.extract(part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part)
 
 
@@ -60,9 +61,9 @@ def sum_over_features(texts: DataFrame, tables: Sequence[tuple[Feature, DataFram
     """The rows of `texts` with `text` replaced by the sum, over its features, of each value column of each table.
 
     A table must have each feature of the texts once. The texts are shuffled once, into `blocks` blocks by a hash of
-    the whole row, and a task holds one block at a time.
+    the whole row, and a task holds one block.
     """
-    blocked = texts.withColumn("block", F.expr(f"pmod(hash(*), {blocks})")).groupBy("block")
+    blocked = one_group_per_task(texts.withColumn("block", F.expr(f"pmod(hash(*), {blocks})")), "block", blocks)
     answers = [_distinct_features(blocked, feature).join(table, feature.name) for feature, table in tables]
     answered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answers)
 
@@ -78,7 +79,7 @@ def sum_over_features(texts: DataFrame, tables: Sequence[tuple[Feature, DataFram
                 result = result.append_column(name, sums[name])
         return result
 
-    return blocked.cogroup(answered.groupBy("block")).applyInArrow(add_up, schema)
+    return blocked.cogroup(one_group_per_task(answered, "block", blocks)).applyInArrow(add_up, schema)
 
 
 def _distinct_features(blocked: GroupedData, feature: Feature) -> DataFrame:

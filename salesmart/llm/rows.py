@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import fits_broadcast, lookup, sized
@@ -58,6 +58,11 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "anti").drop(key)
 
 
+def one_group_per_task(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that counts from 0. Hashing so few values would give some tasks several and others none."""
+    return rows.repartitionById(groups, number).groupBy(number)
+
+
 def bounds_reached(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending `bounds` are at most `value`, by binary search. A null reaches none."""
     table = long_array(bounds)
