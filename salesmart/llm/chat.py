@@ -8,13 +8,17 @@ of an earlier turn elsewhere is a snapshot of that longer one, and an anti-join
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals
 from salesmart.session import materialize
 
+# The id is wrapped in a struct `owner`, so that null joins like any value.
+_PART = ("owner", "part")
+_HALVES = ("high", "low")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -37,15 +41,16 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     The spans are the `start` and `end`, in code points, of what is trained on. A null text is rendered as empty.
     Texts are not escaped, so use the spans rather than searching for the template's markers.
     """
-    role = F.coalesce("role", F.lit(template.missing_role))
-    turn = F.struct(
-        "position",
-        F.replace(F.lit(template.header), F.lit("{role}"), role).alias("header"),
-        F.concat(F.coalesce("text", F.lit("")), F.lit(template.footer)).alias("body"),
-        role.isin(*template.trained_roles).alias("trained"),
-    )
-    part = F.expr(f"(position - 1) DIV {template.turns_per_part}").alias("part")
-    parts = maximal_conversations(turns).groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    def rendered(turn: Column) -> Column:
+        role = F.coalesce(turn["role"], F.lit(template.missing_role))
+        return F.struct(
+            F.replace(F.lit(template.header), F.lit("{role}"), role).alias("header"),
+            F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(template.footer)).alias("body"),
+            role.isin(*template.trained_roles).alias("trained"),
+        )
+
+    parts = maximal_conversations(turns, template.turns_per_part).withColumn("turns", F.transform("turns", rendered))
     return parts.select(
         "conv_id",
         "part",
@@ -55,32 +60,53 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns (`conv_id`, `position` from 1, `role`, `text`) of the conversations that start no longer one.
+def maximal_conversations(turns: DataFrame, turns_per_part: int = ChatTemplate.turns_per_part) -> DataFrame:
+    """The conversations that start no longer one, as `conv_id`, `part` from 0, and its `turns` of `role` and `text`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. Conversations are compared by their roles and whole texts, not by
     their turn numbers, and of equal ones the lowest id stays. Repeated rows count once. Null turn numbers come last,
     and turns with the same number are ordered by a hash of their content. Otherwise null is a value like any other,
-    also as an id. An empty table gives no rows, and other columns are ignored.
+    also as an id. An empty table gives no rows, and other columns are ignored. Texts are shuffled once.
     """
-    said = turns.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
-    said = said.withColumn("content", F.unhex(F.md5(F.to_json(F.array("role", "text")))))
-    identity = F.struct("conv_id", "turn", "content").alias("identity")
-
-    distinct = materialize(said.select("conv_id", "turn", "content").distinct())
-    in_order = [F.col("turn").asc_nulls_last(), "content"]
-    numbered = materialize(running_totals(distinct, in_order, {"position": F.lit(1)}, per=["conv_id"]))
-    steps = {half: F.xxhash64(F.lit(half), "position", "content").cast("decimal(20, 0)") for half in ("high", "low")}
-    prefixes = running_totals(numbered, ["position"], steps, per=["conv_id"])
-
-    owner = F.struct("conv_id").alias("owner")
-    endings = prefixes.where("position = total_position").groupBy(*steps).agg(F.min(owner).alias("owner"))
-    continued = prefixes.where("position < total_position").select(*steps).distinct()
-    maximal = materialize(endings.join(continued, list(steps), "anti").select("owner"))
-
-    kept = lookup(numbered.select(owner, identity, "position"), maximal, "owner", "semi", spread_by="position")
-    wording = said.select(identity, "role", "text").dropDuplicates(["identity"])
-    return kept.join(wording, "identity").select("identity.conv_id", "position", "role", "text")
+    wording = F.struct(*(F.col(name).cast("string").alias(name) for name in ("role", "text")))
+    rank = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.unhex(F.md5(F.to_json(wording))).alias("content"))
+    said = turns.select(F.struct("conv_id").alias("owner"), rank.alias("rank"), wording.alias("wording"))
+    parts = _with_parts(said, turns_per_part).groupBy(*_PART)
+
+    outlines = materialize(parts.agg(F.sort_array(F.collect_set("rank"))["content"].alias("contents")))
+    worded = parts.agg(F.sort_array(F.collect_set(F.struct("rank", "wording")))["wording"].alias("turns"))
+    kept = worded.join(_maximal_parts(outlines, turns_per_part), list(_PART))
+    return kept.select("owner.conv_id", "part", "turns")
+
+
+def _with_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only the turns of overlong conversations have to be counted off for that."""
+    overlong = materialize(said.groupBy("owner").count().where(F.col("count") > turns_per_part))
+    their_turns = materialize(said.join(overlong, "owner", "semi").select("owner", "rank").distinct())
+    counted = running_totals(their_turns, ["rank"], {"position": F.lit(1)}, per=["owner"])
+    later = counted.selectExpr("owner", "rank", f"(position - 1) DIV {turns_per_part} AS part").where("part > 0")
+    return lookup(said, materialize(later), ["owner", "rank"]).fillna({"part": 0})
+
+
+def _maximal_parts(outlines: DataFrame, turns_per_part: int) -> DataFrame:
+    """The rolling hash has two halves, each the sum of the turns' hashes so far, which depend on their positions."""
+    placed = outlines.select(*_PART, F.posexplode("contents").alias("seat", "content"))
+    hashes = {half: F.xxhash64(F.lit(half), "part", "seat", "content").cast("decimal(20, 0)") for half in _HALVES}
+    steps = placed.withColumns(hashes).drop("content")
+    totals = [F.sum(half).alias(half) for half in _HALVES]
+
+    full_parts = steps.groupBy(*_PART).agg(*totals, F.count("*").alias("size")).where(F.col("size") == turns_per_part)
+    carried = {f"earlier_{half}": F.col(half) for half in _HALVES}
+    summed = running_totals(materialize(full_parts), ["part"], carried, per=["owner"])
+    earlier = materialize(summed.selectExpr("owner", "part + 1 AS part", *carried))
+    so_far = Window.partitionBy(*_PART).orderBy("seat").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.zeroifnull(F.sum(half).over(so_far)) + F.zeroifnull(f"earlier_{half}") for half in _HALVES]
+    continued = lookup(steps, earlier, _PART).select(*before).toDF(*_HALVES).distinct()
+
+    wholes = steps.groupBy("owner").agg(*totals, F.max("part").alias("last_part"))
+    firsts = wholes.groupBy(*_HALVES).agg(F.min(F.struct("owner", "last_part")).alias("first"))
+    maximal = firsts.join(continued, list(_HALVES), "anti")
+    return maximal.selectExpr("first.owner", "explode(sequence(0L, first.last_part)) AS part")
 
 
 def _loss_spans(turns: Column) -> Column:

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from salesmart.llm.chat import ChatTemplate, format_chats, maximal_conversations
 from tests.helpers import AS_IF_LARGE, settings, values
 from tests.llm.corpus import rows_of, with_clashes
@@ -12,18 +14,20 @@ def turns(spark, rows):
     return rows_of(spark, "conv_id long, turn long, role string, text string", rows)
 
 
-def test_only_conversations_that_start_no_other_stay(spark):
+@pytest.mark.parametrize(("size", "conditions"), [(1000, {}), (2, AS_IF_LARGE)])
+def test_only_conversations_that_start_no_other_stay(spark, size, conditions):
     draw = random.Random(1)
     options = [("user", "a"), ("assistant", "a"), ("user", None), (None, "user")]
     chats = [(("system", "hello"), *draw.choices(options, k=draw.randint(0, 4))) for _ in range(400)]
     rows = [(n, n + 2 * place, *turn) for n, chat in enumerate(chats) for place, turn in enumerate(chat)]
 
-    with settings(spark, AS_IF_LARGE):
-        kept = values(maximal_conversations(turns(spark, draw.sample(rows, len(rows)))))
+    with settings(spark, conditions):
+        kept = values(maximal_conversations(turns(spark, draw.sample(rows, len(rows))), size))
 
     prefixes = {chat[:length] for chat in chats for length in range(len(chat))}
     maximal = sorted(chats.index(chat) for chat in set(chats) - prefixes)
-    assert kept == [(n, place, *turn) for n in maximal for place, turn in enumerate(chats[n], 1)]
+    starts = [(n, start) for n in maximal for start in range(0, len(chats[n]), size)]
+    assert kept == [(n, start // size, list(chats[n][start : start + size])) for n, start in starts]
 
 
 def test_snapshots_collapse_into_one_rendering_with_its_loss_spans(spark):
