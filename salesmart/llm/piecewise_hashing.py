@@ -4,9 +4,11 @@ A hash that rolls over the last few bytes cuts a text into pieces, and each piec
 cuts depend on nothing but nearby content, so an edit changes only its own letters, and the edit distance between two
 short signatures stands for that between two long texts. A fingerprint reads `size:signature:signature`, for pieces of
 about `size` bytes and of twice that, so that texts of somewhat different lengths still have a block size in common.
+
+Repetitive text triggers all the time or never. Pieces therefore have a least and a greatest length (Muthitacharoen,
+Chen and Mazières, 2001), which keeps signatures short and gives every part of a text its share of the letters.
 """
 
-from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -22,6 +24,8 @@ _LETTERS = f"{ascii_uppercase}{ascii_lowercase}{digits}+/"
 # Multiplying by this odd number, 2**64 over the golden ratio, lets every byte of a window reach the highest bits.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 20
+# A piece is at most this many times shorter or longer than the block size.
+_SPREAD = 4
 
 
 def fingerprint_documents(docs: DataFrame, pieces: int = 64) -> DataFrame:
@@ -70,31 +74,29 @@ def _unedited(one: Column, other: Column) -> Column:
 
 
 def _fingerprint(data: bytes, pieces: int) -> str:
-    """A repetitive text may trigger far too seldom, and then takes a smaller block size."""
     size = 1 << (max(len(data) - 1, 0) // pieces).bit_length()
-    fine, coarse = _cuts(data, size, 2 * pieces)
-    while size > 1 and len(fine) < pieces // 4:
-        size //= 2
-        fine, coarse = _cuts(data, size, 2 * pieces)
-    return f"{size}:{_signature(data, fine)}:{_signature(data, coarse)}"
-
+    fine, coarse = _triggers(data, size)
+    return f"{size}:{_signature(data, fine, size)}:{_signature(data, coarse, 2 * size)}"
 
-def _cuts(data: bytes, size: int, most: int) -> tuple[list[int], list[int]]:
-    """The offsets at which the rolling hash triggers for `size`, and for twice that.
 
-    After `most` cuts, which only a repetitive text reaches, the rest of the text is one piece.
-    """
+def _triggers(data: bytes, size: int) -> tuple[bytearray, bytearray]:
+    """For `size` and for twice that, a flag per byte that says whether the rolling hash triggers there."""
     padded = bytes(WINDOW_BYTES - 1) + data
-    fine, coarse = [], []
+    fine, coarse = bytearray(), bytearray()
     for start in range(0, len(data), _BYTES_AT_ONCE):
         windows = byte_windows(padded[start : start + _BYTES_AT_ONCE + WINDOW_BYTES - 1], WINDOW_BYTES)
         rolling = windows.view(np.uint64) * _SCRAMBLE
-        for cuts, block_size in ((fine, size), (coarse, 2 * size)):
-            triggers = np.flatnonzero(rolling <= np.uint64((2**64 - 1) // block_size))
-            cuts += (triggers[: most - len(cuts)] + start + 1).tolist()
+        for flags, block_size in ((fine, size), (coarse, 2 * size)):
+            flags += (rolling <= np.uint64((2**64 - 1) // block_size)).tobytes()
     return fine, coarse
 
 
-def _signature(data: bytes, cuts: list[int]) -> str:
-    spans = pairwise([0, *cuts, len(data)])
-    return "".join([_LETTERS[xxhash.xxh64_intdigest(data[start:end]) % 64] for start, end in spans if start < end])
+def _signature(data: bytes, triggers: bytearray, size: int) -> str:
+    shortest, longest = max(size // _SPREAD, 1), size * _SPREAD
+    letters, start = [], 0
+    while start < len(data):
+        trigger = triggers.find(1, start + shortest - 1, start + longest)
+        end = start + longest if trigger < 0 else trigger + 1
+        letters.append(_LETTERS[xxhash.xxh64_intdigest(data[start:end]) % len(_LETTERS)])
+        start = end
+    return "".join(letters)

@@ -21,6 +21,23 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     assert min(inserted) > 0.85 and 0.4 < mean(halved) < 0.6 and max(likenesses(spark, texts)) < 0.2
 
 
+def test_a_repetitive_opening_counts_only_for_its_share_of_the_text(spark):
+    openings = [(f"{prose(seed, 12)}\n" * 1000)[:12_000] for seed in range(100)]
+    body, other = prose(500, 9000)[:36_000], prose(501, 9000)[:36_000]
+
+    same_opening = likenesses(spark, [(opening + body, opening + other) for opening in openings])
+    same_body = likenesses(spark, [(opening + body, other[:12_000] + body) for opening in openings])
+
+    assert all(0 < opening < body + 0.2 and opening < 0.7 for opening, body in zip(same_opening, same_body))
+    assert min(same_body) > 0.35
+
+
+def test_a_signature_is_short_but_never_a_single_piece_however_repetitive_the_text():
+    for period in range(1, 200):
+        size, fine, _ = piecewise_hashing._fingerprint((bytes(range(period)) * 2**14)[: 2**14], 64).split(":")
+        assert size == "256" and 16 <= len(fine) <= 256
+
+
 def test_signatures_are_compared_only_at_a_common_block_size(spark):
     cases = [
         ("4:abcd:xy", "4:abed:zz", 0.75),
