@@ -5,6 +5,7 @@ So texts are grouped in blocks. A block asks once for each distinct feature that
 the table. The commonest feature then costs one row per block, like the rarest, so that no key is hot.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,8 +17,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.llm.rows import one_group_per_task
+from salesmart.llm.rows import one_group_per_task, row_key
 from salesmart.llm.texts import slices
+from salesmart.operators.joins import lookup
+from salesmart.session import materialize
+
+# About what a row takes up in a block besides its text.
+_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -57,12 +63,29 @@ def count_features(texts: DataFrame, feature: Feature) -> DataFrame:
     return tallied.groupBy(feature.name).agg(F.sum("count").alias("count"))
 
 
-def sum_over_features(texts: DataFrame, tables: Sequence[tuple[Feature, DataFrame]], blocks: int) -> DataFrame:
+def sum_over_features(texts: DataFrame, tables: Sequence[tuple[Feature, DataFrame]], block_bytes: int) -> DataFrame:
     """The rows of `texts` with `text` replaced by the sum, over its features, of each value column of each table.
 
-    A table must have each feature of the texts once. The texts are shuffled once, into `blocks` blocks by a hash of
-    the whole row, and a task holds one block.
+    A table must have each feature of the texts once. The texts are shuffled once, into blocks of about `block_bytes`
+    by a hash of the whole row, and a task holds one block. No hash parts the exact repeats of a row. So if they would
+    fill a block, the row is summed once, and the result is handed to all of them.
     """
+    rows = materialize(texts.select(row_key(texts), (F.octet_length("text") + _BYTES_PER_ROW).alias("bytes")))
+    total_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
+    blocks = max(math.ceil(total_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    repeats = rows.groupBy("key").agg((F.sum("bytes") - F.max("bytes")).alias("bytes"))
+    hot = materialize(repeats.where(F.col("bytes") > block_bytes).select("key"))
+    if hot.isEmpty():
+        return _sum_in_blocks(texts, tables, blocks)
+
+    keyed = texts.select("*", row_key(texts))
+    originals = keyed.join(hot, "key", "semi").dropDuplicates(["key"])
+    sums = materialize(_sum_in_blocks(keyed.join(hot, "key", "anti").unionByName(originals), tables, blocks))
+    handed_on = lookup(rows.select("key"), materialize(sums.join(hot, "key", "semi")), "key", "inner")
+    return sums.join(hot, "key", "anti").unionByName(handed_on).drop("key")
+
+
+def _sum_in_blocks(texts: DataFrame, tables: Sequence[tuple[Feature, DataFrame]], blocks: int) -> DataFrame:
     blocked = one_group_per_task(texts.withColumn("block", F.expr(f"pmod(hash(*), {blocks})")), "block", blocks)
     answers = [_distinct_features(blocked, feature).join(table, feature.name) for feature, table in tables]
     answered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answers)

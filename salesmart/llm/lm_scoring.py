@@ -47,9 +47,8 @@ def score_documents(
         "word", "1L AS n_tokens", "bigint(count > 0) AS n_known", "log10(count + 1) AS log_counts"
     )
 
-    corpus_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    blocks = max(math.ceil(corpus_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    sums = sum_over_features(texts, [(gram, gram_bits.selectExpr("*", "1L AS n_bytes")), (word, word_terms)], blocks)
+    gram_terms = gram_bits.selectExpr("*", "1L AS n_bytes")
+    sums = sum_over_features(texts, [(gram, gram_terms), (word, word_terms)], block_bytes)
     return sums.select(
         "doc_id",
         (~F.col("counted")).alias("held_out"),

@@ -3,12 +3,14 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm.context_tree import code_lengths
+from salesmart.llm.feature_sums import Feature, sum_over_features
 from salesmart.llm.lm_scoring import score_documents
-from tests.helpers import AS_IF_LARGE, assert_same_rows, settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, values
 from tests.llm.corpus import ODD_ROWS, ascii_words, documents, prose, rows_of, with_clashes
 
 DEPTH = 3
@@ -78,6 +80,21 @@ def test_odd_rows_get_the_unigram_figures_and_garbled_text_costs_more(spark):
     assert 2 * cost[1] < cost[2] and all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_a_row_that_is_repeated_over_and_over_swells_no_block(spark):
+    rows = [*((n, prose(n, 20)) for n in range(100)), *[(None, prose(0, 30))] * 3000, *[(5, prose(5, 20))] * 2]
+    texts = rows_of(spark, "doc_id long, text string", rows)
+
+    def words_of_a_small_block(block):
+        assert len(block) < 100
+        return pc.ascii_split_whitespace(block)
+
+    word = Feature("word", "string", words_of_a_small_block, bytes_at_once=1 << 30)
+    lengths = texts.selectExpr("explode(split(text, ' ')) AS word").distinct()
+    sums = sum_over_features(texts, [(word, lengths.selectExpr("word", "bigint(length(word)) AS letters"))], 100_000)
+
+    assert Counter(values(sums)) == Counter((doc_id, len(text.replace(" ", ""))) for doc_id, text in rows)
+
+
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "some text")]), learn_from=False).collect()
     assert (row.train_tokens, row.base_score, row.bits_per_byte) == (0, 0.0, pytest.approx(8))
