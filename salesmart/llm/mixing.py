@@ -2,8 +2,12 @@
 
 A source's target asks for a fractional number of copies of each of its documents. Two documents at a time trade
 their fractions at random until one of them is whole (Deville and Tillé, 1998). A trade keeps their joint number of
-words, and in expectation each one's own. So every document has its fair chance, yet a source misses its target by
-less than one document. Trades take place in small groups, whose leftovers meet on the next level of a tree.
+words, and in expectation each one's own. Trades take place in small groups of documents of similar size, whose
+leftovers meet on the next level of a tree.
+
+One leftover per size band reaches a source's root. These are rounded from the longest down, and the shorter ones make
+up for the longer. Only there does the target go before a document's fair chance. A source thus misses its target by
+at most half its longest document, and usually by less than a short one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +24,9 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import running_totals, with_position
 from salesmart.session import materialize
 
+# With bands this narrow, the leftovers of the shorter ones together outweigh any single leftover.
+_BANDS_PER_DOUBLING = 3
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -114,7 +121,7 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _round_up_the_tree(leaves: DataFrame, most_units: int, mix: Mix) -> DataFrame:
-    """Turn each `chance` into the verdict `extra`. Every level has `fan_in` times fewer rows than the one below."""
+    """Turn each `chance` into the verdict `extra`. Every level has `fan_in` times fewer nodes than the one below."""
     draws = Draws(mix.seed, "lot")
     can_trade = F.expr("words > 0 AND chance > 0 AND chance < 1")
     levels = [leaves]
@@ -122,14 +129,43 @@ def _round_up_the_tree(leaves: DataFrame, most_units: int, mix: Mix) -> DataFram
         traders = levels[-1].where(can_trade).withColumn("draw", draws.uniform(f"trade {len(levels)}"))
         traded = _trade_within_nodes(traders).withColumn("node", F.expr(f"node DIV {mix.fan_in}"))
         levels.append(materialize(traded))
-    settled = reduce(DataFrame.unionByName, [level.where(~can_trade) for level in levels[:-1]], levels[-1])
-    return settled.withColumn("extra", draws.uniform("leftover") < F.col("chance"))
+    levels = [level.withColumn("draw", draws.uniform("leftover")) for level in levels]
+    settled = [level.where(~can_trade).selectExpr("origin", "unit", "draw < chance AS extra") for level in levels]
+    return reduce(DataFrame.unionByName, settled, _round_at_roots(levels[-1].where(can_trade)))
+
+
+def _round_at_roots(leftovers: DataFrame) -> DataFrame:
+    """Settle each source's leftovers, of which it has one per size band, longest first."""
+    member = F.struct("words", "lot", "draw", "chance", "unit")
+    roots = leftovers.groupBy("origin").agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
+    mass = F.aggregate("members", F.lit(0.0), lambda total, one: total + one["words"] * one["chance"])
+    room = F.aggregate("members", F.lit(0.0), lambda total, one: total + one["words"])
+    opening = _account(mass, F.lit(0.0), room, F.array().cast("array<boolean>"))
+    extras = F.aggregate("members", opening, _settle)["extras"]
+    return roots.select("origin", F.inline(F.arrays_zip(F.col("members.unit").alias("unit"), extras.alias("extra"))))
+
+
+def _settle(account: Column, member: Column) -> Column:
+    """Round a leftover at random, with its share of the debt, unless the shorter ones can make up for only one way."""
+    words, room = member["words"], account["room"] - member["words"]
+    excess, lack = (F.greatest(miss, F.lit(0.0)) for miss in (words - account["wanted"], account["wanted"] - room))
+    at_random = member["draw"] < member["chance"] + F.try_divide(account["debt"], account["room"])
+    extra = F.when(excess == lack, at_random).otherwise(excess < lack)
+    taken = F.when(extra, words).otherwise(0.0)
+    debt = account["debt"] + words * member["chance"] - taken
+    return _account(account["wanted"] - taken, debt, room, F.array_append(account["extras"], extra))
+
+
+def _account(wanted: Column, debt: Column, room: Column, extras: Column) -> Column:
+    """In words: what is still to be taken, what the settled leftovers took too little, and what the open ones hold."""
+    return F.struct(wanted.alias("wanted"), debt.alias("debt"), room.alias("room"), extras.alias("extras"))
 
 
 def _trade_within_nodes(traders: DataFrame) -> DataFrame:
-    """Leave at most one fractional `chance` in each node."""
+    """Leave at most one fractional `chance` in each size band of each node."""
     member = F.struct("lot", "draw", "words", "chance", "unit")
-    nodes = traders.groupBy("origin", "node").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    band = F.floor(F.log2("words") * _BANDS_PER_DOUBLING).alias("band")
+    nodes = traders.groupBy("origin", "node", band).agg(F.sort_array(F.collect_list(member)).alias("members"))
     seated = F.transform("members", lambda one, seat: one.withField("seat", seat))
     first = F.col("members")[0]
     opening = _holder(F.lit(0), first["words"], first["chance"], F.array().cast("array<int>"))

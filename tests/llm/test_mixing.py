@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -31,6 +32,16 @@ def test_targets_are_capped_and_reshared_and_met_within_one_document(spark):
     assert sorted(plan) == sorted(rerun) and len(plan) == len(sources)
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark):
+    draw = random.Random(1)
+    docs = documents(spark, [(n, "w " * round(2 ** draw.uniform(2, 12)), f"s{n % 20}") for n in range(1000)])
+
+    plan = plan_mix(docs, Mix((5, 2, 1), fan_in=8)).collect()
+
+    assert taken_by_source(plan) == pytest.approx({row.source: row.target for row in plan}, rel=0.005)
+    assert all(abs(row.copies - row.target / row.source_size) < 1 for row in plan) and len(plan) == 1000
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = documents(spark, [(n, "w " * (1, 10, 100)[n % 3], "ab"[n % 2]) for n in range(12_000)])
 
