@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, lookup_each, sized
+from salesmart.operators.partitioning import spread_by_key
 from salesmart.operators.ranking import running_totals
 from salesmart.reports.sales import product_pairs
 from salesmart.session import materialize
@@ -55,10 +56,12 @@ def _candidates(bought: DataFrame, rules: DataFrame, best_sellers: DataFrame) ->
     by_rule = applied.selectExpr("customer_id", "leads_to AS product_id", "lines * confidence AS evidence")
     # Stacking the owned products under the others strikes them out within the same shuffle.
     owned = bought.selectExpr("customer_id", "product_id", "true AS owned")
+    stacked = by_rule.unionByName(best_sellers, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
+    pair = ["customer_id", "product_id"]
+    # Rules multiply a task's purchases into mostly distinct pairs. Summing before the shuffle would hold them all.
     return (
-        by_rule.unionByName(best_sellers, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        spread_by_key(stacked, pair, stacked.count())
+        .groupBy(*pair)
         .agg(F.expr("coalesce(sum(evidence), 0) AS evidence"), F.count("owned").alias("owned"))
         .where("owned = 0")
         .drop("owned")

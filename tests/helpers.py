@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
@@ -170,3 +171,19 @@ def pushed_filters(rows: DataFrame) -> str:
     """The conditions that reach the file scans."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "100000"}):
         return " ".join(re.findall(r"PushedFilters: \[.*?\]", physical_plan(rows)))
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    ids = {id_ for job in jvm_context.statusTracker().getJobIdsForTag(tag) for id_ in tracker.getJobInfo(job).stageIds}
+    known = (jvm_context.statusStore().lastStageAttempt(id_) for id_ in sorted(ids) if tracker.getStageInfo(id_))
+    stages.extend(stage for stage in known if stage.numCompleteTasks())
