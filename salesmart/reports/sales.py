@@ -8,6 +8,7 @@ from salesmart.functions.text import comparison_key
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.enrichment import price_list
 from salesmart.operators.joins import lookup, lookup_each
+from salesmart.operators.partitioning import spread_by_key
 from salesmart.operators.ranking import running_totals
 from salesmart.operators.summary import sales_totals
 from salesmart.schemas import CHANNELS
@@ -49,12 +50,14 @@ def monthly_cube(fact: DataFrame) -> DataFrame:
     `total_level` adds 4, 2 and 1 for totalling over month, category and country. A plain cube with two
     distinct counts would expand each line 24-fold before the shuffle. Here an id's distinct cells are
     first brought together, and are then expanded and deduplicated in place, without another shuffle.
+    The tasks are sized for the rows that this expansion can yield.
     """
     lines = fact.select("*", month_of("order_date"))
     group = ["total_level", *_CUBE_AXES]
     ids = lines.selectExpr(*_CUBE_AXES, "stack(2, true, order_id, false, customer_id) AS (is_order, id)")
+    expanded_count = 2 * fact.count() * 2 ** len(_CUBE_AXES)
     distinct_counts = (
-        _at_every_level(ids.distinct().repartition("is_order", "id"))
+        _at_every_level(spread_by_key(ids.distinct(), ["is_order", "id"], expanded_count))
         .distinct()
         .groupBy(*group)
         .agg(F.expr("count_if(is_order) AS order_count"), F.expr("count_if(NOT is_order) AS customer_count"))
