@@ -29,6 +29,12 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads. Unlike `planned_bytes`, it is not multiplied by joins."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is known to be within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

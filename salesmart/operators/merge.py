@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import among_dates, scheduled_load_time
 from salesmart.operators.conform import to_warehouse_types
-from salesmart.operators.joins import lookup_stored
+from salesmart.operators.joins import lookup_stored, planned_bytes, source_bytes
 from salesmart.operators.ranking import greatest_row
 
 
@@ -22,10 +22,17 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str]
 
 
 def keep_stored(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The changes, with the target's values in `columns` wherever the target has their key."""
+    """The changes, with the target's values in `columns` wherever the target has their key.
+
+    Narrowing the target to the changed keys means writing the changes down and shuffling them anew. That does
+    not pay once they outweigh the few columns that are needed of the target.
+    """
     if not columns:
         return changes
-    return _overwritten(lookup_stored(changes, _packed(target, key, columns), key), changes.columns, columns)
+    stored = _packed(target, key, columns)
+    is_bulk = source_bytes(changes) >= planned_bytes(stored)
+    matched = changes.join(stored, key, "left") if is_bulk else lookup_stored(changes, stored, key)
+    return _overwritten(matched, changes.columns, columns)
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -90,13 +90,13 @@ class ArchivedFeed(Feed):
 
         A row goes to the `dt=` folder that its path named, or else to `dt=unknown`. The path itself may
         not be a legal name on this file system, so it travels in an extra column. Each of the given
-        `dates` gets a folder, if need be with just a header.
+        `dates` gets a folder, if need be with just a header. The files are read whole anyway, so they are gzipped.
         """
         folder = F.coalesce(F.nullif(batch_folder_name(F.col(ORIGIN_COLUMN)), F.lit("")), F.lit("unknown"))
         rows = self.rows(dates).withColumnRenamed("source_path", ORIGIN_COLUMN)
         for day in dates or ():
             write_batch(rows.limit(0), root, day)
-        _write_csv(rows.withColumn("dt", folder), root)
+        _write_csv(rows.withColumn("dt", folder), root, "gzip")
 
 
 class CsvFeed(Feed):
@@ -141,8 +141,8 @@ class CsvFeed(Feed):
         return [f"{self.root}/{literal_glob(name)}" for name in wanted]
 
 
-def _write_csv(rows: DataFrame, root: str) -> None:
-    replacing_writer(rows).options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root)
+def _write_csv(rows: DataFrame, root: str, compression: str = "none") -> None:
+    replacing_writer(rows).options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root, compression=compression)
 
 
 def write_feed(lines: DataFrame, root: str) -> None:
