@@ -7,15 +7,22 @@ The links are never listed. A basket's products pay their shares into one pool,
 pool less what it paid in itself. That is the same sum, at a cost that follows the number of lines.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.baskets import Baskets
+from salesmart.operators.baskets import SMALL_BASKET_LINES, Baskets
 from salesmart.operators.joins import lookup, repeated_lookup
 from salesmart.session import LoopState, materialize
 
 _ITERATIONS_PER_PLAN = 4
 
+# From each product's `share` to rows of `product_id` and `amount`, which add up to what each product receives.
+_Draw = Callable[[DataFrame], DataFrame]
+
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its `score`. The scores add up to 1.
@@ -24,27 +31,26 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     """
     sizes = materialize(baskets.items().groupBy("order_id").agg(F.count("*").alias("size")))
     items = materialize(lookup(baskets.items(), sizes, "order_id"))
-    products = materialize(
-        items.groupBy("product_id").agg(F.expr("sum(size - 1) AS strength"), F.expr("count_if(size > 1) AS pools"))
-    )
+    products = materialize(items.groupBy("product_id").agg(F.expr("sum(size - 1) AS strength")))
     count, unlinked = products.selectExpr("greatest(count(*), 1)", "count_if(strength = 0)").first()
     linked = products.where("strength > 0")
-    members = _pool_members(items.where("size > 1"), linked)
-    pools = materialize(members.select("pool").distinct())
+    small = items.where(F.col("size").between(2, SMALL_BASKET_LINES)).drop("size")
+    large = items.where(F.col("size") > SMALL_BASKET_LINES).drop("size")
 
     # What everyone gets regardless of links. For the unlinked products that is their whole score.
     baseline = 1 / count
     shares, state = linked.select("product_id", (baseline / F.col("strength")).alias("share")), LoopState()
-    with (
-        repeated_lookup(members.select("product_id", "pool"), shares, "product_id") as payers_with,
-        repeated_lookup(members, pools.withColumn("amount", F.lit(0.0)), "pool") as drawers_with,
-    ):
+    with ExitStack() as layouts:
+        kinds = [layouts.enter_context(_small_pools(small, shares))]
+        if not large.isEmpty():
+            kinds.append(layouts.enter_context(_large_pools(large, shares)))
         for remaining in reversed(range(iterations)):
             baseline = (1 - damping + damping * unlinked * baseline) / count
-            paid = payers_with(shares).groupBy("pool").agg(F.sum("share").alias("amount"))
-            share = (baseline + damping * F.sum(F.col("draws") * F.col("amount"))) / F.max("strength")
-            shares = drawers_with(paid).groupBy("product_id").agg(share.alias("share"))
-            if remaining % _ITERATIONS_PER_PLAN == 0:
+            drawn = reduce(DataFrame.unionByName, (draw(shares) for draw in kinds))
+            share = (baseline + damping * F.sum("amount")) / F.max("strength")
+            shares = drawn.unionByName(linked, allowMissingColumns=True).groupBy("product_id").agg(share.alias("share"))
+            # With both kinds of pools a round reads the shares several times, so they are stored every time.
+            if len(kinds) > 1 or remaining % _ITERATIONS_PER_PLAN == 0:
                 shares = state.replace_with(shares)
 
     scored = products.join(shares, "product_id", "left").join(baskets.neighbour_counts(), "product_id", "left")
@@ -52,15 +58,26 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     return scored.select("product_id", F.zeroifnull("neighbours").alias("neighbours"), score.alias("score"))
 
 
-def _pool_members(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each `product_id` with its `strength`, each `pool` that it pays into, and how often it `draws` that.
+@contextmanager
+def _small_pools(items: DataFrame, first_shares: DataFrame) -> Iterator[_Draw]:
+    """Each basket is summed where its rows lie. If the shares can be broadcast, no basket moves between rounds."""
+    from_the_others = F.sum("share").over(Window.partitionBy("order_id")) - F.col("share")
+    with repeated_lookup(items, first_shares, "product_id", then_by="order_id") as payers_with:
+        yield lambda shares: payers_with(shares).select("product_id", from_the_others.alias("amount"))
 
-    Its own payments are taken off through a pool of its own, which it draws a negative number of times.
-    """
-    in_baskets = lookup(items, products, "product_id").selectExpr(
-        "product_id", "strength", "struct(false AS own, order_id AS id) AS pool", "1L AS draws"
-    )
-    alone = products.selectExpr(
-        "product_id", "strength", "struct(true AS own, product_id AS id) AS pool", "-pools AS draws"
-    )
-    return materialize(in_baskets.unionByName(alone))
+
+@contextmanager
+def _large_pools(items: DataFrame, first_shares: DataFrame) -> Iterator[_Draw]:
+    """A basket may be too large for one task, so its pool is summed by many and then handed back to its products."""
+    pools = materialize(items.select("order_id").distinct()).withColumn("amount", F.lit(0.0))
+    with (
+        repeated_lookup(items, first_shares, "product_id") as payers_with,
+        repeated_lookup(items, pools, "order_id") as drawers_with,
+    ):
+
+        def draw(shares: DataFrame) -> DataFrame:
+            payers = payers_with(shares)
+            drawn = drawers_with(payers.groupBy("order_id").agg(F.sum("share").alias("amount"))).drop("order_id")
+            return drawn.unionByName(payers.selectExpr("product_id", "-share AS amount"))
+
+        yield draw

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.ids import among_ids
+from salesmart.operators.partitioning import spread_by_key
 from salesmart.session import materialize
 
 # Only a key on more than this share of the rows can be hot. At most 1,000 keys can be that common.
@@ -111,14 +112,23 @@ def _in_ranges_of(keys: DataFrame, key: str) -> Column:
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    rows: DataFrame, at_most: DataFrame, on: str, then_by: str | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup` of the same rows in one table after another, none of them larger than `at_most`.
 
     The rows are laid out for the join once and cached, so that each call only moves its table. They should
     come from files, from which Spark can restore whatever a lost executor had cached.
+
+    Broadcast tables need no layout, so the rows are then laid out for the caller's grouping by `then_by`.
     """
     salting = None if fits_broadcast(at_most) else _saltings(rows, [on])[0]
-    laid_out = (salting.spread(rows).repartition(on, _SALT) if salting else rows).cache()
+    if salting:
+        # In the order of the key, what is looked up repeats from row to row, and compresses well in a shuffle.
+        rows = salting.spread(rows).repartition(on, _SALT).sortWithinPartitions(on)
+    elif then_by:
+        rows = spread_by_key(rows, [then_by], rows.count()).sortWithinPartitions(then_by)
+    laid_out = rows.cache()
 
     def look_up(table: DataFrame) -> DataFrame:
         if salting:
@@ -126,6 +136,8 @@ def repeated_lookup(rows: DataFrame, at_most: DataFrame, on: str) -> Iterator[Ca
         return laid_out.join(F.broadcast(table), on)
 
     try:
+        # Plans can only rely on the layout of a cache that is filled.
+        laid_out.count()
         yield look_up
     finally:
         laid_out.unpersist()
