@@ -7,6 +7,7 @@ needs if it multiplies its rows, or if they compress well.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
@@ -15,3 +16,13 @@ def spread_by_key(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame
     """Partition by `keys`, over enough tasks that each gets about `ROWS_PER_TASK` of `row_count` rows at most."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
+def in_slices(rows: DataFrame, column: str, rows_per_task: int) -> DataFrame:
+    """Bring equal values of `column` together, in tasks of about `rows_per_task` rows. A common value spans many.
+
+    Its rows are told apart by the task that they come from and by their content, so a retry places them alike.
+    """
+    tasks = max(1, math.ceil(rows.count() / rows_per_task))
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(tasks, column, "_origin", F.hash(*rows.columns)).drop("_origin")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.files import Folder, literal_glob
 from salesmart.functions.parsing import batch_date, batch_folder_name, batch_name
+from salesmart.operators.partitioning import in_slices
 from salesmart.schemas import FEED_COLUMNS
 from salesmart.sources.csv_files import SOURCE_PATH, checked_rows, read_records, whole_file_records
 from salesmart.sources.dated_folders import replacing_writer
@@ -142,7 +143,9 @@ class CsvFeed(Feed):
 
 
 def _write_csv(rows: DataFrame, root: str, compression: str = "none") -> None:
-    replacing_writer(rows).options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root, compression=compression)
+    """A task sorts all its rows by folder before it writes any, so it is given about one file's worth."""
+    writer = replacing_writer(in_slices(rows, "dt", _ROWS_PER_FILE), gather=False)
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(root, compression=compression)
 
 
 def write_feed(lines: DataFrame, root: str) -> None:
