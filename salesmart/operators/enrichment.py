@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import scheduled_run_id
 from salesmart.functions.money import line_margin, line_revenue, margin_percent
 from salesmart.operators.cleaning import clean_lines
-from salesmart.operators.joins import lookup_each
+from salesmart.operators.joins import lookup_each, sized
 from salesmart.schemas import FACT_COLUMNS, UNIT_AMOUNT
 from salesmart.session import materialize
 
@@ -55,8 +55,11 @@ def price_list(products: DataFrame) -> DataFrame:
 
 
 def with_attributes(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add tier, country, category and cost. A line of an unknown customer or product stays, with nulls."""
-    return lookup_each(lines, customer_id=dimensions.customers, product_id=dimensions.products)
+    """Add tier, country, category and cost. A line of an unknown customer or product stays, with nulls.
+
+    Spark overrates these few columns of the shop's tables, so they are measured before all lines move for them.
+    """
+    return lookup_each(lines, customer_id=sized(dimensions.customers), product_id=sized(dimensions.products))
 
 
 def with_measures(lines: DataFrame) -> DataFrame:
