@@ -6,10 +6,11 @@ needs if it multiplies its rows, or if they compress well.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+_DRAWS_PER_TASK = 100
 
 
 def spread_by_key(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
@@ -22,7 +23,35 @@ def in_slices(rows: DataFrame, column: str, rows_per_task: int) -> DataFrame:
     """Bring equal values of `column` together, in tasks of about `rows_per_task` rows. A common value spans many.
 
     Its rows are told apart by the task that they come from and by their content, so a retry places them alike.
+    That cannot part exact copies, so a row that has very many gets tasks of its own.
     """
+    content = F.hash(*rows.columns)
     tasks = max(1, math.ceil(rows.count() / rows_per_task))
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(tasks, column, "_origin", F.hash(*rows.columns)).drop("_origin")
+
+    def in_ranges(part: DataFrame) -> DataFrame:
+        marked = part.withColumn("_origin", F.spark_partition_id())
+        return marked.repartitionByRange(tasks, column, "_origin", content).drop("_origin")
+
+    # With two tasks, neither can get more than twice its share.
+    crowding = _crowding_values(rows, content, rows_per_task) if tasks > 2 else []
+    if not crowding:
+        return in_ranges(rows)
+    is_copy = content.isin(crowding)
+    return in_ranges(rows.where(~is_copy)).union(_copies_in_slices(rows.where(is_copy), tasks, rows_per_task))
+
+
+def _crowding_values(rows: DataFrame, value: Column, rows_per_task: int) -> list[int]:
+    """The values whose rows would fill half a task or more, going by a sample. There are about two per task at most."""
+    share = min(1.0, _DRAWS_PER_TASK / rows_per_task)
+    drawn = rows.sample(share, seed=0).groupBy(value.alias("value")).count()
+    return [row.value for row in drawn.where(F.col("count") >= share * rows_per_task / 2).collect()]
+
+
+def _copies_in_slices(rows: DataFrame, tasks: int, rows_per_task: int) -> DataFrame:
+    """The same rows again. Each travels once per `rows_per_task` of its copies, and is repeated where it arrives."""
+    first, copies = F.col("_first"), F.col("_copies")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    slices = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(rows_per_task))))
+    spread = slices.repartitionByRange(tasks, *rows.columns, first)
+    numbers = F.sequence(first, F.least(first + rows_per_task - 1, copies))
+    return spread.withColumn("_copy", F.explode(numbers)).select(*rows.columns)
