conflicting_deliveries: compare a line's rows in one shuffle

Symptom: The report shuffled the whole feed twice, by version and then by line, although few lines come more than once.
Evidence: the profiler on 0.04 GB shuffled 362 MB. The second shuffle was 275 MB of that: it merged almost nothing (2,798,564 rows into 2,793,432) and carried a minimum and maximum of every column.
Fix: Deliveries are shuffled once by line, and lines that came once are dropped before aggregating. A pass over the id column finds hot ids, which keep the two-step aggregation so that they never crowd one task.
Effect: at 1 GB of input CPU 603 -> 476 s, shuffle 3.74 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.43 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2476 -> 1717 s, shuffle 22.71 -> 5.44 GB, spill 3.26 -> 0.00 GB, read 2.14 -> 2.56 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 541 -> 413 s, shuffle 3.73 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.42 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -143,6 +143,12 @@ def repeated_lookup(
         laid_out.unpersist()
 
 
+def has_hot_key(rows: DataFrame, key: Column) -> Column:
+    """Whether a row's `key` is hot among `rows`, which takes one pass over that key. False for null, and never null."""
+    (salting,) = _saltings(rows.select(key.alias("key")).dropna(), ["key"])
+    return F.xxhash64(key).isin(list(salting.salts))
+
+
 @dataclass(frozen=True)
 class _Salting:
     """Adds a salt to both sides of a join. `salts` says how many each hot key has, by its hash. Others have one."""
